@@ -66,7 +66,6 @@ def in_month(time: ColumnOrName, day: date) -> Column:
     return in_period(time, first, add_months(first, 1) - timedelta(1))
 
 
-def newest_first(time: str, *ties: str) -> Column:
-    """An ascending sort key that puts later times first and missing times last."""
-    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col(time)
-    return F.struct(F.isnull(time).alias("undated"), age.alias("age"), *ties)
+def newest_first(time: str) -> list[Column]:
+    """Ascending sort keys that put later times first and missing times last."""
+    return [F.isnull(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - F.col(time)]

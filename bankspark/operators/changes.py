@@ -77,5 +77,5 @@ def highest_id(table: DataFrame) -> Column:
 def with_new_ids(rows: DataFrame, order: str, table: DataFrame) -> DataFrame:
     """Give rows the next ids of a table in ``order``, under the name of the table's key."""
     key = table.columns[0]
-    numbered = OrderedGroups.of(rows, [], order).with_row_number(key).rows
+    numbered = OrderedGroups.of(rows, None, order).with_row_number(key).rows
     return numbered.withColumn(key, F.col(key) + highest_id(table))

@@ -62,7 +62,7 @@ def _not_blocked(claims: DataFrame, granted: DataFrame, keys: list[str]) -> Data
 
 
 def _serve_queue(claims: DataFrame, order: str, keys: list[str], queue_rows: int) -> DataFrame:
-    numbered = OrderedGroups.of(claims, [], order).with_row_number("place").rows
+    numbered = OrderedGroups.of(claims, None, order).with_row_number("place").rows
     queue = numbered.where(F.col("place") <= queue_rows).drop("place")
     return queue.repartition(1).sortWithinPartitions(order).mapInArrow(partial(_serve, keys=keys), queue.schema)
 

@@ -2,11 +2,11 @@
 
 A plain window sends each group to one task. Here a group that is too large for that is cut into
 blocks of consecutive rows. The window runs inside each block, and a table with one row per block
-carries what the earlier blocks leave behind. Where the cuts fall changes no result.
+carries what the earlier blocks leave behind. Every row takes part, and where the cuts fall changes
+no result.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,13 +18,13 @@ from bankspark.functions.money import or_zero
 BLOCK_ROWS_SETTING = "spark.bankspark.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
-# Bounds the broadcast tables of cuts and carries; with more data the blocks grow instead.
-MAX_CUTS = 65_535
+# Bounds the tables of cuts and carries, which are broadcast. With more data the blocks grow instead.
+MAX_CUTS = 16_000
 
-# Group sizes are estimated from this many rows per block.
+# Sizes are estimated and cuts placed by drawing this many rows per block.
 DRAWS_PER_BLOCK = 32
 
-POSITION, BLOCK, IS_CUT = "_position", "_block", "_is_cut"
+BLOCK = "_block"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -32,43 +32,49 @@ _WHOLE_TABLE = "_whole_table"
 class OrderedGroups:
     """Rows in groups, in order within each group, with chainable window operations.
 
-    ``blocked`` holds the rows with their ``POSITION``, their ``BLOCK`` counted from 0 without
-    gaps, and ``IS_CUT`` for groups that may have more than one block.
+    ``blocked`` holds the rows with their ``BLOCK``, which counts from 0 without gaps.
+    ``last_blocks`` gives the last block for the key of each group that was cut.
     """
 
     blocked: DataFrame
-    keys: list[str]
+    key: str
+    order: tuple[ColumnOrName, ...]
     block_rows: int
-    any_cut: bool
+    last_blocks: dict
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> "OrderedGroups":
-        """Group by ``keys``, or not at all. ``order`` ascends and is unique within a group.
+    def of(cls, rows: DataFrame, key: str | None, *order: ColumnOrName) -> "OrderedGroups":
+        """Group by ``key``, or not at all. ``order`` ascends, and its last column is a unique id.
 
-        This runs one light job to estimate the largest group.
+        This runs a light job to estimate the largest group, and another if any must be cut.
         """
-        rows, keys = rows.withColumn(POSITION, column_of(order)), list(keys)
-        if not keys:
+        if key is None:
             # Catalyst would fold a literal key and turn the joins on it into nested loops.
-            rows, keys = rows.withColumn(_WHOLE_TABLE, F.hash(POSITION) * 0), [_WHOLE_TABLE]
-
+            rows, key = rows.withColumn(_WHOLE_TABLE, F.pmod(F.hash(order[-1]), F.lit(1))), _WHOLE_TABLE
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        largest_group, all_rows = _estimate_sizes(rows, keys, block_rows)
-        block_rows = max(block_rows, math.ceil(2 * all_rows / MAX_CUTS))
-        if largest_group <= block_rows:
-            return cls(rows.withColumns({BLOCK: F.lit(0), IS_CUT: F.lit(False)}), keys, block_rows, False)
-        return cls(_cut_into_blocks(rows, keys, block_rows, largest_group), keys, block_rows, True)
+        uncut = cls(rows.withColumn(BLOCK, F.lit(0)), key, order, block_rows, {})
+        largest_group, all_rows = uncut._estimate_sizes()
+        uncut = replace(uncut, block_rows=max(block_rows, math.ceil(all_rows / MAX_CUTS)))
+        return uncut._cut() if largest_group >= 2 * uncut.block_rows else uncut
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.blocked.drop(POSITION, BLOCK, IS_CUT, _WHOLE_TABLE)
+        return self.blocked.drop(BLOCK, _WHOLE_TABLE)
+
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's group was cut; as a filter this reaches the scan."""
+        if self.key == _WHOLE_TABLE:
+            return F.lit(True)
+        listed = F.col(self.key).isin(list(self.last_blocks))
+        return listed | F.isnull(self.key) if None in self.last_blocks else listed
 
     def with_running_total(self, name: str, value: ColumnOrName) -> "OrderedGroups":
         """Add the sum of a non-null value over the group up to and including each row."""
         so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.blocked.withColumn(name, F.sum(value).over(so_far))
-        if self.any_cut:
+        if self.last_blocks:
             earlier_blocks = self._over_blocks().rowsBetween(Window.unboundedPreceding, -1)
             rows = self._carried(rows, F.sum(value), F.sum("_summary").over(earlier_blocks))
             rows = rows.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
@@ -82,55 +88,70 @@ class OrderedGroups:
         """Add a struct of the previous row's columns, which is null only on a group's first row."""
         values = F.struct(*columns)
         rows = self.blocked.withColumn(name, F.lag(values).over(self._in_block()))
-        if self.any_cut:
-            last_of_block = F.max_by(values, POSITION)
+        if self.last_blocks:
+            last_of_block = F.max_by(values, self._position())
             rows = self._carried(rows, last_of_block, F.lag("_summary").over(self._over_blocks()))
             rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
         return replace(self, blocked=rows)
 
+    def _position(self) -> Column:
+        return F.struct(*self.order) if len(self.order) > 1 else column_of(self.order[0])
+
     def _in_block(self) -> WindowSpec:
-        return Window.partitionBy([*self.keys, BLOCK] if self.any_cut else self.keys).orderBy(POSITION)
+        return Window.partitionBy([self.key, BLOCK] if self.last_blocks else [self.key]).orderBy(*self.order)
 
     def _over_blocks(self) -> WindowSpec:
-        return Window.partitionBy(self.keys).orderBy(BLOCK)
+        return Window.partitionBy(self.key).orderBy(BLOCK)
 
     def _carried(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         """Add ``_carry``, a window over the ``_summary`` of each block of the row's group."""
-        block_key = F.struct(*self.keys, BLOCK).alias("_block_key")
-        summaries = self.blocked.where(IS_CUT).groupBy(*self.keys, BLOCK).agg(summary.alias("_summary"))
-        carries = summaries.select(block_key, carry.alias("_carry"))
-        return rows.select("*", block_key).join(F.broadcast(carries), "_block_key", "left").drop("_block_key")
-
-
-def _lot() -> Column:
-    """A number from 0 to 1 per row. Being a hash, it survives retries and reaches the scan as a filter."""
-    return F.shiftrightunsigned(F.xxhash64(POSITION), 11) / 2.0**53
-
-
-def _estimate_sizes(rows: DataFrame, keys: list[str], block_rows: int) -> tuple[float, float]:
-    """About how many rows the largest group has, and all groups together."""
-    share = min(1.0, DRAWS_PER_BLOCK / block_rows)
-    drawn = rows.where(_lot() < share).groupBy(keys).count()
-    largest, overall = drawn.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-    return largest / share, overall / share
-
-
-def _cut_into_blocks(rows: DataFrame, keys: list[str], block_rows: int, largest_group: float) -> DataFrame:
-    """End a block at one row in ``block_rows``; each row finds its block by binary search."""
-    rows = rows.withColumn("_group", F.struct(*keys))
-    cuts = (
-        rows.where(_lot() < 1 / block_rows)
-        .select("_group", POSITION)
-        .orderBy(_lot(), "_group", POSITION)
-        .limit(MAX_CUTS)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list(POSITION)).alias("_cuts"))
-    )
-    rows = rows.join(F.broadcast(cuts), "_group", "left")
-    rows = rows.withColumns({BLOCK: F.lit(0), IS_CUT: F.isnotnull("_cuts")})
-    most_cuts = min(MAX_CUTS, int(2 * largest_group / block_rows) + 4)
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{BLOCK} + {1 << bit}"
-        is_past_cut = f"get(_cuts, {further} - 1) < {POSITION}"
-        rows = rows.withColumn(BLOCK, F.expr(f"IF({is_past_cut}, {further}, {BLOCK})"))
-    return rows.drop("_group", "_cuts")
+        block_key = F.struct(self.key, BLOCK).alias("_block_key")
+        summaries = self.blocked.where(self.is_cut).groupBy(self.key, BLOCK).agg(summary.alias("_summary"))
+        carries = F.broadcast(summaries.select(block_key, carry.alias("_carry")))
+        return rows.select("*", block_key).join(carries, "_block_key", "left").drop("_block_key")
+
+    def _draw(self) -> tuple[DataFrame, int]:
+        """Rows picked by a hash of their id, which survives retries, and how many stand for a block."""
+        per_block = min(DRAWS_PER_BLOCK, self.block_rows)
+        lot = F.shiftrightunsigned(F.xxhash64(self.order[-1]), 11) / 2.0**53
+        return self.blocked.where(lot < per_block / self.block_rows), per_block
+
+    def _estimate_sizes(self) -> tuple[float, float]:
+        """About how many rows the largest group has, and all groups together."""
+        drawn, per_block = self._draw()
+        sizes = drawn.groupBy(self.key).agg((F.count("*") * (self.block_rows / per_block)).alias("size"))
+        return tuple(sizes.agg(or_zero(F.max("size")), or_zero(F.sum("size"))).first())
+
+    def _find_cuts(self) -> DataFrame:
+        """For each group of two blocks or more, the positions at which its later blocks start."""
+        drawn, per_block = self._draw()
+        group = Window.partitionBy(self.key)
+        return (
+            drawn.select(
+                F.col(self.key).alias("_cut_key"),
+                self._position().alias("position"),
+                F.floor((F.row_number().over(group.orderBy(*self.order)) - 1) / per_block).alias(BLOCK),
+                F.count("*").over(group).alias("draws"),
+            )
+            .where((F.col("draws") >= 2 * per_block) & F.col(BLOCK).between(1, MAX_CUTS))
+            .groupBy("_cut_key", BLOCK)
+            .agg(F.min("position").alias("start"))
+            .groupBy("_cut_key")
+            .agg(F.sort_array(F.collect_list("start")).alias("_cuts"), F.max(BLOCK).alias("last_block"))
+        )
+
+    def _cut(self) -> "OrderedGroups":
+        """Fix the cuts once; each row then finds its block by binary search."""
+        found = self._find_cuts()
+        table = found.toArrow()
+        last_blocks = dict(zip(table["_cut_key"].to_pylist(), table["last_block"].to_pylist()))
+        if not last_blocks:
+            return self
+        cuts = F.broadcast(found.sparkSession.createDataFrame(table, found.schema))
+        rows = self.blocked.withColumn("_position", self._position())
+        rows = rows.join(cuts, F.col(self.key).eqNullSafe(F.col("_cut_key")), "left")
+        for bit in reversed(range(max(last_blocks.values()).bit_length())):
+            # Each step names the last one only twice, because Catalyst inlines them all when it traces a join key.
+            step = f"IF(get(_cuts, {BLOCK} + {2**bit - 1}) <= _position, {2**bit}, 0)"
+            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + {step}"))
+        return replace(self, blocked=rows.select(self.blocked.columns), last_blocks=last_blocks)

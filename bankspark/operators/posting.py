@@ -7,7 +7,7 @@ A card with too many movements for one task is cut into blocks, which are posted
 once each block's opening balance is known. To find those, the blocks are first reduced in parallel
 to packs, each with its net change and the balance it needs to pass without a refusal. A relay
 then hands the balance from pack to pack. It steps over a pack that the balance covers and looks
-into the others, and it runs in legs of bounded size whose results are saved.
+into the others. It runs in legs of bounded size, so a lost task repeats only its own leg.
 """
 
 import sys
@@ -19,12 +19,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import first_match, named
+from bankspark.functions.columns import first_match, named, only_if
 from bankspark.functions.money import as_whole_cents, from_whole_cents
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.operators.joins import union_all
-from bankspark.operators.ordered import BLOCK, IS_CUT, OrderedGroups
-from bankspark.operators.ranking import last_per_group
+from bankspark.operators.ordered import BLOCK, OrderedGroups
 from bankspark.sources.scratch import materialize
 
 # The task functions travel with the job, so executors need no copy of this package.
@@ -39,6 +38,7 @@ LOOK_AHEAD = 100
 
 # The role of a step. An opening step sets the balance for the movements sorted after it.
 _OPENING, _DEBIT, _CREDIT, _NEUTRAL = range(4)
+_OPENINGS = f"card_id bigint, {BLOCK} int, cents bigint"
 
 
 def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LEG_ROWS) -> DataFrame:
@@ -55,11 +55,10 @@ def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LE
         F.when(is_debit, _DEBIT).when(is_credit, _CREDIT).otherwise(_NEUTRAL).alias("role"),
         F.when(is_debit, -cents).when(is_credit, cents).otherwise(0).alias("cents"),
     )
-    groups = OrderedGroups.of(steps, ["card_id"], "movement_id")
+    groups = OrderedGroups.of(steps, "card_id", "movement_id")
     openings = balances.select("card_id", F.lit(0).alias(BLOCK), as_whole_cents("balance").alias("cents"))
-    if groups.any_cut:
-        packs = materialize(_packs(groups.blocked.where(IS_CUT)))
-        openings = union_all([openings, *_relay(packs, openings, max(1, leg_rows // groups.block_rows))])
+    if groups.last_blocks:
+        openings = openings.unionByName(_relay(groups, openings.where(groups.is_cut), leg_rows))
 
     walked = (
         union_all([groups.blocked.select(*steps.columns, BLOCK), openings.withColumn("role", F.lit(_OPENING))])
@@ -117,34 +116,37 @@ def _packs(steps: DataFrame) -> DataFrame:
     return packs.withColumns({"debits": F.col("steps.is_debit"), "changes": F.col("steps.cents")}).drop("steps")
 
 
-def _relay(packs: DataFrame, openings: DataFrame, leg_blocks: int) -> Iterator[DataFrame]:
-    """Yield, leg by leg, the opening balances of all blocks after each card's first.
-
-    Only cut cards take part, so ``MAX_CUTS`` bounds the two tables that are broadcast.
-    """
-    last_blocks = F.broadcast(packs.groupBy("card_id").agg(F.max(BLOCK).alias("last_block")))
-    reach = leg_blocks * LOOK_AHEAD
-    while True:
-        starts = (
-            last_per_group(openings.join(last_blocks, "card_id"), "card_id", BLOCK)
-            .where(F.col(BLOCK) < F.col("last_block"))
-            .select("card_id", *named(start=BLOCK, opening="cents"))
-        )
-        lowest, highest = starts.agg(F.min("start"), F.max("start")).first()
-        if lowest is None:
-            return
-        ahead = F.col(BLOCK) - F.col("start")
-        leg = (
-            packs.where(F.col(BLOCK).between(lowest, highest + reach))
-            .join(F.broadcast(starts), "card_id")
-            .where(ahead.between(0, reach))
-            .withColumns({name: F.when(ahead < leg_blocks, F.col(name)) for name in ("debits", "changes")})
-            .withColumnRenamed(BLOCK, "block")
-            .repartition("card_id")
-            .sortWithinPartitions("card_id", "block", "pack")
-        )
-        openings = materialize(leg.mapInPandas(_walk_packs, f"card_id bigint, {BLOCK} int, cents bigint"))
-        yield openings
+def _relay(groups: OrderedGroups, starts: DataFrame, leg_rows: int) -> DataFrame:
+    """The opening balances of the later blocks of the cut cards: one row per cut, so a bounded table."""
+    spark = starts.sparkSession
+    leg_blocks = max(1, leg_rows // groups.block_rows)
+    packs = _packs(groups.blocked.where(groups.is_cut))
+    if max(groups.last_blocks.values()) > leg_blocks:
+        packs = materialize(packs)
+
+    openings, start_blocks = [], [0]
+    while start_blocks:
+        in_reach = F.col(BLOCK).between(min(start_blocks), max(start_blocks) + leg_blocks * LOOK_AHEAD)
+        openings.append(_leg(packs.where(in_reach), starts, leg_blocks).toArrow())
+        furthest = openings[-1].to_pandas().sort_values(BLOCK).drop_duplicates("card_id", keep="last")
+        unfinished = furthest[furthest[BLOCK] < furthest["card_id"].map(groups.last_blocks)]
+        start_blocks = unfinished[BLOCK].tolist()
+        starts = spark.createDataFrame(pa.Table.from_pandas(unfinished, preserve_index=False), _OPENINGS)
+    return spark.createDataFrame(pa.concat_tables(openings), _OPENINGS)
+
+
+def _leg(packs: DataFrame, starts: DataFrame, leg_blocks: int) -> DataFrame:
+    """Relay each card from its start. Only the first ``leg_blocks`` blocks bring their steps along."""
+    ahead = F.col(BLOCK) - F.col("start")
+    return (
+        packs.join(F.broadcast(starts.toDF("card_id", "start", "opening")), "card_id")
+        .where(ahead.between(0, leg_blocks * LOOK_AHEAD))
+        .withColumns(only_if(ahead < leg_blocks, "debits", "changes"))
+        .withColumnRenamed(BLOCK, "block")
+        .repartition("card_id")
+        .sortWithinPartitions("card_id", "block", "pack")
+        .mapInPandas(_walk_packs, _OPENINGS)
+    )
 
 
 def _walk_packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,15 +1,15 @@
 """Top-k lists and latest rows. Each task trims its own rows before anything is shuffled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
 
 
-def top(rows: DataFrame, k: int, order: Column) -> DataFrame:
-    """The first ``k`` rows by an ascending sort key, with their ``place`` from 1."""
-    first = rows.select(order.alias("order"), F.struct(*rows.columns).alias("row")).orderBy("order").limit(k)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct("order", "row"))).alias("entries"))
+def top(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
+    """The first ``k`` rows by ascending sort keys, with their ``place`` from 1."""
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
+    listed = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return listed.select(F.posexplode("entries")).select((F.col("pos") + 1).alias("place"), "col.row.*")
 
 

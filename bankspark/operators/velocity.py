@@ -21,6 +21,6 @@ def trailing_day_counts(withdrawals: DataFrame) -> DataFrame:
     enters = F.struct("ts", F.lit(False).alias("leaves"))
     leaves = F.struct((F.col("ts") + F.expr("INTERVAL 24 HOURS")).alias("ts"), F.lit(True).alias("leaves"))
     events = withdrawals.select("movement_id", "card_id", F.inline(F.array(enters, leaves)))
-    groups = OrderedGroups.of(events, ["card_id"], F.struct("ts", "leaves", "movement_id"))
+    groups = OrderedGroups.of(events, "card_id", "ts", "leaves", "movement_id")
     counted = groups.with_running_total("trailing_count", F.when(F.col("leaves"), -1).otherwise(1))
     return counted.rows.where(~F.col("leaves")).drop("leaves")

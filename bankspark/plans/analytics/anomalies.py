@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import first_match, named
 from bankspark.functions.dates import day_of
+from bankspark.functions.money import or_zero
 from bankspark.operators.joins import attach
 from bankspark.plans.relations import sums
 from bankspark.sources.bank import Bank
@@ -41,7 +42,7 @@ def unusual_movement_scores(spark: SparkSession, source: str) -> DataFrame:
         }
     )
     known = attach(attach(movements, _habits(bank, movements), HABIT), _bursts(movements), ["card_id", "day"])
-    parts = {"amount": _amount_surprise(), "timing": F.col("timing_surprise"), "burst": F.col("burst_surprise")}
+    parts = {"amount": _amount_surprise(), "timing": F.col("timing_surprise"), "burst": or_zero("burst_surprise")}
     scored = known.select(
         "movement_id", "card_id", "kind", "amount", "ts", *[part.alias(f"{name}_surprise") for name, part in parts.items()]
     )
@@ -96,9 +97,10 @@ def _amount_surprise() -> Column:
 
 
 def _bursts(movements: DataFrame) -> DataFrame:
-    """Per card and day, the Poisson log-likelihood ratio of a count above that of the card's other days."""
+    """The days with more movements than the card's others, and the Poisson log-likelihood ratio of each."""
     of_card, count = Window.partitionBy("card_id"), F.col("count")
     # One made-up day with a single movement stands in for the day that is left out.
     usual = (F.sum(count).over(of_card) - count + 1) / F.count("*").over(of_card)
-    surprise = F.when(count > usual, count * F.log(count / usual) - (count - usual)).otherwise(0.0)
-    return movements.groupBy("card_id", "day").count().select("card_id", "day", surprise.alias("burst_surprise"))
+    surprise = F.when(count > usual, count * F.log(count / usual) - (count - usual))
+    days = movements.groupBy("card_id", "day").count()
+    return days.select("card_id", "day", surprise.alias("burst_surprise")).dropna(subset="burst_surprise")

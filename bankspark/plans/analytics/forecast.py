@@ -9,7 +9,7 @@ from bankspark.functions.columns import named, status_is
 from bankspark.functions.dates import BUSINESS_DAY, month_of
 from bankspark.functions.money import or_zero, to_cents, total
 from bankspark.model.schemas import TOTAL
-from bankspark.plans.relations import sums_per_card
+from bankspark.plans.relations import with_card
 from bankspark.sources.bank import Bank
 from bankspark.sources.scratch import materialize
 
@@ -54,10 +54,10 @@ def _monthly_income(bank: Bank, first_month: date) -> DataFrame:
     month = F.months_between(month_of("paid_at"), F.lit(first_month)).cast("int").alias("month")
     payments = bank.payments("fee_id", "amount", month, where=is_income & F.isnotnull("paid_at"))
     return (
-        sums_per_card(bank, payments, by=["month"], paid=total("amount"))
-        .join(bank.cards(*SERIES).fillna("none", "branch_code"), "card_id")
+        with_card(bank, payments, *SERIES)
+        .fillna("none", "branch_code")
         .groupBy(*SERIES, "month")
-        .agg(total("paid").alias("income"))
+        .agg(total("amount").alias("income"))
     )
 
 

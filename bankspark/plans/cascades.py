@@ -1,5 +1,7 @@
 """Carrying deletions and changed keys along the declared foreign keys."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,28 +31,47 @@ def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
 
     log({table: keys})
     for level in (*LEVELS, ("row_changes",)):
-        found = {name: union_all(hits) for name in level if (hits := _dependents(run, name, deleted))}
+        found = {name: ids for name in level if (ids := _dependents(run, name, deleted)) is not None}
         if found:
             log(found)
 
-    for name, ids in deleted.items():
-        kept = run.bank.table(name).join(ids.toDF(key_of(name)), key_of(name), "anti")
-        for column, parent in parents_of(name).items():
-            if column in CLEARED_ON_DELETE and parent in deleted:
-                kept = merge_into(kept, deleted[parent].toDF(column), column, **{column: F.lit(None)})
-        run.replace(name, kept)
+    for name in deleted:
+        _remove(run, name, deleted)
+
+
+def _remove(run: Run, table: str, deleted: dict[str, DataFrame]) -> None:
+    """Rewrite a table without its deleted rows, emptying the optional links to deleted parents."""
+    key = key_of(table)
+    gone = {key: deleted[table].toDF(key)}
+    for column, parent in parents_of(table).items():
+        if column in CLEARED_ON_DELETE and parent in deleted:
+            gone[column] = deleted[parent].toDF(column)
+
+    def without_deleted(rows: DataFrame) -> DataFrame:
+        rows = rows.join(gone[key], key, "anti")
+        for column in gone.keys() - {key}:
+            rows = merge_into(rows, gone[column], column, **{column: F.lit(None)})
+        return rows
+
+    run.rewrite(table, partial(_naming_any, gone), without_deleted)
 
 
-def _dependents(run: Run, table: str, deleted: dict[str, DataFrame]) -> list[DataFrame]:
-    """The keys of a table's rows that refer to a deleted row, for each foreign key that can."""
+def _naming_any(ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """The rows whose value in one of the columns is among that column's ids, once per such column."""
+    return union_all(rows.join(values, column, "semi") for column, values in ids.items())
+
+
+def _dependents(run: Run, table: str, deleted: dict[str, DataFrame]) -> DataFrame | None:
+    """The keys of a table's rows that refer to a deleted row; None if no foreign key of it can."""
     rows, parents = run.bank.table(table), parents_of(table)
     if table == "row_changes":
         rows, parents = rows.where(F.col("entity") == "payment"), {"payment_id": "payments"}
-    return [
-        rows.join(deleted[parent].toDF(column), column, "semi").select(key_of(table))
+    gone = {
+        column: deleted[parent].toDF(column)
         for column, parent in parents.items()
         if parent in deleted and column not in CLEARED_ON_DELETE
-    ]
+    }
+    return _naming_any(gone, rows).select(key_of(table)) if gone else None
 
 
 def rekey_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
@@ -58,16 +79,20 @@ def rekey_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
 
     Every change is logged in ``REKEYED_ROWS`` under the row's key as it was.
     """
-    changes = []
+    holders = []
     for name in RECORD_TABLES:
         foreign_keys = [column for column, parent in parents_of(name).items() if parent == table]
         columns = [key_of(name)] if name == table else foreign_keys
-        if not columns:
-            continue
-        stored = rekeyed = run.bank.table(name)
-        for column in columns:
-            touched = stored.select(*named(table_name=F.lit(name), row_id=key_of(name), old_id=column))
-            changes.append(touched.join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id"))
-            rekeyed = merge_into(rekeyed, mapping.withColumnRenamed("old_id", column), column, **{column: "new_id"})
-        run.replace(name, rekeyed)
-    run.append(REKEYED_ROWS, union_all(changes).distinct())
+        if columns:
+            new_ids = {column: mapping.withColumnRenamed("old_id", column) for column in columns}
+            run.rewrite(name, partial(_naming_any, new_ids), partial(_with_ids, new_ids))
+            stored = run.bank.table(name)
+            holders += [stored.select(*named(table_name=F.lit(name), row_id=key_of(name), old_id=c)) for c in columns]
+    changes = union_all(holders).join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id")
+    run.append(REKEYED_ROWS, changes.distinct())
+
+
+def _with_ids(new_ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    for column, mapping in new_ids.items():
+        rows = merge_into(rows, mapping, column, **{column: "new_id"})
+    return rows

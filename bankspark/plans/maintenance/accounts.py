@@ -12,7 +12,7 @@ from bankspark.functions.money import to_cents, zero_counts, zero_totals
 from bankspark.functions.pricing import rate_literal
 from bankspark.plans.balances import empty_accounts, reprice_fees
 from bankspark.plans.maintenance import policies
-from bankspark.plans.maintenance.sweeps import sweep_table
+from bankspark.plans.maintenance.sweeps import sweep
 from bankspark.sources.run import Run
 
 INTEREST_CREDITS = "interest_credits"
@@ -65,12 +65,15 @@ def reset_negative_accounts(spark: SparkSession, source: str, target: str | None
 
 def block_negative_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Block overdrawn accounts, leaving their balances and cards alone; returns those newly blocked."""
-    rule = policies.block_accounts()
-    accounts = sweep_table(Run(spark, source, target), "accounts", rule)
+    run, rule = Run(spark, source, target), policies.block_accounts()
+    accounts = sweep(run, "accounts", rule)
+    run.commit()
     return accounts.where(rule.name).select("account_id", "customer_id", "balance", "old_status", "new_status")
 
 
 def close_repaid_loans(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Mark loans with nothing left to pay as paid off; returns every loan, changed or not."""
-    loans = sweep_table(Run(spark, source, target), "loans", policies.close_loans())
+    run = Run(spark, source, target)
+    loans = sweep(run, "loans", policies.close_loans())
+    run.commit()
     return loans.select("loan_id", "account_id", "old_status", "new_status")

@@ -9,7 +9,7 @@ from bankspark.functions.columns import status_is
 from bankspark.functions.dates import BUSINESS_DAY
 from bankspark.functions.money import total
 from bankspark.plans.maintenance import policies
-from bankspark.plans.maintenance.sweeps import sweep_table
+from bankspark.plans.maintenance.sweeps import purge_history, sweep
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import Run
 
@@ -35,8 +35,9 @@ def reset_past_due_fees(
 
     This also clears the status overdue, which other jobs rely on, so no schedule includes it.
     """
-    rule = policies.reset_fees(as_of)
-    fees = sweep_table(Run(spark, source, target), "fees", rule)
+    run, rule = Run(spark, source, target), policies.reset_fees(as_of)
+    fees = sweep(run, "fees", rule)
+    run.commit()
     return fees.where(rule.name).select("fee_id", "card_id", "due_on", "old_status", "new_status")
 
 
@@ -44,8 +45,9 @@ def age_pending_payments(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
     """Mark payments overdue that have been pending for more than a year, and return them."""
-    rule = policies.age_payments(as_of)
-    payments = sweep_table(Run(spark, source, target), "payments", rule)
+    run, rule = Run(spark, source, target), policies.age_payments(as_of)
+    payments = sweep(run, "payments", rule)
+    run.commit()
     return payments.where(rule.name).select("payment_id", "customer_id", "amount", "paid_at", "new_status").distinct()
 
 
@@ -54,7 +56,7 @@ def purge_initial_history(
 ) -> DataFrame:
     """Drop the first entries of payment histories once they are a year old; returns the history left."""
     run = Run(spark, source, target)
-    run.replace("row_changes", run.bank.table("row_changes").where(~policies.is_stale_history(as_of)))
+    purge_history(run, as_of)
     run.commit()
     return run.bank.changes("payment", "payment_id", "changed_at", "old_status", "new_status")
 

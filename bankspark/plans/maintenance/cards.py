@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import named
 from bankspark.functions.dates import BUSINESS_DAY, days_from
-from bankspark.model.schemas import COLUMNS
 from bankspark.operators.changes import apply_rules
 from bankspark.plans.maintenance import policies
+from bankspark.plans.maintenance.sweeps import sweep_cards
 from bankspark.sources.run import Run
 
 RENEWALS = "card_renewals"
@@ -24,13 +24,11 @@ def daily_card_maintenance(
     No PIN is created; the worklist is for the holder to be asked. Returns every card, changed or not.
     """
     run = Run(spark, source, target)
-    cards = policies.with_overdue_fees(run.bank, run.bank.table("cards"))
-    cards = apply_rules(cards, *policies.daily_card_rules(as_of))
+    cards = sweep_cards(run, as_of)
     needs_pin = F.isnull("pin_set_on")
-    run.replace("cards", cards.select(*COLUMNS["cards"]))
     run.replace("pin_worklist", run.bank.cards("customer_id", where=needs_pin))
     run.commit()
-    return cards.select("card_id", "old_status", *named(new_status="status"), "overdue_fees", needs_pin.alias("needs_pin"))
+    return cards.select("card_id", "old_status", "new_status", "overdue_fees", needs_pin.alias("needs_pin"))
 
 
 def renew_and_expire_cards(
@@ -51,7 +49,7 @@ def renew_and_expire_cards(
             "old_status",
             *named(new_status="status", run_on=F.lit(as_of)),
         )
-        run.replace("cards", cards.select(*COLUMNS["cards"]))
+        run.merge("cards", renewals, "card_id", expires_on="new_expires_on", status="new_status")
         run.append(RENEWALS, renewals)
         run.commit(step)
     return run.bank.table(RENEWALS).where(F.col("run_on") == as_of).drop("run_on")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import named
 from bankspark.functions.dates import BUSINESS_DAY, add_months, days_from, months_from
-from bankspark.model.schemas import COLUMNS, FEEDS, key_of
+from bankspark.model.schemas import FEEDS, key_of
 from bankspark.operators.changes import apply_rules
 from bankspark.operators.joins import union_all
 from bankspark.plans.maintenance import policies
 from bankspark.plans.maintenance.billing import PENDING_FEE_REPORT, dated, pending_fee_totals
+from bankspark.plans.maintenance.sweeps import purge_history, sweep, sweep_cards
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
 
@@ -68,27 +69,11 @@ def run_monthly_schedule(
 
 
 def _run_day(run: Run, day: date) -> None:
-    """Count first, which reads few columns, and then rewrite only the tables that change."""
-    bank = run.bank
-    rules = {
-        "loans": [policies.close_loans()],
-        "payments": [policies.age_payments(day)],
-        "cards": policies.daily_card_rules(day),
-        "accounts": [policies.block_accounts()],
-    }
-    stored = {table: bank.table(table) for table in rules}
-    stored["cards"] = policies.with_overdue_fees(bank, stored["cards"])
-    flagged = {table: apply_rules(stored[table], *rules[table]) for table in rules}
-    jobs = {table: [rule.name for rule in rules[table]] for table in rules}
-    flagged["row_changes"] = bank.table("row_changes").withColumn("purge_history", policies.is_stale_history(day))
-    jobs["row_changes"] = ["purge_history"]
-
-    log = run.record(DAILY_LOG, _log(day, [_flag_counts(table, flagged[table], jobs[table]) for table in jobs]))
-    busy_jobs = log.where(F.col("rows_changed") > 0).agg(F.collect_set("job")).first()[0]
-    flagged["row_changes"] = flagged["row_changes"].where(~F.col("purge_history"))
-    for table, rows in flagged.items():
-        if set(jobs[table]) & set(busy_jobs):
-            run.replace(table, rows.select(*COLUMNS[table]))
+    rules = {"loans": policies.close_loans(), "payments": policies.age_payments(day), "accounts": policies.block_accounts()}
+    counts = [_flag_counts(table, sweep(run, table, rule), [rule.name]) for table, rule in rules.items()]
+    counts.append(_flag_counts("cards", sweep_cards(run, day), [rule.name for rule in policies.daily_card_rules(day)]))
+    counts.append(_row_count("purge_history", purge_history(run, day).select("change_id").distinct()))
+    run.append(DAILY_LOG, _log(day, counts))
 
 
 def _run_month(run: Run, day: date) -> None:

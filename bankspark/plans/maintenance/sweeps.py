@@ -1,18 +1,41 @@
-"""Running one housekeeping rule as a job of its own."""
+"""Writing housekeeping rules through to the tables, for the single jobs and the schedules alike."""
+
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bankspark.operators.changes import StatusRule, apply_rules
-from bankspark.sources.run import Run
+from bankspark.plans.maintenance import policies
+from bankspark.sources.run import Run, Transform
 
 
-def sweep_table(run: Run, table: str, rule: StatusRule) -> DataFrame:
-    """Rewrite a table under a rule and commit; returns its rows with ``old_status`` and ``new_status``.
+def sweep(run: Run, table: str, *rules: StatusRule, prepare: Transform = lambda rows: rows) -> DataFrame:
+    """Apply rules to a table at the next commit; ``prepare`` adds any columns that they need.
 
-    This needs no shuffle. A feed's copies are changed alike and so remain copies.
+    Returns all rows with ``old_status``, ``new_status`` and each rule's flag. A feed's copies are
+    changed alike and so remain copies, which saves shuffling the table.
     """
-    stored = run.bank.table(table)
-    swept = apply_rules(stored, rule)
-    run.replace(table, swept.select(stored.columns))
-    run.commit()
-    return swept.withColumnRenamed("status", "new_status")
+
+    def ruled(rows: DataFrame) -> DataFrame:
+        return apply_rules(prepare(rows), *rules)
+
+    run.rewrite(
+        table,
+        affected=lambda rows: ruled(rows).where(~F.col("status").eqNullSafe(F.col("old_status"))),
+        change=lambda rows: ruled(rows).select(rows.columns),
+    )
+    return ruled(run.bank.table(table)).withColumnRenamed("status", "new_status")
+
+
+def sweep_cards(run: Run, day: date) -> DataFrame:
+    """``sweep`` the cards with the daily card rules."""
+    return sweep(run, "cards", *policies.daily_card_rules(day), prepare=partial(policies.with_overdue_fees, run.bank))
+
+
+def purge_history(run: Run, day: date) -> DataFrame:
+    """Drop the stale entries of the payment history at the next commit, and return them."""
+    is_stale = policies.is_stale_history(day)
+    run.rewrite("row_changes", affected=lambda rows: rows.where(is_stale), change=lambda rows: rows.where(~is_stale))
+    return run.bank.table("row_changes").where(is_stale)

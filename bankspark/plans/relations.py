@@ -1,7 +1,5 @@
 """Paths through the banking model that several reports and jobs follow."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +13,12 @@ def card_links(bank: Bank, *card_columns: str | Column, where: Column | None = N
     return bank.cards(*card_columns, link, where=where)
 
 
-def sums_per_card(bank: Bank, rows: DataFrame, by: Sequence[str] = (), **measures: Column) -> DataFrame:
-    """Add up aggregates over rows with a ``fee_id`` per card of that fee, and per ``by``.
+def with_card(bank: Bank, rows: DataFrame, *card_columns: str) -> DataFrame:
+    """Add columns of the card behind each row's ``fee_id``; rows without a known fee and card drop out.
 
-    The rows are aggregated per fee before the join, so a fee with very many of them costs nothing
-    extra. Rows whose fee is null or unknown drop out.
+    Both joins are of the plain many-to-one shape in which adaptive execution splits a hot key.
     """
-    per_fee = rows.groupBy("fee_id", *by).agg(*named(**measures))
-    return per_fee.join(bank.fees("card_id"), "fee_id").groupBy("card_id", *by).agg(*sums(*measures))
+    return rows.join(bank.fees("card_id"), "fee_id").join(bank.cards(*card_columns), "card_id")
 
 
 def sums_per_customer(owners: DataFrame, rows: DataFrame, **measures: Column) -> DataFrame:

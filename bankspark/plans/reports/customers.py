@@ -14,7 +14,7 @@ from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import left_join_all, union_all
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.operators.ranking import top_per_group
-from bankspark.plans.relations import card_links, sums, sums_per_card, sums_per_customer
+from bankspark.plans.relations import card_links, sums, sums_per_customer
 from bankspark.sources.bank import Bank
 from bankspark.sources.scratch import materialize
 
@@ -163,8 +163,7 @@ def customer_payment_ranking(spark: SparkSession, source: str) -> DataFrame:
         .agg(total("amount").alias("completed_total"))
     )
     payers = materialize(bank.customers("full_name").join(totals, "customer_id"))
-    order = F.struct(-F.col("completed_total"), "customer_id")
-    return OrderedGroups.of(payers, [], order).with_row_number("place").rows
+    return OrderedGroups.of(payers, None, -F.col("completed_total"), "customer_id").with_row_number("place").rows
 
 
 def leaderboards(spark: SparkSession, source: str) -> DataFrame:
@@ -209,11 +208,14 @@ def customers_with_recent_debt(spark: SparkSession, source: str, *, as_of: date
     unpaid = F.col("amount_due") - F.col("amount_paid")
     is_open = status_is("pending", "overdue") & (F.col("cutoff_on") >= add_months(as_of, -3)) & (unpaid > 0)
     is_overdue = status_is("overdue") & (F.col("due_on") >= add_months(as_of, -1))
-    bills = sums_per_card(
-        bank, bank.table("fee_bills").where(is_open), open_bills=F.count("*"), open_amount=total(unpaid)
+    bills = (
+        bank.bills("fee_id", unpaid.alias("unpaid"), where=is_open)
+        .join(bank.fees("card_id"), "fee_id")
+        .groupBy("card_id")
+        .agg(F.count("*").alias("open_bills"), total("unpaid").alias("open_amount"))
     )
     fees = bank.fees("card_id", where=is_overdue).groupBy("card_id").agg(F.count("*").alias("overdue_fees"))
-    owners = card_links(bank).join(bank.accounts("customer_id"), "account_id").select("card_id", "customer_id")
+    owners = card_links(bank).join(bank.accounts("customer_id"), "account_id").drop("account_id")
     return (
         bills.join(fees, "card_id", "full")
         .join(owners, "card_id")

@@ -118,7 +118,7 @@ def latest_fees_with_discounts(spark: SparkSession, source: str, *, k: int = 10)
     )
     newest = materialize(newest)
     entry_columns = ["granted_fee_id", "entry_no", "discount_code", "discount_amount"]
-    order = newest_first("created_at", "fee_id", "granted_fee_id", "entry_no")
+    order = [*newest_first("created_at"), "fee_id", "granted_fee_id", "entry_no"]
     granted_since = (
         granted_discounts(bank, "card_id")
         .withColumnRenamed("fee_id", "granted_fee_id")
@@ -131,7 +131,7 @@ def latest_fees_with_discounts(spark: SparkSession, source: str, *, k: int = 10)
     lines = newest.join(granted_since, "fee_id", "left").select(
         "fee_id", "created_at", "fee_type", "base_amount", "card_number", "full_name", "customer_type", *entry_columns
     )
-    return top(lines, k, order)
+    return top(lines, k, *order)
 
 
 def latest_applied_discounts(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:

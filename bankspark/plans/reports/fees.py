@@ -20,7 +20,7 @@ def fees_of_customers_with_pending_payments(spark: SparkSession, source: str) ->
     bank = Bank.open(spark, source)
     details = ["total_amount", "installment_count", "created_at"]
     pending = bank.table("payments").where(status_is("pending")).select("customer_id").distinct()
-    fees = OrderedGroups.of(bank.fees("customer_id", *details), ["customer_id"], newest_first("created_at", "fee_id"))
+    fees = OrderedGroups.of(bank.fees("customer_id", *details), "customer_id", *newest_first("created_at"), "fee_id")
     customers = pending.join(bank.customers(), "customer_id")
     listed = attach(fees.with_row_number("place").rows, customers, "customer_id", "semi")
     return listed.select("fee_id", "customer_id", "place", *details)

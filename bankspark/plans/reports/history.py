@@ -18,7 +18,7 @@ def payment_status_timeline(spark: SparkSession, source: str) -> DataFrame:
     payment_columns = ["customer_id", "account_id", "amount", "paid_at", "pay_method"]
     history = bank.changes("payment", "payment_id", *change_columns, where=F.isnotnull("payment_id"))
     return (
-        OrderedGroups.of(history, ["payment_id"], F.struct("changed_at", "change_id"))
+        OrderedGroups.of(history, "payment_id", "changed_at", "change_id")
         .with_row_number("step_no")
         .rows.join(bank.payments(*payment_columns), "payment_id")
         .select("change_id", "payment_id", F.col("step_no").cast("int"), *change_columns, *payment_columns)
@@ -49,7 +49,7 @@ def reconcile_payment_history(spark: SparkSession, source: str) -> DataFrame:
     history = bank.changes("payment", "payment_id", "old_status", "new_status", where=F.isnotnull("payment_id"))
     expected = F.when(F.isnull("previous"), "initial").otherwise(F.col("previous.new_status"))
     chains = (
-        OrderedGroups.of(history, ["payment_id"], "change_id")
+        OrderedGroups.of(history, "payment_id", "change_id")
         .with_previous("previous", "new_status")
         .rows.groupBy("payment_id")
         .agg(
@@ -77,7 +77,7 @@ def card_status_periods(spark: SparkSession, source: str) -> DataFrame:
     )
     starts_period = F.isnull("previous") | ~F.col("previous.status").eqNullSafe(F.col("status"))
     numbered = (
-        OrderedGroups.of(changes, ["card_id"], "change_id")
+        OrderedGroups.of(changes, "card_id", "change_id")
         .with_previous("previous", "status")
         .with_running_total("period_no", starts_period.cast("int"))
         .rows

@@ -11,7 +11,7 @@ from bankspark.functions.money import or_zero, percent, quotient, total, total_o
 from bankspark.functions.text import folded
 from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import left_join_all
-from bankspark.plans.relations import card_links, sums, sums_per_card
+from bankspark.plans.relations import card_links, sums, with_card
 from bankspark.sources.bank import Bank
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -22,10 +22,9 @@ def completed_payments_by_card_type(spark: SparkSession, source: str) -> DataFra
     bank = Bank.open(spark, source)
     payments = bank.payments("fee_id", "amount", where=status_is("completed"))
     return (
-        sums_per_card(bank, payments, payment_count=F.count("*"), paid=total("amount"))
-        .join(bank.cards("card_type"), "card_id")
+        with_card(bank, payments, "card_type")
         .groupBy("card_type")
-        .agg(*sums("payment_count"), total("paid").alias("paid_total"))
+        .agg(F.count("*").alias("payment_count"), total("amount").alias("paid_total"))
         .join(bank.codes("card_type", type_title="title"), "card_type")
         .select(
             "card_type",
@@ -42,11 +41,10 @@ def delinquency_by_card_type(spark: SparkSession, source: str) -> DataFrame:
     bank = Bank.open(spark, source)
     payments = bank.payments("fee_id", status_is("overdue").alias("overdue"))
     return (
-        sums_per_card(bank, payments, payment_count=F.count("*"), overdue_count=F.count_if("overdue"))
-        .join(bank.cards("card_type"), "card_id")
+        with_card(bank, payments, "card_type")
         .groupBy("card_type")
-        .agg(*sums("payment_count", "overdue_count"))
-        .join(bank.codes("card_type"), "card_type", "semi")
+        .agg(F.count("*").alias("payment_count"), F.count_if("overdue").alias("overdue_count"))
+        .join(bank.codes("card_type"), "card_type")
         .withColumn("overdue_percent", percent("overdue_count", "payment_count"))
     )
 
@@ -97,9 +95,7 @@ def payment_summary_by_card_type(spark: SparkSession, source: str) -> DataFrame:
     """
     bank = Bank.open(spark, source)
     on_fees = (
-        bank.payments("fee_id", "amount", "paid_at")
-        .join(bank.fees("card_id"), "fee_id")
-        .join(bank.cards("card_type"), "card_id")
+        with_card(bank, bank.payments("fee_id", "amount", "paid_at"), "card_type")
         .groupBy("card_type")
         .agg(
             F.count("*").alias("fee_payments"),
@@ -140,11 +136,10 @@ def payments_by_branch_and_currency(spark: SparkSession, source: str) -> DataFra
     branch = F.when(F.isnotnull("branch_title"), F.col("branch_code")).otherwise("none")
     currency = F.coalesce("currency", F.lit("none"))
     pairs = (
-        sums_per_card(bank, bank.payments("fee_id", "amount"), paid=total("amount"))
-        .join(bank.cards("branch_code", "currency"), "card_id")
+        with_card(bank, bank.payments("fee_id", "amount"), "branch_code", "currency")
         .join(bank.codes("branch", branch_title="title"), "branch_code", "left")
         .groupBy(*named(branch_code=branch, currency=currency), "branch_title")
-        .agg(total("paid").alias("paid_total"))
+        .agg(total("amount").alias("paid_total"))
     )
     return pairs.withColumns(
         {
@@ -167,10 +162,9 @@ def payments_by_customer_branch_method(
     )
     key = ["customer_id", "branch_code", "pay_method"]
     return (
-        sums_per_card(bank, payments, by=key[1:], payment_count=F.count("*"), paid=total("amount"))
-        .join(bank.cards("customer_id"), "card_id")
+        with_card(bank, payments, "customer_id")
         .groupBy(key)
-        .agg(*sums("payment_count"), total("paid").alias("paid_total"))
+        .agg(F.count("*").alias("payment_count"), total("amount").alias("paid_total"))
         .join(bank.customers("full_name"), "customer_id")
         .join(bank.codes("branch", branch_title="title"), "branch_code")
         .select(*key, "full_name", "branch_title", "payment_count", "paid_total")

@@ -72,7 +72,7 @@ def screen_card_requests(bank: Bank, requests: DataFrame) -> DataFrame:
     owners = bank.accounts("customer_id")
     held = sums_per_customer(owners, bank.cards("account_id", where=status_is("active")), held=F.count("*"))
     wants_active = status_is("active").cast("int")
-    in_turn = OrderedGroups.of(requests.join(owners, "account_id", "left"), ["customer_id"], "request_id")
+    in_turn = OrderedGroups.of(requests.join(owners, "account_id", "left"), "customer_id", "request_id")
     unlimited = or_zero("held") + F.col("asked") - wants_active
     active_before = F.least(unlimited, F.greatest(or_zero("held"), F.lit(MAX_ACTIVE_CARDS)))
     outcome = first_match(

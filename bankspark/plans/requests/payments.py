@@ -130,7 +130,7 @@ def next_payment_references(spark: SparkSession, source: str) -> DataFrame:
     bank = Bank.open(spark, source)
     prefix = F.when(F.col("reference").rlike(rf"\A{PREFIX}\z"), F.upper("reference"))
     requests = bank.requests("reference", prefix.alias("prefix"))
-    numbered = OrderedGroups.of(requests, ["prefix"], "request_id").with_row_number("turn").rows
+    numbered = OrderedGroups.of(requests, "prefix", "request_id").with_row_number("turn").rows
     last_number = F.when(F.isnotnull("prefix"), or_zero("last_number"))
     return attach(numbered, _last_numbers(bank), "prefix").select(
         "request_id",

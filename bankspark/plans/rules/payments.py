@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import first_match, named, only_if, status_is
-from bankspark.functions.dates import newest_first
 from bankspark.functions.money import total, total_or_zero
 from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import attach
@@ -34,7 +33,7 @@ def covered_fees(bank: Bank) -> DataFrame:
     unpaid = bank.fees("total_amount", *named(old_status="status"), where=~status_is("paid"))
     covers = F.col("paid_so_far") >= F.col("total_amount")
     return (
-        OrderedGroups.of(payments.join(unpaid, "fee_id"), ["fee_id"], "payment_id")
+        OrderedGroups.of(payments.join(unpaid, "fee_id"), "fee_id", "payment_id")
         .with_running_total("paid_so_far", "amount")
         .rows.groupBy("fee_id", "old_status")
         .agg(
@@ -85,7 +84,7 @@ def log_settled_payments(spark: SparkSession, source: str, target: str | None =
 def settlement_rows(bank: Bank, changes: DataFrame) -> DataFrame:
     """Each payment's amount times the installments of its customer's latest fee, whichever fee it paid."""
     fees = bank.fees("customer_id", "installment_count", "created_at")
-    latest_fees = top_per_group(fees, "customer_id", 1, newest_first("created_at", "fee_id"))
+    latest_fees = top_per_group(fees, "customer_id", 1, F.desc_nulls_last("created_at"), "fee_id")
     payments = changes.join(bank.payments("customer_id", "amount", "paid_at"), "payment_id", "left")
     outcome = first_match("logged", unknown_payment=F.isnull("customer_id"), no_fee=F.isnull("fee_id"))
     return (

@@ -29,9 +29,12 @@ def merge_account_changes(spark: SparkSession, source: str, target: str | None =
     changes = flag_matches(run.bank.changes("account", "account_id", *images), run.bank.accounts(), "known_account")
     changes = run.record_new("merged_account_changes", changes, "change_id")
     run.append("unmatched_account_changes", changes.where(~F.col("known_account")).drop("known_account"))
-    accounts = run.bank.table("accounts")
-    merged = apply_account_changes(accounts, changes)
-    run.replace("accounts", merged.select(accounts.columns))
+    merged = apply_account_changes(run.bank.table("accounts"), changes)
+    run.rewrite(
+        "accounts",
+        affected=lambda accounts: accounts.join(changes.select("account_id").distinct(), "account_id", "semi"),
+        change=lambda accounts: apply_account_changes(accounts, changes).drop("change_count"),
+    )
     run.commit()
     return merged.select("account_id", "status", "balance", "closed_at", "change_count")
 

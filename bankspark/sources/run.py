@@ -9,10 +9,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
 from bankspark.operators.changes import merge_into
@@ -22,6 +24,8 @@ from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles
 from bankspark.sources.scratch import new_shared_folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Run:
     """A job's changes to the warehouse at ``target``.
@@ -43,6 +47,7 @@ class Run:
         self._manifest = manifest
         self._tables = dict(manifest.tables)
         self._writes: list[Callable[[], None]] = []
+        self._claimed: set[str] = set()
         self.bank = Bank(self.spark, manifest.tables)
 
     def is_finished(self, step: str) -> bool:
@@ -76,20 +81,35 @@ class Run:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make these the only rows of a table at the next commit."""
+        self._claim(table)
         path = self._write_later(table, rows)
         self._tables[table] = replace(self._files(table, rows), paths=[path])
 
-    def merge(self, table: str, updates: DataFrame, on: str, **values: ColumnOrName) -> None:
-        """Apply ``merge_into`` at the next commit. Without updates the table isn't rewritten."""
+    def rewrite(self, table: str, affected: Transform, change: Transform) -> None:
+        """At the next commit, put the files that hold an ``affected`` row through ``change``.
+
+        The table's other files are kept as they are, so the cost follows the size of the change.
+        """
 
         def write() -> None:
-            if not updates.isEmpty():
+            files = self._tables[table]
+            touched, untouched = _files_with(self.bank.table(table), affected)
+            if touched:
                 path = self.new_path(table)
-                merge_into(self.bank.table(table), updates, on, **values).write.parquet(path)
-                self._tables[table] = replace(self._tables[table], paths=[path])
+                change(read_parquet(self.spark, files.schema, touched)).write.parquet(path)
+                self._tables[table] = replace(files, paths=[*untouched, path])
 
+        self._claim(table)
         self._writes.append(write)
 
+    def merge(self, table: str, updates: DataFrame, on: str, **values: ColumnOrName) -> None:
+        """Apply ``merge_into`` to a table at the next commit."""
+        self.rewrite(
+            table,
+            affected=lambda rows: rows.join(updates, on, "semi"),
+            change=lambda rows: merge_into(rows, updates, on, **values),
+        )
+
     def new_path(self, table: str) -> str:
         """An unused folder in the warehouse."""
         return f"{self.target}/{table}/{uuid4().hex}"
@@ -110,12 +130,20 @@ class Run:
         manifest.publish(self.spark, self.target)
         self._begin(manifest)
 
+    def _claim(self, table: str) -> None:
+        """Rewrites start from the committed state, so a second change in one commit would be lost."""
+        if table in self._claimed or self._tables.get(table) != self._manifest.tables.get(table):
+            raise ValueError(f"commit the pending change to {table} first")
+        self._claimed.add(table)
+
     def _write_later(self, table: str, rows: DataFrame) -> str:
         path = self.new_path(table)
         self._writes.append(partial(rows.write.parquet, path))
         return path
 
     def _extend(self, table: str, rows: DataFrame, path: str) -> None:
+        if table in self._claimed:
+            raise ValueError(f"commit the pending change to {table} first")
         files = self._files(table, rows)
         self._tables[table] = replace(files, paths=[*files.paths, path])
 
@@ -127,6 +155,24 @@ class Run:
         return files
 
 
+def _files_with(table: DataFrame, affected: Transform) -> tuple[list[str], list[str]]:
+    """The table's files that hold an affected row, and its other files."""
+
+    def readable(uri: str) -> str:
+        scheme, host, path, *_ = urlsplit(uri)
+        return f"{scheme}://{host}{unquote(path)}"
+
+    files = set(map(readable, table.inputFiles()))
+    if len(files) <= 1:
+        touched = set() if affected(table).isEmpty() else files
+    else:
+        hits = affected(table.withColumn("_file", F.col("_metadata.file_path")))
+        touched = set(map(readable, hits.agg(F.collect_set("_file")).first()[0]))
+    if not touched <= files:
+        raise RuntimeError(f"read from files that the table doesn't list: {sorted(touched - files)}")
+    return sorted(touched), sorted(files - touched)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
     """Run independent Spark actions at the same time, so that one's last tasks don't idle the cluster."""
     in_session = inheritable_thread_target(spark)
