@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import each_of, named
+from bankspark.functions.pricing import tier_discount_code
 from bankspark.sources.bank import Bank
 
 
@@ -13,6 +14,19 @@ def card_links(bank: Bank, *card_columns: str | Column, where: Column | None = N
     return bank.cards(*card_columns, link, where=where)
 
 
+def card_owners(bank: Bank, *card_columns: str) -> DataFrame:
+    """One row per card and linked account whose owner is known, with the owner's id and name."""
+    links = card_links(bank, *card_columns).join(bank.accounts("customer_id"), "account_id")
+    return links.join(bank.customers("full_name"), "customer_id")
+
+
+def card_tiers(bank: Bank) -> DataFrame:
+    """Each card whose holder is known, with what decides its tier and the ``discount_code`` that earns."""
+    tier = ["customer_type", "card_level", "card_type"]
+    cards = bank.table("cards").join(bank.customers("customer_type"), "customer_id")
+    return cards.select("card_id", "customer_id", *tier, tier_discount_code(*tier).alias("discount_code"))
+
+
 def with_card(bank: Bank, rows: DataFrame, *card_columns: str) -> DataFrame:
     """Add columns of the card behind each row's ``fee_id``; rows without a known fee and card drop out.
 

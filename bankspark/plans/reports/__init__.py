@@ -5,6 +5,7 @@ from bankspark.plans.reports.cards import (
     active_card_directory,
     card_fee_summary,
     card_fees_by_due_date,
+    card_pricing_profile,
     card_validity_report,
     past_due_cards_report,
 )
@@ -36,12 +37,16 @@ from bankspark.plans.reports.discounts import (
     yearly_discount_report,
 )
 from bankspark.plans.reports.fees import (
+    cards_with_fees,
     current_month_billing_detail,
+    discounted_fee_amounts,
     fee_collection_status,
     fee_price_detail,
     fee_revenue_by_card_type,
     fee_totals_by_month,
     fees_of_customers_with_pending_payments,
+    fees_without_interest_band,
+    latest_fees,
     overdue_fees_by_branch,
 )
 from bankspark.plans.reports.history import (
@@ -68,8 +73,10 @@ __all__ = [
     "active_card_directory",
     "card_fee_summary",
     "card_fees_by_due_date",
+    "card_pricing_profile",
     "card_status_periods",
     "card_validity_report",
+    "cards_with_fees",
     "completed_payments_by_card_type",
     "current_month_billing_detail",
     "customer_base_by_type",
@@ -83,6 +90,7 @@ __all__ = [
     "customer_risk_level",
     "customers_with_recent_debt",
     "delinquency_by_card_type",
+    "discounted_fee_amounts",
     "discounts_by_customer_and_category",
     "fee_collection_status",
     "fee_discount_detail",
@@ -90,10 +98,12 @@ __all__ = [
     "fee_revenue_by_card_type",
     "fee_totals_by_month",
     "fees_of_customers_with_pending_payments",
+    "fees_without_interest_band",
     "installment_payments_by_card_type",
     "interest_by_card_type",
     "interest_per_customer",
     "latest_applied_discounts",
+    "latest_fees",
     "latest_fees_with_discounts",
     "leaderboards",
     "monthly_account_statements",

@@ -9,7 +9,7 @@ from bankspark.functions.columns import is_true, named, status_is
 from bankspark.functions.dates import BUSINESS_DAY, in_period, in_year
 from bankspark.functions.money import total, zero_counts, zero_totals
 from bankspark.operators.joins import left_join_all
-from bankspark.plans.relations import card_links, sums
+from bankspark.plans.relations import card_links, card_tiers, sums
 from bankspark.sources.bank import Bank
 
 
@@ -43,6 +43,11 @@ def active_card_directory(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def card_pricing_profile(spark: SparkSession, source: str) -> DataFrame:
+    """What decides each card's tier, and the discount that a fee issued on it would get."""
+    return card_tiers(Bank.open(spark, source))
+
+
 def card_validity_report(
     spark: SparkSession,
     source: str,

@@ -166,9 +166,13 @@ def customer_payment_ranking(spark: SparkSession, source: str) -> DataFrame:
     return OrderedGroups.of(payers, None, -F.col("completed_total"), "customer_id").with_row_number("place").rows
 
 
-def leaderboards(spark: SparkSession, source: str) -> DataFrame:
-    """The top customers on five measures, and the cards with the largest opening amounts."""
+def leaderboards(spark: SparkSession, source: str, *, k: int | None = None) -> DataFrame:
+    """The top customers on five measures, and the cards with the largest opening amounts.
+
+    Each board has its own length unless ``k`` sets one for all.
+    """
     bank = Bank.open(spark, source)
+    sizes = BOARD_SIZES if k is None else dict.fromkeys(BOARD_SIZES, k)
 
     def per_customer(rows: DataFrame, **measures: Column) -> DataFrame:
         return rows.groupBy("customer_id").agg(*named(**measures))
@@ -193,8 +197,8 @@ def leaderboards(spark: SparkSession, source: str) -> DataFrame:
     cards = bank.table("cards").select(*named(board=F.lit("opening_amount"), entity_id="card_id", score="opening_amount"))
     order = [F.desc("score"), F.desc("issued_at"), "entity_id"]
     return (
-        top_per_group(union_all([customers, cards]), "board", max(BOARD_SIZES.values()), *order)
-        .where(F.col("place") <= look_up(BOARD_SIZES, "board"))
+        top_per_group(union_all([customers, cards]), "board", max(sizes.values()), *order)
+        .where(F.col("place") <= look_up(sizes, "board"))
         .select("board", "place", "entity_id", "full_name", "score", "issued_at")
     )
 

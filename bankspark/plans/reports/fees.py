@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import is_true, named, status_is
 from bankspark.functions.dates import BUSINESS_DAY, add_months, in_month, in_period, in_year, month_of, newest_first
 from bankspark.functions.money import to_cents, total, total_or_zero, zero_counts, zero_totals
+from bankspark.functions.pricing import discounted
 from bankspark.model.schemas import MONEY, TOTAL
 from bankspark.operators.joins import attach, left_join_all
 from bankspark.operators.ordered import OrderedGroups
-from bankspark.plans.relations import card_links, sums
+from bankspark.operators.ranking import top
+from bankspark.plans.relations import card_owners, sums
 from bankspark.sources.bank import Bank
 
 
@@ -26,6 +28,48 @@ def fees_of_customers_with_pending_payments(spark: SparkSession, source: str) ->
     return listed.select("fee_id", "customer_id", "place", *details)
 
 
+def cards_with_fees(spark: SparkSession, source: str) -> DataFrame:
+    """Every fee with its card, once for the owner of each account linked to that card."""
+    bank = Bank.open(spark, source)
+    fees = bank.fees("card_id", "fee_type", "base_amount", "total_amount", "created_at", "due_on", "status")
+    listed = fees.join(card_owners(bank, "card_number"), "card_id")
+    return listed.select(*fees.columns, "card_number", "account_id", "customer_id", "full_name")
+
+
+def latest_fees(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
+    """The ``k`` newest lines of ``cards_with_fees``."""
+    dated = cards_with_fees(spark, source).where(F.isnotnull("created_at"))
+    return top(dated, k, *newest_first("created_at"), "fee_id", "account_id")
+
+
+def fees_without_interest_band(spark: SparkSession, source: str) -> DataFrame:
+    """Fees whose band is missing or unknown, which a change of balance therefore cannot reprice."""
+    bank = Bank.open(spark, source)
+    return (
+        bank.table("fees")
+        .join(bank.codes("band"), "band_code", "anti")
+        .join(bank.customers("full_name"), "customer_id", "left")
+        .select("fee_id", "customer_id", "full_name", "band_code", "total_amount")
+    )
+
+
+def discounted_fee_amounts(spark: SparkSession, source: str) -> DataFrame:
+    """Each fee with a percentage discount, priced at today's rate; ``drift`` is what its stored total adds to that."""
+    bank = Bank.open(spark, source)
+    price = discounted("base_amount", "rate")
+    return (
+        bank.table("fees")
+        .join(bank.codes("discount", "rate").dropna(), "discount_code")
+        .select(
+            "fee_id",
+            "discount_code",
+            "rate",
+            "base_amount",
+            *named(discounted_amount=price, drift=(F.col("total_amount") - price).cast(MONEY)),
+        )
+    )
+
+
 def fee_price_detail(spark: SparkSession, source: str) -> DataFrame:
     """How each fee was priced: its card and holder, product rate, discount and band interest.
 
@@ -200,16 +244,12 @@ def current_month_billing_detail(spark: SparkSession, source: str, *, as_of: dat
     """This month's bills, once for the owner of each account linked to the card, by product and card."""
     bank = Bank.open(spark, source)
     bill_columns = ["amount_due", "amount_paid", "status"]
-    owners = (
-        card_links(bank, "card_number", "card_type", "brand", "card_level")
-        .join(bank.codes("card_type", type_title="title"), "card_type")
-        .join(bank.accounts("customer_id"), "account_id")
-        .join(bank.customers("full_name"), "customer_id")
-    )
+    owners = card_owners(bank, "card_number", "card_type", "brand", "card_level")
     return (
         bank.bills("fee_id", *bill_columns, where=in_month("cutoff_on", as_of))
         .join(bank.fees("card_id"), "fee_id")
         .join(owners, "card_id")
+        .join(bank.codes("card_type", type_title="title"), "card_type")
         .select(
             "bill_id",
             "account_id",

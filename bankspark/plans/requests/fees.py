@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import any_null, first_match, is_true, named, only_if
 from bankspark.functions.dates import day_of
 from bankspark.functions.money import or_zero, percent, to_cents
-from bankspark.functions.pricing import BASIC_DISCOUNT, banded_price, discounted, tier_discount_code
+from bankspark.functions.pricing import BASIC_DISCOUNT, banded_price, discounted
 from bankspark.model.schemas import MONEY
 from bankspark.operators.changes import new_rows, with_new_ids
 from bankspark.operators.claims import first_claims
 from bankspark.operators.joins import flag_matches
 from bankspark.operators.ranking import top_per_group
-from bankspark.plans.relations import granted_discounts
+from bankspark.plans.relations import card_tiers, granted_discounts
 from bankspark.plans.requests.intake import RequestRun
 from bankspark.sources.bank import Bank
 
@@ -60,18 +60,12 @@ def issue_fees_with_tier_discount(
 
 def price_by_tier(bank: Bank, requests: DataFrame) -> DataFrame:
     """Receipts for tier fees. An inactive discount is worth 0, and none exceeds the amount."""
-    cards = (
-        bank.table("cards")
-        .join(bank.customers("customer_type"), "customer_id")
-        .withColumn("discount_code", tier_discount_code("customer_type", "card_level", "card_type"))
-        .select("card_id", "customer_id", "discount_code")
-    )
     discounts = bank.codes("discount", "fixed_amount", "rate", "active").where("active")
     amount = F.col("amount")
     discount = F.least(or_zero(F.coalesce("fixed_amount", to_cents(amount * F.col("rate")))), amount)
     outcome = first_match("issued", unknown_card=F.isnull("customer_id"), missing_value=any_null("amount", "due_on"))
     return (
-        requests.join(cards, "card_id", "left")
+        requests.join(card_tiers(bank), "card_id", "left")
         .join(discounts, "discount_code", "left")
         .select(
             *requests.columns,
