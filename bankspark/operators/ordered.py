@@ -41,6 +41,7 @@ class OrderedGroups:
     order: tuple[ColumnOrName, ...]
     block_rows: int
     last_blocks: dict
+    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str | None, *order: ColumnOrName) -> "OrderedGroups":
@@ -73,12 +74,12 @@ class OrderedGroups:
     def with_running_total(self, name: str, value: ColumnOrName) -> "OrderedGroups":
         """Add the sum of a non-null value over the group up to and including each row."""
         so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.blocked.withColumn(name, F.sum(value).over(so_far))
+        rows = self._spread().withColumn(name, F.sum(value).over(so_far))
         if self.last_blocks:
             earlier_blocks = self._over_blocks().rowsBetween(Window.unboundedPreceding, -1)
             rows = self._carried(rows, F.sum(value), F.sum("_summary").over(earlier_blocks))
             rows = rows.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
-        return replace(self, blocked=rows)
+        return replace(self, blocked=rows, is_spread=True)
 
     def with_row_number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1, as a bigint."""
@@ -87,27 +88,33 @@ class OrderedGroups:
     def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
         """Add a struct of the previous row's columns, which is null only on a group's first row."""
         values = F.struct(*columns)
-        rows = self.blocked.withColumn(name, F.lag(values).over(self._in_block()))
+        rows = self._spread().withColumn(name, F.lag(values).over(self._in_block()))
         if self.last_blocks:
             last_of_block = F.max_by(values, self._position())
             rows = self._carried(rows, last_of_block, F.lag("_summary").over(self._over_blocks()))
             rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-        return replace(self, blocked=rows)
+        return replace(self, blocked=rows, is_spread=True)
 
     def _position(self) -> Column:
         return F.struct(*self.order) if len(self.order) > 1 else column_of(self.order[0])
 
+    def _spread(self) -> DataFrame:
+        """A window would accept rows that a join left partitioned by key, and keep a group's blocks together."""
+        if self.is_spread or not self.last_blocks:
+            return self.blocked
+        return self.blocked.repartition(self.key, BLOCK)
+
     def _in_block(self) -> WindowSpec:
         return Window.partitionBy([self.key, BLOCK] if self.last_blocks else [self.key]).orderBy(*self.order)
 
     def _over_blocks(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(BLOCK)
+        return Window.partitionBy(f"_block_key.{self.key}").orderBy(f"_block_key.{BLOCK}")
 
     def _carried(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         """Add ``_carry``, a window over the ``_summary`` of each block of the row's group."""
         block_key = F.struct(self.key, BLOCK).alias("_block_key")
-        summaries = self.blocked.where(self.is_cut).groupBy(self.key, BLOCK).agg(summary.alias("_summary"))
-        carries = F.broadcast(summaries.select(block_key, carry.alias("_carry")))
+        summaries = self.blocked.where(self.is_cut).groupBy(block_key).agg(summary.alias("_summary"))
+        carries = F.broadcast(summaries.select("_block_key", carry.alias("_carry")))
         return rows.select("*", block_key).join(carries, "_block_key", "left").drop("_block_key")
 
     def _draw(self) -> tuple[DataFrame, int]:

@@ -101,7 +101,7 @@ def _packs(steps: DataFrame) -> DataFrame:
     """Runs of at most ``PACK_ROWS`` consecutive steps, with their ``net`` change and the balance ``needed``."""
     in_block = Window.partitionBy("card_id", BLOCK).orderBy("movement_id")
     cents, is_debit = F.col("cents").cast("decimal(20,0)"), F.col("role") == _DEBIT
-    steps = steps.withColumns(
+    steps = steps.repartition("card_id", BLOCK).withColumns(
         {
             "pack": F.floor((F.row_number().over(in_block) - 1) / PACK_ROWS),
             "running": F.sum(cents).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),

@@ -18,7 +18,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_active_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
     """About how many distinct cards and holders were in use, per card type and month.
 
-    A sketch ignores repeated values, so the feed's copies need not be dropped first.
+    Movements are reduced to one row per card and month before they meet the cards.
     """
     bank = Bank.open(spark, source)
     estimates = [
@@ -28,6 +28,7 @@ def approx_active_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
     return (
         bank.table("card_movements")
         .select("card_id", month_of("ts").alias("month_start"))
+        .distinct()
         .join(bank.cards("card_type", "customer_id"), "card_id")
         .groupBy("card_type", "month_start")
         .agg(*estimates)

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import first_match, labels_where, named, status_is
+from bankspark.functions.columns import labels_where, named, status_is
 from bankspark.functions.dates import BUSINESS_DAY, add_months, day_of, in_period, in_year, month_of
 from bankspark.functions.money import or_zero, percent, quotient, total, total_or_zero, zero_counts
 from bankspark.functions.text import folded
 from bankspark.model.schemas import TOTAL
-from bankspark.operators.joins import left_join_all
+from bankspark.operators.joins import left_join_all, union_all
 from bankspark.plans.relations import card_links, sums, with_card
 from bankspark.sources.bank import Bank
 
@@ -61,16 +61,10 @@ def payments_by_method_and_status(spark: SparkSession, source: str) -> DataFrame
         .agg(F.count("*").alias("payment_count"), total("amount").alias("paid"))
         .withColumn("pay_method", folded("pay_method"))
     )
-    all_methods, all_statuses = F.grouping("pay_method") == 1, F.grouping("status") == 1
-    breakdown = first_match(
-        "pair", overall=all_methods & all_statuses, per_status=all_methods, per_method=all_statuses
-    )
-    return (
-        pairs.cube("pay_method", "status")
-        .agg(breakdown.alias("breakdown"), *sums("payment_count"), total("paid").alias("paid_total"))
-        .select("breakdown", "pay_method", "status", "payment_count", "paid_total")
-        .fillna("*", ["pay_method", "status"])
-    )
+    breakdowns = {"pair": ["pay_method", "status"], "per_method": ["pay_method"], "per_status": ["status"], "overall": []}
+    measures = named(payment_count=or_zero(F.sum("payment_count")), paid_total=total_or_zero("paid"))
+    rows = union_all(pairs.groupBy(keys).agg(F.lit(name).alias("breakdown"), *measures) for name, keys in breakdowns.items())
+    return rows.select("breakdown", "pay_method", "status", "payment_count", "paid_total").fillna("*")
 
 
 def monthly_payment_income(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY) -> DataFrame:

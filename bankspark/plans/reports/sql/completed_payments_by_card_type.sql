@@ -1,5 +1,5 @@
 WITH totals AS (
-    SELECT c.card_type, t.title AS type_title, count(*) AS payment_count, sum(p.amount) AS paid_total
+    SELECT c.card_type, t.title AS type_title, count(*) AS payment_count, sum(p.amount)::DECIMAL(28, 2) AS paid_total
     FROM (SELECT DISTINCT * FROM payments) p
     JOIN fees f ON f.fee_id = p.fee_id
     JOIN cards c ON c.card_id = f.card_id

@@ -78,7 +78,8 @@ def statement_lines(
     bank = run.bank
     run.append_new(STATEMENTS, lines_for(bank, bank.transfers(*STATEMENT_COLUMNS), as_of), "transfer_id")
     unmatched = bank.table("transfers").join(bank.accounts().toDF("source_account_id"), "source_account_id", "anti")
-    run.append_new("unmatched_transfers", unmatched.select("transfer_id", "source_account_id").distinct(), "transfer_id")
+    unmatched = unmatched.select("transfer_id", "source_account_id").dropDuplicates(["transfer_id"])
+    run.append_new("unmatched_transfers", unmatched, "transfer_id")
     run.commit()
     return run.bank.table(STATEMENTS)
 

@@ -26,6 +26,12 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def delete(self) -> None:
+        self._system.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
     def last_match(self, pattern: str) -> str | None:
         """The path in this folder that sorts last among those that match a glob."""
         matches = self._system.globStatus(self._hadoop.Path(self._path, pattern))

@@ -1,12 +1,19 @@
 """Intermediate results in the cluster's shared checkpoint folder, where no lost executor takes them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankspark.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, under the session's checkpoint folder."""
@@ -17,13 +24,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
     This cuts the lineage of an iterative job, and gives the planner the true size of the rows.
+    The folder made for them is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_shared_folder(spark, "intermediate")
     rows.write.parquet(path)
+    if (made := _short_lived.get()) is None:
+        Location(spark, path).delete_on_exit()
+    else:
+        made.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what a ``with`` block materializes as soon as it ends, for applications that run on and on."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.delete()
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

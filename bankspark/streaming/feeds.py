@@ -11,7 +11,7 @@ from bankspark.session import session_settings
 from bankspark.sources.bank import read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import extract_path
-from bankspark.sources.scratch import new_shared_folder
+from bankspark.sources.scratch import new_shared_folder, short_lived_intermediates
 
 # A copy can come any time after its original, so no watermark may expire the ids seen. RocksDB
 # keeps them on disk, and each checkpoint uploads only what the batch added.
@@ -65,11 +65,18 @@ class FeedStream:
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Run the stream, calling ``handle`` with each batch's new or updated rows and its number."""
 
-        def in_own_session(batch: DataFrame, number: int) -> None:
-            # A stateful stream's session has adaptive execution, and with it skew handling, turned off.
-            handle(read_parquet(self._spark, batch.schema, []).union(batch), number)
-
-        self._run(rows.writeStream.outputMode("update").foreachBatch(in_own_session))
+        def on_batch(batch: DataFrame, number: int) -> None:
+            try:
+                # Spark commits the stream's state as the batch is read, so all of it is read exactly once.
+                batch.persist().count()
+                # The stream's own session has adaptive execution, and with it skew handling, turned off.
+                in_main_session = read_parquet(self._spark, batch.schema, []).union(batch)
+                with short_lived_intermediates():
+                    handle(in_main_session, number)
+            finally:
+                batch.unpersist()
+
+        self._run(rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
