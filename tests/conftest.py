@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,6 +27,30 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def background(spark):
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def in_parallel(request, background):
+    """Calls a function with this case's parameters, and starts the test's other cases alongside it.
+
+    On tables this small, one job at a time would leave most cores idle.
+    """
+    pool, started = background
+
+    def result(compute):
+        if request.node not in started:
+            cases = [item for item in request.session.items if item.function is request.function]
+            started.update({case: pool.submit(compute, **case.callspec.params) for case in cases})
+        return started[request.node].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from bankspark import Bank
 from bankspark.catalog import equivalent_sql
 from bankspark.model.schemas import COLUMNS, key_of
+from bankspark.sources.manifest import Manifest
 
 NOON = datetime(2025, 6, 15, 12)
 
@@ -100,6 +101,11 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(filled, arrow_schema(table))
 
 
+def frame(spark, schema: str, rows: list[tuple]) -> DataFrame:
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))), schema)
+
+
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
     assert tables.keys() <= COLUMNS.keys()
     folder.mkdir(exist_ok=True)
@@ -127,6 +133,14 @@ def bag(table: pa.Table) -> Counter:
     return Counter(tuple(map(comparable, row.values())) for row in table.to_pylist())
 
 
+def published_tables(spark, warehouse: Path | str) -> dict[str, Counter]:
+    """Every table of a warehouse as a ``bag``, read without Spark."""
+    return {
+        name: sum((bag(pq.read_table(path.removeprefix("file:"))) for path in files.paths), Counter())
+        for name, files in Manifest.published(spark, str(warehouse)).tables.items()
+    }
+
+
 def assert_equals_sql(result: pa.Table, entry_point, source: str) -> None:
     expected = duckdb_over(source).sql(equivalent_sql(entry_point)).to_arrow_table()
     assert result.column_names == expected.column_names
@@ -148,3 +162,12 @@ def stored(spark, warehouse: str, table: str, *columns: str) -> list:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def groups_of(links: list[tuple]) -> dict[object, frozenset]:
+    """Everything that each linked item is connected to, itself included."""
+    groups: dict[object, frozenset] = {}
+    for link in links:
+        merged = frozenset(link).union(*(groups.get(item, ()) for item in link))
+        groups.update(dict.fromkeys(merged, merged))
+    return groups

@@ -1,11 +1,12 @@
 """Every entry point that has an SQL statement returns the same columns, types and rows as DuckDB."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from bankspark.catalog import entry_points, equivalent_sql
 from bankspark.operators.ordered import BLOCK_ROWS_SETTING
+from bankspark.session import session_settings
 from tests.support import assert_equals_sql, write_extracts
 
 ENTRY_POINTS = entry_points()
@@ -15,28 +16,11 @@ WITH_SQL = [name for name, entry_point in ENTRY_POINTS.items() if equivalent_sql
 AS_IF_LARGE = {BLOCK_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.fixture(scope="module")
-def result_of(spark, request):
-    """Runs the selected cases of a test side by side, as each alone would leave most cores idle."""
-    started: dict[str, dict[str, Future]] = {}
-
-    def run(name: str, source: str, settings: dict[str, str]):
-        session = spark.newSession()
-        for key, value in settings.items():
-            session.conf.set(key, value)
+def result_of(spark, source: str, settings: dict[str, str], name: str):
+    session = spark.newSession()
+    with session_settings(session, settings):
         return ENTRY_POINTS[name](session, source).toArrow()
 
-    def result(case: pytest.Function, source: str, settings: dict[str, str]):
-        test = case.originalname
-        if test not in started:
-            names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
-            started[test] = {name: pool.submit(run, name, source, settings) for name in names}
-        return started[test][case.callspec.params["name"]].result()
-
-    pool = ThreadPoolExecutor(4)
-    yield result
-    pool.shutdown(cancel_futures=True)
-
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory) -> str:
@@ -44,22 +28,22 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ordinary_tables(request, result_of, small, name):
-    result = result_of(request.node, small, {})
+def test_on_ordinary_tables(spark, in_parallel, small, name):
+    result = in_parallel(partial(result_of, spark, small, {}))
     assert result.num_rows > 0
     assert_equals_sql(result, ENTRY_POINTS[name], small)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_unruly_tables(request, result_of, unruly, name):
-    result = result_of(request.node, unruly, AS_IF_LARGE)
+def test_on_unruly_tables(spark, in_parallel, unruly, name):
+    result = in_parallel(partial(result_of, spark, unruly, AS_IF_LARGE))
     assert result.num_rows > 0
     assert_equals_sql(result, ENTRY_POINTS[name], unruly)
 
 
 @pytest.mark.parametrize("name", ENTRY_POINTS)
-def test_on_empty_tables(request, result_of, empty, name):
-    result = result_of(request.node, empty, {})
+def test_on_empty_tables(spark, in_parallel, empty, name):
+    result = in_parallel(partial(result_of, spark, empty, {}))
     if name in WITH_SQL:
         assert_equals_sql(result, ENTRY_POINTS[name], empty)
     else:
