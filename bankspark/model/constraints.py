@@ -153,6 +153,6 @@ def parents_of(table: str) -> dict[str, str]:
     return {column: PARENT_TABLES[column] for column in columns if column in PARENT_TABLES}
 
 
-def codes_of(table: str) -> dict[str, str]:
-    """The code columns of a record table, as column and kind in ``lookups``."""
-    return {column: kind for kind, column in CODE_COLUMNS.items() if column in COLUMNS[table]}
+def codes_of(table: str) -> list[str]:
+    """The columns of a record table that hold a code from ``lookups``."""
+    return [column for column in CODE_COLUMNS.values() if column in COLUMNS[table]]

@@ -13,9 +13,9 @@ def top(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
     return listed.select(F.posexplode("entries")).select((F.col("pos") + 1).alias("place"), "col.row.*")
 
 
-def top_per_group(rows: DataFrame, key: str, k: int, *order: ColumnOrName) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: str | list[str], k: int, *order: ColumnOrName) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 

@@ -8,7 +8,7 @@ from bankspark.functions.dates import day_of
 from bankspark.functions.money import or_zero
 from bankspark.operators.joins import attach
 from bankspark.plans.relations import sums
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 # A card's habits start as those of its card type, worth this many movements of its own.
@@ -19,9 +19,10 @@ MIN_LOG_VARIANCE = 0.01
 
 HOURS_PER_SHIFT = 6
 HABIT = ["card_id", "kind", "shift"]
+PEER_HABIT = ["card_type", "kind", "shift"]
 
 
-def unusual_movement_scores(spark: SparkSession, source: str) -> DataFrame:
+def unusual_movement_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every movement by how surprising it is for its card, in nats; higher is stranger.
 
     The ``score`` adds three parts, and ``main_reason`` names the largest:
@@ -41,49 +42,62 @@ def unusual_movement_scores(spark: SparkSession, source: str) -> DataFrame:
             "day": day_of("ts"),
         }
     )
-    known = attach(attach(movements, _habits(bank, movements), HABIT), _bursts(movements), ["card_id", "day"])
-    parts = {"amount": _amount_surprise(), "timing": F.col("timing_surprise"), "burst": or_zero("burst_surprise")}
-    scored = known.select(
-        "movement_id", "card_id", "kind", "amount", "ts", *[part.alias(f"{name}_surprise") for name, part in parts.items()]
+    rows = attach(movements, _habits(bank, movements), HABIT)
+    rows = attach(rows, _bursts(movements), ["card_id", "day"])
+    rows = rows.withColumns({"amount_surprise": _amount_surprise(), "burst_surprise": or_zero("burst_surprise")})
+
+    parts = by_amount, _, by_burst = [F.col(f"{part}_surprise") for part in ("amount", "timing", "burst")]
+    largest = F.greatest(*parts)
+    return rows.select(
+        "movement_id",
+        "card_id",
+        "kind",
+        "amount",
+        "ts",
+        *parts,
+        sum(parts).alias("score"),
+        first_match("timing", amount=by_amount == largest, burst=by_burst == largest).alias("main_reason"),
     )
-    surprises = {name: F.col(f"{name}_surprise") for name in parts}
-    largest = F.greatest(*surprises.values())
-    reason = first_match("timing", amount=surprises["amount"] == largest, burst=surprises["burst"] == largest)
-    return scored.withColumns({"score": sum(surprises.values()), "main_reason": reason})
 
 
 def _habits(bank: Bank, movements: DataFrame) -> DataFrame:
-    """Per card, kind and shift: the timing surprise, and the moments of the card's and its peers' amounts."""
+    """Per card, kind and shift: the timing surprise, and the moments of the card's amounts of that kind."""
     log_amount = F.col("log_amount")
     cells = movements.groupBy(HABIT).agg(*named(n=F.count("*"), total=F.sum(log_amount), squares=F.sum(log_amount**2)))
     cells = materialize(cells.join(bank.cards("card_type"), "card_id", "left").fillna("", "card_type"))
 
-    of_type, of_type_and_kind = Window.partitionBy("card_type"), Window.partitionBy("card_type", "kind")
-    peer_n, peer_total, peer_squares = (F.sum(name).over(of_type_and_kind) for name in ("n", "total", "squares"))
-    peers = (
-        cells.groupBy("card_type", "kind", "shift")
-        .agg(*sums("n", "total", "squares"))
+    def of_kind(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("card_id", "kind"))
+
+    alike = F.col("n") - 1 + PRIOR_MOVEMENTS * F.col("peer_frequency")
+    others = F.sum("n").over(Window.partitionBy("card_id")) - 1 + PRIOR_MOVEMENTS
+    return (
+        cells.join(materialize(_peer_habits(cells)), PEER_HABIT)
+        .withColumn("timing_surprise", F.greatest(F.log(others / alike), F.lit(0.0)))
         .select(
-            "card_type",
-            "kind",
-            "shift",
-            (F.col("n") / F.sum("n").over(of_type)).alias("peer_frequency"),
-            (peer_total / peer_n).alias("peer_mean"),
-            (peer_squares / peer_n).alias("peer_mean_square"),
+            *HABIT,
+            "timing_surprise",
+            (of_kind("n") + PRIOR_MOVEMENTS).alias("weight"),
+            (of_kind("total") + PRIOR_MOVEMENTS * F.col("peer_mean")).alias("total"),
+            (of_kind("squares") + PRIOR_MOVEMENTS * F.col("peer_mean_square")).alias("squares"),
         )
     )
 
-    of_card, of_card_and_kind = Window.partitionBy("card_id"), Window.partitionBy("card_id", "kind")
-    frequency = (F.col("n") - 1 + PRIOR_MOVEMENTS * F.col("peer_frequency")) / (F.sum("n").over(of_card) - 1 + PRIOR_MOVEMENTS)
+
+def _peer_habits(cells: DataFrame) -> DataFrame:
+    """The habits of all cards of a type together."""
+
+    def of_kind(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("card_type", "kind"))
+
     return (
-        attach(cells, peers, ["card_type", "kind", "shift"])
-        .withColumn("timing_surprise", F.greatest(-F.log(frequency), F.lit(0.0)))
+        cells.groupBy(PEER_HABIT)
+        .agg(*sums("n", "total", "squares"))
         .select(
-            *HABIT,
-            "timing_surprise",
-            (F.sum("n").over(of_card_and_kind) + PRIOR_MOVEMENTS).alias("weight"),
-            (F.sum("total").over(of_card_and_kind) + PRIOR_MOVEMENTS * F.col("peer_mean")).alias("total"),
-            (F.sum("squares").over(of_card_and_kind) + PRIOR_MOVEMENTS * F.col("peer_mean_square")).alias("squares"),
+            *PEER_HABIT,
+            (F.col("n") / F.sum("n").over(Window.partitionBy("card_type"))).alias("peer_frequency"),
+            (of_kind("total") / of_kind("n")).alias("peer_mean"),
+            (of_kind("squares") / of_kind("n")).alias("peer_mean_square"),
         )
     )
 
@@ -99,7 +113,7 @@ def _amount_surprise() -> Column:
 def _bursts(movements: DataFrame) -> DataFrame:
     """The days with more movements than the card's others, and the Poisson log-likelihood ratio of each."""
     of_card, count = Window.partitionBy("card_id"), F.col("count")
-    # One made-up day with a single movement stands in for the day that is left out.
+    # A day with a single movement stands in for the day that is left out.
     usual = (F.sum(count).over(of_card) - count + 1) / F.count("*").over(of_card)
     surprise = F.when(count > usual, count * F.log(count / usual) - (count - usual))
     days = movements.groupBy("card_id", "day").count()

@@ -10,7 +10,7 @@ from bankspark.functions.dates import BUSINESS_DAY, month_of
 from bankspark.functions.money import or_zero, to_cents, total
 from bankspark.model.schemas import TOTAL
 from bankspark.plans.relations import with_card
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 # A month this far back weighs half as much as the last one.
@@ -19,7 +19,9 @@ HALF_LIFE_MONTHS = 6
 SERIES = ["branch_code", "card_type"]
 
 
-def fee_income_forecast(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY, months: int = 3) -> DataFrame:
+def fee_income_forecast(
+    spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY, months: int = 3
+) -> DataFrame:
     """Expected fee income per branch and card type, for the months after the last complete one.
 
     Income is completed fee payments. One branch's months are too noisy to show a trend, so a line

@@ -8,10 +8,10 @@ from bankspark.functions.text import folded
 from bankspark.model.constraints import IDENTITY_COLUMNS
 from bankspark.operators.components import summarize_components
 from bankspark.operators.joins import attach
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def transfer_networks(spark: SparkSession, source: str) -> DataFrame:
+def transfer_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's network of transfers in either direction: its lowest id, size and blocked accounts."""
     bank = Bank.open(spark, source)
     sides = ["source_account_id", "target_account_id"]
@@ -28,7 +28,7 @@ def transfer_networks(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's group of records that share an identity number or email, and the id to merge under.
 
     Records that share a value are each linked to the first of them, not to one another, so a
@@ -40,8 +40,12 @@ def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
         .unpivot("customer_id", [folded(column).alias(column) for column in IDENTITY_COLUMNS], "kind", "value")
         .where(F.col("value") != "")
     )
-    shared = identities.groupBy("kind", "value").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("records"))
-    links = attach(identities, shared.where("records > 1"), ["kind", "value"], "inner").where("customer_id != first_id")
+    shared = (
+        identities.groupBy("kind", "value")
+        .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("records"))
+        .where(F.col("records") > 1)
+    )
+    links = attach(identities, shared, ["kind", "value"], "inner").where("customer_id != first_id")
     return summarize_components(
         bank.customers(),
         "customer_id",

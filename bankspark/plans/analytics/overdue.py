@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import is_true, status_is
 from bankspark.functions.money import or_zero
 from bankspark.operators.joins import attach
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 # A short record is pulled toward the bank's overdue share as if it had this many average fees.
@@ -20,7 +20,7 @@ REGULARIZATION = 0.01
 ONE_OFF_FEE_TYPES = ("product", "service", "reissue")
 
 
-def fee_overdue_model(spark: SparkSession, source: str, *, cutoff: date = date(2025, 1, 1)) -> DataFrame:
+def fee_overdue_model(spark: SparkSession, source: Source, *, cutoff: date = date(2025, 1, 1)) -> DataFrame:
     """The probability of ending overdue for each fee due from ``cutoff`` on.
 
     A logistic regression learns from the paid and overdue fees due before ``cutoff``. It sees

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 KINDS = DEBIT_KINDS + CREDIT_KINDS
@@ -18,7 +18,7 @@ UNEXPLAINED_TARGET = 0.5
 MAX_STARTS = 8
 
 
-def card_usage_segments(spark: SparkSession, source: str, *, segments: int = 4) -> DataFrame:
+def card_usage_segments(spark: SparkSession, source: Source, *, segments: int = 4) -> DataFrame:
     """Each card's shares of purchases, withdrawals, refunds and repayments, and its k-means segment."""
     kind = F.col("kind")
     shares = [(F.count_if(kind == name) / F.count("*")).alias(share) for name, share in zip(KINDS, SHARES)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.dates import month_of
 from bankspark.functions.money import as_whole_cents, from_whole_cents
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -15,7 +15,7 @@ QUANTILE_SKETCH_SIZE = 4_096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_active_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_cards_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """About how many distinct cards and holders were in use, per card type and month.
 
     Movements are reduced to one row per card and month before they meet the cards.
@@ -35,7 +35,7 @@ def approx_active_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_movement_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_movement_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper quantiles of amounts per card type and kind; each is an amount that occurred."""
     bank = Bank.open(spark, source)
     sketch = F.kll_sketch_agg_bigint(as_whole_cents("amount"), QUANTILE_SKETCH_SIZE)

@@ -7,7 +7,7 @@ from bankspark.functions.columns import named
 from bankspark.functions.money import total, zero_counts, zero_totals
 from bankspark.functions.pricing import banded_price
 from bankspark.model.schemas import MONEY
-from bankspark.operators.joins import attach, left_join_all
+from bankspark.operators.joins import left_join_all
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import Run
 
@@ -16,18 +16,17 @@ def fees_priced_on_balance(bank: Bank, balances: DataFrame) -> DataFrame:
     """New totals for the fees on the cards of accounts that have a ``new_balance``.
 
     A fee is priced with its own stored band and discount, and left out unless both have a rate.
-    The other columns of ``balances`` are kept.
     """
     bands = bank.codes("band", band_rate="rate").dropna()
     discounts = bank.codes("discount", discount_rate="rate").dropna()
     return (
         bank.fees("card_id", "band_code", "discount_code", *named(old_total="total_amount"))
-        .join(attach(bank.cards("account_id"), balances, "account_id", "inner"), "card_id")
+        .join(bank.cards("account_id").join(balances, "account_id"), "card_id")
         .join(bands, "band_code")
         .join(discounts, "discount_code")
         .select(
             "fee_id",
-            *balances.columns,
+            "account_id",
             "old_total",
             banded_price("new_balance", "band_rate", "discount_rate").alias("new_total"),
         )
@@ -39,7 +38,7 @@ def reprice_fees(run: Run, log: str, accounts: DataFrame) -> DataFrame:
 
     Returns per account the number of ``fees_repriced`` and their ``old_totals`` and ``new_totals``.
     """
-    changed = accounts.where(F.col("new_balance") != F.col("old_balance")).select("account_id", "new_balance")
+    changed = accounts.where(F.col("new_balance") != F.col("old_balance"))
     fees = run.record(log, fees_priced_on_balance(run.bank, changed))
     run.merge("fees", fees, "fee_id", total_amount="new_total")
     return fees.groupBy("account_id").agg(

@@ -89,7 +89,7 @@ def rekey_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
             stored = run.bank.table(name)
             holders += [stored.select(*named(table_name=F.lit(name), row_id=key_of(name), old_id=c)) for c in columns]
     changes = union_all(holders).join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id")
-    run.append(REKEYED_ROWS, changes.distinct())
+    run.append(REKEYED_ROWS, changes.dropDuplicates(["table_name", "row_id", "new_id"]))
 
 
 def _with_ids(new_ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:

@@ -34,20 +34,25 @@ def apply_investment_interest(
         raise ValueError(f"the monthly rate must not be negative, got {rate}")
     run = Run(spark, source, target)
     month = as_of.replace(day=1)
-    step = f"interest {month}"
-    if not run.is_finished(step):
-        balances = named(old_balance="balance", new_balance=to_cents(F.col("balance") * (1 + rate_literal(rate))))
-        accounts = run.bank.accounts(*balances, where=status_is("active") & (F.col("account_type") == "investment"))
-        fees = reprice_fees(run, f"{INTEREST_CREDITS}_fees", accounts).withColumnRenamed("new_totals", "repriced_total")
-        credits = accounts.join(fees, "account_id", "left").select(
-            *accounts.columns, *zero_counts("fees_repriced"), *zero_totals("repriced_total"), F.lit(month).alias("month")
-        )
-        run.append(INTEREST_CREDITS, credits)
-        run.merge("accounts", accounts, "account_id", balance="new_balance")
-        run.commit(step)
+    if run.begin(f"interest {month}"):
+        _credit_interest(run, rate, month)
+        run.commit()
     return run.bank.table(INTEREST_CREDITS).where(F.col("month") == month).drop("month")
 
 
+def _credit_interest(run: Run, rate: Decimal, month: date) -> None:
+    with_interest = to_cents(F.col("balance") * (1 + rate_literal(rate)))
+    earns = status_is("active") & (F.col("account_type") == "investment")
+    accounts = run.bank.accounts(*named(old_balance="balance", new_balance=with_interest), where=earns)
+    run.merge("accounts", accounts, "account_id", balance="new_balance")
+
+    fees = reprice_fees(run, f"{INTEREST_CREDITS}_fees", accounts).withColumnRenamed("new_totals", "repriced_total")
+    credited = accounts.join(fees, "account_id", "left").select(
+        *accounts.columns, *zero_counts("fees_repriced"), *zero_totals("repriced_total"), F.lit(month).alias("month")
+    )
+    run.append(INTEREST_CREDITS, credited)
+
+
 def reset_negative_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write off overdrawn accounts: zero and block them, block their cards and reprice their fees."""
     run = Run(spark, source, target)

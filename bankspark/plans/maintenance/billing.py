@@ -69,18 +69,17 @@ def monthly_report_snapshots(
     A report that has the date already is left alone. Returns the day's snapshots side by side.
     """
     run = Run(spark, source, target)
-    snapshots = {
+    payments = run.bank.payments("customer_id", "amount")
+    reports = {
         FEE_TOTAL_REPORT: run.bank.table("fees").agg(total("total_amount").alias("bank_fee_total")),
         PENDING_FEE_REPORT: pending_fee_totals(run.bank),
-        CUSTOMER_PAYMENT_REPORT: (
-            run.bank.payments("customer_id", "amount").groupBy("customer_id").agg(total("amount").alias("payment_total"))
-        ),
+        CUSTOMER_PAYMENT_REPORT: payments.groupBy("customer_id").agg(total("amount").alias("payment_total")),
     }
-    for report, rows in snapshots.items():
-        run.append_new(report, dated(rows, as_of), "snapshot_on")
+    for report, rows in reports.items():
+        run.append(report, new_snapshot(run, report, rows, as_of))
     run.commit()
 
-    all_fees, pending, paid = (run.bank.table(report).where(F.col("snapshot_on") == as_of) for report in snapshots)
+    all_fees, pending, paid = (run.bank.table(report).where(F.col("snapshot_on") == as_of) for report in reports)
     per_customer = pending.join(paid, ["snapshot_on", "customer_id"], "full")
     return per_customer.withColumn("bank_fee_total", all_fees.select("bank_fee_total").scalar())
 
@@ -91,6 +90,7 @@ def pending_fee_totals(bank: Bank) -> DataFrame:
     return pending.groupBy("customer_id").agg(total("total_amount").alias("pending_total"))
 
 
-def dated(report: DataFrame, day: date) -> DataFrame:
-    """A report's rows as a snapshot of ``day``."""
-    return report.select(F.lit(day).alias("snapshot_on"), "*")
+def new_snapshot(run: Run, report: str, rows: DataFrame, day: date) -> DataFrame:
+    """The rows to add to a report as its snapshot of ``day``: none if it has that day already."""
+    snapshot = rows.select(F.lit(day).alias("snapshot_on"), "*")
+    return snapshot if run.begin(f"{report} {day}") else snapshot.limit(0)

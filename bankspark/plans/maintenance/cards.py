@@ -39,8 +39,7 @@ def renew_and_expire_cards(
     Renewal reactivates nothing, and happens once per ``as_of``. Returns that day's renewals.
     """
     run = Run(spark, source, target)
-    step = f"renewal {as_of}"
-    if not run.is_finished(step):
+    if run.begin(f"renewal {as_of}"):
         cards = apply_rules(policies.renewed(run.bank.table("cards"), as_of), policies.monthly_expiry(as_of))
         renewals = cards.where("renew").select(
             "card_id",
@@ -51,7 +50,7 @@ def renew_and_expire_cards(
         )
         run.merge("cards", renewals, "card_id", expires_on="new_expires_on", status="new_status")
         run.append(RENEWALS, renewals)
-        run.commit(step)
+        run.commit()
     return run.bank.table(RENEWALS).where(F.col("run_on") == as_of).drop("run_on")
 
 
@@ -84,9 +83,8 @@ def card_expiry_notices(
     """
     run = Run(spark, source, target)
     for day in days_from(first_day, last_day, step=7):
-        step = f"notices {day}"
-        if not run.is_finished(step):
+        if run.begin(f"notices {day}"):
             notice = named(notice_on=F.lit(day), days_left=F.datediff("expires_on", F.lit(day)))
             run.append(NOTICES, run.bank.cards(*notice, where=F.col("expires_on") <= day + timedelta(notice_days)))
-            run.commit(step)
+            run.commit()
     return run.bank.table(NOTICES)

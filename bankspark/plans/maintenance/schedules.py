@@ -15,7 +15,7 @@ from bankspark.model.schemas import FEEDS, key_of
 from bankspark.operators.changes import apply_rules
 from bankspark.operators.joins import union_all
 from bankspark.plans.maintenance import policies
-from bankspark.plans.maintenance.billing import PENDING_FEE_REPORT, dated, pending_fee_totals
+from bankspark.plans.maintenance.billing import PENDING_FEE_REPORT, new_snapshot, pending_fee_totals
 from bankspark.plans.maintenance.sweeps import purge_history, sweep, sweep_cards
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
@@ -39,10 +39,9 @@ def run_daily_schedule(
     run = Run(spark, source, target)
     days = days_from(first_day, last_day)
     for day in days:
-        step = f"daily {day}"
-        if not run.is_finished(step):
+        if run.begin(f"daily {day}"):
             _run_day(run, day)
-            run.commit(step)
+            run.commit()
     return run.bank.table(DAILY_LOG).where(F.col("run_on").isin(days))
 
 
@@ -61,25 +60,33 @@ def run_monthly_schedule(
     run = Run(spark, source, target)
     days = months_from(first_month, last_month)
     for day in days:
-        step = f"monthly {day}"
-        if not run.is_finished(step):
+        if run.begin(f"monthly {day}"):
             _run_month(run, day)
-            run.commit(step)
+            run.commit()
     return run.bank.table(MONTHLY_LOG).where(F.col("run_on").isin(days))
 
 
 def _run_day(run: Run, day: date) -> None:
-    rules = {"loans": policies.close_loans(), "payments": policies.age_payments(day), "accounts": policies.block_accounts()}
+    """Only the card rules depend on one another; the tables are otherwise swept side by side."""
+    rules = {
+        "loans": policies.close_loans(),
+        "payments": policies.age_payments(day),
+        "accounts": policies.block_accounts(),
+    }
     counts = [_flag_counts(table, sweep(run, table, rule), [rule.name]) for table, rule in rules.items()]
-    counts.append(_flag_counts("cards", sweep_cards(run, day), [rule.name for rule in policies.daily_card_rules(day)]))
-    counts.append(_row_count("purge_history", purge_history(run, day).select("change_id").distinct()))
+
+    card_jobs = [rule.name for rule in policies.daily_card_rules(day)]
+    counts.append(_flag_counts("cards", sweep_cards(run, day), card_jobs))
+
+    purged = purge_history(run, day).select("change_id").distinct()
+    counts.append(_row_count("purge_history", purged))
     run.append(DAILY_LOG, _log(day, counts))
 
 
 def _run_month(run: Run, day: date) -> None:
     bank = run.bank
     bills = run.record("fee_bills", policies.new_bills(bank, day))
-    snapshot = run.record_new(PENDING_FEE_REPORT, dated(pending_fee_totals(bank), day), "snapshot_on")
+    snapshot = run.record(PENDING_FEE_REPORT, new_snapshot(run, PENDING_FEE_REPORT, pending_fee_totals(bank), day))
 
     rules = [policies.monthly_expiry(day), *policies.dormancy_rules(day)]
     card_jobs = ["renew", *(rule.name for rule in rules)]

@@ -5,7 +5,8 @@ WITH priced AS (
     GROUP BY 1
 )
 SELECT account_id, status AS old_status, abs(balance) AS written_off,
-    (SELECT count(*) FROM cards c WHERE c.account_id = a.account_id AND c.status IS DISTINCT FROM 'blocked') AS cards_blocked,
+    (SELECT count(*) FROM cards c WHERE c.account_id = a.account_id AND c.status IS DISTINCT FROM 'blocked')
+        AS cards_blocked,
     coalesce(n, 0) AS fees_repriced, coalesce(waived, 0)::DECIMAL(28, 2) AS fees_waived
 FROM accounts a LEFT JOIN priced USING (account_id)
 WHERE balance < 0

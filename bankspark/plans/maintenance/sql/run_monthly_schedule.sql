@@ -2,7 +2,8 @@ WITH RECURSIVE months (run_on) AS (VALUES (DATE '2025-07-01'), (DATE '2025-08-01
 card_months (run_on, last_paid_at, renewed, expires_on, at_start, after_expiry, at_end) AS (
     SELECT DATE '2025-06-01', last_paid_at, false, expires_on, status, status, status
     FROM cards
-    LEFT JOIN (SELECT card_id, max(paid_at) AS last_paid_at FROM payments JOIN fees USING (fee_id) GROUP BY 1) USING (card_id)
+    LEFT JOIN (SELECT card_id, max(paid_at) AS last_paid_at FROM payments JOIN fees USING (fee_id) GROUP BY 1)
+        USING (card_id)
     UNION ALL
     SELECT (run_on + INTERVAL 1 MONTH)::DATE AS today, last_paid_at, expires_on <= today + INTERVAL 3 MONTHS AS is_due,
         CASE WHEN is_due THEN (expires_on + INTERVAL 3 YEARS)::DATE ELSE expires_on END AS valid_until, at_end,

@@ -7,28 +7,29 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import labels_where, look_up, named
+from bankspark.functions.columns import ColumnOrName, labels_where, look_up, named
 from bankspark.functions.text import collation_key
 from bankspark.model import constraints
 from bankspark.model.schemas import key_of
 from bankspark.operators.joins import attach, union_all
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 FINDING = ["table_name", "column_name", "row_id"]
+CHILD_TABLES = [table for table in constraints.RECORD_TABLES if constraints.parents_of(table)]
 
 
-def null_violations(spark: SparkSession, source: str) -> DataFrame:
+def null_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Required values that are null. Empty text is a value."""
-    rules = {table: {column: F.isnotnull(column) for column in columns} for table, columns in constraints.REQUIRED.items()}
+    rules = {table: {name: F.isnotnull(name) for name in columns} for table, columns in constraints.REQUIRED.items()}
     return violations(Bank.open(spark, source), rules).distinct()
 
 
-def check_violations(spark: SparkSession, source: str) -> DataFrame:
+def check_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Amounts and terms that break their checks; a list counts once however many entries fail."""
     return violations(Bank.open(spark, source), _parsed(constraints.CHECKS)).distinct()
 
 
-def domain_violations(spark: SparkSession, source: str) -> DataFrame:
+def domain_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Values that are ``not_listed`` among the allowed ones, ``too_long`` or ``out_of_range``."""
     rules: dict[str, dict[str, Column]] = {}
     problems: dict[str, str] = {}
@@ -51,7 +52,7 @@ def domain_violations(spark: SparkSession, source: str) -> DataFrame:
     return violations(Bank.open(spark, source), rules).distinct().withColumn("problem", problem)
 
 
-def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every row that shares a unique business key with another, and the lowest id among them.
 
     Text is compared without case, accents or trailing spaces; nulls never collide.
@@ -72,26 +73,31 @@ def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     return union_all([between_rows, within_rows]).distinct()
 
 
-def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
+def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every id or code that names no row of its parent table, with the missing value as text."""
     bank = Bank.open(spark, source)
-    tables = constraints.RECORD_TABLES
-    missing = []
-    for parent in dict.fromkeys(constraints.PARENT_TABLES.values()):
-        children = {
-            table: {column: F.col(column) for column, name in constraints.parents_of(table).items() if name == parent}
-            for table in tables
-        }
-        ids = union_all(_values(bank, table, columns) for table, columns in children.items() if columns)
-        missing.append(ids.join(bank.rows(parent).toDF("value"), "value", "anti"))
-
-    coded = {table: constraints.codes_of(table) for table in tables if constraints.parents_of(table)}
-    codes = union_all(
-        _values(bank, table, {column: F.col(column) for column in columns}) for table, columns in coded.items() if columns
-    )
+    parents = dict.fromkeys(constraints.PARENT_TABLES.values())
+    missing = [*(_missing_ids(bank, parent) for parent in parents), _missing_codes(bank)]
+    as_text = F.col("value").cast("string").alias("missing_value")
+    return union_all(rows.select(*FINDING, as_text) for rows in missing).dropDuplicates(FINDING)
+
+
+def _missing_ids(bank: Bank, parent: str) -> DataFrame:
+    """The foreign keys to one table, from all of its children, are checked in one join."""
+    ids = []
+    for table in CHILD_TABLES:
+        columns = {column: column for column, name in constraints.parents_of(table).items() if name == parent}
+        if columns:
+            ids.append(_values(bank, table, columns))
+    return union_all(ids).join(bank.rows(parent).toDF("value"), "value", "anti")
+
+
+def _missing_codes(bank: Bank) -> DataFrame:
+    """A code must be of the kind that its column calls for."""
+    coded = {table: {column: column for column in constraints.codes_of(table)} for table in CHILD_TABLES}
+    codes = union_all(_values(bank, table, columns) for table, columns in coded.items() if columns)
     known = bank.table("lookups").select(*named(column_name=look_up(constraints.CODE_COLUMNS, "kind"), value="code"))
-    missing.append(codes.join(known, ["column_name", "value"], "anti"))
-    return union_all(rows.select(*FINDING, F.col("value").cast("string").alias("missing_value")) for rows in missing).distinct()
+    return codes.join(known, ["column_name", "value"], "anti")
 
 
 def violations(bank: Bank, rules: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -112,7 +118,7 @@ def _parsed(rules: Mapping[str, Mapping[str, str]]) -> dict[str, dict[str, Colum
     return {table: {column: F.expr(text) for column, text in checks.items()} for table, checks in rules.items()}
 
 
-def _values(bank: Bank, table: str, columns: Mapping[str, Column]) -> DataFrame:
+def _values(bank: Bank, table: str, columns: Mapping[str, ColumnOrName]) -> DataFrame:
     """The non-null values of several columns of one type, one per row, from one scan."""
     rows = bank.table(table).select(*named(table_name=F.lit(table), row_id=key_of(table), **columns))
     return rows.unpivot(["table_name", "row_id"], list(columns), "column_name", "value").where(F.isnotnull("value"))

@@ -41,15 +41,15 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
     loaded: dict[str, TableFiles] = {}
     counts = []
     for level in LEVELS:
-        parents = Bank(spark, dict(loaded))
+        parents = Bank.of_files(spark, loaded)
         paths = {table: run.new_path(table) for table in level}
         writers = {table: screen(extracts.table(table), table, parents).write.partitionBy("fate") for table in level}
         side_by_side(spark, [partial(writers[table].parquet, paths[table]) for table in level])
         for table, path in paths.items():
-            schema = schema_of(table)
-            loaded[table] = _partition(spark, path, "loaded", schema)
+            loaded[table] = _partition(spark, path, "loaded", schema_of(table))
+            quarantined = _partition(spark, path, "quarantined", f"{schema_of(table)}, reasons array<string>")
             run.adopt(table, loaded[table])
-            run.adopt(f"quarantined_{table}", _partition(spark, path, "quarantined", f"{schema}, reasons array<string>"))
+            run.adopt(f"quarantined_{table}", quarantined)
             counts.append(_count_rows(spark, path, table))
     run.commit()
     return union_all(counts)

@@ -1,7 +1,8 @@
 WITH good_customers AS (SELECT customer_id FROM customers),
 good_accounts AS (
     SELECT account_id FROM accounts
-    WHERE customer_id IN (FROM good_customers) AND (status IS NULL OR status IN ('active', 'inactive', 'blocked', 'closed'))
+    WHERE customer_id IN (FROM good_customers)
+        AND (status IS NULL OR status IN ('active', 'inactive', 'blocked', 'closed'))
 ),
 good_cards AS (
     SELECT card_id FROM cards
@@ -35,6 +36,7 @@ expected AS (
         'transfers']) AS table_name
 )
 SELECT table_name, count(row_id) AS rows_read, count(row_id) - count(DISTINCT row_id) AS rows_repeated,
-    count(DISTINCT row_id) FILTER (NOT is_good) AS rows_quarantined, count(DISTINCT row_id) FILTER (is_good) AS rows_loaded
+    count(DISTINCT row_id) FILTER (NOT is_good) AS rows_quarantined,
+    count(DISTINCT row_id) FILTER (is_good) AS rows_loaded
 FROM expected LEFT JOIN screened USING (table_name)
 GROUP BY 1

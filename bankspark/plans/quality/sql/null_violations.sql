@@ -1,4 +1,5 @@
-SELECT 'customers' AS table_name, 'full_name' AS column_name, customer_id AS row_id FROM customers WHERE full_name IS NULL
+SELECT 'customers' AS table_name, 'full_name' AS column_name, customer_id AS row_id
+    FROM customers WHERE full_name IS NULL
 UNION SELECT 'customers', 'registered_on', customer_id FROM customers WHERE registered_on IS NULL
 UNION SELECT 'accounts', 'status', account_id FROM accounts WHERE status IS NULL
 UNION SELECT 'accounts', 'opened_at', account_id FROM accounts WHERE opened_at IS NULL

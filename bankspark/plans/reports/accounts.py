@@ -11,10 +11,10 @@ from bankspark.functions.money import or_zero, total_or_zero
 from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import left_join_all
 from bankspark.plans.relations import transfer_counts
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def account_activity(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY, months: int = 1) -> DataFrame:
+def account_activity(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY, months: int = 1) -> DataFrame:
     """Every account's balance, whether it is a card's primary account, and its recent transfers."""
     bank = Bank.open(spark, source)
     accounts = bank.accounts("customer_id", "account_number", "balance")
@@ -27,7 +27,7 @@ def account_activity(spark: SparkSession, source: str, *, as_of: date = BUSINESS
     )
 
 
-def monthly_account_statements(spark: SparkSession, source: str) -> DataFrame:
+def monthly_account_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Money in and out per account and month, with opening and closing balances.
 
     The stored balance already includes every transfer, so balances are found by working back from

@@ -10,10 +10,10 @@ from bankspark.functions.dates import BUSINESS_DAY, in_period, in_year
 from bankspark.functions.money import total, zero_counts, zero_totals
 from bankspark.operators.joins import left_join_all
 from bankspark.plans.relations import card_links, card_tiers, sums
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def active_card_directory(spark: SparkSession, source: str) -> DataFrame:
+def active_card_directory(spark: SparkSession, source: Source) -> DataFrame:
     """Active cards with each linked account and its owner's contact details, by name.
 
     A card none of whose accounts exists still appears once, without account or owner.
@@ -43,14 +43,14 @@ def active_card_directory(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def card_pricing_profile(spark: SparkSession, source: str) -> DataFrame:
+def card_pricing_profile(spark: SparkSession, source: Source) -> DataFrame:
     """What decides each card's tier, and the discount that a fee issued on it would get."""
     return card_tiers(Bank.open(spark, source))
 
 
 def card_validity_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     as_of: date = BUSINESS_DAY,
     soon_days: int = 30,
@@ -77,7 +77,7 @@ def card_validity_report(
 
 
 def past_due_cards_report(
-    spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY, year: int = 2024
+    spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY, year: int = 2024
 ) -> DataFrame:
     """Active cards whose past-due fees were paid on in ``year``, with both totals, largest first."""
     bank = Bank.open(spark, source)
@@ -100,7 +100,7 @@ def past_due_cards_report(
 
 
 def card_fee_summary(
-    spark: SparkSession, source: str, *, first_day: date = date(2024, 1, 1), last_day: date = date(2027, 1, 1)
+    spark: SparkSession, source: Source, *, first_day: date = date(2024, 1, 1), last_day: date = date(2027, 1, 1)
 ) -> DataFrame:
     """Every card's fees, what was billed for them, and its completed payments overall and in a period."""
     bank = Bank.open(spark, source)
@@ -131,7 +131,7 @@ def card_fee_summary(
     )
 
 
-def card_fees_by_due_date(spark: SparkSession, source: str) -> DataFrame:
+def card_fees_by_due_date(spark: SparkSession, source: Source) -> DataFrame:
     """Count and sum of the fees that fall due on each card and day."""
     bank = Bank.open(spark, source)
     return (

@@ -12,10 +12,10 @@ from bankspark.functions.pricing import risk_level, simple_interest
 from bankspark.model.schemas import PERCENT, TOTAL
 from bankspark.operators.joins import left_join_all
 from bankspark.plans.relations import sums, sums_per_customer
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def customer_risk_level(spark: SparkSession, source: str) -> DataFrame:
+def customer_risk_level(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's credit risk, graded by the share of their loan installments in arrears."""
     bank = Bank.open(spark, source)
     in_arrears = F.filter(F.col("installments.status"), lambda status: status == "arrears")
@@ -38,14 +38,14 @@ def customer_risk_level(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def accrued_loan_interest(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY) -> DataFrame:
+def accrued_loan_interest(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY) -> DataFrame:
     """The simple interest on each loan's principal from its disbursement to ``as_of``."""
     age = F.datediff(F.lit(as_of), day_of("disbursed_at"))
     loans = Bank.open(spark, source).loans("principal", "rate", age.alias("age_days"))
     return loans.withColumn("interest", simple_interest("principal", "rate", "age_days"))
 
 
-def pending_credit_by_customer(spark: SparkSession, source: str) -> DataFrame:
+def pending_credit_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """What each card holder owes on pending installments, before and after the receipts on them."""
     bank = Bank.open(spark, source)
     pending = F.filter("installments", lambda entry: entry["status"] == "pending")
@@ -67,7 +67,7 @@ def pending_credit_by_customer(spark: SparkSession, source: str) -> DataFrame:
 
 
 def installment_payments_by_card_type(
-    spark: SparkSession, source: str, *, first_day: date = date(2020, 1, 1), last_day: date = date(2026, 1, 1)
+    spark: SparkSession, source: Source, *, first_day: date = date(2020, 1, 1), last_day: date = date(2026, 1, 1)
 ) -> DataFrame:
     """Count and sum of a period's receipts on credit installments, for every card product."""
     bank = Bank.open(spark, source)
@@ -94,7 +94,7 @@ def installment_payments_by_card_type(
     )
 
 
-def customer_credit_exposure(spark: SparkSession, source: str) -> DataFrame:
+def customer_credit_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """What the bank stands to lose on each customer: fees, card credit and loans, less deposits."""
     bank = Bank.open(spark, source)
     fees = (
@@ -121,7 +121,7 @@ def customer_credit_exposure(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def interest_per_customer(spark: SparkSession, source: str, *, year: int = BUSINESS_DAY.year) -> DataFrame:
+def interest_per_customer(spark: SparkSession, source: Source, *, year: int = BUSINESS_DAY.year) -> DataFrame:
     """Count and sum of a year's card interest charges, for each holder who had any."""
     bank = Bank.open(spark, source)
     charges = (
@@ -133,7 +133,7 @@ def interest_per_customer(spark: SparkSession, source: str, *, year: int = BUSIN
     return bank.customers("full_name").join(charges, "customer_id")
 
 
-def interest_by_card_type(spark: SparkSession, source: str) -> DataFrame:
+def interest_by_card_type(spark: SparkSession, source: Source) -> DataFrame:
     """Card interest per product and month, beside the product's mean charge over all time."""
     bank = Bank.open(spark, source)
     months = (

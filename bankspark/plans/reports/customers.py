@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import is_true, look_up, named, status_is
+from bankspark.functions.columns import is_true, look_up, named, only_if, status_is
 from bankspark.functions.dates import BUSINESS_DAY, add_months
 from bankspark.functions.money import or_zero, quotient, to_cents, total, zero_counts, zero_totals
 from bankspark.functions.pricing import rate_literal
@@ -15,13 +15,13 @@ from bankspark.operators.joins import left_join_all, union_all
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.operators.ranking import top_per_group
 from bankspark.plans.relations import card_links, sums, sums_per_customer
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 BOARD_SIZES = {"fees": 10, "payments": 10, "rejections": 3, "active_cards": 5, "newest": 3, "opening_amount": 5}
 
 
-def customer_financial_summary(spark: SparkSession, source: str) -> DataFrame:
+def customer_financial_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's balance, pending payments, fees, and fee revenue per payment made."""
     bank = Bank.open(spark, source)
     accounts = bank.table("accounts").groupBy("customer_id").agg(total("balance").alias("balance"))
@@ -48,14 +48,15 @@ def customer_financial_summary(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def customer_fee_balance(spark: SparkSession, source: str) -> DataFrame:
+def customer_fee_balance(spark: SparkSession, source: Source, *, completed_only: bool = False) -> DataFrame:
     """What each card holder still owes in maintenance fees: their fees less all payments on them.
 
-    Payments count in any status, and the balance never goes below 0. A customer whose fees add up
-    to 0 has the outcome ``no_fees`` and no balance.
+    Payments count in any status unless ``completed_only`` is set, and the balance never goes below
+    0. A customer whose fees add up to 0 has the outcome ``no_fees`` and no balance.
     """
     bank = Bank.open(spark, source)
-    paid = bank.payments("fee_id", "amount").groupBy("fee_id").agg(total("amount").alias("paid"))
+    payments = bank.payments("fee_id", "amount", where=status_is("completed") if completed_only else None)
+    paid = payments.groupBy("fee_id").agg(total("amount").alias("paid"))
     totals = sums_per_customer(
         bank.cards("customer_id"),
         bank.fees("card_id", "status", "total_amount").join(paid, "fee_id", "left"),
@@ -74,7 +75,7 @@ def customer_fee_balance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def customer_payment_activity(spark: SparkSession, source: str, *, share: Decimal = Decimal("0.20")) -> DataFrame:
+def customer_payment_activity(spark: SparkSession, source: Source, *, share: Decimal = Decimal("0.20")) -> DataFrame:
     """Every customer's contact details, payment totals and reminders, flagging who never paid."""
     bank = Bank.open(spark, source)
     activity = (
@@ -97,7 +98,7 @@ def customer_payment_activity(spark: SparkSession, source: str, *, share: Decima
     )
 
 
-def customer_card_holdings(spark: SparkSession, source: str) -> DataFrame:
+def customer_card_holdings(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's number of cards, blocked cards, accounts and accounts without a card."""
     bank = Bank.open(spark, source)
     category = F.col("category")
@@ -126,7 +127,7 @@ def customer_card_holdings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_base_by_type(
-    spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY, idle_days: int = 90
+    spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY, idle_days: int = 90
 ) -> DataFrame:
     """Customers per type, how many have stopped paying, and which type is the most common.
 
@@ -154,7 +155,7 @@ def customer_base_by_type(
     )
 
 
-def customer_payment_ranking(spark: SparkSession, source: str) -> DataFrame:
+def customer_payment_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """The place of every paying customer by completed payments, ranked without a global window."""
     bank = Bank.open(spark, source)
     totals = (
@@ -166,44 +167,51 @@ def customer_payment_ranking(spark: SparkSession, source: str) -> DataFrame:
     return OrderedGroups.of(payers, None, -F.col("completed_total"), "customer_id").with_row_number("place").rows
 
 
-def leaderboards(spark: SparkSession, source: str, *, k: int | None = None) -> DataFrame:
+def leaderboards(spark: SparkSession, source: Source, *, k: int | None = None) -> DataFrame:
     """The top customers on five measures, and the cards with the largest opening amounts.
 
     Each board has its own length unless ``k`` sets one for all.
     """
     bank = Bank.open(spark, source)
     sizes = BOARD_SIZES if k is None else dict.fromkeys(BOARD_SIZES, k)
+    cards = bank.table("cards").select(
+        *named(board=F.lit("opening_amount"), entity_id="card_id", score="opening_amount")
+    )
+    entries = union_all([_customer_board_entries(bank), cards])
+    return (
+        top_per_group(entries, "board", max(sizes.values()), F.desc("score"), F.desc("issued_at"), "entity_id")
+        .where(F.col("place") <= look_up(sizes, "board"))
+        .select("board", "place", "entity_id", "full_name", "score", "issued_at")
+    )
+
+
+def _customer_board_entries(bank: Bank) -> DataFrame:
+    """One row per customer and board on which they have anything to show, from one scan per table."""
 
     def per_customer(rows: DataFrame, **measures: Column) -> DataFrame:
         return rows.groupBy("customer_id").agg(*named(**measures))
 
-    def count_or_null(condition: Column) -> Column:
-        return F.sum(F.when(condition, 1))
+    def count_or_null(status: str) -> Column:
+        return F.sum(F.when(status_is(status), 1))
 
-    payments = bank.payments("customer_id", "amount", status_is("rejected").alias("rejected"))
+    payments = bank.payments("customer_id", "amount", "status")
     measured = left_join_all(
         bank.customers("full_name"),
         "customer_id",
         per_customer(bank.table("fees"), fees=total("total_amount")),
-        per_customer(payments, payments=total("amount"), rejections=count_or_null(F.col("rejected"))),
-        per_customer(bank.table("cards"), active_cards=count_or_null(status_is("active")), issued=F.max("issued_at")),
-    )
-    scores = ["fees", "payments", "rejections", "active_cards", F.lit(None).cast(TOTAL).alias("newest")]
-    customers = (
-        measured.unpivot([F.col("customer_id").alias("entity_id"), "full_name", "issued"], scores, "board", "score")
-        .withColumn("issued_at", F.when(F.col("board") == "newest", F.col("issued")))
-        .where(F.isnotnull("score") | F.isnotnull("issued_at"))
+        per_customer(payments, payments=total("amount"), rejections=count_or_null("rejected")),
+        per_customer(bank.table("cards"), active_cards=count_or_null("active"), issued_at=F.max("issued_at")),
     )
-    cards = bank.table("cards").select(*named(board=F.lit("opening_amount"), entity_id="card_id", score="opening_amount"))
-    order = [F.desc("score"), F.desc("issued_at"), "entity_id"]
+    boards = ["fees", "payments", "rejections", "active_cards", F.lit(None).cast(TOTAL).alias("newest")]
     return (
-        top_per_group(union_all([customers, cards]), "board", max(sizes.values()), *order)
-        .where(F.col("place") <= look_up(sizes, "board"))
-        .select("board", "place", "entity_id", "full_name", "score", "issued_at")
+        measured.withColumnRenamed("customer_id", "entity_id")
+        .unpivot(["entity_id", "full_name", "issued_at"], boards, "board", "score")
+        .withColumns(only_if(F.col("board") == "newest", "issued_at"))
+        .where(F.isnotnull("score") | F.isnotnull("issued_at"))
     )
 
 
-def customers_with_recent_debt(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY) -> DataFrame:
+def customers_with_recent_debt(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY) -> DataFrame:
     """The collection list: customers with open bills of the last three months or fees overdue in the last one.
 
     The owner of every account linked to a card answers for that card, so a debt can count for two.

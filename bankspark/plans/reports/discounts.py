@@ -10,11 +10,11 @@ from bankspark.model.schemas import MONEY, TOTAL
 from bankspark.operators.joins import attach, tiled_join
 from bankspark.operators.ranking import top, top_per_group
 from bankspark.plans.relations import card_links, granted_discounts, sums
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 
-def tariff_usage_audit(spark: SparkSession, source: str) -> DataFrame:
+def tariff_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The fees behind each discount and interest band, what discounts cost, and impossible rates."""
     bank = Bank.open(spark, source)
     usage = (
@@ -42,7 +42,7 @@ def tariff_usage_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def yearly_discount_report(spark: SparkSession, source: str, *, year: int = 2024) -> DataFrame:
+def yearly_discount_report(spark: SparkSession, source: Source, *, year: int = 2024) -> DataFrame:
     """How often, on how many cards and for how much each active discount was granted in a year."""
     bank = Bank.open(spark, source)
     uses = (
@@ -63,7 +63,7 @@ def yearly_discount_report(spark: SparkSession, source: str, *, year: int = 2024
     )
 
 
-def discounts_by_customer_and_category(spark: SparkSession, source: str) -> DataFrame:
+def discounts_by_customer_and_category(spark: SparkSession, source: Source) -> DataFrame:
     """Fees and granted discounts per card holder and card category, with the totals of each."""
     bank = Bank.open(spark, source)
     pairs = (
@@ -82,7 +82,7 @@ def discounts_by_customer_and_category(spark: SparkSession, source: str) -> Data
     return attach(pairs, categories, "category", "inner").select(*pairs.columns, *categories.columns[1:])
 
 
-def fee_discount_detail(spark: SparkSession, source: str) -> DataFrame:
+def fee_discount_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Every fee beside every discount granted on the same card, for each linked account.
 
     The result grows with the product of a card's fees and discounts, so a busy card's rows are
@@ -103,7 +103,7 @@ def fee_discount_detail(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def latest_fees_with_discounts(spark: SparkSession, source: str, *, k: int = 10) -> DataFrame:
+def latest_fees_with_discounts(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """The first ``k`` lines of the newest fees, each with the discounts its card was granted since.
 
     Every fee gives at least one line, so only the ``k`` newest fees need to meet their discounts.
@@ -134,7 +134,7 @@ def latest_fees_with_discounts(spark: SparkSession, source: str, *, k: int = 10)
     return top(lines, k, *order)
 
 
-def latest_applied_discounts(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
+def latest_applied_discounts(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """The ``k`` newest uses of each discount, with the fee before and after it."""
     bank = Bank.open(spark, source)
     holders = bank.cards("card_number", "customer_id").join(bank.customers("full_name"), "customer_id")

@@ -14,10 +14,10 @@ from bankspark.operators.joins import attach, left_join_all
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.operators.ranking import top
 from bankspark.plans.relations import card_owners, sums
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def fees_of_customers_with_pending_payments(spark: SparkSession, source: str) -> DataFrame:
+def fees_of_customers_with_pending_payments(spark: SparkSession, source: Source) -> DataFrame:
     """All fees of each customer who has any pending payment, numbered from the newest."""
     bank = Bank.open(spark, source)
     details = ["total_amount", "installment_count", "created_at"]
@@ -28,7 +28,7 @@ def fees_of_customers_with_pending_payments(spark: SparkSession, source: str) ->
     return listed.select("fee_id", "customer_id", "place", *details)
 
 
-def cards_with_fees(spark: SparkSession, source: str) -> DataFrame:
+def cards_with_fees(spark: SparkSession, source: Source) -> DataFrame:
     """Every fee with its card, once for the owner of each account linked to that card."""
     bank = Bank.open(spark, source)
     fees = bank.fees("card_id", "fee_type", "base_amount", "total_amount", "created_at", "due_on", "status")
@@ -36,13 +36,13 @@ def cards_with_fees(spark: SparkSession, source: str) -> DataFrame:
     return listed.select(*fees.columns, "card_number", "account_id", "customer_id", "full_name")
 
 
-def latest_fees(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
+def latest_fees(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """The ``k`` newest lines of ``cards_with_fees``."""
     dated = cards_with_fees(spark, source).where(F.isnotnull("created_at"))
     return top(dated, k, *newest_first("created_at"), "fee_id", "account_id")
 
 
-def fees_without_interest_band(spark: SparkSession, source: str) -> DataFrame:
+def fees_without_interest_band(spark: SparkSession, source: Source) -> DataFrame:
     """Fees whose band is missing or unknown, which a change of balance therefore cannot reprice."""
     bank = Bank.open(spark, source)
     return (
@@ -53,7 +53,7 @@ def fees_without_interest_band(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def discounted_fee_amounts(spark: SparkSession, source: str) -> DataFrame:
+def discounted_fee_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each fee with a percentage discount, priced at today's rate; ``drift`` is what its stored total adds to that."""
     bank = Bank.open(spark, source)
     price = discounted("base_amount", "rate")
@@ -70,7 +70,7 @@ def discounted_fee_amounts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def fee_price_detail(spark: SparkSession, source: str) -> DataFrame:
+def fee_price_detail(spark: SparkSession, source: Source) -> DataFrame:
     """How each fee was priced: its card and holder, product rate, discount and band interest.
 
     ``band_interest`` is the band's rate on the balance of the card's account, if that is active.
@@ -101,7 +101,7 @@ def fee_price_detail(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fee_collection_status(
-    spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY, months: int = 3
+    spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY, months: int = 3
 ) -> DataFrame:
     """What was paid and credited on every fee, flagging pending fees past their due date.
 
@@ -127,7 +127,7 @@ def fee_collection_status(
 
 def fee_revenue_by_card_type(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     first_day: date = date(2023, 6, 22),
     last_day: date = date(2025, 12, 31),
@@ -173,7 +173,7 @@ def fee_revenue_by_card_type(
     )
 
 
-def fee_totals_by_month(spark: SparkSession, source: str) -> DataFrame:
+def fee_totals_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The fees created, due and billed in each month.
 
     ``same_month_total`` adds up that month of every year, to show the season.
@@ -213,7 +213,7 @@ def fee_totals_by_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def overdue_fees_by_branch(spark: SparkSession, source: str) -> DataFrame:
+def overdue_fees_by_branch(spark: SparkSession, source: Source) -> DataFrame:
     """Overdue fees per branch of the card and per holder within it, marking the holder's home branch."""
     bank = Bank.open(spark, source)
     per_holder = (
@@ -240,7 +240,7 @@ def overdue_fees_by_branch(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def current_month_billing_detail(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY) -> DataFrame:
+def current_month_billing_detail(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY) -> DataFrame:
     """This month's bills, once for the owner of each account linked to the card, by product and card."""
     bank = Bank.open(spark, source)
     bill_columns = ["amount_due", "amount_paid", "status"]

@@ -8,10 +8,10 @@ from bankspark.functions.dates import day_of
 from bankspark.functions.money import zero_counts
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.relations import sums
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def payment_status_timeline(spark: SparkSession, source: str) -> DataFrame:
+def payment_status_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Every status change of every known payment, numbered in order of time."""
     bank = Bank.open(spark, source)
     change_columns = ["changed_at", "old_status", "new_status"]
@@ -25,7 +25,7 @@ def payment_status_timeline(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def payment_history_by_quarter(spark: SparkSession, source: str) -> DataFrame:
+def payment_history_by_quarter(spark: SparkSession, source: Source) -> DataFrame:
     """How many history entries, on how many payments, per quarter in which the payment was made."""
     bank = Bank.open(spark, source)
     paid_on = day_of("paid_at")
@@ -39,7 +39,7 @@ def payment_history_by_quarter(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def reconcile_payment_history(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_payment_history(spark: SparkSession, source: Source) -> DataFrame:
     """Payments whose history cannot be trusted, one row per problem.
 
     ``no_history``: there is none. ``broken_chain``: it doesn't start from ``initial``, or a step
@@ -70,7 +70,7 @@ def reconcile_payment_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def card_status_periods(spark: SparkSession, source: str) -> DataFrame:
+def card_status_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which each card held a status; updates that keep the status extend a period."""
     changes = Bank.open(spark, source).changes(
         "card", "card_id", "changed_at", F.col("new_status").alias("status"), where=F.isnotnull("card_id")

@@ -12,12 +12,13 @@ from bankspark.functions.text import folded
 from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import left_join_all, union_all
 from bankspark.plans.relations import card_links, sums, with_card
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
+BREAKDOWNS = {"pair": ["pay_method", "status"], "per_method": ["pay_method"], "per_status": ["status"], "overall": []}
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def completed_payments_by_card_type(spark: SparkSession, source: str) -> DataFrame:
+def completed_payments_by_card_type(spark: SparkSession, source: Source) -> DataFrame:
     """What each card product collects: count, sum and mean of its completed fee payments."""
     bank = Bank.open(spark, source)
     payments = bank.payments("fee_id", "amount", where=status_is("completed"))
@@ -36,7 +37,7 @@ def completed_payments_by_card_type(spark: SparkSession, source: str) -> DataFra
     )
 
 
-def delinquency_by_card_type(spark: SparkSession, source: str) -> DataFrame:
+def delinquency_by_card_type(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each card product's fee payments that are overdue."""
     bank = Bank.open(spark, source)
     payments = bank.payments("fee_id", status_is("overdue").alias("overdue"))
@@ -49,7 +50,7 @@ def delinquency_by_card_type(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def payments_by_method_and_status(spark: SparkSession, source: str) -> DataFrame:
+def payments_by_method_and_status(spark: SparkSession, source: Source) -> DataFrame:
     """Count and sum of payments per method and status, with subtotals and a grand total.
 
     Methods are compared without case or outer spaces. ``*`` marks a column that is summed over.
@@ -61,13 +62,12 @@ def payments_by_method_and_status(spark: SparkSession, source: str) -> DataFrame
         .agg(F.count("*").alias("payment_count"), total("amount").alias("paid"))
         .withColumn("pay_method", folded("pay_method"))
     )
-    breakdowns = {"pair": ["pay_method", "status"], "per_method": ["pay_method"], "per_status": ["status"], "overall": []}
     measures = named(payment_count=or_zero(F.sum("payment_count")), paid_total=total_or_zero("paid"))
-    rows = union_all(pairs.groupBy(keys).agg(F.lit(name).alias("breakdown"), *measures) for name, keys in breakdowns.items())
-    return rows.select("breakdown", "pay_method", "status", "payment_count", "paid_total").fillna("*")
+    levels = [pairs.groupBy(keys).agg(F.lit(name).alias("breakdown"), *measures) for name, keys in BREAKDOWNS.items()]
+    return union_all(levels).select("breakdown", "pay_method", "status", "payment_count", "paid_total").fillna("*")
 
 
-def monthly_payment_income(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY) -> DataFrame:
+def monthly_payment_income(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY) -> DataFrame:
     """Completed payments per month and, from ``as_of`` on, pending (projected) against completed."""
     upcoming = F.col("paid_at") >= as_of
     return (
@@ -82,7 +82,7 @@ def monthly_payment_income(spark: SparkSession, source: str, *, as_of: date = BU
     )
 
 
-def payment_summary_by_card_type(spark: SparkSession, source: str) -> DataFrame:
+def payment_summary_by_card_type(spark: SparkSession, source: Source) -> DataFrame:
     """Fee payments, completed credit payments and account holders of each active card product.
 
     A credit payment counts once for every product that has a card linked to its account.
@@ -124,7 +124,7 @@ def payment_summary_by_card_type(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def payments_by_branch_and_currency(spark: SparkSession, source: str) -> DataFrame:
+def payments_by_branch_and_currency(spark: SparkSession, source: Source) -> DataFrame:
     """Fee payments per branch and currency of the card, unconverted; ``none`` stands for unknown."""
     bank = Bank.open(spark, source)
     branch = F.when(F.isnotnull("branch_title"), F.col("branch_code")).otherwise("none")
@@ -144,7 +144,7 @@ def payments_by_branch_and_currency(spark: SparkSession, source: str) -> DataFra
 
 
 def payments_by_customer_branch_method(
-    spark: SparkSession, source: str, *, first_day: date = date(2024, 1, 1), last_day: date = date(2024, 12, 31)
+    spark: SparkSession, source: Source, *, first_day: date = date(2024, 1, 1), last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
     """A period's fee payments per card holder, recording employee's branch and method, largest first."""
     bank = Bank.open(spark, source)
@@ -166,7 +166,7 @@ def payments_by_customer_branch_method(
     )
 
 
-def customer_payment_breakdowns(spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY) -> DataFrame:
+def customer_payment_breakdowns(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY) -> DataFrame:
     """Each payer's totals in four breakdowns, from one pass over the payments.
 
     ``pay_method`` covers all time, ``quarter`` this year, ``fee_status`` the time since three
@@ -192,7 +192,7 @@ def customer_payment_breakdowns(spark: SparkSession, source: str, *, as_of: date
 
 
 def payment_review_lists(
-    spark: SparkSession, source: str, *, as_of: date = BUSINESS_DAY, months: int = 3
+    spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY, months: int = 3
 ) -> DataFrame:
     """Two lists for manual checks: payments made on weekends, and recent ones still pending."""
     bank = Bank.open(spark, source)

@@ -6,7 +6,9 @@ c AS (
     WHERE entry.status = 'pending'
     GROUP BY 1
 ),
-l AS (SELECT customer_id, sum(remaining) AS v FROM loans JOIN accounts USING (account_id) WHERE remaining > 0 GROUP BY 1),
+l AS (
+    SELECT customer_id, sum(remaining) AS v FROM loans JOIN accounts USING (account_id) WHERE remaining > 0 GROUP BY 1
+),
 a AS (SELECT customer_id, sum(balance) AS v FROM accounts GROUP BY 1)
 SELECT customer_id, coalesce(f.v, 0)::DECIMAL(28, 2) AS unpaid_fees, coalesce(c.v, 0)::DECIMAL(28, 2) AS card_credit,
     coalesce(l.v, 0)::DECIMAL(28, 2) AS loan_balance, coalesce(a.v, 0)::DECIMAL(28, 2) AS deposits,

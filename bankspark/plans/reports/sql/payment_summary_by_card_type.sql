@@ -5,7 +5,8 @@ links AS (
     JOIN accounts USING (account_id)
 ),
 on_fees AS (
-    SELECT c.card_type, count(*) AS n, sum(p.amount) AS paid, min(paid_at) AS first_paid_at, max(paid_at) AS last_paid_at
+    SELECT c.card_type, count(*) AS n, sum(p.amount) AS paid, min(paid_at) AS first_paid_at,
+        max(paid_at) AS last_paid_at
     FROM p JOIN fees f ON f.fee_id = p.fee_id JOIN cards c ON c.card_id = f.card_id
     GROUP BY 1
 ),

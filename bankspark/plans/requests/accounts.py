@@ -13,7 +13,7 @@ from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.balances import empty_accounts
 from bankspark.plans.relations import sums_per_customer, transfer_counts
 from bankspark.plans.requests.intake import RequestRun
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 MAX_ACTIVE_CARDS = 3
 
@@ -33,18 +33,17 @@ def screen_new_accounts(
 
 def screen_account_requests(bank: Bank, requests: DataFrame) -> DataFrame:
     """Receipts for new accounts, with the declared defaults for a missing balance or status."""
-    requests = flag_matches(requests, bank.customers(), "known_customer")
     known_type = is_true(F.col("account_type").isin(*ALLOWED_VALUES["accounts"]["account_type"]))
     held = bank.table("accounts").select("customer_id", "account_type")
-    firsts = first_claims(requests.where(F.col("known_customer") & known_type), held, "request_id")
+    firsts = first_claims(requests, held, "request_id")
     outcome = first_match(
         "opened", unknown_customer=~F.col("known_customer"), bad_type=~known_type, has_type=~F.col("is_first")
     )
     return (
-        flag_matches(requests, firsts, "is_first")
+        flag_matches(flag_matches(requests, bank.customers(), "known_customer"), firsts, "is_first")
         .withColumnsRenamed({"amount": "balance", "requested_at": "opened_at"})
         .withColumns({"outcome": outcome, **or_default("accounts", "balance", "status")})
-        .withColumns(only_if(F.col("is_first"), "balance", "status", "opened_at", "account_id"))
+        .withColumns(only_if(F.col("outcome") == "opened", "balance", "status", "opened_at", "account_id"))
         .drop("known_customer", "is_first")
     )
 
@@ -52,10 +51,12 @@ def screen_account_requests(bank: Bank, requests: DataFrame) -> DataFrame:
 def screen_new_cards(spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Issue the requested cards, refusing any further card to a customer who has three active ones."""
     run = RequestRun(spark, source, target, "new_card", strict)
-    requests = run.open_requests("requested_at", "account_id", "card_type", "status", "amount", "due_on")
-    requests = requests.withColumnsRenamed({"requested_at": "issued_at", "amount": "opening_amount", "due_on": "expires_on"})
     optional = ["card_type", "status", "opening_amount", "expires_on"]
-    requests = requests.withColumns(or_default("cards", *optional))
+    requests = (
+        run.open_requests("requested_at", "account_id", "card_type", "status", "amount", "due_on")
+        .withColumnsRenamed({"requested_at": "issued_at", "amount": "opening_amount", "due_on": "expires_on"})
+        .withColumns(or_default("cards", *optional))
+    )
     accepted = run.decide(screen_card_requests(run.bank, requests), "accepted")
     cards = with_new_ids(accepted, "request_id", run.bank.table("cards"))
     given = ["card_id", "customer_id", "account_id", "issued_at", *optional]
@@ -106,7 +107,7 @@ def close_accounts(spark: SparkSession, source: str, target: str | None = None,
     )
 
 
-def restricted_account_deletes(spark: SparkSession, source: str) -> DataFrame:
+def restricted_account_deletes(spark: SparkSession, source: Source) -> DataFrame:
     """Say which requested accounts may be deleted: those that no transfer refers to. Nothing is written."""
     bank = Bank.open(spark, source)
     requested = (

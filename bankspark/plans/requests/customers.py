@@ -14,11 +14,13 @@ from bankspark.operators.joins import attach, flag_matches
 from bankspark.plans.cascades import DELETED_ROWS, REKEYED_ROWS, delete_with_dependents, rekey_with_dependents
 from bankspark.plans.relations import sums_per_customer
 from bankspark.plans.requests.intake import RequestRun
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 
-def onboard_customers(spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False) -> DataFrame:
+def onboard_customers(
+    spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Register the requested customers, each with an active first card and no password or PIN.
 
     An email or identity number that a customer has, or that an earlier request was onboarded
@@ -59,7 +61,10 @@ def screen_applicants(bank: Bank, requests: DataFrame) -> DataFrame:
         screened = screened.join(winners.select(key, F.col("request_id").alias(f"{key}_winner")), key, "left")
         is_duplicate |= F.col(f"{key}_winner") < F.col("request_id")
     outcome = first_match(
-        "onboarded", missing_value=~F.col("complete"), duplicate=is_duplicate, unknown_reference=~F.col("known_references")
+        "onboarded",
+        missing_value=~F.col("complete"),
+        duplicate=is_duplicate,
+        unknown_reference=~F.col("known_references"),
     )
     new_ids = with_new_ids(winners.select("request_id"), "request_id", bank.table("customers"))
     token = F.sha2(F.concat(F.col("customer_id").cast("string"), day_of("requested_at").cast("string")), 256)
@@ -83,7 +88,7 @@ def _checked_against_bank(bank: Bank, requests: DataFrame) -> DataFrame:
     return rows.withColumn("known_references", F.col("known_account") & F.col("known_type"))
 
 
-def screen_customer_deletions(spark: SparkSession, source: str) -> DataFrame:
+def screen_customer_deletions(spark: SparkSession, source: Source) -> DataFrame:
     """Say what ``delete_customers`` would decide on each request, without deleting anything."""
     bank = Bank.open(spark, source)
     return _screen_deletions(bank, bank.requests("delete_customer", "customer_id"))

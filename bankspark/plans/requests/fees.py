@@ -10,14 +10,14 @@ from bankspark.functions.pricing import BASIC_DISCOUNT, banded_price, discounted
 from bankspark.model.schemas import MONEY
 from bankspark.operators.changes import new_rows, with_new_ids
 from bankspark.operators.claims import first_claims
-from bankspark.operators.joins import flag_matches
+from bankspark.operators.joins import attach, flag_matches
 from bankspark.operators.ranking import top_per_group
 from bankspark.plans.relations import card_tiers, granted_discounts
 from bankspark.plans.requests.intake import RequestRun
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def fee_quotes(spark: SparkSession, source: str) -> DataFrame:
+def fee_quotes(spark: SparkSession, source: Source) -> DataFrame:
     """Quote the fee for each requested card type and opening amount. Nothing is written.
 
     The amount picks an interest band; where bands overlap, the lowest code wins.
@@ -90,32 +90,43 @@ def issue_fees_with_dated_discount(
 
 
 def price_by_date(bank: Bank, requests: DataFrame) -> DataFrame:
-    """Receipts for dated fees. Of overlapping periods the one that started last wins, then the first listed."""
-    day = day_of("requested_at")
-    applies = F.isnotnull("rate") & day.between(F.col("valid_from"), F.coalesce("valid_to", day))
-    periods = (
-        requests.join(bank.cards("customer_id", "discount_periods"), "card_id", "left")
-        .select(*requests.columns, "customer_id", F.posexplode_outer("discount_periods"))
-        .select(*requests.columns, "customer_id", "pos", "col.*")
-        .join(bank.codes("discount", "rate"), "discount_code", "left")
-        .withColumns(only_if(applies, "discount_code", "valid_from", "rate"))
-    )
+    """Receipts for dated fees. Zero and negative amounts are priced like any other."""
+    dated = requests.withColumn("day", day_of("requested_at"))
+    discounts = _discounts_in_force(bank, dated.select("card_id", "day").distinct())
     outcome = first_match(
         "issued", missing_value=any_null("card_id", "amount", "due_on"), unknown_card=F.isnull("customer_id")
     )
     return (
-        top_per_group(periods, "request_id", 1, F.desc_nulls_last("valid_from"), "pos")
+        attach(dated, discounts, ["card_id", "day"])
         .select(
             *requests.columns,
             "customer_id",
             "discount_code",
             "valid_from",
-            *named(outcome=outcome, total_amount=discounted("amount", F.coalesce("rate", F.expr("0.0")))),
+            outcome.alias("outcome"),
+            F.coalesce(discounted("amount", "rate"), "amount").alias("total_amount"),
         )
         .withColumns(only_if(F.col("outcome") == "issued", "fee_id", "discount_code", "valid_from", "total_amount"))
     )
 
 
+def _discounts_in_force(bank: Bank, card_days: DataFrame) -> DataFrame:
+    """Each known card's holder and its percentage discount on the day, if any.
+
+    Of overlapping periods the one that started last wins, and of those the one listed first.
+    """
+    day = F.col("day")
+    applies = F.isnotnull("rate") & day.between(F.col("valid_from"), F.coalesce("valid_to", day))
+    periods = (
+        card_days.join(bank.cards("customer_id", "discount_periods"), "card_id")
+        .select("card_id", "day", "customer_id", F.posexplode_outer("discount_periods"))
+        .select("card_id", "day", "customer_id", "pos", "col.*")
+        .join(bank.codes("discount", "rate"), "discount_code", "left")
+        .withColumns(only_if(applies, "discount_code", "valid_from", "rate"))
+    )
+    return top_per_group(periods, ["card_id", "day"], 1, F.desc_nulls_last("valid_from"), "pos")
+
+
 def apply_fixed_discounts(
     spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -126,11 +137,11 @@ def apply_fixed_discounts(
     run = RequestRun(spark, source, target, "fixed_discount", strict)
     requests = run.open_requests("requested_at", "fee_id", "amount")
     granted = run.decide(screen_fixed_discounts(run.bank, requests), "applied", "waived")
-    # One discount per card and day keeps each fee's list of new entries short.
-    entries = F.collect_list(F.struct("request_id", _discount_entry(F.lit(BASIC_DISCOUNT)).alias("entry")))
-    additions = granted.groupBy("fee_id").agg(F.sort_array(entries)["entry"].alias("entries"))
-    updates = additions.join(run.bank.fees("applied_discounts"), "fee_id")
-    run.merge("fees", updates, "fee_id", applied_discounts=F.concat("applied_discounts", "entries"))
+    run.rewrite(
+        "fees",
+        affected=lambda fees: fees.join(granted, "fee_id", "semi"),
+        change=lambda fees: _with_discounts_logged(fees, granted),
+    )
     return run.finish("outcome", "card_id", "discount_amount", "net_amount", "percent_off")
 
 
@@ -160,6 +171,14 @@ def screen_fixed_discounts(bank: Bank, requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_discounts_logged(fees: DataFrame, granted: DataFrame) -> DataFrame:
+    """Extend the fees' lists in request order. One discount per card and day keeps the additions short."""
+    entry = F.struct("request_id", _discount_entry(F.lit(BASIC_DISCOUNT)).alias("entry"))
+    additions = granted.groupBy("fee_id").agg(F.sort_array(F.collect_list(entry))["entry"].alias("additions"))
+    extended = F.concat("applied_discounts", F.coalesce("additions", F.array()))
+    return fees.join(additions, "fee_id", "left").withColumn("applied_discounts", extended).select(fees.columns)
+
+
 def _discount_entry(code: Column | str) -> Column:
     return F.struct(*named(discount_code=code, amount="discount_amount", applied_at="requested_at"))
 

@@ -1,18 +1,20 @@
 """Requests that record payments and hand out payment references."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import any_null, first_match, named, only_if, status_is
+from bankspark.functions.columns import any_null, first_match, only_if, status_is
 from bankspark.functions.money import or_zero
 from bankspark.functions.text import payment_code, zero_padded
 from bankspark.operators.changes import highest_id, new_rows, with_new_ids
 from bankspark.operators.joins import attach, flag_matches
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.requests.intake import RequestRun
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
+FEE_PAYMENT_ARGUMENTS = ("fee_id", "amount", "pay_method", "reference", "employee_code")
+CASH_RECEIPT = ("customer_id", "amount", "paid_at", "reference", "payment_id")
 MAX_DESCRIPTION_LENGTH = 120
 
 # A numbered payment reference is a prefix of letters directly followed by its number.
@@ -20,56 +22,78 @@ PREFIX = "[A-Za-z]{1,10}"
 NUMBERED_REFERENCE = rf"\A({PREFIX})([0-9]{{1,18}})\z"
 
 
-def process_payments(spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False) -> DataFrame:
+def process_payments(
+    spark: SparkSession, source: str, target: str | None = None, *, require_full: bool = False, strict: bool = False
+) -> DataFrame:
     """Record the requested fee payments with a history row each, and mark their pending fees paid.
 
-    Any payment settles a pending fee, whatever its amount; a fee in another status keeps it.
+    Any payment settles a pending fee or, with ``require_full``, one of at least the fee's total.
+    A fee in another status keeps it.
     """
     run = RequestRun(spark, source, target, "fee_payment", strict)
-    bank = run.bank
-    given = ["fee_id", "amount", "pay_method", "reference", "employee_code"]
-    requests = with_new_ids(run.open_requests("requested_at", *given), "request_id", bank.table("payments"))
-    recorded = run.decide(screen_fee_payments(bank, requests), "recorded")
-
-    payments = recorded.join(bank.cards("account_id"), "card_id", "left")
-    given += ["payment_id", "customer_id", "account_id"]
-    run.append("payments", new_rows("payments", payments, *given, payment_type=F.lit("fee"), paid_at="requested_at"))
-    history = new_rows(
+    requests = run.open_requests("requested_at", *FEE_PAYMENT_ARGUMENTS)
+    requests = with_new_ids(requests, "request_id", run.bank.table("payments"))
+    recorded = run.decide(screen_fee_payments(run.bank, requests, require_full), "recorded")
+    run.append("payments", _new_fee_payments(run.bank, recorded))
+    run.append("row_changes", _first_history_rows(run.bank, recorded))
+    run.merge("fees", recorded.where("status_before != status_after"), "fee_id", status="status_after")
+    return run.finish("outcome", "fee_id", "amount", "status_before", "status_after", "payment_id")
+
+
+def _new_fee_payments(bank: Bank, recorded: DataFrame) -> DataFrame:
+    """A request names only the fee, so the payer is the fee's customer and the account is its card's."""
+    rows = recorded.join(bank.cards("account_id"), "card_id", "left")
+    given = ["payment_id", "customer_id", "account_id", *FEE_PAYMENT_ARGUMENTS]
+    return new_rows("payments", rows, *given, payment_type=F.lit("fee"), paid_at="requested_at")
+
+
+def _first_history_rows(bank: Bank, recorded: DataFrame) -> DataFrame:
+    turn = F.col("payment_id") - highest_id(bank.table("payments"))
+    return new_rows(
         "row_changes",
         recorded,
         "payment_id",
-        change_id=F.col("payment_id") - highest_id(bank.table("payments")) + highest_id(bank.table("row_changes")),
+        change_id=highest_id(bank.table("row_changes")) + turn,
         entity=F.lit("payment"),
         changed_at="requested_at",
         old_status=F.lit("initial"),
         new_status=F.lit("completed"),
     )
-    run.append("row_changes", history)
-    run.merge("fees", recorded.where("status_before != status_after"), "fee_id", status="status_after")
-    return run.finish("outcome", "fee_id", "amount", "status_before", "status_after", "payment_id")
 
 
-def screen_fee_payments(bank: Bank, requests: DataFrame) -> DataFrame:
+def screen_fee_payments(bank: Bank, requests: DataFrame, require_full: bool) -> DataFrame:
     """Receipts for fee payments, with the fee's status just before and after each."""
-    outcome = first_match(
-        "recorded",
-        missing_value=any_null("fee_id", "amount", "pay_method"),
-        unknown_fee=F.isnull("status"),
-        unknown_employee=F.isnotnull("employee_code") & ~F.col("known_employee"),
+    screened = flag_matches(requests, bank.codes("employee"), "known_employee")
+    incomplete = any_null("fee_id", "amount", "pay_method")
+    unknown_employee = F.isnotnull("employee_code") & ~F.col("known_employee")
+    settles = ~incomplete & ~unknown_employee
+    if require_full:
+        in_full = requests.join(bank.fees("total_amount"), "fee_id").where("amount >= total_amount")
+        screened = flag_matches(screened, in_full.select("request_id"), "in_full")
+        settles &= F.col("in_full")
+    fees = (
+        screened.groupBy("fee_id")
+        .agg(F.min(F.when(settles, F.col("request_id"))).alias("settled_by"))
+        .join(bank.fees("card_id", "customer_id", "status"), "fee_id")
     )
-    screened = (
-        flag_matches(requests, bank.codes("employee"), "known_employee")
-        .join(bank.fees("card_id", "customer_id", "status"), "fee_id", "left")
-        .withColumn("outcome", outcome)
+
+    def paid_once(condition: str) -> Column:
+        return F.when(status_is("pending") & F.expr(condition), "paid").otherwise(F.col("status"))
+
+    outcome = first_match(
+        "recorded", missing_value=incomplete, unknown_fee=F.isnull("status"), unknown_employee=unknown_employee
     )
-    recorded = F.col("outcome") == "recorded"
-    firsts = screened.where(recorded).groupBy("fee_id").agg(F.min("request_id").alias("request_id"))
-    after = F.when(status_is("pending"), "paid").otherwise(F.col("status"))
-    before = F.when(F.col("is_first"), F.col("status")).otherwise(after)
     return (
-        flag_matches(screened, firsts.select("request_id"), "is_first")
-        .select(*requests.columns, "card_id", "customer_id", "outcome", *named(status_before=before, status_after=after))
-        .withColumns(only_if(recorded, "status_before", "status_after", "payment_id"))
+        attach(screened, fees, "fee_id")
+        .select(
+            *requests.columns,
+            "card_id",
+            "customer_id",
+            outcome.alias("outcome"),
+            paid_once("request_id > settled_by").alias("status_before"),
+            paid_once("request_id >= settled_by").alias("status_after"),
+        )
+        .withColumns(only_if(F.col("outcome") == "recorded", "status_before", "status_after", "payment_id"))
     )
 
 
@@ -82,10 +106,9 @@ def record_cash_payments(
     requests = run.open_requests("requested_at", "account_id", "amount", "description")
     requests = with_new_ids(with_payment_codes(requests, payments), "request_id", payments)
     recorded = run.decide(screen_cash_payments(run.bank, requests), "recorded")
-    given = ["customer_id", "amount", "paid_at", "reference", "payment_id"]
-    cash = F.lit("cash")
-    run.append("payments", new_rows("payments", recorded, "account_id", *given, payment_type=cash, pay_method=cash))
-    return run.finish("outcome", *given)
+    in_cash = dict.fromkeys(["payment_type", "pay_method"], F.lit("cash"))
+    run.append("payments", new_rows("payments", recorded, "account_id", *CASH_RECEIPT, **in_cash))
+    return run.finish("outcome", *CASH_RECEIPT)
 
 
 def screen_cash_payments(bank: Bank, requests: DataFrame) -> DataFrame:
@@ -100,7 +123,7 @@ def screen_cash_payments(bank: Bank, requests: DataFrame) -> DataFrame:
     return (
         requests.join(bank.accounts("customer_id"), "account_id", "left")
         .withColumns({"outcome": outcome, "paid_at": F.col("requested_at")})
-        .withColumns(only_if(F.col("outcome") == "recorded", "customer_id", "amount", "paid_at", "reference", "payment_id"))
+        .withColumns(only_if(F.col("outcome") == "recorded", *CASH_RECEIPT))
     )
 
 
@@ -116,12 +139,12 @@ def with_payment_codes(requests: DataFrame, payments: DataFrame) -> DataFrame:
         requests = materialize(retries.withColumn("attempt", F.expr("attempt + int(clash)")).drop("clash"))
 
 
-def last_reference_number(spark: SparkSession, source: str) -> DataFrame:
+def last_reference_number(spark: SparkSession, source: Source) -> DataFrame:
     """Where each series of numbered references stands: the number on its most recent payment."""
     return _last_numbers(Bank.open(spark, source))
 
 
-def next_payment_references(spark: SparkSession, source: str) -> DataFrame:
+def next_payment_references(spark: SparkSession, source: Source) -> DataFrame:
     """Hand out references that continue each prefix's series, in request order. Nothing is written.
 
     Prefixes ignore case, and numbers have at least three digits. A request whose prefix isn't 1

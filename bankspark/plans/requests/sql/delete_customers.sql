@@ -4,7 +4,9 @@ WITH gone_customers AS (
         AND customer_id NOT IN (SELECT customer_id FROM loans JOIN accounts USING (account_id) WHERE remaining > 0)
 ),
 gone_accounts AS (SELECT account_id FROM accounts WHERE customer_id IN (FROM gone_customers)),
-gone_cards AS (SELECT card_id FROM cards WHERE customer_id IN (FROM gone_customers) OR account_id IN (FROM gone_accounts)),
+gone_cards AS (
+    SELECT card_id FROM cards WHERE customer_id IN (FROM gone_customers) OR account_id IN (FROM gone_accounts)
+),
 gone_fees AS (SELECT fee_id FROM fees WHERE customer_id IN (FROM gone_customers) OR card_id IN (FROM gone_cards)),
 gone_payments AS (
     SELECT payment_id FROM payments

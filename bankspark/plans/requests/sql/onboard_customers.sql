@@ -4,7 +4,8 @@ WITH RECURSIVE asked AS (
         CASE WHEN full_name IS NULL OR email IS NULL OR document_no IS NULL OR card_type IS NULL
                 OR account_id IS NULL OR amount IS NULL OR due_on IS NULL THEN 'missing_value'
             WHEN lower(trim(email, ' ')) IN (SELECT lower(trim(email, ' ')) FROM customers)
-                OR lower(trim(document_no, ' ')) IN (SELECT lower(trim(document_no, ' ')) FROM customers) THEN 'duplicate'
+                OR lower(trim(document_no, ' ')) IN (SELECT lower(trim(document_no, ' ')) FROM customers)
+                    THEN 'duplicate'
         END AS refusal,
         account_id IN (SELECT account_id FROM accounts)
             AND card_type IN (SELECT code FROM lookups WHERE kind = 'card_type') AS is_known
@@ -24,5 +25,6 @@ onboarded AS (
         (SELECT coalesce(max(customer_id), 0) FROM customers) + row_number() OVER (ORDER BY turn) AS customer_id
     FROM asked JOIN in_turn USING (turn) WHERE outcome = 'onboarded'
 )
-SELECT request_id, outcome, customer_id, sha256(customer_id || strftime(requested_at, '%Y-%m-%d')) AS card_token, last_four
+SELECT request_id, outcome, customer_id, sha256(customer_id || strftime(requested_at, '%Y-%m-%d')) AS card_token,
+    last_four
 FROM asked JOIN in_turn USING (turn) LEFT JOIN onboarded USING (turn)

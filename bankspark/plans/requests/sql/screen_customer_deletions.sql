@@ -4,6 +4,7 @@ WITH debts AS (
     GROUP BY 1
 )
 SELECT DISTINCT request_id, customer_id, open_loans,
-    CASE WHEN open_loans IS NULL THEN 'unknown_customer' WHEN open_loans > 0 THEN 'has_debt' ELSE 'deletable' END AS outcome
+    CASE WHEN open_loans IS NULL THEN 'unknown_customer'
+        WHEN open_loans > 0 THEN 'has_debt' ELSE 'deletable' END AS outcome
 FROM requests LEFT JOIN debts USING (customer_id)
 WHERE request_type = 'delete_customer'

@@ -1,4 +1,4 @@
-"""Picking the update that counts from the feed of row changes."""
+"""Picking the updates that count from the feed of row changes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from bankspark.operators.ranking import last_per_group
 from bankspark.sources.bank import Bank
 
 
-def latest_changes(bank: Bank, entity: str, key: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
+def latest_changes(bank: Bank, entity: str, key: str, *columns: str, where: Column | None = None) -> DataFrame:
     """Per ``key``, the ``change_id`` and columns of the entity's last change that meets ``where``.
 
-    Rules that overwrite a value look at the whole feed and skip the winners they have logged
-    before. A change that is delivered late thus never undoes a later one.
+    A rule that overwrites a value picks these from the whole feed, and acts on those that it has
+    not recorded before. A change that is delivered late thus never undoes a later one.
     """
     changes = bank.table("row_changes").where((F.col("entity") == entity) & F.isnotnull(key))
     changes = changes if where is None else changes.where(where)

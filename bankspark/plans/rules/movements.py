@@ -37,11 +37,17 @@ def post_card_movements(spark: SparkSession, source: str, target: str | None = N
 
 
 def withdrawal_velocity_blocks(
-    spark: SparkSession, source: str, target: str | None = None, *, limit: int = WITHDRAWAL_LIMIT
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    limit: int = WITHDRAWAL_LIMIT,
+    calendar_day: bool = False,
 ) -> DataFrame:
     """Block the cards that made ``limit`` or more withdrawals within 24 hours.
 
-    Returns when each first did, its busiest 24 hours, and the first calendar day that alone held as many.
+    Returns when each first did, its busiest 24 hours, and the first calendar day that alone held
+    as many. With ``calendar_day``, only cards that have such a day are blocked.
     """
     run = Run(spark, source, target)
     withdrawals = run.bank.movements("card_id", "ts", where=F.col("kind") == "withdrawal")
@@ -61,6 +67,8 @@ def withdrawal_velocity_blocks(
             F.min(F.when(F.col("day_count") >= limit, F.col("day"))).alias("first_full_day"),
         )
     )
+    if calendar_day:
+        too_fast = too_fast.where(F.isnotnull("first_full_day"))
     blocked = materialize(run.bank.cards(*named(old_status="status")).join(too_fast, "card_id"))
     run.merge("cards", blocked, "card_id", status=F.lit("blocked"))
     run.commit()

@@ -14,21 +14,26 @@ from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
 
 
-def settle_covered_fees(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Mark fees paid once their payments reach the total, and return them with the payment that did it."""
+def settle_covered_fees(
+    spark: SparkSession, source: str, target: str | None = None, *, completed_only: bool = False
+) -> DataFrame:
+    """Mark fees paid once their payments reach the total, and return them with the payment that did it.
+
+    Payments above 0 count in any status, even rejected, unless ``completed_only`` is set.
+    ``completed_total`` shows how much of a fee's cover is real.
+    """
     run = Run(spark, source, target)
-    settled = run.record("fee_settlements", covered_fees(run.bank))
+    settled = run.record("fee_settlements", covered_fees(run.bank, completed_only))
     run.merge("fees", settled, "fee_id", status=F.lit("paid"))
     run.commit()
     return settled
 
 
-def covered_fees(bank: Bank) -> DataFrame:
-    """Unpaid fees whose payments above 0 cover them.
-
-    Payments count in any status, so ``completed_total`` shows how much of the cover is real.
-    """
-    counts = F.isnotnull("fee_id") & (F.col("amount") > 0)
+def covered_fees(bank: Bank, completed_only: bool) -> DataFrame:
+    """The unpaid fees that their payments cover, taken in order of id."""
+    counts = F.col("amount") > 0
+    if completed_only:
+        counts &= status_is("completed")
     payments = bank.payments("fee_id", "amount", status_is("completed").alias("completed"), where=counts)
     unpaid = bank.fees("total_amount", *named(old_status="status"), where=~status_is("paid"))
     covers = F.col("paid_so_far") >= F.col("total_amount")
@@ -45,20 +50,28 @@ def covered_fees(bank: Bank) -> DataFrame:
     )
 
 
-def credit_fee_bills(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Credit the requested fee payments not yet credited to the bills of their fees.
+def credit_fee_bills(
+    spark: SparkSession, source: str, target: str | None = None, *, require_full: bool = False
+) -> DataFrame:
+    """Credit the requested fee payments not yet credited to the bills of their fees, and return those bills.
 
-    Every bill of the fee receives the whole sum and becomes paid. Returns the bills credited.
+    Every bill of the fee receives the whole sum and becomes paid; with ``require_full``, only a
+    bill whose amount due is then covered does.
     """
     run = Run(spark, source, target)
-    payments = run.bank.requests("fee_payment", "fee_id", "amount").where("fee_id IS NOT NULL AND amount > 0")
-    credits = run.record_new("credited_payments", payments, "request_id").groupBy("fee_id")
-    bills = attach(run.bank.table("fee_bills"), credits.agg(total("amount").alias("credited")), "fee_id", "inner").select(
+    requested = run.bank.requests("fee_payment", "fee_id", "amount").where("fee_id IS NOT NULL AND amount > 0")
+    payments = run.record_new("credited_payments", requested, "request_id")
+    per_fee = payments.groupBy("fee_id").agg(total("amount").alias("credited"))
+
+    paid = F.col("amount_paid") + F.col("credited")
+    settles = paid >= F.col("amount_due") if require_full else F.lit(True)
+    bills = attach(run.bank.table("fee_bills"), per_fee, "fee_id", "inner").select(
         "bill_id",
         "fee_id",
         "credited",
-        (F.col("amount_paid") + F.col("credited")).cast(TOTAL).alias("amount_paid"),
-        *named(old_status="status", new_status=F.lit("paid")),
+        paid.cast(TOTAL).alias("amount_paid"),
+        F.col("status").alias("old_status"),
+        F.when(settles, "paid").otherwise(F.col("status")).alias("new_status"),
     )
     credited = run.record("bill_credits", bills)
     run.merge("fee_bills", credited, "bill_id", amount_paid="amount_paid", status="new_status")

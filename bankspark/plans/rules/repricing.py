@@ -6,7 +6,6 @@ Each logs what it repriced, returns those rows, and acts on no change twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import named
 from bankspark.functions.money import to_cents
 from bankspark.functions.pricing import discounted, rate_literal
 from bankspark.operators.joins import attach
@@ -14,6 +13,7 @@ from bankspark.operators.ranking import last_per_group
 from bankspark.plans.balances import fees_priced_on_balance
 from bankspark.plans.rules.changes import differs, latest_changes
 from bankspark.sources.run import Run
+from bankspark.sources.scratch import materialize
 
 # The share of a fee's base amount that each bill shows as billed after the base changes.
 BILLED_SHARE = "0.01"
@@ -22,9 +22,10 @@ BILLED_SHARE = "0.01"
 def reprice_fees_on_balance_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reprice the fees of each account whose balance changed, on its latest balance."""
     run = Run(spark, source, target)
-    balances = latest_changes(run.bank, "account", "account_id", *named(new_balance="new_amount"), where=differs("amount"))
-    repriced = fees_priced_on_balance(run.bank, balances)
-    return _merge_totals(run, "balance_repricings", repriced, "account_id")
+    latest = latest_changes(run.bank, "account", "account_id", "new_amount", where=differs("amount"))
+    changes = run.record_new("handled_balance_changes", latest, "change_id")
+    repriced = fees_priced_on_balance(run.bank, changes.withColumnRenamed("new_amount", "new_balance"))
+    return _merge_totals(run, "balance_repricings", repriced)
 
 
 def reprice_fees_on_discount_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -33,47 +34,59 @@ def reprice_fees_on_discount_change(spark: SparkSession, source: str, target: st
     Where a card has held several, the latest update of any of them sets the rate.
     """
     run = Run(spark, source, target)
-    rates = latest_changes(run.bank, "discount", "code", "new_rate", where=F.isnotnull("new_rate"))
+    latest = latest_changes(run.bank, "discount", "code", "new_rate", where=F.isnotnull("new_rate"))
+    rates = materialize(latest)
+    changes = run.not_yet_in("handled_discount_changes", rates, "change_id")
+    run.append("handled_discount_changes", changes)
+
     held = run.bank.cards(F.explode("discount_periods.discount_code").alias("code"))
-    per_card = last_per_group(attach(held, rates, "code", "inner"), "card_id", "change_id")
-    repriced = attach(run.bank.table("fees"), per_card, "card_id", "inner").select(
+    winners = last_per_group(held.join(rates, "code"), "card_id", "change_id")
+    winners = winners.join(changes.select("change_id"), "change_id", "semi")
+    repriced = attach(run.bank.table("fees"), winners, "card_id", "inner").select(
         "fee_id",
-        "change_id",
         "card_id",
-        *named(discount_code="code", old_total="total_amount", new_total=discounted("base_amount", "new_rate")),
+        F.col("code").alias("discount_code"),
+        F.col("total_amount").alias("old_total"),
+        discounted("base_amount", "new_rate").alias("new_total"),
     )
-    return _merge_totals(run, "discount_repricings", repriced, "card_id", "discount_code")
+    return _merge_totals(run, "discount_repricings", repriced)
 
 
 def reprice_fees_on_product_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reprice all fees of a card type whose discount changed, on each card's opening amount."""
     run = Run(spark, source, target)
-    rates = latest_changes(run.bank, "card_type", "code", "new_rate", where=differs("rate"))
-    cards = attach(run.bank.table("cards"), rates.withColumnRenamed("code", "card_type"), "card_type", "inner")
-    prices = cards.select("card_id", "card_type", "change_id", discounted("opening_amount", "new_rate").alias("new_total"))
-    repriced = run.bank.fees("card_id", *named(old_total="total_amount")).join(prices, "card_id")
-    return _merge_totals(run, "product_repricings", repriced, "card_type")
+    latest = latest_changes(run.bank, "card_type", "code", "new_rate", where=differs("rate"))
+    changes = run.record_new("handled_product_changes", latest.withColumnRenamed("code", "card_type"), "change_id")
+    cards = run.bank.cards("card_type", "opening_amount").join(changes, "card_type")
+    repriced = cards.join(run.bank.fees("card_id", "total_amount"), "card_id").select(
+        "fee_id",
+        "card_type",
+        F.col("total_amount").alias("old_total"),
+        discounted("opening_amount", "new_rate").alias("new_total"),
+    )
+    return _merge_totals(run, "product_repricings", repriced)
 
 
 def rebill_on_base_change(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Set the billed amount on every bill of a fee whose base changed; the amount due stays."""
     run = Run(spark, source, target)
-    bases = latest_changes(run.bank, "fee", "fee_id", "new_amount", where=differs("amount"))
-    bills = attach(run.bank.table("fee_bills"), bases, "fee_id", "inner").select(
+    latest = latest_changes(run.bank, "fee", "fee_id", "new_amount", where=differs("amount"))
+    changes = run.record_new("handled_base_changes", latest, "change_id")
+    bills = changes.join(run.bank.table("fee_bills"), "fee_id").select(
         "bill_id",
         "fee_id",
-        *named(old_billed="billed_amount", new_billed=to_cents(F.col("new_amount") * rate_literal(BILLED_SHARE))),
+        F.col("billed_amount").alias("old_billed"),
+        to_cents(F.col("new_amount") * rate_literal(BILLED_SHARE)).alias("new_billed"),
         "amount_due",
-        "change_id",
     )
-    rebilled = run.record_new("rebillings", bills, "change_id")
+    rebilled = run.record("rebillings", bills)
     run.merge("fee_bills", rebilled, "bill_id", billed_amount="new_billed")
     run.commit()
-    return rebilled.drop("change_id")
+    return rebilled
 
 
-def _merge_totals(run: Run, log: str, repriced: DataFrame, *shown: str) -> DataFrame:
-    repriced = run.record_new(log, repriced, "change_id")
+def _merge_totals(run: Run, log: str, repriced: DataFrame) -> DataFrame:
+    repriced = run.record(log, repriced)
     run.merge("fees", repriced, "fee_id", total_amount="new_total")
     run.commit()
-    return repriced.select("fee_id", *shown, "old_total", "new_total")
+    return repriced

@@ -1,4 +1,5 @@
-SELECT DISTINCT change_id, entity || 's' AS table_name, CASE entity WHEN 'card' THEN card_id ELSE fee_id END AS record_id,
+SELECT DISTINCT change_id, entity || 's' AS table_name,
+    CASE entity WHEN 'card' THEN card_id ELSE fee_id END AS record_id,
     changed_at, o.title AS old_title, n.title AS new_title,
     to_json({'old_status': o.title, 'new_status': n.title})::VARCHAR AS details
 FROM row_changes

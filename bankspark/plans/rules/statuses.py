@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import named, status_is
 from bankspark.functions.money import zero_counts
 from bankspark.operators.changes import merge_into
-from bankspark.operators.joins import attach, flag_matches
+from bankspark.operators.joins import flag_matches
 from bankspark.plans.rules.changes import latest_changes
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import Run
@@ -71,11 +71,11 @@ def cascade_account_status(spark: SparkSession, source: str, target: str | None
     """Give cards the status of their primary account when that is blocked, closed or deactivated."""
     run = Run(spark, source, target)
     cascades = F.col("new_status").isin(*CASCADING_STATUSES)
-    winners = latest_changes(run.bank, "account", "account_id", "new_status", where=cascades)
-    cards = attach(run.bank.table("cards"), winners, "account_id", "inner").select(
-        "card_id", "account_id", *named(old_status="status"), "new_status", "change_id"
-    )
-    cascaded = run.record_new("card_status_cascades", cards, "change_id")
+    latest = latest_changes(run.bank, "account", "account_id", "new_status", where=cascades)
+    changes = run.record_new("handled_account_statuses", latest, "change_id")
+    cards = run.bank.cards("account_id", F.col("status").alias("old_status"))
+    reached = cards.join(changes, "account_id").select(*cards.columns, "new_status", "change_id")
+    cascaded = run.record("card_status_cascades", reached)
     run.merge("cards", cascaded, "card_id", status="new_status")
     run.commit()
     return cascaded
@@ -87,7 +87,7 @@ def block_cards_on_fee_change(
     """Apply each fee's latest status update, then block every card with more than ``max_overdue`` overdue fees."""
     run = Run(spark, source, target)
     bank = run.bank
-    updates = run.record_new("fee_status_updates", latest_changes(bank, "fee", "fee_id", "new_status"), "change_id")
+    updates = run.record_new("handled_fee_statuses", latest_changes(bank, "fee", "fee_id", "new_status"), "change_id")
     fees = bank.fees("card_id", "status", status_is("overdue").alias("was_overdue"))
     delinquent = (
         merge_into(fees, updates, "fee_id", status="new_status")

@@ -1,6 +1,7 @@
 """Read access to the bank's tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from bankspark.functions.columns import named
 from bankspark.model.constraints import CODE_COLUMNS
-from bankspark.model.schemas import key_of
+from bankspark.model.schemas import COLUMNS, FEEDS, key_of
 from bankspark.sources.manifest import Manifest, TableFiles
 
 
@@ -19,32 +20,38 @@ class Bank:
     once. Naming columns and filters here keeps the shuffle that drops a feed's copies narrow.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, TableFiles]):
-        self.spark = spark
-        self._files = tables
-        self._opened: dict[str, DataFrame] = {}
+    def __init__(self, readers: Mapping[str, Callable[[], DataFrame]], with_copies: Collection[str]):
+        self._readers = {name: cache(reader) for name, reader in readers.items()}
+        self._with_copies = with_copies
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Bank":
+    def open(cls, spark: SparkSession, source: "Source") -> "Bank":
         """Open a folder of raw extracts, or the last committed state of a warehouse."""
-        return cls(spark, Manifest.of(spark, folder).tables)
+        return source if isinstance(source, Bank) else cls.of_files(spark, Manifest.of(spark, source).tables)
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, tables: Mapping[str, TableFiles]) -> "Bank":
+        readers = {name: partial(read_parquet, spark, files.schema, files.paths) for name, files in tables.items()}
+        return cls(readers, [name for name, files in tables.items() if files.may_repeat])
+
+    @classmethod
+    def of_frames(cls, **tables: DataFrame) -> "Bank":
+        """Tables in their declared shape from anywhere else, such as a catalog or a database, for reports."""
+        return cls({name: partial(rows.select, *COLUMNS[name]) for name, rows in tables.items()}, FEEDS)
 
     @property
     def table_names(self) -> list[str]:
-        return list(self._files)
+        return list(self._readers)
 
     def table(self, name: str) -> DataFrame:
         """A whole table as it is stored, with any copies that a feed delivered."""
-        if name not in self._opened:
-            files = self._files[name]
-            self._opened[name] = read_parquet(self.spark, files.schema, files.paths)
-        return self._opened[name]
+        return self._readers[name]()
 
     def rows(self, name: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """The key and the given columns of the rows that meet ``where``, each row once."""
         rows = self.table(name) if where is None else self.table(name).where(where)
         rows = rows.select(key_of(name), *columns)
-        return rows.distinct() if self._files[name].may_repeat else rows
+        return rows.distinct() if name in self._with_copies else rows
 
     def customers(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         return self.rows("customers", *columns, where=where)
@@ -91,6 +98,10 @@ class Bank:
         return self.table("lookups").where(F.col("kind") == kind).select(code, *columns, *named(**renamed))
 
 
+# What a read-only entry point takes: a folder of extracts, a warehouse, or an open bank.
+Source = str | Bank
+
+
 def read_parquet(spark: SparkSession, schema: str | StructType, paths: list[str]) -> DataFrame:
     """The rows at the paths, without inferring a schema; no paths give an empty table."""
     if not paths:

@@ -5,6 +5,7 @@ therefore see every change of a run or none, a job that stops midway leaves no t
 and nothing is ever overwritten or deleted.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
 from bankspark.operators.changes import merge_into
-from bankspark.operators.joins import attach
 from bankspark.sources.bank import Bank, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles
 from bankspark.sources.scratch import new_shared_folder
 
+log = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -41,24 +43,31 @@ class Run:
         self.spark = spark
         self.target = Location(spark, target or new_shared_folder(spark, "trial")).uri
         published = Manifest.published(spark, target) if target else None
-        self._begin(published.with_delivery(spark, source) if published else Manifest.of(spark, source))
+        self._start_from(published.with_delivery(spark, source) if published else Manifest.of(spark, source))
 
-    def _begin(self, manifest: Manifest) -> None:
+    def _start_from(self, manifest: Manifest) -> None:
         self._manifest = manifest
         self._tables = dict(manifest.tables)
+        self._finished = list(manifest.finished)
         self._writes: list[Callable[[], None]] = []
         self._claimed: set[str] = set()
-        self.bank = Bank(self.spark, manifest.tables)
+        self.bank = Bank.of_files(self.spark, manifest.tables)
+
+    def begin(self, step: str) -> bool:
+        """Start a step that must happen only once, such as a month's interest; False if it is done already.
 
-    def is_finished(self, step: str) -> bool:
-        """Whether an earlier commit carried this step's name."""
-        return step in self._manifest.finished
+        The next commit marks the step as finished.
+        """
+        if step in self._finished:
+            return False
+        self._finished.append(step)
+        return True
 
     def not_yet_in(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key no earlier run has put into ``table``."""
-        if table not in self._manifest.tables:
+        if table not in self.bank.table_names:
             return rows
-        return attach(rows, self.bank.table(table).select(key).distinct(), key, "anti").select(rows.columns)
+        return rows.join(self.bank.table(table), key, "anti").select(rows.columns)
 
     def record(self, table: str, rows: DataFrame) -> DataFrame:
         """Append rows right away and read them back, so that later writes needn't recompute them."""
@@ -118,17 +127,14 @@ class Run:
         """Make files that the job wrote under a ``new_path`` the whole table at the next commit."""
         self._tables[table] = files
 
-    def commit(self, step: str | None = None) -> None:
-        """Carry out the waiting writes and publish them, marking ``step`` as finished."""
+    def commit(self) -> None:
+        """Carry out the waiting writes and publish all changes at once."""
         side_by_side(self.spark, self._writes)
-        manifest = replace(
-            self._manifest,
-            tables=self._tables,
-            finished=self._manifest.finished + ([step] if step else []),
-            version=self._manifest.version + 1,
-        )
+        version = self._manifest.version + 1
+        manifest = replace(self._manifest, tables=self._tables, finished=self._finished, version=version)
         manifest.publish(self.spark, self.target)
-        self._begin(manifest)
+        log.info("published version %d of %s", version, self.target)
+        self._start_from(manifest)
 
     def _claim(self, table: str) -> None:
         """Rewrites start from the committed state, so a second change in one commit would be lost."""

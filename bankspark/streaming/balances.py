@@ -18,7 +18,9 @@ from bankspark.streaming.tables import BatchLog, KeyedTable
 MOVEMENT = ["movement_id", "card_id", "kind", "amount"]
 
 
-def stream_card_balances(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_card_balances(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each card's balance current as movements arrive, refusing debits without funds.
 
     Movements count in id order however they arrive. Returns the balances when the stream stops.

@@ -10,7 +10,9 @@ from bankspark.streaming.feeds import FeedStream, Pace
 from bankspark.streaming.tables import KeyedTable
 
 
-def stream_fee_settlement(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_fee_settlement(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a table of what was paid on each fee, marking it paid once that covers it, and return the table.
 
     Payments above 0 count in any status.

@@ -35,7 +35,9 @@ def stream_statement_lines(
     return lines.rows().drop("batch")
 
 
-def stream_status_audit(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_status_audit(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Append an audit row for each card or fee update as it arrives, and return the log."""
     stream = FeedStream(spark, source, target, "status_audit", pace)
     changes = stream.read("row_changes", *AUDITED_COLUMNS, where=is_audited())

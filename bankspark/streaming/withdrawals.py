@@ -13,6 +13,8 @@ from bankspark.operators.velocity import WITHDRAWAL_LIMIT, trailing_day_counts
 from bankspark.streaming.feeds import FeedStream, Pace
 from bankspark.streaming.tables import BatchLog, KeyedTable
 
+WITHDRAWAL_SCHEMA = f"movement_id bigint, card_id bigint, ts {TIME}, day date"
+
 
 def stream_velocity_blocks(
     spark: SparkSession, source: str, target: str | None = None, *, limit: int = WITHDRAWAL_LIMIT, pace: Pace = Pace()
@@ -23,7 +25,7 @@ def stream_velocity_blocks(
     days. Counts only grow, so a late withdrawal can move ``blocked_at`` earlier but never lifts a block.
     """
     stream = FeedStream(spark, source, target, "velocity_blocks", pace)
-    history = BatchLog(spark, f"{stream.folder}/withdrawals", f"movement_id bigint, card_id bigint, ts {TIME}, day date")
+    history = BatchLog(spark, f"{stream.folder}/withdrawals", WITHDRAWAL_SCHEMA)
     blocks = KeyedTable(spark, f"{stream.folder}/blocks", f"card_id bigint, blocked_at {TIME}", ["card_id"])
 
     def handle(arrivals: DataFrame, batch: int) -> None:
@@ -33,7 +35,8 @@ def stream_velocity_blocks(
             withdrawals = withdrawals.unionByName(_on_neighboring_days(history.rows(batch), withdrawals))
         too_fast = trailing_day_counts(withdrawals).where(F.col("trailing_count") >= limit)
         found = too_fast.groupBy("card_id").agg(F.min("ts").alias("found_at"))
-        earlier = found.join(blocks.current(batch), "card_id", "left").where("blocked_at IS NULL OR found_at < blocked_at")
+        compared = found.join(blocks.current(batch), "card_id", "left")
+        earlier = compared.where("blocked_at IS NULL OR found_at < blocked_at")
         blocks.upsert(earlier.select("card_id", F.col("found_at").alias("blocked_at")), batch)
 
     stream.for_each_batch(stream.read("card_movements", "card_id", "ts", where=F.col("kind") == "withdrawal"), handle)
@@ -47,7 +50,8 @@ def _on_neighboring_days(history: DataFrame, arrivals: DataFrame) -> DataFrame:
         return arrivals
     days = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
     in_range = history.where(F.col("day").between(first_day - timedelta(1), last_day + timedelta(1)))
-    return attach(in_range, arrivals.select("card_id", days).distinct(), ["card_id", "day"], "semi").select(arrivals.columns)
+    wanted = arrivals.select("card_id", days).distinct()
+    return attach(in_range, wanted, ["card_id", "day"], "semi").select(arrivals.columns)
 
 
 def stream_daily_withdrawal_limits(

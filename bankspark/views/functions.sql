@@ -38,3 +38,10 @@ RETURN (SELECT max(band_interest) FROM fee_interest_amount WHERE fee_id = fee);
 
 CREATE OR REPLACE TEMPORARY FUNCTION accrued_interest_of(loan BIGINT)
 RETURN (SELECT max(interest) FROM accrued_loan_interest WHERE loan_id = loan);
+
+-- Null for a card without bills.
+CREATE OR REPLACE TEMPORARY FUNCTION billing_summary_of(card BIGINT)
+RETURN (
+    SELECT max(concat(billed_installments, ' installments billed, totaling ', billed_total))
+    FROM card_fee_summary WHERE card_id = card
+);

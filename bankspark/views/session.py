@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bankspark.functions.dates import BUSINESS_DAY
 from bankspark.model.schemas import COLUMNS, FEEDS
 from bankspark.plans import reports
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, Source
 
 
-def run_sql(spark: SparkSession, source: str, statement: str, **parameters: object) -> DataFrame:
+def run_sql(spark: SparkSession, source: Source, statement: str, **parameters: object) -> DataFrame:
     """Run Spark SQL that names any table of ``source``, any report, or any of the ``definitions``.
 
     Only what the statement mentions is defined, as temporary objects of the session. Feeds show
@@ -37,7 +37,7 @@ def run_sql(spark: SparkSession, source: str, statement: str, **parameters: obje
                 spark.sql(texts[name])
             elif name in accepted:
                 arguments = {key: value for key, value in parameters.items() if key in accepted[name]}
-                getattr(reports, name)(spark, source, **arguments).createOrReplaceTempView(name)
+                getattr(reports, name)(spark, bank, **arguments).createOrReplaceTempView(name)
             elif name in FEEDS:
                 bank.rows(name, *list(COLUMNS[name])[1:]).createOrReplaceTempView(name)
             elif name in bank.table_names:

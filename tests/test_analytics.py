@@ -24,15 +24,18 @@ def test_transfer_networks(spark, source):
     transfers = database.sql("SELECT source_account_id, target_account_id FROM transfers").fetchall()
     networks = groups_of([*zip(statuses), *(sides for sides in transfers if statuses.keys() >= set(sides))])
     expected = [
-        (account, min(networks[account]), len(networks[account]), sum(statuses[a] == "blocked" for a in networks[account]))
-        for account in statuses
+        (account, min(network), len(network), sum(statuses[member] == "blocked" for member in network))
+        for account, network in sorted(networks.items())
     ]
     assert sorted(map(tuple, analytics.transfer_networks(spark, source).collect())) == expected
 
 
 def test_duplicate_customer_groups(spark, source):
     people = duckdb_over(source).sql("SELECT customer_id, document_no, email FROM customers ORDER BY 1").fetchall()
-    keys = {person: {(n, text.strip(" ").lower()) for n, text in enumerate(texts) if text.strip(" ")} for person, *texts in people}
+    keys = {
+        person: {(column, text.strip(" ").lower()) for column, text in enumerate(texts) if text.strip(" ")}
+        for person, *texts in people
+    }
     groups = groups_of([(one, other) for one in keys for other in keys if one == other or keys[one] & keys[other]])
     found = sorted(map(tuple, analytics.duplicate_customer_groups(spark, source).collect()))
     assert found == [(person, min(groups[person]), len(groups[person])) for person in keys]
@@ -80,8 +83,8 @@ def test_the_overdue_model_beats_the_base_rate_on_later_fees(spark, small):
 
 def test_the_overdue_model_sees_nothing_from_after_its_cutoff(spark, tmp_path):
     earlier = [
-        {"customer_id": n % 4, "card_id": n % 4, "due_on": date(2024, 1, 1), "status": "overdue" if n % 8 < 3 else "paid"}
-        for n in range(40)
+        {"customer_id": n % 4, "card_id": n % 4, "due_on": date(2024, 1, 1), "status": status}
+        for n, status in enumerate((["overdue"] * 3 + ["paid"] * 5) * 5)
     ]
 
     def scores(status: str) -> list[float]:
@@ -163,7 +166,8 @@ def test_planted_oddities_get_the_highest_scores(spark, extracts):
     large_for_this_card = [{"card_id": 1, "amount": 5000}]
     at_night = [{"card_id": 2, "amount": 6000, "ts": NOON.replace(hour=3)}]
     burst = [{"card_id": 3, "amount": 120}] * 6
-    source = extracts(card_movements=large_for_this_card + at_night + burst + routine, cards=[{}, {"card_type": "metal"}])
+    movements = large_for_this_card + at_night + burst + routine
+    source = extracts(card_movements=movements, cards=[{}, {"card_type": "metal"}])
     scored = values(analytics.unusual_movement_scores(spark, source), "score", "main_reason")
     assert [reason for _, reason in scored[:8]] == ["amount", "timing", *["burst"] * 6]
     assert min(scored[:8]) > max(scored[8:])

@@ -162,7 +162,8 @@ EFFECTS = {
 
 
 def refused(request_type: str, accepted: str) -> dict[str, str]:
-    return {"refused_requests": f"SELECT request_id, '{request_type}', outcome FROM result WHERE outcome NOT IN ({accepted})"}
+    sql = f"SELECT request_id, '{request_type}', outcome FROM result WHERE outcome NOT IN ({accepted})"
+    return {"refused_requests": sql}
 
 
 # The further tables that a job must write.
@@ -182,11 +183,13 @@ SIDE_TABLES = {
             WHERE request_type = 'close_account'"""
     },
     "post_card_movements": {
-        "refused_movements": "SELECT movement_id, card_id, outcome FROM result WHERE outcome NOT IN ('posted', 'ignored')"
+        "refused_movements": """
+            SELECT movement_id, card_id, outcome FROM result WHERE outcome NOT IN ('posted', 'ignored')"""
     },
     "statement_lines": {
         "statement_lines": "FROM result",
-        "unmatched_transfers": "SELECT DISTINCT transfer_id, source_account_id FROM transfers ANTI JOIN result USING (transfer_id)",
+        "unmatched_transfers": """
+            SELECT DISTINCT transfer_id, source_account_id FROM transfers ANTI JOIN result USING (transfer_id)""",
     },
     "log_settled_payments": {
         "settlement_log": "SELECT * EXCLUDE (outcome) FROM result WHERE outcome = 'logged'",
@@ -201,7 +204,8 @@ SIDE_TABLES = {
     "monthly_report_snapshots": {
         "fee_total_report": "SELECT DISTINCT snapshot_on, bank_fee_total FROM result",
         "pending_fee_report": "SELECT snapshot_on, customer_id, pending_total FROM result WHERE pending_total NOT NULL",
-        "customer_payment_report": "SELECT snapshot_on, customer_id, payment_total FROM result WHERE payment_total NOT NULL",
+        "customer_payment_report": """
+            SELECT snapshot_on, customer_id, payment_total FROM result WHERE payment_total NOT NULL""",
     },
     "daily_card_maintenance": {"pin_worklist": "SELECT card_id, customer_id FROM cards WHERE pin_set_on IS NULL"},
     "card_expiry_notices": {"card_notices": "FROM result"},

@@ -24,7 +24,9 @@ def test_quarantine_passes_to_children_and_a_rerun_doubles_nothing(spark, extrac
     assert stored(spark, target, "payments", "payment_id") == [1, 3]
     assert stored(spark, target, "quarantined_accounts", "reasons") == [["bad_status"]]
     assert stored(spark, target, "quarantined_cards", "reasons") == [["unknown_second_account_id"]]
-    assert stored(spark, target, "quarantined_payments", "payment_id", "reasons") == [(4, ["unknown_fee_id", "bad_amount"])]
+    assert stored(spark, target, "quarantined_payments", "payment_id", "reasons") == [
+        (4, ["unknown_fee_id", "bad_amount"])
+    ]
     assert stored(spark, target, "quarantined_customers", "reasons") == []
     assert "Exchange" not in plan_of(Bank.open(spark, target).payments("amount"))
 

@@ -122,8 +122,9 @@ def test_posting_in_blocks_equals_posting_one_by_one(spark, block_rows, leg_rows
     short_of_funds, overdrawn, never_short, unknown = 1, 2, 3, 4
     cards = [*6 * [short_of_funds], overdrawn, never_short, unknown]
     kinds = ["purchase", "purchase", "withdrawal", "refund", "repayment", "adjustment"]
+    amounts = [Decimal(cents) / 100 for cents in range(-300, 2000)]
     movements = [
-        (movement, dice.choice([*cards, dice.randrange(10, 200)]), dice.choice(kinds), Decimal(dice.randint(-300, 2000)) / 100)
+        (movement, dice.choice([*cards, dice.randrange(10, 200)]), dice.choice(kinds), dice.choice(amounts))
         for movement in dice.sample(range(10**17), 4 * block_rows + 2000)
     ]
     balances = {card: Decimal(10) for card in range(10, 150)}

@@ -37,7 +37,7 @@ def test_cash_payments(spark, extracts):
     assert values(receipts, "outcome", "customer_id", "amount", "paid_at", "payment_id") == [
         ("recorded", 4, 5, NOON, 71),
         ("recorded", 4, 5, NOON, 72),
-        *[(reason, None, None, None, None) for reason in ("missing_value", "too_long", "bad_amount", "unknown_account")],
+        *[(reason, *[None] * 4) for reason in ("missing_value", "too_long", "bad_amount", "unknown_account")],
     ]
     first, second, *refused = values(receipts, "reference")
     assert first != second and re.fullmatch("PAY-[1-9]{36}", first) and refused == [None] * 4
@@ -51,6 +51,16 @@ def test_a_payment_code_that_is_taken_is_not_handed_out_again(spark, extracts, t
     assert replacement not in (taken, free) and unchanged == free
 
 
+@pytest.mark.parametrize(
+    ("require_full", "statuses"),
+    [(False, ["pending", "paid", "paid", "paid"]), (True, ["pending", "pending", "paid", "paid"])],
+)
+def test_which_payment_settles_a_pending_fee(spark, extracts, require_full, statuses):
+    batch = of_type("fee_payment", {"amount": 1}, {"amount": 100}, {"amount": 100}, fee_id=1, pay_method="")
+    receipts = requests.process_payments(spark, extracts(requests=batch, fees=[{}]), require_full=require_full)
+    assert values(receipts, "status_before", "status_after") == list(zip(statuses, statuses[1:]))
+
+
 def test_references_continue_from_the_latest_payment(spark, extracts):
     paid = [{"reference": reference} for reference in ("PAY5000", "pay999", "PAY7 ", "WEB009", "PAY-123")]
     batch = of_type("reference", *[{"reference": prefix} for prefix in ("PAY", "web", "Pay", "ATM", "PAY-")])
@@ -59,8 +69,8 @@ def test_references_continue_from_the_latest_payment(spark, extracts):
 
 
 def test_one_fixed_discount_per_card_and_day(spark, extracts):
-    next_day = datetime(2025, 6, 16)
-    batch = of_type("fixed_discount", {"amount": -1}, {"amount": 500}, {"fee_id": 2}, {"requested_at": next_day}, fee_id=1, amount=25)
+    next_day = {"requested_at": datetime(2025, 6, 16)}
+    batch = of_type("fixed_discount", {"amount": -1}, {"amount": 500}, {"fee_id": 2}, next_day, fee_id=1, amount=25)
     receipts = requests.apply_fixed_discounts(spark, extracts(requests=batch, fees=[{"active": True}] * 2))
     assert values(receipts, "outcome", "net_amount", "percent_off") == [
         ("bad_amount", None, None),
@@ -72,7 +82,8 @@ def test_one_fixed_discount_per_card_and_day(spark, extracts):
 
 def test_any_new_card_is_refused_at_three_active_ones(spark, extracts):
     batch = of_type("new_card", {"status": "inactive"}, {}, {"status": "inactive"}, account_id=1)
-    receipts = requests.screen_new_cards(spark, extracts(requests=batch, accounts=[{}], cards=[{"status": "active"}] * 2))
+    source = extracts(requests=batch, accounts=[{}], cards=[{"status": "active"}] * 2)
+    receipts = requests.screen_new_cards(spark, source)
     assert values(receipts, "active_before", "outcome") == [(2, "accepted"), (2, "accepted"), (3, "limit_reached")]
 
 
@@ -112,7 +123,8 @@ def test_deletion_spares_debtors_and_cards_that_only_share_an_account(spark, ext
     requests.delete_customers(spark, source, target)
     assert stored(spark, target, "customers", "customer_id") == [2]
     assert stored(spark, target, "cards", "card_id", "second_account_id") == [(1, None)]
-    assert stored(spark, target, "refused_requests", "request_id", "reason") == [(2, "has_debt"), (3, "unknown_customer")]
+    refused = stored(spark, target, "refused_requests", "request_id", "reason")
+    assert refused == [(2, "has_debt"), (3, "unknown_customer")]
 
 
 def test_refused_rekeys_are_listed_with_their_reasons(spark, extracts, target):

@@ -1,7 +1,7 @@
 import json
 from datetime import timedelta
 
-from bankspark.plans import rules
+from bankspark.plans import reports, rules
 from tests.support import NOON, stored, values, write_extracts
 
 
@@ -11,11 +11,27 @@ def test_the_velocity_window_includes_both_ends(spark, extracts):
 
     day = timedelta(hours=24)
     movements = withdrawals(1, day) + withdrawals(2, day + timedelta(microseconds=1)) + withdrawals(3, timedelta(0))
-    blocked = rules.withdrawal_velocity_blocks(spark, extracts(cards=[{}] * 3, card_movements=movements))
+    source = extracts(cards=[{}] * 3, card_movements=movements)
+    blocked = rules.withdrawal_velocity_blocks(spark, source)
     assert values(blocked, "card_id", "blocked_at", "peak_count", "first_full_day") == [
         (1, NOON + day, 7, None),
         (3, NOON, 7, NOON.date()),
     ]
+    assert values(rules.withdrawal_velocity_blocks(spark, source, calendar_day=True), "card_id") == [3]
+
+
+def test_rejected_payments_count_unless_told_otherwise(spark, extracts):
+    payments = [{"fee_id": 1, "amount": 60, "status": status} for status in ("completed", "rejected")]
+    source = extracts(customers=[{}], cards=[{}], fees=[{}], payments=payments)
+    assert values(rules.settle_covered_fees(spark, source), "settling_payment_id", "completed_total") == [(2, 60)]
+    assert rules.settle_covered_fees(spark, source, completed_only=True).isEmpty()
+    assert values(reports.customer_fee_balance(spark, source, completed_only=True), "balance") == [40]
+
+
+def test_a_bill_can_be_required_to_be_covered(spark, extracts):
+    payment = {"request_type": "fee_payment", "fee_id": 1, "amount": 40}
+    source = extracts(requests=[payment], fee_bills=[{"amount_paid": 59}, {"amount_paid": 60}])
+    assert values(rules.credit_fee_bills(spark, source, require_full=True), "new_status") == ["pending", "paid"]
 
 
 def test_posting_goes_on_from_the_closing_balance(spark, extracts, tmp_path, target):

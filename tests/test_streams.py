@@ -57,7 +57,8 @@ def test_batches_and_stops_do_not_change_the_result(spark, in_parallel, unruly,
 
 def test_a_late_repayment_changes_which_movements_are_refused(spark, extracts, tmp_path, target):
     inbox = with_empty_feed(extracts(cards=[{"balance": 100}]), "card_movements", tmp_path / "source")
-    movements = arrow_table("card_movements", [{"kind": "repayment", "amount": 30}, {"amount": 80}, {"amount": 50}, {"amount": 20}])
+    withdrawals = [{"amount": amount} for amount in (80, 50, 20)]
+    movements = arrow_table("card_movements", [{"kind": "repayment", "amount": 30}, *withdrawals])
     ledger = CardLedger(spark, f"{target}/card_balances")
 
     pq.write_table(movements.slice(1), inbox / "on-time.parquet")

@@ -7,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from bankspark import Bank
+from bankspark.plans.reports import monthly_payment_income
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize, new_shared_folder, short_lived_intermediates
-from tests.support import arrow_table, stored, write_extracts
+from tests.support import NOON, arrow_table, stored, values, write_extracts
 
 
 def test_changes_to_several_tables_appear_together(spark, extracts, target):
@@ -91,6 +92,11 @@ def test_a_further_source_delivers_feed_rows_once_and_leaves_snapshots_alone(spa
     assert stored(spark, target, "accounts", "account_id") == [1]
 
 
+def test_reports_run_on_data_frames_from_elsewhere(spark):
+    payments = spark.createDataFrame(arrow_table("payments", [{"paid_at": NOON, "payment_id": 1}] * 2))
+    assert values(monthly_payment_income(spark, Bank.of_frames(payments=payments)), "completed_total") == [10]
+
+
 def test_short_lived_intermediates_are_removed_and_others_kept(spark):
     def file_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
@@ -105,7 +111,8 @@ def test_short_lived_intermediates_are_removed_and_others_kept(spark):
 
 def test_a_cluster_uses_its_checkpoint_folder_and_never_a_local_one():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert new_shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/b")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -31,7 +31,7 @@ DAYS = [
     for shift in (-1, 0, 1)
 ]
 TIMES = [time.min, time.min, time(0, 0, 0, 1), time(0, 30), time(12), time.max]
-AMOUNTS = [Decimal(text) for text in "0 0 0.01 0.05 0.50 1.25 10 50 99.99 100 100.50 250 -0.50 -10 -100 100000000".split()]
+AMOUNTS = list(map(Decimal, "0 0 0.01 0.05 0.50 1.25 10 50 99.99 100 100.50 250 -0.50 -10 -100 100000000".split()))
 RATES = [Decimal(text) for text in "0 0.005 0.05 0.125 0.333333 1 1.5 -0.1".split()]
 CODES = {
     "discount": [f"d{number:02d}" for number in range(1, 10)],
@@ -64,7 +64,9 @@ class _Dice(random.Random):
 
     def id_in(self, table: str) -> int:
         roll = self.random()
-        return self.ids[table][0] if roll < 1 / 3 else self.randrange(5) if roll > 0.95 else self.choice(self.ids[table])
+        if roll < 1 / 3:
+            return self.ids[table][0]
+        return self.randrange(5) if roll > 0.95 else self.choice(self.ids[table])
 
     def code(self, kind: str) -> str:
         return self.choice(4 * CODES[kind] + ["unknown", self.choice(self.choice(list(CODES.values())))])
@@ -157,7 +159,11 @@ def _account(dice: _Dice) -> dict:
 
 def _card(dice: _Dice) -> dict:
     def period() -> dict:
-        return {"discount_code": dice.code("discount"), "valid_from": dice.lately().date(), "valid_to": dice.maybe(dice.day(), 0.5)}
+        return {
+            "discount_code": dice.code("discount"),
+            "valid_from": dice.lately().date(),
+            "valid_to": dice.maybe(dice.day(), 0.5),
+        }
 
     return {
         "customer_id": dice.id_in("customers"),
@@ -184,7 +190,11 @@ def _card(dice: _Dice) -> dict:
 
 def _fee(dice: _Dice) -> dict:
     def discount() -> dict:
-        return {"discount_code": dice.code("discount"), "amount": dice.amount(), "applied_at": dice.maybe(dice.instant())}
+        return {
+            "discount_code": dice.code("discount"),
+            "amount": dice.amount(),
+            "applied_at": dice.maybe(dice.instant()),
+        }
 
     return {
         "card_id": dice.id_in("cards"),
