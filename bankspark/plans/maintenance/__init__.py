@@ -14,8 +14,11 @@ from bankspark.plans.maintenance.billing import (
     reset_past_due_fees,
 )
 from bankspark.plans.maintenance.cards import (
+    block_delinquent_cards,
+    block_negative_cards,
     card_expiry_notices,
     daily_card_maintenance,
+    expire_cards,
     refresh_card_dormancy,
     renew_and_expire_cards,
 )
@@ -24,10 +27,13 @@ from bankspark.plans.maintenance.schedules import run_daily_schedule, run_monthl
 __all__ = [
     "age_pending_payments",
     "apply_investment_interest",
+    "block_delinquent_cards",
     "block_negative_accounts",
+    "block_negative_cards",
     "card_expiry_notices",
     "close_repaid_loans",
     "daily_card_maintenance",
+    "expire_cards",
     "generate_monthly_bills",
     "monthly_report_snapshots",
     "purge_initial_history",

@@ -1,6 +1,7 @@
 """Recurring jobs on cards."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from bankspark.functions.columns import named
 from bankspark.functions.dates import BUSINESS_DAY, days_from
 from bankspark.operators.changes import apply_rules
 from bankspark.plans.maintenance import policies
-from bankspark.plans.maintenance.sweeps import sweep_cards
+from bankspark.plans.maintenance.sweeps import sweep, sweep_cards
 from bankspark.sources.run import Run
 
 RENEWALS = "card_renewals"
@@ -31,6 +32,38 @@ def daily_card_maintenance(
     return cards.select("card_id", "old_status", "new_status", "overdue_fees", needs_pin.alias("needs_pin"))
 
 
+def block_delinquent_cards(
+    spark: SparkSession, source: str, target: str | None = None, *, max_overdue: int = policies.MAX_OVERDUE_FEES
+) -> DataFrame:
+    """Block the cards with more than ``max_overdue`` overdue fees, and return those newly blocked."""
+    run, rule = Run(spark, source, target), policies.block_delinquent(max_overdue)
+    cards = sweep(run, "cards", rule, prepare=partial(policies.with_overdue_fees, run.bank))
+    run.commit()
+    return cards.where(rule.name).select("card_id", "old_status", "new_status", "overdue_fees")
+
+
+def block_negative_cards(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Block the active cards whose balance is below 0, and return them."""
+    run, rule = Run(spark, source, target), policies.block_overdrawn()
+    cards = sweep(run, "cards", rule)
+    run.commit()
+    return cards.where(rule.name).select("card_id", "old_status", "new_status", "balance")
+
+
+def expire_cards(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = BUSINESS_DAY, inclusive: bool = False
+) -> DataFrame:
+    """Expire the cards whose last day has passed, without renewing any, and return them.
+
+    ``inclusive`` applies the monthly rule, which also takes cards on their last day or without a status.
+    """
+    run = Run(spark, source, target)
+    rule = policies.monthly_expiry(as_of) if inclusive else policies.daily_expiry(as_of)
+    cards = sweep(run, "cards", rule)
+    run.commit()
+    return cards.where(rule.name).select("card_id", "old_status", "new_status", "expires_on")
+
+
 def renew_and_expire_cards(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: date = BUSINESS_DAY
 ) -> DataFrame:

@@ -41,16 +41,24 @@ def block_accounts() -> StatusRule:
     return StatusRule("block_accounts", "blocked", F.col("balance") < 0)
 
 
-def daily_card_rules(day: date) -> list[StatusRule]:
-    """Block delinquent cards, expire those past their last day, then block overdrawn active ones.
+def block_delinquent(max_overdue: int = MAX_OVERDUE_FEES) -> StatusRule:
+    """A card with too many overdue fees is blocked, from any status. This needs ``with_overdue_fees``."""
+    return StatusRule("block_delinquent", "blocked", F.col("overdue_fees") > max_overdue)
 
-    These need ``with_overdue_fees``. A card without a status doesn't expire here.
-    """
-    return [
-        StatusRule("block_delinquent", "blocked", F.col("overdue_fees") > MAX_OVERDUE_FEES),
-        StatusRule("expire_cards", "expired", (F.col("expires_on") < day) & F.isnotnull("status")),
-        StatusRule("block_overdrawn", "blocked", status_is("active") & (F.col("balance") < 0)),
-    ]
+
+def block_overdrawn() -> StatusRule:
+    """An active card with a negative balance is blocked."""
+    return StatusRule("block_overdrawn", "blocked", status_is("active") & (F.col("balance") < 0))
+
+
+def daily_expiry(day: date) -> StatusRule:
+    """A card expires after its last day, unless it has no status."""
+    return StatusRule("expire_cards", "expired", (F.col("expires_on") < day) & F.isnotnull("status"))
+
+
+def daily_card_rules(day: date) -> list[StatusRule]:
+    """In this order, a card that is both delinquent and out of date ends up expired."""
+    return [block_delinquent(), daily_expiry(day), block_overdrawn()]
 
 
 def monthly_expiry(day: date) -> StatusRule:

@@ -66,11 +66,18 @@ from bankspark.plans.reports.payments import (
     payments_by_customer_branch_method,
     payments_by_method_and_status,
 )
+from bankspark.plans.reports.receivables import (
+    bill_payment_allocation,
+    double_billed_periods,
+    fee_aging_report,
+    loan_vintage_arrears,
+)
 
 __all__ = [
     "account_activity",
     "accrued_loan_interest",
     "active_card_directory",
+    "bill_payment_allocation",
     "card_fee_summary",
     "card_fees_by_due_date",
     "card_pricing_profile",
@@ -92,6 +99,8 @@ __all__ = [
     "delinquency_by_card_type",
     "discounted_fee_amounts",
     "discounts_by_customer_and_category",
+    "double_billed_periods",
+    "fee_aging_report",
     "fee_collection_status",
     "fee_discount_detail",
     "fee_price_detail",
@@ -106,6 +115,7 @@ __all__ = [
     "latest_fees",
     "latest_fees_with_discounts",
     "leaderboards",
+    "loan_vintage_arrears",
     "monthly_account_statements",
     "monthly_payment_income",
     "overdue_fees_by_branch",

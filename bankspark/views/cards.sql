@@ -23,7 +23,7 @@ CREATE OR REPLACE TEMPORARY VIEW expired_but_active_cards AS
 SELECT card_id, card_number, expires_on FROM card_validity_report WHERE expired_but_active;
 
 CREATE OR REPLACE TEMPORARY VIEW cards_issued_in_period AS
-SELECT card_id, card_number, full_name FROM card_validity_report WHERE issued_in_period;
+SELECT * FROM cards WHERE card_id IN (SELECT card_id FROM card_validity_report WHERE issued_in_period);
 
 CREATE OR REPLACE TEMPORARY VIEW cards_missing_pin AS
 SELECT card_id, customer_id FROM cards WHERE pin_set_on IS NULL;
@@ -35,7 +35,7 @@ CREATE OR REPLACE TEMPORARY VIEW overdue_fee_count AS
 SELECT card_id, overdue_fees FROM card_fee_summary;
 
 CREATE OR REPLACE TEMPORARY VIEW cards_with_overdue_fees AS
-SELECT * FROM overdue_fee_count WHERE overdue_fees > 0;
+SELECT * FROM cards WHERE card_id IN (SELECT DISTINCT card_id FROM fees WHERE status = 'overdue');
 
 CREATE OR REPLACE TEMPORARY VIEW cards_ranked_by_fee_count AS
 SELECT card_id, fee_count FROM card_fee_summary WHERE fee_count > 0 ORDER BY fee_count DESC, card_id;

@@ -7,11 +7,11 @@ CREATE OR REPLACE TEMPORARY VIEW fee_status_names AS
 SELECT fee_id, status_name FROM fees LEFT JOIN statuses USING (status);
 
 CREATE OR REPLACE TEMPORARY VIEW past_due_pending_fees AS
-SELECT fee_id, card_id, customer_id, total_amount FROM fee_collection_status WHERE past_due;
+SELECT fee_id, card_id, customer_id, due_on, total_amount FROM fees WHERE status = 'pending' AND due_on < as_of();
 
 CREATE OR REPLACE TEMPORARY VIEW recent_pending_fees AS
-SELECT fee_id, customer_id, full_name, total_amount
-FROM fee_collection_status JOIN customers USING (customer_id) WHERE recently_due;
+SELECT fee_id, customer_id, full_name, due_on, total_amount
+FROM past_due_pending_fees JOIN customers USING (customer_id) WHERE due_on >= add_months(as_of(), -3);
 
 CREATE OR REPLACE TEMPORARY VIEW unpaid_past_due_fees AS
 SELECT fee_id, card_id, card_number FROM fee_collection_status JOIN cards USING (card_id) WHERE untouched;

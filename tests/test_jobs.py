@@ -155,6 +155,9 @@ EFFECTS = {
         DELETE FROM row_changes WHERE entity = 'payment' AND change_id NOT IN (SELECT change_id FROM result)""",
     "monthly_report_snapshots": "",
     "daily_card_maintenance": copied("cards", "card_id", status="new_status"),
+    "block_delinquent_cards": copied("cards", "card_id", status="new_status"),
+    "block_negative_cards": copied("cards", "card_id", status="new_status"),
+    "expire_cards": copied("cards", "card_id", status="new_status"),
     "renew_and_expire_cards": copied("cards", "card_id", status="new_status", expires_on="new_expires_on"),
     "refresh_card_dormancy": copied("cards", "card_id", status="new_status"),
     "card_expiry_notices": "",
