@@ -60,4 +60,4 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = TILE
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A stated number of partitions keeps Spark from merging tiles by their small input size.
     tiles = spread(left, "left", "right").repartition(partitions, *tile)
-    return tiles.join(spread(right, "right", "left").hint("shuffle_hash"), tile).drop(*tile[1:])
+    return tiles.join(spread(right, "right", "left").hint("merge"), tile).drop(*tile[1:])

@@ -18,8 +18,11 @@ from bankspark.functions.money import or_zero
 BLOCK_ROWS_SETTING = "spark.bankspark.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
-# Bounds the tables of cuts and carries, which are broadcast. With more data the blocks grow instead.
-MAX_CUTS = 16_000
+# With more data the blocks grow, so that there are about this many at most.
+TARGET_BLOCKS = 15_000
+
+# The hard bound on the tables of cuts and carries, which are broadcast. A cut beyond it is simply not made.
+MAX_CUTS = 16_383
 
 # Sizes are estimated and cuts placed by drawing this many rows per block.
 DRAWS_PER_BLOCK = 32
@@ -55,7 +58,7 @@ class OrderedGroups:
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         uncut = cls(rows.withColumn(BLOCK, F.lit(0)), key, order, block_rows, {})
         largest_group, all_rows = uncut._estimate_sizes()
-        uncut = replace(uncut, block_rows=max(block_rows, math.ceil(all_rows / MAX_CUTS)))
+        uncut = replace(uncut, block_rows=max(block_rows, math.ceil(all_rows / TARGET_BLOCKS)))
         return uncut._cut() if largest_group >= 2 * uncut.block_rows else uncut
 
     @property
@@ -140,9 +143,11 @@ class OrderedGroups:
                 F.floor((F.row_number().over(group.orderBy(*self.order)) - 1) / per_block).alias(BLOCK),
                 F.count("*").over(group).alias("draws"),
             )
-            .where((F.col("draws") >= 2 * per_block) & F.col(BLOCK).between(1, MAX_CUTS))
+            .where((F.col("draws") >= 2 * per_block) & (F.col(BLOCK) > 0))
             .groupBy("_cut_key", BLOCK)
             .agg(F.min("position").alias("start"))
+            .orderBy(BLOCK)
+            .limit(MAX_CUTS)
             .groupBy("_cut_key")
             .agg(F.sort_array(F.collect_list("start")).alias("_cuts"), F.max(BLOCK).alias("last_block"))
         )

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import first_match, named, only_if
+from bankspark.functions.columns import first_match, named
 from bankspark.functions.money import as_whole_cents, from_whole_cents
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.operators.joins import union_all
@@ -121,13 +121,16 @@ def _relay(groups: OrderedGroups, starts: DataFrame, leg_rows: int) -> DataFrame
     spark = starts.sparkSession
     leg_blocks = max(1, leg_rows // groups.block_rows)
     packs = _packs(groups.blocked.where(groups.is_cut))
-    if max(groups.last_blocks.values()) > leg_blocks:
-        packs = materialize(packs)
+    if max(groups.last_blocks.values()) < leg_blocks:
+        return _walk_leg(_with_starts(packs, starts))
 
+    packs = materialize(packs)
     openings, start_blocks = [], [0]
     while start_blocks:
-        in_reach = F.col(BLOCK).between(min(start_blocks), max(start_blocks) + leg_blocks * LOOK_AHEAD)
-        openings.append(_leg(packs.where(in_reach), starts, leg_blocks).toArrow())
+        near = _packs_ahead(packs, starts, start_blocks, 0, leg_blocks - 1)
+        far = _packs_ahead(packs, starts, start_blocks, leg_blocks, leg_blocks * LOOK_AHEAD)
+        openings.append(_walk_leg(union_all([near, far.drop("debits", "changes")])).toArrow())
+
         furthest = openings[-1].to_pandas().sort_values(BLOCK).drop_duplicates("card_id", keep="last")
         unfinished = furthest[furthest[BLOCK] < furthest["card_id"].map(groups.last_blocks)]
         start_blocks = unfinished[BLOCK].tolist()
@@ -135,18 +138,20 @@ def _relay(groups: OrderedGroups, starts: DataFrame, leg_rows: int) -> DataFrame
     return spark.createDataFrame(pa.concat_tables(openings), _OPENINGS)
 
 
-def _leg(packs: DataFrame, starts: DataFrame, leg_blocks: int) -> DataFrame:
-    """Relay each card from its start. Only the first ``leg_blocks`` blocks bring their steps along."""
-    ahead = F.col(BLOCK) - F.col("start")
-    return (
-        packs.join(F.broadcast(starts.toDF("card_id", "start", "opening")), "card_id")
-        .where(ahead.between(0, leg_blocks * LOOK_AHEAD))
-        .withColumns(only_if(ahead < leg_blocks, "debits", "changes"))
-        .withColumnRenamed(BLOCK, "block")
-        .repartition("card_id")
-        .sortWithinPartitions("card_id", "block", "pack")
-        .mapInPandas(_walk_packs, _OPENINGS)
-    )
+def _with_starts(packs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add each card's starting block and balance. Only cut cards have one, so ``MAX_CUTS`` bounds the broadcast."""
+    return packs.join(F.broadcast(starts.toDF("card_id", "start", "opening")), "card_id")
+
+
+def _packs_ahead(packs: DataFrame, starts: DataFrame, start_blocks: list[int], first: int, last: int) -> DataFrame:
+    """The packs that lie ``first`` to ``last`` blocks after their card's start."""
+    scanned = packs.where(F.col(BLOCK).between(min(start_blocks) + first, max(start_blocks) + last))
+    return _with_starts(scanned, starts).where((F.col(BLOCK) - F.col("start")).between(first, last))
+
+
+def _walk_leg(packs: DataFrame) -> DataFrame:
+    by_card = packs.withColumnRenamed(BLOCK, "block").repartition("card_id")
+    return by_card.sortWithinPartitions("card_id", "block", "pack").mapInPandas(_walk_packs, _OPENINGS)
 
 
 def _walk_packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

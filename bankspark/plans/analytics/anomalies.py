@@ -35,7 +35,7 @@ def unusual_movement_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = Bank.open(spark, source)
     amount = F.col("amount").cast("double")
-    movements = bank.movements("card_id", "kind", "amount", "ts").withColumns(
+    movements = materialize(bank.movements("card_id", "kind", "amount", "ts")).withColumns(
         {
             "log_amount": F.signum(amount) * F.log1p(F.abs(amount)),
             "shift": F.floor(F.hour("ts") / HOURS_PER_SHIFT),

@@ -10,6 +10,7 @@ from bankspark.functions.dates import add_months, in_month
 from bankspark.functions.money import or_zero
 from bankspark.operators.changes import StatusRule, new_rows, with_new_ids
 from bankspark.sources.bank import Bank
+from bankspark.sources.scratch import materialize
 
 MAX_OVERDUE_FEES = 3
 PENDING_MONTHS = 12
@@ -112,7 +113,7 @@ def new_bills(bank: Bank, day: date) -> DataFrame:
     """A bill over the base amount for each active fee that has none cut off in the month of ``day``."""
     bills = bank.table("fee_bills")
     billed = bills.where(in_month("cutoff_on", day)).select("fee_id").distinct()
-    unbilled = bank.fees("base_amount", where=F.col("active")).join(billed, "fee_id", "anti")
+    unbilled = materialize(bank.fees("base_amount", where=F.col("active")).join(billed, "fee_id", "anti"))
     return new_rows(
         "fee_bills",
         with_new_ids(unbilled, "fee_id", bills),

@@ -5,6 +5,7 @@ together. Running a range again picks up at the first period that isn't finished
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from bankspark.operators.joins import union_all
 from bankspark.plans.maintenance import policies
 from bankspark.plans.maintenance.billing import PENDING_FEE_REPORT, new_snapshot, pending_fee_totals
 from bankspark.plans.maintenance.sweeps import purge_history, sweep, sweep_cards
+from bankspark.session import side_by_side
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
 
@@ -84,18 +86,27 @@ def _run_day(run: Run, day: date) -> None:
 
 
 def _run_month(run: Run, day: date) -> None:
-    bank = run.bank
-    bills = run.record("fee_bills", policies.new_bills(bank, day))
-    snapshot = run.record(PENDING_FEE_REPORT, new_snapshot(run, PENDING_FEE_REPORT, pending_fee_totals(bank), day))
+    """No step reads what another writes, so the three run side by side."""
+    steps = [partial(step, run, day) for step in (_bill_fees, _review_cards, _report_pending_fees)]
+    run.append(MONTHLY_LOG, _log(day, side_by_side(run.spark, steps)))
 
+
+def _bill_fees(run: Run, day: date) -> DataFrame:
+    return _row_count("bill", run.record("fee_bills", policies.new_bills(run.bank, day)))
+
+
+def _review_cards(run: Run, day: date) -> DataFrame:
     rules = [policies.monthly_expiry(day), *policies.dormancy_rules(day)]
-    card_jobs = ["renew", *(rule.name for rule in rules)]
-    cards = policies.with_last_payment(bank, bank.cards("status", "expires_on"))
-    changed = materialize(apply_rules(policies.renewed(cards, day), *rules).where(" OR ".join(card_jobs)))
+    jobs = ["renew", *(rule.name for rule in rules)]
+    cards = policies.with_last_payment(run.bank, run.bank.cards("status", "expires_on"))
+    changed = materialize(apply_rules(policies.renewed(cards, day), *rules).where(" OR ".join(jobs)))
     run.merge("cards", changed, "card_id", status="status", expires_on="expires_on")
+    return _flag_counts("cards", changed, jobs)
+
 
-    counts = [_row_count("bill", bills), _flag_counts("cards", changed, card_jobs), _row_count("snapshot", snapshot)]
-    run.append(MONTHLY_LOG, _log(day, counts))
+def _report_pending_fees(run: Run, day: date) -> DataFrame:
+    snapshot = new_snapshot(run, PENDING_FEE_REPORT, pending_fee_totals(run.bank), day)
+    return _row_count("snapshot", run.record(PENDING_FEE_REPORT, snapshot))
 
 
 def _flag_counts(table: str, rows: DataFrame, flags: list[str]) -> DataFrame:

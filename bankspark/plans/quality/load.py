@@ -10,10 +10,11 @@ from bankspark.functions.money import or_zero
 from bankspark.model.constraints import ALLOWED_VALUES, CHECKS, LEVELS, RECORD_TABLES, parents_of
 from bankspark.model.schemas import COLUMNS, FEEDS, schema_of
 from bankspark.operators.joins import flag_matches, union_all
+from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import TableFiles, extract_path
-from bankspark.sources.run import Run, side_by_side
+from bankspark.sources.run import Run
 
 # The constraints that keep a row out. The others are only reported by the data-quality checks.
 ENFORCED_CHECKS = {

@@ -6,19 +6,18 @@ and nothing is ever overwritten or deleted.
 """
 
 import logging
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
 from bankspark.operators.changes import merge_into
+from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles
@@ -177,11 +176,3 @@ def _files_with(table: DataFrame, affected: Transform) -> tuple[list[str], list[
     if not touched <= files:
         raise RuntimeError(f"read from files that the table doesn't list: {sorted(touched - files)}")
     return sorted(touched), sorted(files - touched)
-
-
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
-    """Run independent Spark actions at the same time, so that one's last tasks don't idle the cluster."""
-    in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        for started in [pool.submit(in_session(action)) for action in actions]:
-            started.result()
