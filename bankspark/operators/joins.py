@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankspark.session import shuffle_partitions
+
 TILE_SIDE = 1_000
 
 
@@ -57,7 +59,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = TILE
         )
 
     tile = [on, "_left_band", "_right_band"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A stated number of partitions keeps Spark from merging tiles by their small input size.
-    tiles = spread(left, "left", "right").repartition(partitions, *tile)
+    tiles = spread(left, "left", "right").repartition(shuffle_partitions(left.sparkSession), *tile)
     return tiles.join(spread(right, "right", "left").hint("merge"), tile).drop(*tile[1:])

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName, column_of
 from bankspark.functions.money import or_zero
+from bankspark.session import shuffle_partitions
 
 BLOCK_ROWS_SETTING = "spark.bankspark.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BLOCK_ROWS = 20_000
 
 # With more data the blocks grow, so that there are about this many at most.
 TARGET_BLOCKS = 15_000
@@ -28,6 +29,7 @@ MAX_CUTS = 16_383
 DRAWS_PER_BLOCK = 32
 
 BLOCK = "_block"
+SLOT = "_slot"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -44,7 +46,6 @@ class OrderedGroups:
     order: tuple[ColumnOrName, ...]
     block_rows: int
     last_blocks: dict
-    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str | None, *order: ColumnOrName) -> "OrderedGroups":
@@ -64,7 +65,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.blocked.drop(BLOCK, _WHOLE_TABLE)
+        return self.blocked.drop(BLOCK, SLOT, _WHOLE_TABLE)
 
     @property
     def is_cut(self) -> Column:
@@ -82,7 +83,7 @@ class OrderedGroups:
             earlier_blocks = self._over_blocks().rowsBetween(Window.unboundedPreceding, -1)
             rows = self._carried(rows, F.sum(value), F.sum("_summary").over(earlier_blocks))
             rows = rows.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
-        return replace(self, blocked=rows, is_spread=True)
+        return replace(self, blocked=rows)
 
     def with_row_number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1, as a bigint."""
@@ -96,19 +97,20 @@ class OrderedGroups:
             last_of_block = F.max_by(values, self._position())
             rows = self._carried(rows, last_of_block, F.lag("_summary").over(self._over_blocks()))
             rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-        return replace(self, blocked=rows, is_spread=True)
+        return replace(self, blocked=rows)
 
     def _position(self) -> Column:
         return F.struct(*self.order) if len(self.order) > 1 else column_of(self.order[0])
 
     def _spread(self) -> DataFrame:
         """A window would accept rows that a join left partitioned by key, and keep a group's blocks together."""
-        if self.is_spread or not self.last_blocks:
+        if SLOT in self.blocked.columns or not self.last_blocks:
             return self.blocked
-        return self.blocked.repartition(self.key, BLOCK)
+        return deal_blocks(self.blocked, self.key)
 
     def _in_block(self) -> WindowSpec:
-        return Window.partitionBy([self.key, BLOCK] if self.last_blocks else [self.key]).orderBy(*self.order)
+        window = block_window(self.key) if self.last_blocks else Window.partitionBy(self.key)
+        return window.orderBy(*self.order)
 
     def _over_blocks(self) -> WindowSpec:
         return Window.partitionBy(f"_block_key.{self.key}").orderBy(f"_block_key.{BLOCK}")
@@ -167,3 +169,15 @@ class OrderedGroups:
             step = f"IF(get(_cuts, {BLOCK} + {2**bit - 1}) <= _position, {2**bit}, 0)"
             rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + {step}"))
         return replace(self, blocked=rows.select(self.blocked.columns), last_blocks=last_blocks)
+
+
+def deal_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal each group's blocks to the partitions in turn; hashing would pile some of them together."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    slot = F.pmod(F.hash(key).cast("bigint") + F.col(BLOCK), F.lit(partitions)).cast("int")
+    return rows.withColumn(SLOT, slot).repartitionById(partitions, SLOT)
+
+
+def block_window(key: str) -> WindowSpec:
+    """One window per block, which needs no further shuffle after ``deal_blocks``."""
+    return Window.partitionBy(key, BLOCK, SLOT)

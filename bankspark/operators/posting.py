@@ -23,7 +23,7 @@ from bankspark.functions.columns import first_match, named
 from bankspark.functions.money import as_whole_cents, from_whole_cents
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.operators.joins import union_all
-from bankspark.operators.ordered import BLOCK, OrderedGroups
+from bankspark.operators.ordered import BLOCK, SLOT, OrderedGroups, block_window, deal_blocks
 from bankspark.sources.scratch import materialize
 
 # The task functions travel with the job, so executors need no copy of this package.
@@ -61,8 +61,7 @@ def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LE
         openings = openings.unionByName(_relay(groups, openings.where(groups.is_cut), leg_rows))
 
     walked = (
-        union_all([groups.blocked.select(*steps.columns, BLOCK), openings.withColumn("role", F.lit(_OPENING))])
-        .repartition("card_id", BLOCK)
+        deal_blocks(union_all([groups.blocked, openings.withColumn("role", F.lit(_OPENING))]), "card_id")
         .sortWithinPartitions("card_id", BLOCK, F.asc_nulls_first("movement_id"))
         .select("movement_id", "card_id", "role", "cents")
         .mapInArrow(_walk_steps, "movement_id bigint, card_id bigint, role int, cents bigint, before bigint")
@@ -99,21 +98,22 @@ def _walk_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packs(steps: DataFrame) -> DataFrame:
     """Runs of at most ``PACK_ROWS`` consecutive steps, with their ``net`` change and the balance ``needed``."""
-    in_block = Window.partitionBy("card_id", BLOCK).orderBy("movement_id")
+    in_block = block_window("card_id").orderBy("movement_id")
     cents, is_debit = F.col("cents").cast("decimal(20,0)"), F.col("role") == _DEBIT
-    steps = steps.repartition("card_id", BLOCK).withColumns(
+    steps = deal_blocks(steps, "card_id").withColumns(
         {
             "pack": F.floor((F.row_number().over(in_block) - 1) / PACK_ROWS),
             "running": F.sum(cents).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
     at_start = F.min_by(F.col("running") - cents, "movement_id")
-    packs = steps.groupBy("card_id", BLOCK, "pack").agg(
+    packs = steps.groupBy("card_id", BLOCK, SLOT, "pack").agg(
         F.sum(cents).alias("net"),
         (at_start - F.min(F.when(is_debit, F.col("running")))).alias("needed"),
         F.sort_array(F.collect_list(F.struct("movement_id", is_debit.alias("is_debit"), "cents"))).alias("steps"),
     )
-    return packs.withColumns({"debits": F.col("steps.is_debit"), "changes": F.col("steps.cents")}).drop("steps")
+    contents = named(debits="steps.is_debit", changes="steps.cents")
+    return packs.select("card_id", BLOCK, "pack", "net", "needed", *contents)
 
 
 def _relay(groups: OrderedGroups, starts: DataFrame, leg_rows: int) -> DataFrame:

@@ -29,7 +29,7 @@ def post_card_movements(spark: SparkSession, source: str, target: str | None = N
     movements = run.not_yet_in(POSTINGS, run.bank.movements("card_id", "kind", "amount"), "movement_id")
     postings = run.record(POSTINGS, post_movements(movements, run.bank.cards("balance")))
     closing = last_per_group(postings.select("card_id", "movement_id", "balance_after"), "card_id", "movement_id")
-    run.merge("cards", closing, "card_id", balance="balance_after")
+    run.merge("cards", materialize(closing), "card_id", balance="balance_after")
     refused = postings.where(F.col("outcome").isin("refused", "unknown_card"))
     run.append("refused_movements", refused.select("movement_id", "card_id", *named(reason="outcome")))
     run.commit()
