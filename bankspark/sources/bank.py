@@ -53,6 +53,10 @@ class Bank:
         rows = rows.select(key_of(name), *columns)
         return rows.distinct() if name in self._with_copies else rows
 
+    def whole_rows(self, name: str) -> DataFrame:
+        """A table with all its columns, each row once."""
+        return self.table(name).distinct() if name in self._with_copies else self.table(name)
+
     def customers(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         return self.rows("customers", *columns, where=where)
 

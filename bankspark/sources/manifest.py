@@ -6,7 +6,7 @@ so files that no manifest names yet are invisible to readers.
 """
 
 import json
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -55,20 +55,6 @@ class Manifest:
         }
         return cls(tables, [folder])
 
-    def with_delivery(self, spark: SparkSession, folder: str) -> "Manifest":
-        """Add the feed files of an extract folder, unless it was taken in before."""
-        folder = Location(spark, folder).uri
-        if folder in self.extracts:
-            return self
-        delivered = {
-            name: replace(self.tables[name], paths=[*self.tables[name].paths, path], may_repeat=True)
-            for name in FEEDS
-            if Location(spark, path := extract_path(folder, name)).exists()
-        }
-        if not delivered:
-            return self
-        return replace(self, tables=self.tables | delivered, extracts=[*self.extracts, folder])
-
     def publish(self, spark: SparkSession, warehouse: str) -> None:
         """Show this version to readers. Of two jobs that publish the same version, one fails."""
         file = Location(spark, f"{warehouse}/_manifests/{self.version:010d}.json")

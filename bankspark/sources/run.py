@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
+from bankspark.model.schemas import FEEDS, key_of
 from bankspark.operators.changes import merge_into
 from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank, read_parquet
 from bankspark.sources.files import Location
-from bankspark.sources.manifest import Manifest, TableFiles
+from bankspark.sources.manifest import Manifest, TableFiles, extract_path
 from bankspark.sources.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,9 @@ class Run:
         self.spark = spark
         self.target = Location(spark, target or new_shared_folder(spark, "trial")).uri
         published = Manifest.published(spark, target) if target else None
-        self._start_from(published.with_delivery(spark, source) if published else Manifest.of(spark, source))
+        self._start_from(published or Manifest.of(spark, source))
+        if published:
+            self._take_in(Location(spark, source).uri)
 
     def _start_from(self, manifest: Manifest) -> None:
         self._manifest = manifest
@@ -52,6 +55,20 @@ class Run:
         self._claimed: set[str] = set()
         self.bank = Bank.of_files(self.spark, manifest.tables)
 
+    def _take_in(self, folder: str) -> None:
+        """Commit the feed rows of a new extract folder.
+
+        Rows are matched by id, because a job may have changed the stored row since its first delivery.
+        """
+        feeds = [feed for feed in FEEDS if Location(self.spark, extract_path(folder, feed)).exists()]
+        if folder in self._manifest.extracts or not feeds:
+            return
+        delivery = Bank.open(self.spark, folder)
+        for feed in feeds:
+            self.append_new(feed, delivery.whole_rows(feed), key_of(feed))
+        self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, folder])
+        self.commit()
+
     def begin(self, step: str) -> bool:
         """Start a step that must happen only once, such as a month's interest; False if it is done already.
 
@@ -71,8 +88,8 @@ class Run:
     def record(self, table: str, rows: DataFrame) -> DataFrame:
         """Append rows right away and read them back, so that later writes needn't recompute them."""
         path = self.new_path(table)
-        rows.write.parquet(path)
         self._extend(table, rows, path)
+        rows.write.parquet(path)
         return read_parquet(self.spark, rows.schema, [path])
 
     def record_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,6 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from bankspark.functions.dates import BUSINESS_DAY
-from bankspark.model.schemas import COLUMNS, FEEDS
 from bankspark.plans import reports
 from bankspark.sources.bank import Bank, Source
 
@@ -38,10 +37,8 @@ def run_sql(spark: SparkSession, source: Source, statement: str, **parameters: o
             elif name in accepted:
                 arguments = {key: value for key, value in parameters.items() if key in accepted[name]}
                 getattr(reports, name)(spark, bank, **arguments).createOrReplaceTempView(name)
-            elif name in FEEDS:
-                bank.rows(name, *list(COLUMNS[name])[1:]).createOrReplaceTempView(name)
             elif name in bank.table_names:
-                bank.table(name).createOrReplaceTempView(name)
+                bank.whole_rows(name).createOrReplaceTempView(name)
 
     define_names_in(statement)
     return spark.sql(statement)

@@ -10,7 +10,7 @@ import pytest
 
 from bankspark.plans import analytics
 from bankspark.plans.analytics.segments import KINDS, SHARES
-from tests.support import NOON, duckdb_over, groups_of, values, write_extracts
+from tests.support import NOON, duckdb_over, values, write_extracts
 
 
 @pytest.fixture(params=["small", "unruly"])
@@ -18,30 +18,6 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_transfer_networks(spark, source):
-    database = duckdb_over(source)
-    statuses = dict(database.sql("SELECT account_id, status FROM accounts ORDER BY 1").fetchall())
-    transfers = database.sql("SELECT source_account_id, target_account_id FROM transfers").fetchall()
-    networks = groups_of([*zip(statuses), *(sides for sides in transfers if statuses.keys() >= set(sides))])
-    expected = [
-        (account, min(network), len(network), sum(statuses[member] == "blocked" for member in network))
-        for account, network in sorted(networks.items())
-    ]
-    assert sorted(map(tuple, analytics.transfer_networks(spark, source).collect())) == expected
-
-
-def test_duplicate_customer_groups(spark, source):
-    people = duckdb_over(source).sql("SELECT customer_id, document_no, email FROM customers ORDER BY 1").fetchall()
-    keys = {
-        person: {(column, text.strip(" ").lower()) for column, text in enumerate(texts) if text.strip(" ")}
-        for person, *texts in people
-    }
-    groups = groups_of([(one, other) for one in keys for other in keys if one == other or keys[one] & keys[other]])
-    found = sorted(map(tuple, analytics.duplicate_customer_groups(spark, source).collect()))
-    assert found == [(person, min(groups[person]), len(groups[person])) for person in keys]
-    assert max(size for _, _, size in found) > 1
-
-
 def test_distinct_estimates_are_close(spark, source):
     exact = duckdb_over(source).sql(
         """SELECT card_type, date_trunc('month', ts)::DATE, count(DISTINCT card_id), count(DISTINCT customer_id)

@@ -82,13 +82,16 @@ def test_rows_of_another_shape_are_refused(spark, extracts, target):
         run.append("accounts", run.bank.accounts("balance"))
 
 
-def test_a_further_source_delivers_feed_rows_once_and_leaves_snapshots_alone(spark, extracts, tmp_path, target):
-    Run(spark, extracts(accounts=[{}], payments=[{}, {}]), target).commit()
-    later = write_extracts(tmp_path / "later", accounts=[{}, {}], payments=[{"payment_id": 2}, {"payment_id": 3}])
+def test_a_further_source_adds_only_new_feed_rows(spark, extracts, tmp_path, target):
+    run = Run(spark, extracts(accounts=[{}], payments=[{}, {}]), target)
+    run.merge("payments", run.bank.payments(), "payment_id", status=F.lit("cancelled"))
+    run.commit()
+
+    payments = [{"payment_id": payment} for payment in (2, 3, 3)]
+    later = write_extracts(tmp_path / "later", accounts=[{}, {}], payments=payments)
     for source in (later, later, target):
         Run(spark, source, target).commit()
-    assert stored(spark, target, "payments", "payment_id") == [1, 2, 2, 3]
-    assert Bank.open(spark, target).payments().count() == 3
+    assert stored(spark, target, "payments", "status") == ["cancelled", "cancelled", "completed"]
     assert stored(spark, target, "accounts", "account_id") == [1]
 
 
