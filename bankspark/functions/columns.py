@@ -31,7 +31,7 @@ def any_null(*columns: str) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
 
-def first_match(otherwise: str, **cases: Column) -> Column:
+def first_match(*, otherwise: str, **cases: Column) -> Column:
     """The keyword of the first condition that holds, else ``otherwise``."""
     (label, condition), *later = cases.items()
     result = F.when(condition, label)

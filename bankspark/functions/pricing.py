@@ -47,7 +47,7 @@ def simple_interest(principal: ColumnOrName, yearly_rate: ColumnOrName, days: Co
 def risk_level(arrears_percent: ColumnOrName) -> Column:
     """``high``, ``medium`` or ``low``."""
     share = column_of(arrears_percent)
-    return first_match("low", high=share >= HIGH_RISK_FROM, medium=share >= MEDIUM_RISK_FROM)
+    return first_match(high=share >= HIGH_RISK_FROM, medium=share >= MEDIUM_RISK_FROM, otherwise="low")
 
 
 def tier_discount_code(customer_type: str, card_level: str, card_type: str) -> Column:

@@ -68,10 +68,10 @@ def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LE
     )
     role, before = F.col("role"), F.col("before")
     outcome = first_match(
-        "posted",
         unknown_card=before.isNull(),
         ignored=role == _NEUTRAL,
         refused=(role == _DEBIT) & (before + F.col("cents") < 0),
+        otherwise="posted",
     )
     change = F.when(outcome == "posted", F.col("cents")).otherwise(0)
     return walked.where(role != _OPENING).select(

@@ -56,7 +56,7 @@ def unusual_movement_scores(spark: SparkSession, source: Source) -> DataFrame:
         "ts",
         *parts,
         sum(parts).alias("score"),
-        first_match("timing", amount=by_amount == largest, burst=by_burst == largest).alias("main_reason"),
+        first_match(amount=by_amount == largest, burst=by_burst == largest, otherwise="timing").alias("main_reason"),
     )
 
 

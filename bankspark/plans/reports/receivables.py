@@ -24,7 +24,7 @@ def fee_aging_report(spark: SparkSession, source: Source, *, as_of: date = BUSIN
     """
     bank = Bank.open(spark, source)
     days_late = F.datediff(F.lit(as_of), "due_on")
-    age = first_match("over_90", **{bucket: days_late <= days for bucket, days in AGE_BUCKETS.items()})
+    age = first_match(**{bucket: days_late <= days for bucket, days in AGE_BUCKETS.items()}, otherwise="over_90")
     return (
         bank.fees("card_id", "due_on", "total_amount", where=status_is("pending", "overdue"))
         .join(_completed_per_fee(bank), "fee_id", "left")

@@ -37,7 +37,10 @@ def screen_account_requests(bank: Bank, requests: DataFrame) -> DataFrame:
     held = bank.table("accounts").select("customer_id", "account_type")
     firsts = first_claims(requests, held, "request_id")
     outcome = first_match(
-        "opened", unknown_customer=~F.col("known_customer"), bad_type=~known_type, has_type=~F.col("is_first")
+        unknown_customer=~F.col("known_customer"),
+        bad_type=~known_type,
+        has_type=~F.col("is_first"),
+        otherwise="opened",
     )
     return (
         flag_matches(flag_matches(requests, bank.customers(), "known_customer"), firsts, "is_first")
@@ -77,7 +80,9 @@ def screen_card_requests(bank: Bank, requests: DataFrame) -> DataFrame:
     unlimited = or_zero("held") + F.col("asked") - wants_active
     active_before = F.least(unlimited, F.greatest(or_zero("held"), F.lit(MAX_ACTIVE_CARDS)))
     outcome = first_match(
-        "accepted", unknown_account=F.isnull("customer_id"), limit_reached=active_before >= MAX_ACTIVE_CARDS
+        unknown_account=F.isnull("customer_id"),
+        limit_reached=active_before >= MAX_ACTIVE_CARDS,
+        otherwise="accepted",
     )
     return attach(in_turn.with_running_total("asked", wants_active).rows, held, "customer_id").select(
         *requests.columns,
@@ -96,7 +101,11 @@ def close_accounts(spark: SparkSession, source: str, target: str | None = None,
     number = F.rtrim("account_number")
     accounts = run.bank.table("accounts").withColumn("account_number", number)
     requests = run.open_requests("account_number").withColumn("account_number", number)
-    outcome = first_match("closed", missing_value=F.isnull("account_number"), unknown_account=F.isnull("count"))
+    outcome = first_match(
+        missing_value=F.isnull("account_number"),
+        unknown_account=F.isnull("count"),
+        otherwise="closed",
+    )
     receipts = attach(requests, accounts.groupBy("account_number").count(), "account_number")
     accepted = run.decide(receipts.select(*requests.columns, outcome.alias("outcome")), "closed")
     to_close = attach(accounts, accepted.select("account_number").distinct(), "account_number", "semi")
@@ -116,7 +125,11 @@ def restricted_account_deletes(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("account_id")
         .agg(F.min("request_id").alias("first_request_id"))
     )
-    outcome = first_match("deletable", unknown_account=~F.col("known"), restricted=F.col("transfer_count") > 0)
+    outcome = first_match(
+        unknown_account=~F.col("known"),
+        restricted=F.col("transfer_count") > 0,
+        otherwise="deletable",
+    )
     return (
         flag_matches(requested, bank.accounts(), "known")
         .join(transfer_counts(bank), "account_id", "left")

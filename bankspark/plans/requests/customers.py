@@ -61,10 +61,10 @@ def screen_applicants(bank: Bank, requests: DataFrame) -> DataFrame:
         screened = screened.join(winners.select(key, F.col("request_id").alias(f"{key}_winner")), key, "left")
         is_duplicate |= F.col(f"{key}_winner") < F.col("request_id")
     outcome = first_match(
-        "onboarded",
         missing_value=~F.col("complete"),
         duplicate=is_duplicate,
         unknown_reference=~F.col("known_references"),
+        otherwise="onboarded",
     )
     new_ids = with_new_ids(winners.select("request_id"), "request_id", bank.table("customers"))
     token = F.sha2(F.concat(F.col("customer_id").cast("string"), day_of("requested_at").cast("string")), 256)
@@ -110,7 +110,11 @@ def _screen_deletions(bank: Bank, requests: DataFrame) -> DataFrame:
     open_loans = bank.loans("account_id", where=F.col("remaining") > 0)
     debts = sums_per_customer(bank.accounts("customer_id"), open_loans, open_loans=F.count("*"))
     customers = bank.customers().join(debts, "customer_id", "left").select("customer_id", *zero_counts("open_loans"))
-    outcome = first_match("deletable", unknown_customer=F.isnull("open_loans"), has_debt=F.col("open_loans") > 0)
+    outcome = first_match(
+        unknown_customer=F.isnull("open_loans"),
+        has_debt=F.col("open_loans") > 0,
+        otherwise="deletable",
+    )
     return attach(requests, customers, "customer_id").select(*requests.columns, "open_loans", outcome.alias("outcome"))
 
 
@@ -135,10 +139,10 @@ def screen_rekeys(bank: Bank, requests: DataFrame) -> DataFrame:
     screened = flag_matches(screened, bank.customers(), "known")
     screened = flag_matches(screened, bank.customers().toDF("new_customer_id"), "taken")
     outcome = first_match(
-        "rekeyed",
         unknown_customer=~F.col("known"),
         missing_value=F.isnull("new_customer_id"),
         id_taken=F.col("taken"),
         conflict=~F.col("is_first"),
+        otherwise="rekeyed",
     )
     return screened.select(*requests.columns, outcome.alias("outcome"))

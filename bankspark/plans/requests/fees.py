@@ -34,7 +34,11 @@ def fee_quotes(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("band", F.get(fitting, 0))
         .select(
             "request_id",
-            first_match("quoted", unknown_type=F.isnull("known_type"), no_band=F.isnull("band")).alias("outcome"),
+            first_match(
+                unknown_type=F.isnull("known_type"),
+                no_band=F.isnull("band"),
+                otherwise="quoted",
+            ).alias("outcome"),
             "band.band_code",
             F.when(F.col("known_type"), banded_price("amount", "band.rate", "product_rate")).alias("quoted_amount"),
         )
@@ -63,7 +67,11 @@ def price_by_tier(bank: Bank, requests: DataFrame) -> DataFrame:
     discounts = bank.codes("discount", "fixed_amount", "rate", "active").where("active")
     amount = F.col("amount")
     discount = F.least(or_zero(F.coalesce("fixed_amount", to_cents(amount * F.col("rate")))), amount)
-    outcome = first_match("issued", unknown_card=F.isnull("customer_id"), missing_value=any_null("amount", "due_on"))
+    outcome = first_match(
+        unknown_card=F.isnull("customer_id"),
+        missing_value=any_null("amount", "due_on"),
+        otherwise="issued",
+    )
     return (
         requests.join(card_tiers(bank), "card_id", "left")
         .join(discounts, "discount_code", "left")
@@ -94,7 +102,9 @@ def price_by_date(bank: Bank, requests: DataFrame) -> DataFrame:
     dated = requests.withColumn("day", day_of("requested_at"))
     discounts = _discounts_in_force(bank, dated.select("card_id", "day").distinct())
     outcome = first_match(
-        "issued", missing_value=any_null("card_id", "amount", "due_on"), unknown_card=F.isnull("customer_id")
+        missing_value=any_null("card_id", "amount", "due_on"),
+        unknown_card=F.isnull("customer_id"),
+        otherwise="issued",
     )
     return (
         attach(dated, discounts, ["card_id", "day"])
@@ -152,11 +162,11 @@ def screen_fixed_discounts(bank: Bank, requests: DataFrame) -> DataFrame:
     claims = requests.where((amount > 0) & base.isNotNull()).withColumn("day", day_of("requested_at"))
     taken = granted_discounts(bank, "card_id").select("card_id", day_of("applied_at").alias("day"))
     outcome = first_match(
-        "applied",
         bad_amount=~is_true(amount > 0),
         no_active_fee=base.isNull(),
         already_discounted=~F.col("is_first"),
         waived=amount >= base,
+        otherwise="applied",
     )
     discount = F.when(F.col("is_first"), F.least(amount, base))
     return flag_matches(requests, first_claims(claims, taken, "request_id"), "is_first").select(

@@ -81,7 +81,10 @@ def screen_fee_payments(bank: Bank, requests: DataFrame, require_full: bool) ->
         return F.when(status_is("pending") & F.expr(condition), "paid").otherwise(F.col("status"))
 
     outcome = first_match(
-        "recorded", missing_value=incomplete, unknown_fee=F.isnull("status"), unknown_employee=unknown_employee
+        missing_value=incomplete,
+        unknown_fee=F.isnull("status"),
+        unknown_employee=unknown_employee,
+        otherwise="recorded",
     )
     return (
         attach(screened, fees, "fee_id")
@@ -114,11 +117,11 @@ def record_cash_payments(
 def screen_cash_payments(bank: Bank, requests: DataFrame) -> DataFrame:
     """Receipts for cash payments. An account takes them in any status."""
     outcome = first_match(
-        "recorded",
         missing_value=any_null("account_id", "amount", "description"),
         too_long=F.length("description") > MAX_DESCRIPTION_LENGTH,
         bad_amount=F.col("amount") <= 0,
         unknown_account=F.isnull("customer_id"),
+        otherwise="recorded",
     )
     return (
         requests.join(bank.accounts("customer_id"), "account_id", "left")

@@ -99,7 +99,7 @@ def settlement_rows(bank: Bank, changes: DataFrame) -> DataFrame:
     fees = bank.fees("customer_id", "installment_count", "created_at")
     latest_fees = top_per_group(fees, "customer_id", 1, F.desc_nulls_last("created_at"), "fee_id")
     payments = changes.join(bank.payments("customer_id", "amount", "paid_at"), "payment_id", "left")
-    outcome = first_match("logged", unknown_payment=F.isnull("customer_id"), no_fee=F.isnull("fee_id"))
+    outcome = first_match(unknown_payment=F.isnull("customer_id"), no_fee=F.isnull("fee_id"), otherwise="logged")
     return (
         attach(payments, latest_fees, "customer_id")
         .select(

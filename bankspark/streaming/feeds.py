@@ -23,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in batches of about this size, each with its own checkpoint.
+BATCH_BYTES = 64 * 2**30
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,6 +52,8 @@ class FeedStream:
         reader = reader.option("maxFileAge", "36500d")
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         path = extract_path(self._source, feed)
         if Location(self._spark, path).is_file():
             # The file source takes a folder or a glob, but not a plain file.
