@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,15 @@ from bankspark.session import build_session
 from bankspark.streaming.feeds import Pace
 from bankspark.views import run_sql
 
-_READERS = {date: date.fromisoformat, Decimal: Decimal, int: int, int | None: int, str | None: str}
+
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not a number: {text!r}") from None
+
+
+_READERS = {date: date.fromisoformat, Decimal: _decimal, int: int, int | None: int}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -29,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bankspark", description="Reports and jobs for a bank's card business.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, entry_point in {"sql": run_sql, **entry_points()}.items():
-        description = inspect.getdoc(entry_point)
+        description = inspect.getdoc(entry_point).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
         )
@@ -49,8 +57,10 @@ def _add_options(command: argparse.ArgumentParser, entry_point: EntryPoint) -> N
     _, _, *parameters = inspect.signature(entry_point).parameters.values()
     for parameter in parameters:
         option = f"--{parameter.name.replace('_', '-')}"
-        if parameter.annotation is Pace:
-            command.add_argument("--files-per-batch", type=int)
+        if parameter.name == "target":
+            command.add_argument(option, help="the folder to keep the changes in; without it the run is only a trial")
+        elif parameter.annotation is Pace:
+            command.add_argument("--files-per-batch", type=int, help=f"default: {Pace.files_per_batch}")
             command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
         elif parameter.annotation is bool:
             command.add_argument(option, action="store_true")

@@ -44,7 +44,7 @@ def run_daily_schedule(
         if run.begin(f"daily {day}"):
             _run_day(run, day)
             run.commit()
-    return run.bank.table(DAILY_LOG).where(F.col("run_on").isin(days))
+    return run.bank.table(DAILY_LOG).where(F.col("run_on").isin(days)).orderBy("run_on", "job")
 
 
 def run_monthly_schedule(
@@ -65,7 +65,7 @@ def run_monthly_schedule(
         if run.begin(f"monthly {day}"):
             _run_month(run, day)
             run.commit()
-    return run.bank.table(MONTHLY_LOG).where(F.col("run_on").isin(days))
+    return run.bank.table(MONTHLY_LOG).where(F.col("run_on").isin(days)).orderBy("run_on", "job")
 
 
 def _run_day(run: Run, day: date) -> None:

@@ -23,15 +23,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A backlog is worked off in batches of about this size, each with its own checkpoint.
-BATCH_BYTES = 64 * 2**30
-
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. By default it takes in what has arrived and stops; ``every`` keeps it running."""
+    """How a stream runs. By default it works off what has arrived and stops; ``every`` keeps it running."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 500
     every: str | None = None
 
 
@@ -47,18 +44,19 @@ class FeedStream:
 
     def read(self, feed: str, *columns: str, where: Column | None = None) -> DataFrame:
         """The key and the given columns of the feed's rows that meet ``where``, each row once."""
-        reader = self._spark.readStream.schema(schema_of(feed))
-        # By default Spark skips files that are more than a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if self._pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         path = extract_path(self._source, feed)
         if Location(self._spark, path).is_file():
             # The file source takes a folder or a glob, but not a plain file.
             path = extract_path(self._source, f"{{{feed}}}")
-        rows = reader.parquet(path) if where is None else reader.parquet(path).where(where)
+        rows = (
+            self._spark.readStream.schema(schema_of(feed))
+            .option("maxFilesPerTrigger", self._pace.files_per_batch)
+            # By default Spark skips files that are more than a week older than the newest one it has seen.
+            .option("maxFileAge", "36500d")
+            .parquet(path)
+        )
+        if where is not None:
+            rows = rows.where(where)
         return rows.select(key_of(feed), *columns).dropDuplicates([key_of(feed)])
 
     def append_to(self, table: str, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from bankspark.cli import main
 from tests.support import stored
@@ -24,3 +25,9 @@ def test_a_stream_takes_its_pace(spark, extracts, capsys):
     options = ["--limit", "2", "--files-per-batch", "1"]
     main(["stream_daily_withdrawal_limits", extracts(card_movements=[{}, {}]), *options], spark)
     assert "|20.00 " in capsys.readouterr().out
+
+
+def test_a_malformed_option_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["apply_investment_interest", "anywhere", "--rate", "one"])
+    assert "not a number: 'one'" in capsys.readouterr().err

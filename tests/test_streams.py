@@ -2,6 +2,9 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +14,7 @@ from bankspark import streaming
 from bankspark.streaming.balances import CardLedger
 from bankspark.streaming.feeds import Pace
 from bankspark.streaming.tables import KeyedTable
-from tests.support import arrow_table, assert_equals_sql, values
+from tests.support import NOON, arrow_table, assert_equals_sql, values
 
 FEED_OF = {
     "stream_card_balances": "card_movements",
@@ -71,6 +74,31 @@ def test_a_late_repayment_changes_which_movements_are_refused(spark, extracts, t
     assert values(balances, "closing_balance", "posted_count", "refused_count") == [(0, 3, 1)]
 
 
+def test_a_running_stream_picks_up_a_late_withdrawal(spark, extracts, tmp_path, target):
+    inbox, session = with_empty_feed(extracts(), "card_movements", tmp_path / "source"), spark.newSession()
+    hour = timedelta(hours=1)
+    movements = arrow_table("card_movements", [{"ts": NOON}, {"ts": NOON + hour}, {"ts": NOON - hour}])
+
+    def deliver(rows, batch: int) -> None:
+        pq.write_table(rows, tmp_path / "upload")
+        (tmp_path / "upload").rename(inbox / f"{batch}.parquet")
+        deadline = time.monotonic() + 120
+        while not Path(target, "velocity_blocks/_checkpoint/commits", str(batch)).exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"limit": 2, "pace": Pace(every="200 milliseconds")}
+        running = pool.submit(streaming.stream_velocity_blocks, session, str(inbox.parent), target, **options)
+        try:
+            deliver(movements.slice(0, 2), 0)
+            deliver(movements.slice(2), 1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert values(running.result(), "card_id", "blocked_at") == [(1, NOON)]
+
+
 def test_a_keyed_table_carries_old_keys_into_each_snapshot(spark, target):
     table = KeyedTable(spark, target, "id bigint, value bigint", ["id"], snapshot_every=2)
     assert table.current().count() == 0
