@@ -37,7 +37,8 @@ def fee_overdue_model(spark: SparkSession, source: Source, *, cutoff: date = dat
     if overdue in (0, examples):
         return fees.where(is_scored).select("fee_id", F.lit(base_rate).alias("overdue_probability"))
 
-    described = materialize(_features(bank, fees.where(is_scored | F.isnotnull("label")), cutoff, base_rate))
+    in_scope = _with_records(bank, fees.where(is_scored | F.isnotnull("label")), cutoff)
+    described = materialize(_features(in_scope, base_rate))
     inputs = described.drop("fee_id", "label").columns
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(described)
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(rows.where(F.isnotnull("label")))
@@ -45,8 +46,8 @@ def fee_overdue_model(spark: SparkSession, source: Source, *, cutoff: date = dat
     return scored.select("fee_id", vector_to_array(F.col("probability"))[1].alias("overdue_probability"))
 
 
-def _features(bank: Bank, fees: DataFrame, cutoff: date, base_rate: float) -> DataFrame:
-    """One row per fee. A record never includes the fee it describes, which would give its label away."""
+def _with_records(bank: Bank, fees: DataFrame, cutoff: date) -> DataFrame:
+    """Add four tallies of each fee, and their sums over its customer's and its card's fees."""
     failed = status_is("rejected", "overdue").alias("failed")
     payments = (
         bank.payments("fee_id", failed, where=F.col("paid_at") < cutoff)
@@ -59,11 +60,17 @@ def _features(bank: Bank, fees: DataFrame, cutoff: date, base_rate: float) -> Da
         "payments": or_zero("payments"),
         "failures": or_zero("failures"),
     }
-    fees = rows = fees.join(payments, "fee_id", "left").withColumns(tallies)
-    rows = rows.join(bank.cards("card_level", "category"), "card_id", "left")
-    for owner in ("customer", "card"):
-        records = fees.groupBy(f"{owner}_id").agg(*[F.sum(name).alias(f"{owner}_{name}") for name in tallies])
-        rows = attach(rows, records, f"{owner}_id")
+    tallied = fees.join(payments, "fee_id", "left").withColumns(tallies)
+
+    def records(owner: str) -> DataFrame:
+        return tallied.groupBy(f"{owner}_id").agg(*[F.sum(name).alias(f"{owner}_{name}") for name in tallies])
+
+    cards = records("card").join(bank.cards("card_level", "category"), "card_id", "left")
+    return attach(attach(tallied, records("customer"), "customer_id"), cards, "card_id")
+
+
+def _features(rows: DataFrame, base_rate: float) -> DataFrame:
+    """A fee is left out of the records that describe it, as it would give its own label away."""
 
     def others(owner: str, tally: str) -> Column:
         return F.col(f"{owner}_{tally}") - F.col(tally)

@@ -24,16 +24,16 @@ def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
     """
     deleted: dict[str, DataFrame] = {}
 
-    def log(found: dict[str, DataFrame]) -> None:
+    def log_level(found: dict[str, DataFrame]) -> None:
         labelled = [ids.toDF("row_id").select(F.lit(name).alias("table_name"), "row_id") for name, ids in found.items()]
         logged = run.record(DELETED_ROWS, union_all(labelled).distinct())
         deleted.update({name: logged.where(F.col("table_name") == name).select("row_id") for name in found})
 
-    log({table: keys})
+    log_level({table: keys})
     for level in (*LEVELS, ("row_changes",)):
         found = {name: ids for name in level if (ids := _dependents(run, name, deleted)) is not None}
         if found:
-            log(found)
+            log_level(found)
 
     for name in deleted:
         _remove(run, name, deleted)
@@ -86,8 +86,9 @@ def rekey_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
         if columns:
             new_ids = {column: mapping.withColumnRenamed("old_id", column) for column in columns}
             run.rewrite(name, partial(_naming_any, new_ids), partial(_with_ids, new_ids))
-            stored = run.bank.table(name)
-            holders += [stored.select(*named(table_name=F.lit(name), row_id=key_of(name), old_id=c)) for c in columns]
+        for column in columns:
+            holder = named(table_name=F.lit(name), row_id=key_of(name), old_id=column)
+            holders.append(run.bank.table(name).select(holder))
     changes = union_all(holders).join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id")
     run.append(REKEYED_ROWS, changes.dropDuplicates(["table_name", "row_id", "new_id"]))
 

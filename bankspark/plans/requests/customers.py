@@ -27,26 +27,29 @@ def onboard_customers(
     with, makes a request a duplicate.
     """
     run = RequestRun(spark, source, target, "onboard", strict)
-    bank = run.bank
     person = ["full_name", *IDENTITY_COLUMNS]
     requests = run.open_requests("requested_at", *person, "card_type", "account_id", "amount", "due_on")
-    onboarded = run.decide(screen_applicants(bank, requests), "onboarded")
+    onboarded = run.decide(screen_applicants(run.bank, requests), "onboarded")
     run.append("customers", new_rows("customers", onboarded, "customer_id", *person, registered_on="requested_at"))
-    cards = new_rows(
+    run.append("cards", _first_cards(run.bank, onboarded))
+    return run.finish("outcome", "customer_id", "card_token", "last_four")
+
+
+def _first_cards(bank: Bank, onboarded: DataFrame) -> DataFrame:
+    turn = F.col("customer_id") - highest_id(bank.table("customers"))
+    return new_rows(
         "cards",
         onboarded,
         "customer_id",
         "account_id",
         "card_type",
-        card_id=F.col("customer_id") - highest_id(bank.table("customers")) + highest_id(bank.table("cards")),
+        card_id=highest_id(bank.table("cards")) + turn,
         card_number="card_token",
         category=F.lit("credit"),
         credit_limit="amount",
         issued_at="requested_at",
         expires_on="due_on",
     )
-    run.append("cards", cards)
-    return run.finish("outcome", "customer_id", "card_token", "last_four")
 
 
 def screen_applicants(bank: Bank, requests: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ from bankspark.sources.scratch import materialize
 from bankspark.streaming.feeds import FeedStream, Pace
 from bankspark.streaming.tables import BatchLog, KeyedTable
 
-MOVEMENT = ["movement_id", "card_id", "kind", "amount"]
-
 
 def stream_card_balances(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
@@ -27,7 +25,8 @@ def stream_card_balances(
     """
     stream = FeedStream(spark, source, target, "card_balances", pace)
     ledger = CardLedger(spark, stream.folder)
-    movements = stream.read("card_movements", *MOVEMENT[1:], where=F.col("kind").isin(*DEBIT_KINDS, *CREDIT_KINDS))
+    moves_money = F.col("kind").isin(*DEBIT_KINDS, *CREDIT_KINDS)
+    movements = stream.read("card_movements", "card_id", "kind", "amount", where=moves_money)
     stream.for_each_batch(movements, partial(ledger.post, Bank.open(spark, source).cards("balance")))
     return ledger.balances()
 
@@ -61,36 +60,41 @@ class CardLedger:
     def post(self, cards: DataFrame, arrivals: DataFrame, batch: int) -> None:
         """Post one batch. It reads only what earlier batches wrote, so a retry gives the same rows."""
         self._movements.append(arrivals, batch)
-        movements = self._movements.written_by(batch)
-        firsts = movements.groupBy("card_id").agg(F.min("movement_id").alias("first_id"))
-        touched = self._balances.current(batch, lambda rows: rows.join(firsts, "card_id", "semi"))
-        state = firsts.join(cards, "card_id").join(touched, "card_id", "left")
-        state = materialize(state.withColumn("balance", F.coalesce("closing_balance", "balance")))
+        arrivals = self._movements.written_by(batch)
+        state = self._state_before(cards, arrivals, batch)
+        replayed, undone = self._overtaken(state, batch)
+        state = _advanced(state, undone, -1)
 
-        late = state.where(F.col("last_id") > F.col("first_id")).select("card_id", "first_id")
-        undone = None
-        if (lowest_id := late.agg(F.min("first_id")).first()[0]) is not None:
-            overtaken = partial(_after_first_arrival, late, lowest_id)
-            undone = materialize(self._postings.current(batch, overtaken))
-            state = _advanced(state, undone, -1)
-            movements = movements.unionByName(overtaken(self._movements.rows(batch)).drop("batch"))
-
-        posted = post_movements(movements, state.select("card_id", "balance"))
+        posted = post_movements(arrivals.unionByName(replayed), state.select("card_id", "balance"))
         self._postings.upsert(posted.drop("balance_after"), batch)
         postings = self._postings.written_by(batch)
-        refusals = postings.where(F.col("outcome") == "refused")
-        if undone is not None:
-            were_refused = undone.where(F.col("outcome") == "refused")
-            lifted = postings.where(F.col("outcome") != "refused").join(were_refused, "movement_id", "semi")
-            refusals = refusals.unionByName(lifted)
-        self._refusals.upsert(refusals.drop("change"), batch)
+
+        is_refused = F.col("outcome") == "refused"
+        lifted = postings.where(~is_refused).join(undone.where(is_refused), "movement_id", "semi")
+        self._refusals.upsert(postings.where(is_refused).unionByName(lifted).drop("change"), batch)
         self._balances.upsert(_advanced(state, postings, 1).withColumnRenamed("balance", "closing_balance"), batch)
 
+    def _state_before(self, cards: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
+        """Each known card of the batch with its balance and counts so far, and its ``first_id`` in the batch."""
+        firsts = arrivals.groupBy("card_id").agg(F.min("movement_id").alias("first_id"))
+        stored = self._balances.current(batch, lambda rows: rows.join(firsts, "card_id", "semi"))
+        state = firsts.join(cards, "card_id").join(stored, "card_id", "left")
+        return materialize(state.withColumn("balance", F.coalesce("closing_balance", "balance")))
+
+    def _overtaken(self, state: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The earlier movements that belong after a card's first new one, and their postings."""
+        late = state.where(F.col("last_id") > F.col("first_id")).select("card_id", "first_id")
+        (lowest_id,) = late.agg(F.min("first_id")).first()
+        if lowest_id is None:
+            return self._movements.rows(before=0).drop("batch"), self._postings.current(before=0)
+
+        def after_first(history: DataFrame) -> DataFrame:
+            # The plain bound lets the scan skip the batches that hold only lower ids.
+            recent = history.where(F.col("movement_id") > lowest_id).join(late, "card_id")
+            return recent.where(F.col("movement_id") > F.col("first_id")).select(history.columns)
 
-def _after_first_arrival(late: DataFrame, lowest_id: int, history: DataFrame) -> DataFrame:
-    """The history of the late cards above their first new id. The lowest such id prunes the scan."""
-    recent = history.where(F.col("movement_id") > lowest_id).join(late, "card_id")
-    return recent.where(F.col("movement_id") > F.col("first_id")).select(history.columns)
+        movements = after_first(self._movements.rows(before=batch)).drop("batch")
+        return movements, materialize(self._postings.current(batch, after_first))
 
 
 def _advanced(state: DataFrame, postings: DataFrame, direction: int) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Parquet tables that streams write one batch at a time."""
+"""Parquet tables that streams write one batch at a time. Batches count from 0, and each writes once."""
 
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankspark.operators.ranking import last_per_group
 from bankspark.sources.bank import read_parquet
@@ -26,18 +25,20 @@ class BatchLog:
             rows.write.parquet(draft)
             Location(self._spark, draft).rename_to(partition)
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """All rows with their ``batch``, or those of the batches ``before`` one."""
-        paths = [] if before == 0 or self.last_batch() is None else [self._path]
-        rows = read_parquet(self._spark, f"{self._schema}, batch bigint", paths)
-        return rows if before is None else rows.where(F.col("batch") < before)
-
     def written_by(self, batch: int) -> DataFrame:
         return read_parquet(self._spark, self._schema, [self._partition(batch)])
 
-    def last_batch(self) -> int | None:
-        path = Location(self._spark, self._path).last_match("batch=*")
-        return None if path is None else int(path.rpartition("=")[2])
+    def rows(self, *, since: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of a range of batches, by default all, with their ``batch``."""
+        batches = range(since, self.next_batch() if before is None else before)
+        schema = f"{self._schema}, batch bigint"
+        if not batches:
+            return read_parquet(self._spark, schema, [])
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._partition, batches))
+
+    def next_batch(self) -> int:
+        last = Location(self._spark, self._path).last_match("batch=*")
+        return 0 if last is None else int(last.rpartition("=")[2]) + 1
 
     def _partition(self, batch: int) -> str:
         return f"{self._path}/batch={batch:010d}"
@@ -58,27 +59,23 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         if batch > 0 and self._last_snapshot(batch) == batch:
-            everything = self._since_snapshot(batch).unionByName(rows.withColumn("batch", F.lit(batch)))
-            rows = last_per_group(everything, self._keys, "batch").drop("batch")
+            untouched = self.current(batch).join(rows, self._keys, "anti")
+            rows = rows.unionByName(untouched)
         self._log.append(rows, batch)
 
+    def written_by(self, batch: int) -> DataFrame:
+        return self._log.written_by(batch)
+
     def current(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The table now, or as it was ``before`` a batch. ``narrow`` picks keys before versions are compared."""
-        if before is None:
-            last = self._log.last_batch()
-            before = 0 if last is None else last + 1
-        rows = narrow(self._since_snapshot(before))
-        if before - self._last_snapshot(before - 1) > 1:
+        before = self._log.next_batch() if before is None else before
+        since = self._last_snapshot(max(before - 1, 0))
+        rows = narrow(self._log.rows(since=since, before=before))
+        if before - since > 1:
             rows = last_per_group(rows, self._keys, "batch")
         return rows.drop("batch")
 
-    def written_by(self, batch: int) -> DataFrame:
-        return self._log.written_by(batch)
-
-    def _since_snapshot(self, before: int) -> DataFrame:
-        return self._log.rows(before).where(F.col("batch") >= self._last_snapshot(before - 1))
-
     def _last_snapshot(self, batch: int) -> int:
-        return max(batch, 0) // self._snapshot_every * self._snapshot_every if self._snapshot_every else 0
+        return batch // self._snapshot_every * self._snapshot_every if self._snapshot_every else 0

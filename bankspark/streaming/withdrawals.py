@@ -32,7 +32,7 @@ def stream_velocity_blocks(
         history.append(arrivals.withColumn("day", day_of("ts")), batch)
         withdrawals = history.written_by(batch)
         if batch > 0:
-            withdrawals = withdrawals.unionByName(_on_neighboring_days(history.rows(batch), withdrawals))
+            withdrawals = withdrawals.unionByName(_on_neighboring_days(history.rows(before=batch), withdrawals))
         too_fast = trailing_day_counts(withdrawals).where(F.col("trailing_count") >= limit)
         found = too_fast.groupBy("card_id").agg(F.min("ts").alias("found_at"))
         compared = found.join(blocks.current(batch), "card_id", "left")
