@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import labels_where, named
 from bankspark.functions.money import or_zero
 from bankspark.model.constraints import ALLOWED_VALUES, CHECKS, LEVELS, RECORD_TABLES, parents_of
-from bankspark.model.schemas import COLUMNS, FEEDS, schema_of
+from bankspark.model.schemas import COLUMNS, FEEDS, key_of, schema_of
 from bankspark.operators.joins import flag_matches, union_all
 from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank
@@ -25,6 +25,9 @@ ENFORCED_CHECKS = {
 }
 ENFORCED_VALUES = {"accounts": ("status",), "cards": ("status",)}
 
+# Feed rows whose ids differ only in this many low bits are stored together.
+ID_RUN_BITS = 16
+
 
 class SchemaMismatch(Exception):
     """An extract's columns or types are not the declared ones."""
@@ -44,8 +47,8 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
     for level in LEVELS:
         parents = Bank.of_files(spark, loaded)
         paths = {table: run.new_path(table) for table in level}
-        writers = {table: screen(extracts.table(table), table, parents).write.partitionBy("fate") for table in level}
-        side_by_side(spark, [partial(writers[table].parquet, paths[table]) for table in level])
+        screened = {table: screen(extracts.table(table), table, parents) for table in level}
+        side_by_side(spark, [partial(_write, screened[table], table, paths[table]) for table in level])
         for table, path in paths.items():
             loaded[table] = _partition(spark, path, "loaded", schema_of(table))
             quarantined = _partition(spark, path, "quarantined", f"{schema_of(table)}, reasons array<string>")
@@ -89,6 +92,18 @@ def screen(extract: DataFrame, table: str, parents: Bank) -> DataFrame:
     return rows.withColumn("fate", F.when(F.size("reasons") > 0, "quarantined").otherwise("loaded"))
 
 
+def _write(rows: DataFrame, table: str, path: str) -> None:
+    """Write loaded and quarantined rows in one pass.
+
+    Dropping copies scatters a feed. Its ids follow time, so gathering runs of them again keeps a
+    day's rows in few files, which are then all that the daily jobs have to rewrite.
+    """
+    if table in FEEDS:
+        rows = rows.withColumn("id_run", F.shiftright(key_of(table), ID_RUN_BITS))
+        rows = rows.hint("rebalance", "id_run").drop("id_run")
+    rows.sortWithinPartitions("fate", key_of(table)).write.partitionBy("fate").parquet(path)
+
+
 def _partition(spark: SparkSession, path: str, fate: str, schema: str) -> TableFiles:
     folder = f"{path}/fate={fate}"
     return TableFiles(schema, [folder] if Location(spark, folder).exists() else [])

@@ -1,10 +1,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bankspark import Bank
 from bankspark.plans.quality import load_bank_tables
-from bankspark.plans.quality.load import SchemaMismatch
+from bankspark.plans.quality.load import ID_RUN_BITS, SchemaMismatch
+from bankspark.session import session_settings
 from bankspark.sources.manifest import Manifest
 from tests.support import arrow_table, plan_of, stored
 
@@ -31,6 +33,16 @@ def test_quarantine_passes_to_children_and_a_rerun_doubles_nothing(spark, extrac
     assert "Exchange" not in plan_of(Bank.open(spark, target).payments("amount"))
 
 
+def test_a_feed_is_stored_in_runs_of_neighboring_ids(spark, extracts, target):
+    movements = [{"movement_id": (run << ID_RUN_BITS) + offset} for run in range(12) for offset in range(30)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_bank_tables(spark, extracts(customers=[{}], accounts=[{}], cards=[{}], card_movements=movements), target)
+    loaded = Bank.open(spark, target).table("card_movements")
+    placed = loaded.select(F.shiftright("movement_id", ID_RUN_BITS), "_metadata.file_name").distinct().collect()
+    assert sorted(run for run, _ in placed) == list(range(12))
+    assert len({file for _, file in placed}) > 1
+
+
 @pytest.mark.parametrize(
     ("distort", "complaint"),
     [
