@@ -22,7 +22,7 @@ HABIT = ["card_id", "kind", "shift"]
 PEER_HABIT = ["card_type", "kind", "shift"]
 
 
-def unusual_movement_scores(spark: SparkSession, source: Source) -> DataFrame:
+def unusual_movement_scores(spark: SparkSession, source: Source, *, threshold: int = 12) -> DataFrame:
     """Score every movement by how surprising it is for its card, in nats; higher is stranger.
 
     The ``score`` adds three parts, and ``main_reason`` names the largest:
@@ -32,6 +32,7 @@ def unusual_movement_scores(spark: SparkSession, source: Source) -> DataFrame:
     - ``burst_surprise``: the day's number of movements against the card's usual day of use.
 
     A movement is compared with the card's others only, so an outlier cannot hide behind itself.
+    It is flagged ``unusual`` from a score of ``threshold``.
     """
     bank = Bank.open(spark, source)
     amount = F.col("amount").cast("double")
@@ -56,6 +57,7 @@ def unusual_movement_scores(spark: SparkSession, source: Source) -> DataFrame:
         "ts",
         *parts,
         sum(parts).alias("score"),
+        (sum(parts) >= threshold).alias("unusual"),
         first_match(amount=by_amount == largest, burst=by_burst == largest, otherwise="timing").alias("main_reason"),
     )
 

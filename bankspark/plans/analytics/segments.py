@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankspark.functions.columns import look_up
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
@@ -19,7 +20,10 @@ MAX_STARTS = 8
 
 
 def card_usage_segments(spark: SparkSession, source: Source, *, segments: int = 4) -> DataFrame:
-    """Each card's shares of purchases, withdrawals, refunds and repayments, and its k-means segment."""
+    """Each card's shares of purchases, withdrawals, refunds and repayments, and its k-means segment.
+
+    Segments are numbered from the one that purchases most, so that numbers compare between runs.
+    """
     kind = F.col("kind")
     shares = [(F.count_if(kind == name) / F.count("*")).alias(share) for name, share in zip(KINDS, SHARES)]
     movements = Bank.open(spark, source).movements("card_id", "kind", where=kind.isin(*KINDS))
@@ -34,13 +38,16 @@ def card_usage_segments(spark: SparkSession, source: Source, *, segments: int =
         return cards.withColumn("segment", F.lit(0))
 
     model = _fit(points, min(segments, distinct_points), UNEXPLAINED_TARGET * total_spread)
-    return model.transform(assemble(cards)).drop("features")
+    centers = [center.tolist() for center in model.clusterCenters()]
+    ranked = sorted(range(len(centers)), key=lambda cluster: centers[cluster], reverse=True)
+    segment = look_up({cluster: number for number, cluster in enumerate(ranked)}, "prediction")
+    return model.transform(assemble(cards)).select(*cards.columns, segment.alias("segment"))
 
 
 def _fit(points: DataFrame, segments: int, target_cost: float) -> KMeansModel:
     tried = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, tol=1e-3, weightCol="cards", predictionCol="segment").fit(points)
+        model = KMeans(k=segments, seed=seed, tol=1e-3, weightCol="cards").fit(points)
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         if unused == 0 and model.summary.trainingCost <= target_cost:
             return model

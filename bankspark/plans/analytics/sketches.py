@@ -1,8 +1,9 @@
 """Estimates over card movements from mergeable sketches, whose size doesn't grow with a group."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankspark.functions.columns import named
 from bankspark.functions.dates import month_of
 from bankspark.functions.money import as_whole_cents, from_whole_cents
 from bankspark.sources.bank import Bank, Source
@@ -21,20 +22,22 @@ def approx_active_cards_by_month(spark: SparkSession, source: Source) -> DataFra
     Movements are reduced to one row per card and month before they meet the cards.
     """
     bank = Bank.open(spark, source)
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(f"{entity}_id", DISTINCT_PRECISION)).alias(f"{entity}_estimate")
-        for entity in ("card", "customer")
-    ]
     return (
         bank.table("card_movements")
         .select("card_id", month_of("ts").alias("month_start"))
         .distinct()
         .join(bank.cards("card_type", "customer_id"), "card_id")
         .groupBy("card_type", "month_start")
-        .agg(*estimates)
+        .agg(*named(card_estimate=_distinct_estimate("card_id"), customer_estimate=_distinct_estimate("customer_id")))
     )
 
 
+def _distinct_estimate(column: str) -> Column:
+    """A sketch that was never merged gives an estimate that depends on row order; a union with itself doesn't."""
+    sketch = F.hll_sketch_agg(column, DISTINCT_PRECISION)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_movement_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper quantiles of amounts per card type and kind; each is an amount that occurred."""
     bank = Bank.open(spark, source)

@@ -97,7 +97,7 @@ def _missing_codes(bank: Bank) -> DataFrame:
     coded = {table: {column: column for column in constraints.codes_of(table)} for table in CHILD_TABLES}
     codes = union_all(_values(bank, table, columns) for table, columns in coded.items() if columns)
     known = bank.table("lookups").select(*named(column_name=look_up(constraints.CODE_COLUMNS, "kind"), value="code"))
-    return codes.join(known, ["column_name", "value"], "anti")
+    return codes.join(bank.broadcast_if_small(known), ["column_name", "value"], "anti")
 
 
 def violations(bank: Bank, rules: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -41,7 +41,7 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
     its reasons. All tables are replaced in one commit. Returns the row counts per table.
     """
     side_by_side(spark, [partial(check_schema, spark, source, table) for table in RECORD_TABLES])
-    run, extracts = Run(spark, source, target), Bank.open(spark, source)
+    run, extracts = Run(spark, source, target), Bank.of_extracts(spark, source)
     loaded: dict[str, TableFiles] = {}
     counts = []
     for level in LEVELS:

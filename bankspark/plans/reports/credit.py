@@ -88,7 +88,7 @@ def installment_payments_by_card_type(
         .agg(*sums("receipt_count", "received"))
     )
     return (
-        bank.codes("card_type")
+        bank.lookups("card_type")
         .join(per_type, "card_type", "left")
         .select("card_type", *zero_counts("receipt_count"), *zero_totals("received"))
     )

@@ -56,7 +56,7 @@ def yearly_discount_report(spark: SparkSession, source: Source, *, year: int = 2
         )
     )
     return (
-        bank.codes("discount", "title", "active")
+        bank.lookups("discount", "title", "active")
         .where("active")
         .join(uses, "discount_code", "left")
         .select("discount_code", "title", *zero_counts("use_count", "card_count"), *zero_totals("discount_total"))

@@ -112,7 +112,7 @@ def payment_summary_by_card_type(spark: SparkSession, source: Source) -> DataFra
         .groupBy("card_type")
         .agg(*sums("credit_payments", "credit_paid"), F.count_distinct("customer_id").alias("holders"))
     )
-    products = bank.codes("card_type", "active").where("active")
+    products = bank.lookups("card_type", "active").where("active")
     return left_join_all(products, "card_type", on_fees, on_accounts).select(
         "card_type",
         *zero_counts("fee_payments", "credit_payments"),

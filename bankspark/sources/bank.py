@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 from bankspark.functions.columns import named
 from bankspark.model.constraints import CODE_COLUMNS
 from bankspark.model.schemas import COLUMNS, FEEDS, key_of
+from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles
 
+MAX_BROADCAST_BYTES = 4 * 2**20
+
 
 class Bank:
     """One consistent state of all tables, as lazy DataFrames read with their declared schemas.
@@ -20,19 +23,35 @@ class Bank:
     once. Naming columns and filters here keeps the shuffle that drops a feed's copies narrow.
     """
 
-    def __init__(self, readers: Mapping[str, Callable[[], DataFrame]], with_copies: Collection[str]):
+    def __init__(
+        self,
+        readers: Mapping[str, Callable[[], DataFrame]],
+        with_copies: Collection[str],
+        lookups_are_small: Callable[[], bool] = lambda: False,
+    ):
         self._readers = {name: cache(reader) for name, reader in readers.items()}
         self._with_copies = with_copies
+        self._lookups_are_small = cache(lookups_are_small)
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Bank":
         """Open a folder of raw extracts, or the last committed state of a warehouse."""
         return source if isinstance(source, Bank) else cls.of_files(spark, Manifest.of(spark, source).tables)
 
+    @classmethod
+    def of_extracts(cls, spark: SparkSession, folder: str) -> "Bank":
+        """The raw extracts in a folder, untouched by any job."""
+        return cls.of_files(spark, Manifest.of_extracts(folder).tables)
+
     @classmethod
     def of_files(cls, spark: SparkSession, tables: Mapping[str, TableFiles]) -> "Bank":
+        """Tables at the given paths; none is listed or read until it is asked for."""
+
+        def lookups_are_small() -> bool:
+            return sum(Location(spark, path).size() for path in tables["lookups"].paths) <= MAX_BROADCAST_BYTES
+
         readers = {name: partial(read_parquet, spark, files.schema, files.paths) for name, files in tables.items()}
-        return cls(readers, [name for name, files in tables.items() if files.may_repeat])
+        return cls(readers, [name for name, files in tables.items() if files.may_repeat], lookups_are_small)
 
     @classmethod
     def of_frames(cls, **tables: DataFrame) -> "Bank":
@@ -92,15 +111,19 @@ class Bank:
     def requests(self, request_type: str, *columns: str | Column) -> DataFrame:
         return self.rows("requests", *columns, where=F.col("request_type") == request_type)
 
-    def codes(self, kind: str, *columns: str, **renamed: str | Column) -> DataFrame:
-        """The lookups of one kind, with the code under the name that other tables give it.
-
-        There is no broadcast hint: Spark broadcasts the table after checking its file size, and
-        falls back to a shuffle should it ever outgrow the threshold.
-        """
+    def lookups(self, kind: str, *columns: str, **renamed: str | Column) -> DataFrame:
+        """The lookups of one kind, with the code under the name that other tables give it."""
         code = F.col("code").alias(CODE_COLUMNS.get(kind, kind))
         return self.table("lookups").where(F.col("kind") == kind).select(code, *columns, *named(**renamed))
 
+    def codes(self, kind: str, *columns: str, **renamed: str | Column) -> DataFrame:
+        """``lookups`` to join onto a large table."""
+        return self.broadcast_if_small(self.lookups(kind, *columns, **renamed))
+
+    def broadcast_if_small(self, lookups: DataFrame) -> DataFrame:
+        """Broadcast rows of the lookups table if its files are small, and otherwise leave them to a shuffle."""
+        return F.broadcast(lookups) if self._lookups_are_small() else lookups
+
 
 # What a read-only entry point takes: a folder of extracts, a warehouse, or an open bank.
 Source = str | Bank

@@ -26,6 +26,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def delete(self) -> None:
         self._system.delete(self._path, True)
 

@@ -35,7 +35,7 @@ class Manifest:
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Manifest":
         """What a warehouse or a folder of extracts holds now."""
-        return cls.published(spark, folder) or cls._of_extracts(Location(spark, folder).uri)
+        return cls.published(spark, folder) or cls.of_extracts(Location(spark, folder).uri)
 
     @classmethod
     def published(cls, spark: SparkSession, warehouse: str) -> "Manifest | None":
@@ -48,7 +48,8 @@ class Manifest:
         return cls(tables, **content)
 
     @classmethod
-    def _of_extracts(cls, folder: str) -> "Manifest":
+    def of_extracts(cls, folder: str) -> "Manifest":
+        """The raw extracts in a folder, whether or not jobs have also written there."""
         tables = {
             name: TableFiles(schema_of(name), [extract_path(folder, name)], may_repeat=name in FEEDS)
             for name in COLUMNS

@@ -63,7 +63,7 @@ class Run:
         feeds = [feed for feed in FEEDS if Location(self.spark, extract_path(folder, feed)).exists()]
         if folder in self._manifest.extracts or not feeds:
             return
-        delivery = Bank.open(self.spark, folder)
+        delivery = Bank.of_extracts(self.spark, folder)
         for feed in feeds:
             self.append_new(feed, delivery.whole_rows(feed), key_of(feed))
         self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, folder])

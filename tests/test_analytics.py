@@ -29,6 +29,16 @@ def test_distinct_estimates_are_close(spark, source):
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05)
 
 
+def test_distinct_estimates_do_not_depend_on_order_or_copies(spark, tmp_path):
+    card_ids = list(range(1, 9000))
+    estimates = set()
+    for name, delivered in (("once", card_ids), ("reversed", card_ids[::-1]), ("repeated", card_ids[::7] + card_ids)):
+        movements = [{"movement_id": card, "card_id": card} for card in delivered]
+        source = write_extracts(tmp_path / name, card_movements=movements, cards=[{}] * len(card_ids))
+        estimates.add(analytics.approx_active_cards_by_month(spark, source).first().card_estimate)
+    assert list(estimates) == [pytest.approx(len(card_ids), rel=0.05)]
+
+
 def test_quantiles_are_amounts_of_the_right_rank(spark, source):
     exact = duckdb_over(source).sql(
         """SELECT card_type, kind, list(amount ORDER BY amount)
@@ -86,6 +96,7 @@ def test_segments_explain_most_of_the_spread(spark, small):
     points = cards[SHARES]
     within = ((points - points.groupby(cards.segment).transform("mean")) ** 2).sum().sum()
     assert set(cards.segment) == {0, 1, 2, 3}
+    assert cards.groupby("segment").purchase_share.mean().is_monotonic_decreasing
     assert within <= 0.5 * ((points - points.mean()) ** 2).sum().sum()
 
 
@@ -144,9 +155,9 @@ def test_planted_oddities_get_the_highest_scores(spark, extracts):
     burst = [{"card_id": 3, "amount": 120}] * 6
     movements = large_for_this_card + at_night + burst + routine
     source = extracts(card_movements=movements, cards=[{}, {"card_type": "metal"}])
-    scored = values(analytics.unusual_movement_scores(spark, source), "score", "main_reason")
+    scored = values(analytics.unusual_movement_scores(spark, source, threshold=5), "unusual", "main_reason")
     assert [reason for _, reason in scored[:8]] == ["amount", "timing", *["burst"] * 6]
-    assert min(scored[:8]) > max(scored[8:])
+    assert [unusual for unusual, _ in scored] == [True] * 8 + [False] * len(routine)
 
 
 def test_every_movement_gets_one_finite_score(spark, unruly):

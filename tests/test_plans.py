@@ -1,9 +1,12 @@
 """The shape of the reports' plans, which small tables would not otherwise expose."""
 
 import re
+from functools import partial
 
 import pytest
 
+from bankspark import Bank
+from bankspark.model.schemas import FEEDS
 from bankspark.plans import reports
 from bankspark.session import session_settings
 from tests.support import plan_of
@@ -20,7 +23,9 @@ SORTED_BY = {
 def plan_without_small_tables(spark, source: str, name: str) -> str:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return plan_of(getattr(reports, name)(session, source))
+    files = Bank.open(session, source)
+    of_unknown_size = Bank({table: partial(files.table, table) for table in files.table_names}, FEEDS)
+    return plan_of(getattr(reports, name)(session, of_unknown_size))
 
 
 @pytest.mark.parametrize("name", reports.__all__)
@@ -29,6 +34,13 @@ def test_no_report_forces_a_broadcast_pairs_all_rows_or_calls_python(spark, in_p
     assert not re.search("BroadcastExchange|CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan)
 
 
+def test_codes_are_broadcast_only_while_their_files_are_small(spark, tiny, monkeypatch):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastExchange" in plan_of(reports.discounted_fee_amounts(spark, tiny))
+        monkeypatch.setattr("bankspark.sources.bank.MAX_BROADCAST_BYTES", 100)
+        assert "BroadcastExchange" not in plan_of(reports.discounted_fee_amounts(spark, tiny))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tiny):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(reports.completed_payments_by_card_type(spark, tiny))
