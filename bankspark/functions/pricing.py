@@ -1,11 +1,14 @@
 """The bank's price, interest and risk formulas. Rates are fractions: 0.05 is five percent."""
 
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import ColumnOrName, column_of, first_match, look_up
+from bankspark.functions.columns import ColumnOrName, column_of, first_match
 from bankspark.functions.money import or_zero, quotient, to_cents
 
 DAYS_PER_YEAR = 365
@@ -14,12 +17,31 @@ DAYS_PER_YEAR = 365
 HIGH_RISK_FROM = 30
 MEDIUM_RISK_FROM = 15
 
-# The discount that each tier earns. Levels above 3 are premium unless listed.
+
+@dataclass(frozen=True)
+class Tier:
+    """A discount and what a card must be to earn it. None accepts anything."""
+
+    discount_code: str
+    customer_type: str | None = None
+    from_level: int | None = None
+    level: int | None = None
+    card_type: str | None = None
+
+
+# The tiers of the maintenance fee. The first that fits a card counts; without one it gets the basic discount.
+TIERS = (
+    Tier("d08", customer_type="vip", from_level=4),
+    Tier("d04", customer_type="vip", from_level=2),
+    Tier("d10", level=7),
+    Tier("d08", from_level=4),
+    Tier("d03", level=3),
+    Tier("d04", level=2, card_type="business"),
+    Tier("d07", level=2, card_type="payroll"),
+    Tier("d05", level=2, card_type="virtual"),
+    Tier("d02", level=2),
+)
 BASIC_DISCOUNT = "d01"
-PREMIUM_DISCOUNT = "d08"
-VIP_MIDDLE_LEVEL_DISCOUNT = "d04"
-LEVEL_DISCOUNTS = {2: "d02", 3: "d03", 7: "d10"}
-LEVEL_2_PRODUCT_DISCOUNTS = {"business": "d04", "payroll": "d07", "virtual": "d05"}
 
 
 def rate_literal(rate: Decimal | str) -> Column:
@@ -51,14 +73,13 @@ def risk_level(arrears_percent: ColumnOrName) -> Column:
 
 
 def tier_discount_code(customer_type: str, card_level: str, card_type: str) -> Column:
-    """The discount for a card. The holder's type outranks the product, and that the level."""
-    level = F.col(card_level)
-    premium = F.when(level > 3, PREMIUM_DISCOUNT)
-    for_vip = F.coalesce(premium, F.when(level > 1, VIP_MIDDLE_LEVEL_DISCOUNT))
-    return F.coalesce(
-        F.when(F.col(customer_type) == "vip", for_vip),
-        F.when(level == 2, look_up(LEVEL_2_PRODUCT_DISCOUNTS, card_type)),
-        look_up(LEVEL_DISCOUNTS, card_level),
-        premium,
-        F.lit(BASIC_DISCOUNT),
-    )
+    """The discount that a card earns, from the columns of these names."""
+
+    def if_fits(tier: Tier) -> Column:
+        exact = {customer_type: tier.customer_type, card_level: tier.level, card_type: tier.card_type}
+        conditions = [F.col(column) == value for column, value in exact.items() if value is not None]
+        if tier.from_level is not None:
+            conditions.append(F.col(card_level) >= tier.from_level)
+        return F.when(reduce(and_, conditions), tier.discount_code)
+
+    return F.coalesce(*map(if_fits, TIERS), F.lit(BASIC_DISCOUNT))
