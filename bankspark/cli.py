@@ -34,6 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Help texts come from the entry points' docstrings, and option types from their annotations."""
     parser = argparse.ArgumentParser(prog="bankspark", description="Reports and jobs for a bank's card business.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, entry_point in {"sql": run_sql, **entry_points()}.items():

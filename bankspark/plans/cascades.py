@@ -10,9 +10,8 @@ from bankspark.model.constraints import CLEARED_ON_DELETE, LEVELS, RECORD_TABLES
 from bankspark.model.schemas import key_of
 from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import union_all
-from bankspark.sources.run import Run
+from bankspark.sources.run import DELETED_ROWS, Run
 
-DELETED_ROWS = "deleted_rows"
 REKEYED_ROWS = "rekeyed_rows"
 
 

@@ -11,10 +11,11 @@ from bankspark.model.constraints import IDENTITY_COLUMNS
 from bankspark.operators.changes import highest_id, new_rows, with_new_ids
 from bankspark.operators.claims import earliest_on_all_keys, grant_in_order
 from bankspark.operators.joins import attach, flag_matches
-from bankspark.plans.cascades import DELETED_ROWS, REKEYED_ROWS, delete_with_dependents, rekey_with_dependents
+from bankspark.plans.cascades import REKEYED_ROWS, delete_with_dependents, rekey_with_dependents
 from bankspark.plans.relations import sums_per_customer
 from bankspark.plans.requests.intake import RequestRun
 from bankspark.sources.bank import Bank, Source
+from bankspark.sources.run import DELETED_ROWS
 from bankspark.sources.scratch import materialize
 
 

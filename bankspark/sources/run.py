@@ -26,6 +26,9 @@ from bankspark.sources.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
 
+# The table and key of every row that a cascade has deleted.
+DELETED_ROWS = "deleted_rows"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -58,14 +61,18 @@ class Run:
     def _take_in(self, folder: str) -> None:
         """Commit the feed rows of a new extract folder.
 
-        Rows are matched by id, because a job may have changed the stored row since its first delivery.
+        Rows are matched by id, because a job may have changed or deleted a row since its first delivery.
         """
         feeds = [feed for feed in FEEDS if Location(self.spark, extract_path(folder, feed)).exists()]
         if folder in self._manifest.extracts or not feeds:
             return
         delivery = Bank.of_extracts(self.spark, folder)
         for feed in feeds:
-            self.append_new(feed, delivery.whole_rows(feed), key_of(feed))
+            rows, key = delivery.whole_rows(feed), key_of(feed)
+            if DELETED_ROWS in self.bank.table_names:
+                deleted = self.bank.table(DELETED_ROWS).where(F.col("table_name") == feed)
+                rows = rows.join(deleted, F.col(key) == F.col("row_id"), "anti")
+            self.append_new(feed, rows, key)
         self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, folder])
         self.commit()
 

@@ -7,7 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from bankspark.catalog import entry_points
+from bankspark.model.constraints import RECORD_TABLES
 from bankspark.model.schemas import COLUMNS
+from bankspark.plans.quality import orphan_rows
 from bankspark.sources.manifest import Manifest
 from tests.support import bag, published_tables
 
@@ -246,3 +248,15 @@ def test_job_changes_the_tables_once(spark, in_parallel, unruly, tmp_path_factor
     for table, sql in {**{table: f"FROM {table}" for table in COLUMNS}, **SIDE_TABLES.get(name, {})}.items():
         assert after_run[table] == bag(expected.sql(sql).to_arrow_table()), table
     assert after_rerun == after_run
+
+
+def test_jobs_that_add_and_delete_rows_keep_a_loaded_warehouse_consistent(spark, tiny, target):
+    jobs = """load_bank_tables screen_new_accounts onboard_customers issue_fees_with_tier_discount process_payments
+        cascade_rekey generate_monthly_bills delete_customers record_cash_payments screen_new_cards"""
+    for name in jobs.split():
+        entry_points()[name](spark, tiny, target)
+
+    tables = published_tables(spark, target)
+    for table in RECORD_TABLES:
+        assert len({row[0] for row in tables[table]}) == tables[table].total(), table
+    assert orphan_rows(spark, target).where("endswith(column_name, '_id')").isEmpty()

@@ -127,6 +127,14 @@ def test_deletion_spares_debtors_and_cards_that_only_share_an_account(spark, ext
     assert refused == [(2, "has_debt"), (3, "unknown_customer")]
 
 
+def test_a_deleted_row_does_not_come_back_with_a_later_delivery(spark, extracts, tmp_path, target):
+    payments = [{"customer_id": 1}, {"customer_id": 2}]
+    batch = of_type("delete_customer", {"customer_id": 1})
+    requests.delete_customers(spark, extracts(requests=batch, customers=[{}, {}], payments=payments[:1]), target)
+    requests.process_payments(spark, write_extracts(tmp_path / "later", payments=payments), target)
+    assert stored(spark, target, "payments", "customer_id") == [2]
+
+
 def test_refused_rekeys_are_listed_with_their_reasons(spark, extracts, target):
     pairs = [(1, 10), (2, 10), (3, 1), (4, None), (9, 11), (3, 12)]
     batch = of_type("rekey", *[{"customer_id": old, "new_customer_id": new} for old, new in pairs])
