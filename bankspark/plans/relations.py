@@ -35,6 +35,17 @@ def with_card(bank: Bank, rows: DataFrame, *card_columns: str) -> DataFrame:
     return rows.join(bank.fees("card_id"), "fee_id").join(bank.cards(*card_columns), "card_id")
 
 
+def rolled_up_by_card(bank: Bank, rows: DataFrame, card_columns: list[str], *aggregates: Column) -> DataFrame:
+    """Aggregate rows with a ``fee_id`` by columns of the fee's card; those without a known card drop out.
+
+    The aggregates must accept their own output. They run per fee and per card on the way, within
+    the shuffles that the joins need anyway, so a hot fee or card reaches each join as one row.
+    """
+    per_fee = rows.groupBy("fee_id").agg(*aggregates)
+    per_card = per_fee.join(bank.fees("card_id"), "fee_id").groupBy("card_id").agg(*aggregates)
+    return per_card.join(bank.cards(*card_columns), "card_id").groupBy(card_columns).agg(*aggregates)
+
+
 def sums_per_customer(owners: DataFrame, rows: DataFrame, **measures: Column) -> DataFrame:
     """Add up aggregates over rows per customer; ``owners`` is ``key, customer_id``."""
     key = owners.columns[0]

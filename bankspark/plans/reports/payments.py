@@ -11,7 +11,7 @@ from bankspark.functions.money import or_zero, percent, quotient, total, total_o
 from bankspark.functions.text import folded
 from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import left_join_all, union_all
-from bankspark.plans.relations import card_links, sums, with_card
+from bankspark.plans.relations import card_links, rolled_up_by_card, sums, with_card
 from bankspark.sources.bank import Bank, Source
 
 BREAKDOWNS = {"pair": ["pay_method", "status"], "per_method": ["pay_method"], "per_status": ["status"], "overall": []}
@@ -22,10 +22,9 @@ def completed_payments_by_card_type(spark: SparkSession, source: Source) -> Data
     """What each card product collects: count, sum and mean of its completed fee payments."""
     bank = Bank.open(spark, source)
     payments = bank.payments("fee_id", "amount", where=status_is("completed"))
+    tallies = payments.select("fee_id", *named(payment_count=F.lit(1), paid_total="amount"))
     return (
-        with_card(bank, payments, "card_type")
-        .groupBy("card_type")
-        .agg(F.count("*").alias("payment_count"), total("amount").alias("paid_total"))
+        rolled_up_by_card(bank, tallies, ["card_type"], *sums("payment_count"), total("paid_total").alias("paid_total"))
         .join(bank.codes("card_type", type_title="title"), "card_type")
         .select(
             "card_type",
@@ -40,11 +39,10 @@ def completed_payments_by_card_type(spark: SparkSession, source: Source) -> Data
 def delinquency_by_card_type(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each card product's fee payments that are overdue."""
     bank = Bank.open(spark, source)
-    payments = bank.payments("fee_id", status_is("overdue").alias("overdue"))
+    payments = bank.payments("fee_id", status_is("overdue").cast("int").alias("overdue_count"))
+    tallies = payments.withColumn("payment_count", F.lit(1))
     return (
-        with_card(bank, payments, "card_type")
-        .groupBy("card_type")
-        .agg(F.count("*").alias("payment_count"), F.count_if("overdue").alias("overdue_count"))
+        rolled_up_by_card(bank, tallies, ["card_type"], *sums("payment_count", "overdue_count"))
         .join(bank.codes("card_type"), "card_type")
         .withColumn("overdue_percent", percent("overdue_count", "payment_count"))
     )
@@ -88,15 +86,16 @@ def payment_summary_by_card_type(spark: SparkSession, source: Source) -> DataFra
     A credit payment counts once for every product that has a card linked to its account.
     """
     bank = Bank.open(spark, source)
-    on_fees = (
-        with_card(bank, bank.payments("fee_id", "amount", "paid_at"), "card_type")
-        .groupBy("card_type")
-        .agg(
-            F.count("*").alias("fee_payments"),
-            total("amount").alias("fee_paid"),
-            F.min("paid_at").alias("first_paid_at"),
-            F.max("paid_at").alias("last_paid_at"),
-        )
+    tallies = bank.payments("fee_id", "amount", "paid_at").select(
+        "fee_id", *named(fee_payments=F.lit(1), fee_paid="amount", first_paid_at="paid_at", last_paid_at="paid_at")
+    )
+    on_fees = rolled_up_by_card(
+        bank,
+        tallies,
+        ["card_type"],
+        *sums("fee_payments", "fee_paid"),
+        F.min("first_paid_at").alias("first_paid_at"),
+        F.max("last_paid_at").alias("last_paid_at"),
     )
     credit_per_account = (
         bank.payments("account_id", "amount", where=status_is("completed") & (F.col("payment_type") == "credit"))
@@ -130,7 +129,7 @@ def payments_by_branch_and_currency(spark: SparkSession, source: Source) -> Data
     branch = F.when(F.isnotnull("branch_title"), F.col("branch_code")).otherwise("none")
     currency = F.coalesce("currency", F.lit("none"))
     pairs = (
-        with_card(bank, bank.payments("fee_id", "amount"), "branch_code", "currency")
+        rolled_up_by_card(bank, bank.payments("fee_id", "amount"), ["branch_code", "currency"], *sums("amount"))
         .join(bank.codes("branch", branch_title="title"), "branch_code", "left")
         .groupBy(*named(branch_code=branch, currency=currency), "branch_title")
         .agg(total("amount").alias("paid_total"))
