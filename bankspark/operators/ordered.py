@@ -1,9 +1,11 @@
 """Window functions over groups of any size.
 
 A plain window sends each group to one task. Here a group that is too large for that is cut into
-blocks of consecutive rows. The window runs inside each block, and a table with one row per block
-carries what the earlier blocks leave behind. Every row takes part, and where the cuts fall changes
-no result.
+blocks of consecutive rows. The window runs inside each block, after one extra row that carries what
+the earlier blocks leave behind. Every row takes part, and where the cuts fall changes no result.
+
+Blocks keep their size however large the table is. Their cuts and carries are tables like any other:
+they never reach the driver, and if a group has too many of them, they are cut into blocks in turn.
 """
 
 import math
@@ -15,21 +17,25 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import ColumnOrName, column_of
 from bankspark.functions.money import or_zero
 from bankspark.session import shuffle_partitions
+from bankspark.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.bankspark.blockRows"
 DEFAULT_BLOCK_ROWS = 20_000
 
-# With more data the blocks grow, so that there are about this many at most.
-TARGET_BLOCKS = 15_000
-
-# The hard bound on the tables of cuts and carries, which are broadcast. A cut beyond it is simply not made.
-MAX_CUTS = 16_383
+# There are enough partitions that a task gets about this many blocks at most.
+BLOCKS_PER_TASK = 50
 
 # Sizes are estimated and cuts placed by drawing this many rows per block.
 DRAWS_PER_BLOCK = 32
 
+# The block size for the narrow tables of draws and carries.
+INDEX_BLOCK_ROWS = 100_000
+
+# Rows find their block in a tree of pages that have this many cuts each; a power of two.
+PAGE_CUTS = 256
+
 BLOCK = "_block"
-SLOT = "_slot"
+_IS_CUT = "_is_cut"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -38,52 +44,61 @@ class OrderedGroups:
     """Rows in groups, in order within each group, with chainable window operations.
 
     ``blocked`` holds the rows with their ``BLOCK``, which counts from 0 without gaps.
-    ``last_blocks`` gives the last block for the key of each group that was cut.
+    ``last_block`` is the highest of any group, and so 0 if none was cut.
     """
 
     blocked: DataFrame
     key: str
     order: tuple[ColumnOrName, ...]
     block_rows: int
-    last_blocks: dict
+    last_block: int = 0
+    estimated_rows: float = 0
+    depth: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str | None, *order: ColumnOrName) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, key: str | None, *order: ColumnOrName, block_rows: int | None = None
+    ) -> "OrderedGroups":
         """Group by ``key``, or not at all. ``order`` ascends, and its last column is a unique id.
 
-        This runs a light job to estimate the largest group, and another if any must be cut.
+        This runs a light job to estimate the largest group, and a few more if any must be cut.
         """
         if key is None:
             # Catalyst would fold a literal key and turn the joins on it into nested loops.
             rows, key = rows.withColumn(_WHOLE_TABLE, F.pmod(F.hash(order[-1]), F.lit(1))), _WHOLE_TABLE
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        uncut = cls(rows.withColumn(BLOCK, F.lit(0)), key, order, block_rows, {})
-        largest_group, all_rows = uncut._estimate_sizes()
-        uncut = replace(uncut, block_rows=max(block_rows, math.ceil(all_rows / TARGET_BLOCKS)))
-        return uncut._cut() if largest_group >= 2 * uncut.block_rows else uncut
+        block_rows = block_rows or int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        return cls(rows.withColumn(BLOCK, F.lit(0)), key, order, block_rows)._cut_if_large()
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.blocked.drop(BLOCK, SLOT, _WHOLE_TABLE)
+        return self.blocked.drop(BLOCK, _IS_CUT, _WHOLE_TABLE)
 
     @property
-    def is_cut(self) -> Column:
-        """Whether a row's group was cut; as a filter this reaches the scan."""
-        if self.key == _WHOLE_TABLE:
-            return F.lit(True)
-        listed = F.col(self.key).isin(list(self.last_blocks))
-        return listed | F.isnull(self.key) if None in self.last_blocks else listed
+    def partitions(self) -> int:
+        """Enough partitions for the rows, and no fewer than the session's."""
+        needed = math.ceil(self.estimated_rows / (self.block_rows * BLOCKS_PER_TASK))
+        return max(needed, shuffle_partitions(self.blocked.sparkSession))
 
     def with_running_total(self, name: str, value: ColumnOrName) -> "OrderedGroups":
         """Add the sum of a non-null value over the group up to and including each row."""
+        return self.with_running_totals(**{name: value})
+
+    def with_running_totals(self, **values: ColumnOrName) -> "OrderedGroups":
+        """Add several running totals, each under its keyword, in one pass."""
+        parts = {name: f"_part_{name}" for name in values}
+        rows = self.blocked.withColumns({parts[name]: column_of(value) for name, value in values.items()})
+        if self.last_block:
+            sums = self._summaries(rows, *(F.sum(part).alias(f"_sum_{name}") for name, part in parts.items()))
+            totals = sums.with_running_totals(**{name: f"_sum_{name}" for name in values}).rows
+            before = {f"_carry_{name}": F.col(name) - F.col(f"_sum_{name}") for name in values}
+            rows = self._after_carries(rows, totals, before)
         so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._spread().withColumn(name, F.sum(value).over(so_far))
-        if self.last_blocks:
-            earlier_blocks = self._over_blocks().rowsBetween(Window.unboundedPreceding, -1)
-            rows = self._carried(rows, F.sum(value), F.sum("_summary").over(earlier_blocks))
-            rows = rows.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
-        return replace(self, blocked=rows)
+        rows = self._dealt(rows).withColumns({name: F.sum(part).over(so_far) for name, part in parts.items()})
+        if self.last_block:
+            carried = {name: F.col(name) + or_zero(F.sum(f"_carry_{name}").over(so_far)) for name in values}
+            rows = rows.withColumns({name: total.cast(rows.schema[name].dataType) for name, total in carried.items()})
+        return self._keeping(rows, *values)
 
     def with_row_number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1, as a bigint."""
@@ -91,93 +106,89 @@ class OrderedGroups:
 
     def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
         """Add a struct of the previous row's columns, which is null only on a group's first row."""
-        values = F.struct(*columns)
-        rows = self._spread().withColumn(name, F.lag(values).over(self._in_block()))
-        if self.last_blocks:
-            last_of_block = F.max_by(values, self._position())
-            rows = self._carried(rows, last_of_block, F.lag("_summary").over(self._over_blocks()))
-            rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-        return replace(self, blocked=rows)
+        rows, values = self.blocked, F.struct(*columns)
+        if self.last_block:
+            ends = self._summaries(rows, F.max_by(values, self._position()).alias("_last"))
+            before = ends.with_previous("_before", "_last").rows
+            rows = self._after_carries(rows, before, {"_carry": F.col("_before._last")})
+            values = F.when(F.col("_is_carry"), F.col("_carry")).otherwise(values)
+        return self._keeping(self._dealt(rows).withColumn(name, F.lag(values).over(self._in_block())), name)
 
     def _position(self) -> Column:
         return F.struct(*self.order) if len(self.order) > 1 else column_of(self.order[0])
 
-    def _spread(self) -> DataFrame:
-        """A window would accept rows that a join left partitioned by key, and keep a group's blocks together."""
-        if SLOT in self.blocked.columns or not self.last_blocks:
-            return self.blocked
-        return deal_blocks(self.blocked, self.key)
+    def _is_dealt(self) -> bool:
+        return self.last_block > 0 or self.partitions > shuffle_partitions(self.blocked.sparkSession)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Deal each group's blocks to the partitions in turn.
+
+        Hashing would pile some of them together, and a window alone would accept rows that a join
+        left partitioned by key.
+        """
+        if not self._is_dealt():
+            return rows
+        slot = F.pmod(F.hash(self.key).cast("bigint") + F.col(BLOCK), F.lit(self.partitions)).cast("int")
+        return rows.withColumn("_slot", slot).repartitionById(self.partitions, "_slot")
 
     def _in_block(self) -> WindowSpec:
-        window = block_window(self.key) if self.last_blocks else Window.partitionBy(self.key)
-        return window.orderBy(*self.order)
-
-    def _over_blocks(self) -> WindowSpec:
-        return Window.partitionBy(f"_block_key.{self.key}").orderBy(f"_block_key.{BLOCK}")
-
-    def _carried(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        """Add ``_carry``, a window over the ``_summary`` of each block of the row's group."""
-        block_key = F.struct(self.key, BLOCK).alias("_block_key")
-        summaries = self.blocked.where(self.is_cut).groupBy(block_key).agg(summary.alias("_summary"))
-        carries = F.broadcast(summaries.select("_block_key", carry.alias("_carry")))
-        return rows.select("*", block_key).join(carries, "_block_key", "left").drop("_block_key")
-
-    def _draw(self) -> tuple[DataFrame, int]:
-        """Rows picked by a hash of their id, which survives retries, and how many stand for a block."""
-        per_block = min(DRAWS_PER_BLOCK, self.block_rows)
-        lot = F.shiftrightunsigned(F.xxhash64(self.order[-1]), 11) / 2.0**53
-        return self.blocked.where(lot < per_block / self.block_rows), per_block
-
-    def _estimate_sizes(self) -> tuple[float, float]:
-        """About how many rows the largest group has, and all groups together."""
-        drawn, per_block = self._draw()
-        sizes = drawn.groupBy(self.key).agg((F.count("*") * (self.block_rows / per_block)).alias("size"))
-        return tuple(sizes.agg(or_zero(F.max("size")), or_zero(F.sum("size"))).first())
-
-    def _find_cuts(self) -> DataFrame:
-        """For each group of two blocks or more, the positions at which its later blocks start."""
-        drawn, per_block = self._draw()
-        group = Window.partitionBy(self.key)
-        return (
-            drawn.select(
-                F.col(self.key).alias("_cut_key"),
-                self._position().alias("position"),
-                F.floor((F.row_number().over(group.orderBy(*self.order)) - 1) / per_block).alias(BLOCK),
-                F.count("*").over(group).alias("draws"),
-            )
-            .where((F.col("draws") >= 2 * per_block) & (F.col(BLOCK) > 0))
-            .groupBy("_cut_key", BLOCK)
-            .agg(F.min("position").alias("start"))
-            .orderBy(BLOCK)
-            .limit(MAX_CUTS)
-            .groupBy("_cut_key")
-            .agg(F.sort_array(F.collect_list("start")).alias("_cuts"), F.max(BLOCK).alias("last_block"))
-        )
-
-    def _cut(self) -> "OrderedGroups":
-        """Fix the cuts once; each row then finds its block by binary search."""
-        found = self._find_cuts()
-        table = found.toArrow()
-        last_blocks = dict(zip(table["_cut_key"].to_pylist(), table["last_block"].to_pylist()))
-        if not last_blocks:
-            return self
-        cuts = F.broadcast(found.sparkSession.createDataFrame(table, found.schema))
-        rows = self.blocked.withColumn("_position", self._position())
-        rows = rows.join(cuts, F.col(self.key).eqNullSafe(F.col("_cut_key")), "left")
-        for bit in reversed(range(max(last_blocks.values()).bit_length())):
-            # Each step names the last one only twice, because Catalyst inlines them all when it traces a join key.
-            step = f"IF(get(_cuts, {BLOCK} + {2**bit - 1}) <= _position, {2**bit}, 0)"
-            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + {step}"))
-        return replace(self, blocked=rows.select(self.blocked.columns), last_blocks=last_blocks)
-
-
-def deal_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Deal each group's blocks to the partitions in turn; hashing would pile some of them together."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    slot = F.pmod(F.hash(key).cast("bigint") + F.col(BLOCK), F.lit(partitions)).cast("int")
-    return rows.withColumn(SLOT, slot).repartitionById(partitions, SLOT)
-
-
-def block_window(key: str) -> WindowSpec:
-    """One window per block, which needs no further shuffle after ``deal_blocks``."""
-    return Window.partitionBy(key, BLOCK, SLOT)
+        window = Window.partitionBy(self.key, BLOCK, "_slot") if self._is_dealt() else Window.partitionBy(self.key)
+        return window.orderBy(*([F.desc("_is_carry")] if self.last_block else []), *self.order)
+
+    def _summaries(self, rows: DataFrame, *aggregates: Column) -> "OrderedGroups":
+        """One row for each block of a cut group, in order of ``_summarised``, the block's number."""
+        summaries = rows.where(_IS_CUT).groupBy(self.key, F.col(BLOCK).alias("_summarised")).agg(*aggregates)
+        block = F.expr(f"CAST(_summarised DIV {INDEX_BLOCK_ROWS} AS int)")
+        blocked = summaries.withColumns({BLOCK: block, _IS_CUT: F.lit(True)})
+        last_block, blocks = self.last_block // INDEX_BLOCK_ROWS, self.estimated_rows / self.block_rows
+        return OrderedGroups(blocked, self.key, ("_summarised",), INDEX_BLOCK_ROWS, last_block, blocks)
+
+    def _after_carries(self, rows: DataFrame, summaries: DataFrame, carried: dict[str, Column]) -> DataFrame:
+        """Add to each summarised block a row that holds only the ``carried`` columns, and will sort first."""
+        carries = summaries.withColumns({**carried, BLOCK: F.col("_summarised"), "_is_carry": F.lit(True)})
+        return rows.unionByName(carries.select(self.key, BLOCK, "_is_carry", *carried), allowMissingColumns=True)
+
+    def _keeping(self, rows: DataFrame, *added: str) -> "OrderedGroups":
+        if self.last_block:
+            rows = rows.where(F.isnull("_is_carry"))
+        return replace(self, blocked=rows.select(*dict.fromkeys([*self.blocked.columns, *added])))
+
+    def _cut_if_large(self) -> "OrderedGroups":
+        """Rows are drawn by a hash of their id, which survives retries."""
+        per_block = max(1, min(DRAWS_PER_BLOCK, self.block_rows // 4))
+        lot = F.shiftrightunsigned(F.xxhash64(self.order[-1], F.lit(self.depth)), 11) / 2.0**53
+        draws = self.blocked.where(lot < per_block / self.block_rows)
+        draws = draws.select(F.col(self.key).alias("_cut_key"), self._position().alias("_start"))
+        sizes = draws.groupBy("_cut_key").count()
+        most, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+        whole = replace(self, estimated_rows=total * self.block_rows / per_block)
+        if most < 2 * per_block:
+            return whole
+
+        drawn = OrderedGroups(draws.withColumn(BLOCK, F.lit(0)), "_cut_key", ("_start",), INDEX_BLOCK_ROWS, 0, total)
+        if most >= 2 * INDEX_BLOCK_ROWS:
+            drawn = replace(drawn, blocked=materialize(drawn.blocked), depth=self.depth + 1)._cut_if_large()
+        cuts = drawn.with_row_number("_draw").rows.where(f"_draw > 1 AND (_draw - 1) % {per_block} = 0")
+        cuts = cuts.selectExpr("_cut_key", "_start", f"CAST((_draw - 1) DIV {per_block} AS int) AS _cut")
+        return replace(whole, last_block=(most - 1) // per_block)._cut_at(cuts)
+
+    def _cut_at(self, cuts: DataFrame) -> "OrderedGroups":
+        """Each row descends the tree of cuts: a join fetches its page, and a binary search picks the next."""
+        strides = [PAGE_CUTS**level for level in range(32) if PAGE_CUTS**level <= self.last_block]
+        if len(strides) > 1:
+            cuts = materialize(cuts)
+        rows = self.blocked.withColumns({"_position": self._position(), _IS_CUT: F.lit(False)})
+        for stride in reversed(strides):
+            span = stride * PAGE_CUTS
+            pages = cuts.where(f"_cut % {stride} = 0 AND _cut % {span} > 0")
+            pages = pages.groupBy(F.col("_cut_key").alias("_page_key"), F.expr(f"_cut - _cut % {span} AS _page"))
+            pages = materialize(pages.agg(F.sort_array(F.collect_list("_start")).alias("_cuts")))
+            its_page = F.col(self.key).eqNullSafe(F.col("_page_key")) & (F.col(BLOCK) == F.col("_page"))
+            rows = rows.join(pages, its_page, "left").withColumn("_passed", F.lit(0))
+            for bit in reversed(range(min(PAGE_CUTS - 1, self.last_block // stride).bit_length())):
+                # Each step names the last only twice, because Catalyst inlines them all when it traces a join key.
+                step = f"IF(get(_cuts, _passed + {2**bit - 1}) <= _position, {2**bit}, 0)"
+                rows = rows.withColumn("_passed", F.expr(f"_passed + {step}"))
+            found = {BLOCK: F.expr(f"{BLOCK} + _passed * {stride}"), _IS_CUT: F.col(_IS_CUT) | F.isnotnull("_cuts")}
+            rows = rows.withColumns(found).drop("_passed", *pages.columns)
+        return replace(self, blocked=rows.drop("_position"))

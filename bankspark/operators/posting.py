@@ -1,44 +1,32 @@
 """Posting card movements in order, refusing the debits that the balance doesn't cover.
 
-This is not a running sum, because each refusal changes every later decision. Spark sorts each
-card's movements and a short loop walks them, in whole cents and constant memory.
-
-A card with too many movements for one task is cut into blocks, which are posted side by side
-once each block's opening balance is known. To find those, the blocks are first reduced in parallel
-to packs, each with its net change and the balance it needs to pass without a refusal. A relay
-then hands the balance from pack to pack. It steps over a pack that the balance covers and looks
-into the others. It runs in legs of bounded size, so a lost task repeats only its own leg.
+This is not a running sum, because each refusal changes every later decision. Each card's movements
+are gathered into blocks of bounded size, and a fold inside the JVM walks each block, in whole cents.
+
+The blocks of a card that has several are posted side by side once their opening balances are known.
+To find those, each block is first reduced, in parallel, to its net change and the balance it needs
+to pass without a refusal. A relay then hands the balance from block to block. It steps over a block
+that the balance covers and looks into the others. It runs in legs of bounded size, so a lost task
+repeats only its own leg.
 """
 
-import sys
-from collections.abc import Iterator
+import itertools
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import first_match, named
+from bankspark.functions.folds import running_fold
 from bankspark.functions.money import as_whole_cents, from_whole_cents
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.operators.joins import union_all
-from bankspark.operators.ordered import BLOCK, SLOT, OrderedGroups, block_window, deal_blocks
-from bankspark.sources.scratch import materialize
-
-# The task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PACK_ROWS = 1_024
+from bankspark.operators.ordered import BLOCK, OrderedGroups
+from bankspark.sources.scratch import materialize, scratch_folder
 
 # One leg of the relay can look into about this many movements of a card, and step over
 # LOOK_AHEAD times as many.
-LEG_ROWS = 20_000_000
-LOOK_AHEAD = 100
-
-# The role of a step. An opening step sets the balance for the movements sorted after it.
-_OPENING, _DEBIT, _CREDIT, _NEUTRAL = range(4)
-_OPENINGS = f"card_id bigint, {BLOCK} int, cents bigint"
+LEG_ROWS = 4_000_000
+LOOK_AHEAD = 500
 
 
 def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LEG_ROWS) -> DataFrame:
@@ -52,128 +40,92 @@ def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LE
     steps = movements.select(
         "card_id",
         "movement_id",
-        F.when(is_debit, _DEBIT).when(is_credit, _CREDIT).otherwise(_NEUTRAL).alias("role"),
+        F.when(is_debit | is_credit, is_debit).alias("is_debit"),
         F.when(is_debit, -cents).when(is_credit, cents).otherwise(0).alias("cents"),
     )
     groups = OrderedGroups.of(steps, "card_id", "movement_id")
-    openings = balances.select("card_id", F.lit(0).alias(BLOCK), as_whole_cents("balance").alias("cents"))
-    if groups.last_blocks:
-        openings = openings.unionByName(_relay(groups, openings.where(groups.is_cut), leg_rows))
-
-    walked = (
-        deal_blocks(union_all([groups.blocked, openings.withColumn("role", F.lit(_OPENING))]), "card_id")
-        .sortWithinPartitions("card_id", BLOCK, F.asc_nulls_first("movement_id"))
-        .select("movement_id", "card_id", "role", "cents")
-        .mapInArrow(_walk_steps, "movement_id bigint, card_id bigint, role int, cents bigint, before bigint")
-    )
-    role, before = F.col("role"), F.col("before")
+    blocks = _blocks(groups)
+    openings = balances.select("card_id", F.lit(0).alias(BLOCK), as_whole_cents("balance").alias("opening"))
+    if groups.last_block:
+        blocks = materialize(_with_needs(blocks))
+        starts = openings.join(blocks.where(F.col(BLOCK) == 1).select("card_id"), "card_id", "semi")
+        leg_blocks = max(1, leg_rows // groups.block_rows)
+        openings = openings.unionByName(_relay(blocks, starts, groups.last_block, leg_blocks))
+
+    walked = blocks.join(openings, ["card_id", BLOCK], "left")
+    walked = walked.withColumn("before", running_fold(F.arrays_zip("is_debit", "cents"), F.col("opening"), _post))
+    walked = walked.select("card_id", F.inline(F.arrays_zip("movement_id", "is_debit", "cents", "before")))
+    before = F.col("before")
     outcome = first_match(
         unknown_card=before.isNull(),
-        ignored=role == _NEUTRAL,
-        refused=(role == _DEBIT) & (before + F.col("cents") < 0),
+        ignored=F.isnull("is_debit"),
+        refused=F.col("is_debit") & (before + F.col("cents") < 0),
         otherwise="posted",
     )
     change = F.when(outcome == "posted", F.col("cents")).otherwise(0)
-    return walked.where(role != _OPENING).select(
+    return walked.where(F.isnotnull("movement_id")).select(
         "movement_id",
         "card_id",
         *named(outcome=outcome, change=from_whole_cents(change), balance_after=from_whole_cents(before + change)),
     )
 
 
-def _walk_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the balance before each sorted step; it is null for a card without an opening step."""
-    opened_card, balance = None, 0
-    for batch in batches:
-        before = []
-        columns = (batch[name].to_numpy().tolist() for name in ("card_id", "role", "cents"))
-        for card, role, cents in zip(*columns):
-            before.append(balance if card == opened_card else None)
-            if role == _OPENING:
-                opened_card, balance = card, cents
-            elif role != _DEBIT or balance + cents >= 0:
-                balance += cents
-        yield batch.append_column("before", pa.array(before, pa.int64()))
-
-
-def _packs(steps: DataFrame) -> DataFrame:
-    """Runs of at most ``PACK_ROWS`` consecutive steps, with their ``net`` change and the balance ``needed``."""
-    in_block = block_window("card_id").orderBy("movement_id")
-    cents, is_debit = F.col("cents").cast("decimal(20,0)"), F.col("role") == _DEBIT
-    steps = deal_blocks(steps, "card_id").withColumns(
-        {
-            "pack": F.floor((F.row_number().over(in_block) - 1) / PACK_ROWS),
-            "running": F.sum(cents).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    at_start = F.min_by(F.col("running") - cents, "movement_id")
-    packs = steps.groupBy("card_id", BLOCK, SLOT, "pack").agg(
-        F.sum(cents).alias("net"),
-        (at_start - F.min(F.when(is_debit, F.col("running")))).alias("needed"),
-        F.sort_array(F.collect_list(F.struct("movement_id", is_debit.alias("is_debit"), "cents"))).alias("steps"),
-    )
-    contents = named(debits="steps.is_debit", changes="steps.cents")
-    return packs.select("card_id", BLOCK, "pack", "net", "needed", *contents)
-
-
-def _relay(groups: OrderedGroups, starts: DataFrame, leg_rows: int) -> DataFrame:
-    """The opening balances of the later blocks of the cut cards: one row per cut, so a bounded table."""
-    spark = starts.sparkSession
-    leg_blocks = max(1, leg_rows // groups.block_rows)
-    packs = _packs(groups.blocked.where(groups.is_cut))
-    if max(groups.last_blocks.values()) < leg_blocks:
-        return _walk_leg(_with_starts(packs, starts))
-
-    packs = materialize(packs)
-    openings, start_blocks = [], [0]
-    while start_blocks:
-        near = _packs_ahead(packs, starts, start_blocks, 0, leg_blocks - 1)
-        far = _packs_ahead(packs, starts, start_blocks, leg_blocks, leg_blocks * LOOK_AHEAD)
-        openings.append(_walk_leg(union_all([near, far.drop("debits", "changes")])).toArrow())
-
-        furthest = openings[-1].to_pandas().sort_values(BLOCK).drop_duplicates("card_id", keep="last")
-        unfinished = furthest[furthest[BLOCK] < furthest["card_id"].map(groups.last_blocks)]
-        start_blocks = unfinished[BLOCK].tolist()
-        starts = spark.createDataFrame(pa.Table.from_pandas(unfinished, preserve_index=False), _OPENINGS)
-    return spark.createDataFrame(pa.concat_tables(openings), _OPENINGS)
-
-
-def _with_starts(packs: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add each card's starting block and balance. Only cut cards have one, so ``MAX_CUTS`` bounds the broadcast."""
-    return packs.join(F.broadcast(starts.toDF("card_id", "start", "opening")), "card_id")
-
-
-def _packs_ahead(packs: DataFrame, starts: DataFrame, start_blocks: list[int], first: int, last: int) -> DataFrame:
-    """The packs that lie ``first`` to ``last`` blocks after their card's start."""
-    scanned = packs.where(F.col(BLOCK).between(min(start_blocks) + first, max(start_blocks) + last))
-    return _with_starts(scanned, starts).where((F.col(BLOCK) - F.col("start")).between(first, last))
-
-
-def _walk_leg(packs: DataFrame) -> DataFrame:
-    by_card = packs.withColumnRenamed(BLOCK, "block").repartition("card_id")
-    return by_card.sortWithinPartitions("card_id", "block", "pack").mapInPandas(_walk_packs, _OPENINGS)
-
-
-def _walk_packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Report the balance at each new block, until a pack it must look into came without its steps."""
-    card, balance = None, None
-    for batch in batches:
-        openings = []
-        for pack in batch.itertuples():
-            if pack.card_id != card:
-                card, balance = pack.card_id, pack.opening
-            elif balance is None:
-                continue
-            elif pack.pack == 0:
-                openings.append((card, pack.block, balance))
-
-            if pack.needed is None or balance >= pack.needed:
-                balance += int(pack.net)
-            elif pack.changes is None:
-                balance = None
-            else:
-                for is_debit, cents in zip(pack.debits.tolist(), pack.changes.tolist()):
-                    if not is_debit or balance + cents >= 0:
-                        balance += cents
-        if openings:
-            yield pd.DataFrame(openings, columns=["card_id", BLOCK, "cents"])
+def _post(balance: Column, step: Column) -> Column:
+    after = balance + step["cents"]
+    return F.when(step["is_debit"] & (after < 0), balance).otherwise(after)
+
+
+def _blocks(groups: OrderedGroups) -> DataFrame:
+    """One row per block, with an array for each column of its steps, in order."""
+    steps = F.sort_array(F.collect_list(F.struct("movement_id", "is_debit", "cents"))).alias("steps")
+    blocks = groups.blocked.repartition(groups.partitions, "card_id", BLOCK).groupBy("card_id", BLOCK).agg(steps)
+    return blocks.select("card_id", BLOCK, "steps.movement_id", "steps.is_debit", "steps.cents")
+
+
+def _with_needs(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``net`` change without refusals, null if too large, and the balance ``needed`` for that."""
+
+    def add(so_far: Column, step: Column) -> Column:
+        net = F.try_add(so_far["net"], step["cents"])
+        return F.struct(*named(net=net, needed=F.greatest(so_far["needed"], F.when(step["is_debit"], -net))))
+
+    nothing = F.struct(*named(net=F.lit(0).cast("bigint"), needed=F.lit(-(2**63))))
+    return blocks.select("*", F.inline(F.array(F.aggregate(F.arrays_zip("is_debit", "cents"), nothing, add))))
+
+
+def _relay(blocks: DataFrame, starts: DataFrame, last_block: int, leg_blocks: int) -> DataFrame:
+    """The ``opening`` of every block after those that ``starts`` opens."""
+    reader, folder = blocks.sparkSession.read.schema(starts.schema), scratch_folder(blocks.sparkSession)
+    behind, ahead = 0, 0
+    for leg in itertools.count():
+
+        def within(first: int, last: int) -> DataFrame:
+            scanned = blocks.where(F.col(BLOCK).between(behind + first, ahead + last)).drop("movement_id")
+            started = scanned.join(starts.withColumnRenamed(BLOCK, "start"), "card_id")
+            return started.where((F.col(BLOCK) - F.col("start")).between(first, last))
+
+        far = within(leg_blocks, leg_blocks * LOOK_AHEAD).drop("is_debit", "cents")
+        _walk_leg(union_all([within(0, leg_blocks - 1), far])).write.parquet(f"{folder}/{leg}")
+        if behind + leg_blocks >= last_block:
+            break
+        reached = reader.parquet(f"{folder}/{leg}").groupBy("card_id")
+        starts = reached.agg(F.max(BLOCK).alias(BLOCK), F.max_by("opening", BLOCK).alias("opening"))
+        behind, ahead = starts.agg(F.min(BLOCK), F.max(BLOCK)).first()
+        if behind is None or behind >= last_block:
+            break
+    return reader.option("recursiveFileLookup", True).parquet(folder)
+
+
+def _walk_leg(blocks: DataFrame) -> DataFrame:
+    """The balance after each block, until one that must be looked into came without its steps."""
+
+    def cross(balance: Column, block: Column) -> Column:
+        steps = F.arrays_zip(*named(is_debit=block["is_debit"], cents=block["cents"]))
+        covered = F.when(balance >= block["needed"], balance + block["net"])
+        return F.coalesce(covered, F.aggregate(steps, balance, _post))
+
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "net", "needed", "is_debit", "cents")))
+    legs = blocks.groupBy("card_id", "start", "opening").agg(in_order.alias("blocks"))
+    balances = F.posexplode(running_fold("blocks", F.col("opening"), cross)).alias("crossed", "balance")
+    reached = legs.select("card_id", "start", balances).where("crossed > 0 AND balance IS NOT NULL")
+    return reached.selectExpr("card_id", f"start + crossed AS {BLOCK}", "balance AS opening")

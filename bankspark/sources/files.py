@@ -30,6 +30,9 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def delete(self) -> None:
         self._system.delete(self._path, True)
 

@@ -20,20 +20,26 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_folder(spark).rstrip('/')}/bankspark/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared path for an intermediate result, which is removed when the application ends."""
+    path = new_shared_folder(spark, "intermediate")
+    folder = Location(spark, path)
+    folder.make_folder()
+    if (made := _short_lived.get()) is None:
+        folder.delete_on_exit()
+    else:
+        made.append(folder)
+    return f"{path}/rows"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from shared storage.
+    """Compute the rows once and read them back from a ``scratch_folder``.
 
     This cuts the lineage of an iterative job, and gives the planner the true size of the rows.
-    The folder made for them is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_shared_folder(spark, "intermediate")
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    if (made := _short_lived.get()) is None:
-        Location(spark, path).delete_on_exit()
-    else:
-        made.append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

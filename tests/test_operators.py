@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankspark.model.schemas import MONEY
+from bankspark.operators import ordered
 from bankspark.operators.changes import merge_into, new_rows, with_new_ids
 from bankspark.operators.claims import grant_in_order
 from bankspark.operators.components import connected_components
@@ -43,7 +45,7 @@ def test_ordered_groups_equal_a_plain_loop(spark, tiny_blocks, key):
         earlier = seen[key and group]
         expected.append((row_id, len(earlier) + 1, n + sum(n for n, _ in earlier), earlier[-1][1] if earlier else None))
         earlier.append((n, {"tag": tag}))
-    assert groups.last_blocks
+    assert groups.last_block > 0
     assert values(found.drop("key"), "id", "place", "total", "previous") == sorted(expected)
     assert "NestedLoop" not in plan_of(found)
 
@@ -53,11 +55,31 @@ def test_only_a_hot_group_is_cut_and_its_blocks_are_even(spark):
     with session_settings(spark, {BLOCK_ROWS_SETTING: "1000"}):
         groups = OrderedGroups.of(rows, "key", "id")
     sizes = dict(groups.blocked.where("key = -1").groupBy(BLOCK).count().collect())
-    assert list(groups.last_blocks) == [-1]
-    assert sorted(sizes) == list(range(groups.last_blocks[-1] + 1))
+    assert groups.blocked.where(f"key <> -1 AND {BLOCK} > 0").isEmpty()
+    assert sorted(sizes) == list(range(groups.last_block + 1))
     assert max(sizes.values()) < 2000
 
 
+def test_blocks_and_tasks_keep_their_size_with_tens_of_thousands_of_cuts(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "INDEX_BLOCK_ROWS", 5_000)
+    monkeypatch.setattr(ordered, "BLOCKS_PER_TASK", 1_000)
+    groups = OrderedGroups.of(spark.range(320_000), None, "id", block_rows=16)
+    assert groups.last_block > 19_000
+    assert groups.blocked.groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 100
+    numbered = groups.with_row_number("place").rows.withColumn("task", F.spark_partition_id()).toArrow()
+    assert (numbered["place"].to_numpy() == numbered["id"].to_numpy() + 1).all() and len(numbered) == 320_000
+    assert max(Counter(numbered["task"].to_numpy().tolist()).values()) < 20_000
+    previous = groups.with_previous("previous", "id").rows
+    assert previous.where("NOT previous.id <=> nullif(id - 1, -1)").isEmpty()
+
+
+def test_cuts_and_carries_need_no_broadcast(spark, tiny_blocks):
+    with session_settings(spark, SHUFFLE_EVERY_JOIN):
+        numbered = OrderedGroups.of(spark.range(300), None, "id").with_row_number("place").rows
+        assert values(numbered, "place") == list(range(1, 301))
+        assert "Broadcast" not in plan_of(numbered)
+
+
 def test_a_hot_group_is_spread_even_if_a_join_gathered_it(spark, tiny_blocks):
     with session_settings(spark, SHUFFLE_EVERY_JOIN | KEEP_PARTITIONS):
         rows = spark.range(2000).withColumn("key", F.floor(F.col("id") / 1900)).join(spark.range(2).toDF("key"), "key")
@@ -108,6 +130,7 @@ def posted_by_spark(spark, movements: list[tuple], balances: dict, **options) ->
         frame(spark, f"card_id long, balance {MONEY}", list(balances.items())),
         **options,
     )
+    assert not re.search("Python|Pandas|Arrow", plan_of(postings))
     return values(postings, "outcome", "balance_after")
 
 
