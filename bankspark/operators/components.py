@@ -80,11 +80,17 @@ def _merge_partition(batches: Iterator[pa.RecordBatch], multiplier: int) -> Iter
     vertices, (left, right) = ends[first_seen], np.split(index, 2)
     is_source = np.bincount(left, minlength=len(vertices)) > 0
 
-    parent = np.arange(len(vertices))
+    roots = merge_roots(np.arange(len(vertices)), left, right)
+    yield pa.record_batch({"vertex": vertices, "root": vertices[roots], "is_source": is_source})
+
+
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each element's root, the smallest of its set, once the sets at both ends of each edge are united."""
+    parent, left, right = roots.copy(), roots[left], roots[right]
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while (parent != (grandparent := parent[parent])).any():
             parent = grandparent
         left, right = parent[left], parent[right]
-    yield pa.record_batch({"vertex": vertices, "root": vertices[parent], "is_source": is_source})
+    return parent
