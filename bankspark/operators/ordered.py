@@ -90,7 +90,7 @@ class OrderedGroups:
         rows = self.blocked.withColumns({parts[name]: column_of(value) for name, value in values.items()})
         if self.last_block:
             sums = self._summaries(rows, *(F.sum(part).alias(f"_sum_{name}") for name, part in parts.items()))
-            totals = sums.with_running_totals(**{name: f"_sum_{name}" for name in values}).rows
+            totals = sums.with_running_totals(**{name: f"_sum_{name}" for name in values}).blocked
             before = {f"_carry_{name}": F.col(name) - F.col(f"_sum_{name}") for name in values}
             rows = self._after_carries(rows, totals, before)
         so_far = self._in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -109,7 +109,7 @@ class OrderedGroups:
         rows, values = self.blocked, F.struct(*columns)
         if self.last_block:
             ends = self._summaries(rows, F.max_by(values, self._position()).alias("_last"))
-            before = ends.with_previous("_before", "_last").rows
+            before = ends.with_previous("_before", "_last").blocked
             rows = self._after_carries(rows, before, {"_carry": F.col("_before._last")})
             values = F.when(F.col("_is_carry"), F.col("_carry")).otherwise(values)
         return self._keeping(self._dealt(rows).withColumn(name, F.lag(values).over(self._in_block())), name)
