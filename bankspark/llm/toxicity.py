@@ -35,7 +35,7 @@ MIN_LIFT = 0.2
 # No sentence starts out, or ends up, less suspect than this logit.
 LOWEST_BIAS = -14.0
 
-STEPS, LEARNING_RATE, PENALTY = 400, 0.2, 1e-3
+STEPS, LEARNING_RATE, PENALTY = 400, 0.2, 0.03
 
 
 @dataclass(frozen=True)
