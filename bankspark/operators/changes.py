@@ -74,8 +74,8 @@ def highest_id(table: DataFrame) -> Column:
     return table.agg(or_zero(F.max(table.columns[0]))).scalar()
 
 
-def with_new_ids(rows: DataFrame, order: str, table: DataFrame) -> DataFrame:
-    """Give rows the next ids of a table in ``order``, under the name of the table's key."""
+def with_new_ids(rows: DataFrame, order: str, table: DataFrame, after: int | None = None) -> DataFrame:
+    """Number rows in ``order``, under the name of a table's key, ``after`` an id or else the table's highest."""
     key = table.columns[0]
     numbered = OrderedGroups.of(rows, None, order).with_row_number(key).rows
-    return numbered.withColumn(key, F.col(key) + highest_id(table))
+    return numbered.withColumn(key, F.col(key) + (highest_id(table) if after is None else after))

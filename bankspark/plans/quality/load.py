@@ -13,7 +13,8 @@ from bankspark.operators.joins import flag_matches, union_all
 from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank
 from bankspark.sources.files import Location
-from bankspark.sources.manifest import TableFiles, extract_path
+from bankspark.sources.manifest import Manifest, TableFiles, extract_path
+from bankspark.sources.pruning import ID_RUN_BITS
 from bankspark.sources.run import Run
 
 # The constraints that keep a row out. The others are only reported by the data-quality checks.
@@ -25,8 +26,11 @@ ENFORCED_CHECKS = {
 }
 ENFORCED_VALUES = {"accounts": ("status",), "cards": ("status",)}
 
-# Feed rows whose ids differ only in this many low bits are stored together.
-ID_RUN_BITS = 16
+LOAD_COUNTS = "load_counts"
+
+
+class WarehouseInUse(Exception):
+    """A load would replace tables that already hold other rows or the work of jobs."""
 
 
 class SchemaMismatch(Exception):
@@ -38,10 +42,20 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
 
     Copies are dropped, so that reports on the warehouse needn't drop them again. A row that fails
     an enforced check, or refers to a row that was not loaded, goes to ``quarantined_<table>`` with
-    its reasons. All tables are replaced in one commit. Returns the row counts per table.
+    its reasons. All tables appear in one commit. Returns the row counts per table.
+
+    Loading the same source again changes nothing. Any other load into an existing warehouse is
+    refused, because it would undo what jobs have done there; use ``ingest_delivery`` for new rows.
     """
+    step = f"load of {Location(spark, source).uri}"
+    if target and (published := Manifest.published(spark, target)):
+        if step not in published.finished:
+            raise WarehouseInUse(f"{target} already holds tables that were not loaded from {source}")
+        return Bank.of_files(spark, published.tables).table(LOAD_COUNTS)
+
     side_by_side(spark, [partial(check_schema, spark, source, table) for table in RECORD_TABLES])
     run, extracts = Run(spark, source, target), Bank.of_extracts(spark, source)
+    run.begin(step)
     loaded: dict[str, TableFiles] = {}
     counts = []
     for level in LEVELS:
@@ -55,8 +69,9 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
             run.adopt(table, loaded[table])
             run.adopt(f"quarantined_{table}", quarantined)
             counts.append(_count_rows(spark, path, table))
+    run.append(LOAD_COUNTS, union_all(counts))
     run.commit()
-    return union_all(counts)
+    return run.bank.table(LOAD_COUNTS)
 
 
 def check_schema(spark: SparkSession, source: str, table: str) -> None:
@@ -95,12 +110,11 @@ def screen(extract: DataFrame, table: str, parents: Bank) -> DataFrame:
 def _write(rows: DataFrame, table: str, path: str) -> None:
     """Write loaded and quarantined rows in one pass.
 
-    Dropping copies scatters a feed. Its ids follow time, so gathering runs of them again keeps a
-    day's rows in few files, which are then all that the daily jobs have to rewrite.
+    Dropping copies and checking references scatters the rows. Ids follow time, so gathering runs of
+    them again keeps a day's rows in few files, which are then all that jobs and streams have to touch.
     """
-    if table in FEEDS:
-        rows = rows.withColumn("id_run", F.shiftright(key_of(table), ID_RUN_BITS))
-        rows = rows.hint("rebalance", "id_run").drop("id_run")
+    rows = rows.withColumn("id_run", F.shiftright(key_of(table), ID_RUN_BITS))
+    rows = rows.hint("rebalance", "id_run").drop("id_run")
     rows.sortWithinPartitions("fate", key_of(table)).write.partitionBy("fate").parquet(path)
 
 

@@ -110,7 +110,7 @@ def fee_collection_status(
     bank = Bank.open(spark, source)
     paid = bank.payments("fee_id", "amount").groupBy("fee_id").agg(total("amount").alias("paid_total"))
     credited = bank.table("fee_bills").groupBy("fee_id").agg(total("amount_paid").alias("credited_total"))
-    past_due = status_is("pending") & (F.col("due_on") < as_of)
+    past_due = is_true(status_is("pending")) & (F.col("due_on") < as_of)
     return left_join_all(bank.table("fees"), "fee_id", paid, credited).select(
         "fee_id",
         "card_id",

@@ -9,6 +9,11 @@ from bankspark.sources.run import Run
 REFUSED_REQUESTS = "refused_requests"
 
 
+def receipts_of(request_type: str) -> str:
+    """The table that holds the receipts of one type of request."""
+    return f"{request_type}_receipts"
+
+
 class RequestRefused(Exception):
     """A strict job met a request that it cannot carry out, and changed nothing."""
 
@@ -23,16 +28,16 @@ class RequestRun(Run):
     def __init__(self, spark: SparkSession, source: str, target: str | None, request_type: str, strict: bool):
         super().__init__(spark, source, target)
         self._request_type = request_type
-        self._receipts = f"{request_type}_receipts"
+        self.receipts_table = receipts_of(request_type)
         self._strict = strict
 
     def open_requests(self, *columns: str) -> DataFrame:
         """The requests without a receipt, each once."""
-        return self.not_yet_in(self._receipts, self.bank.requests(self._request_type, *columns), "request_id")
+        return self.not_yet_in(self.receipts_table, self.bank.requests(self._request_type, *columns), "request_id")
 
     def decide(self, receipts: DataFrame, *accepted_outcomes: str) -> DataFrame:
         """Record receipts with an ``outcome``, set the refused ones aside and return the others."""
-        receipts = self.record(self._receipts, receipts)
+        receipts = self.record(self.receipts_table, receipts)
         accepted = F.col("outcome").isin(*accepted_outcomes)
         refused = receipts.where(~accepted).select(
             "request_id", *named(request_type=F.lit(self._request_type), reason="outcome")
@@ -45,4 +50,4 @@ class RequestRun(Run):
     def finish(self, *columns: str) -> DataFrame:
         """Commit, and return these columns of the receipts of all requests so far."""
         self.commit()
-        return self.bank.table(self._receipts).select("request_id", *columns)
+        return self.bank.table(self.receipts_table).select("request_id", *columns)

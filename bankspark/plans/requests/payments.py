@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import any_null, first_match, only_if, status_is
 from bankspark.functions.money import or_zero
 from bankspark.functions.text import payment_code, zero_padded
-from bankspark.operators.changes import highest_id, new_rows, with_new_ids
+from bankspark.operators.changes import new_rows, with_new_ids
 from bankspark.operators.joins import attach, flag_matches
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.requests.intake import RequestRun
@@ -17,6 +17,9 @@ FEE_PAYMENT_ARGUMENTS = ("fee_id", "amount", "pay_method", "reference", "employe
 CASH_RECEIPT = ("customer_id", "amount", "paid_at", "reference", "payment_id")
 MAX_DESCRIPTION_LENGTH = 120
 
+# A payment of a fee whose card is unknown is booked to this account id, where ``orphan_rows`` finds it.
+SUSPENSE_ACCOUNT = -1
+
 # A numbered payment reference is a prefix of letters directly followed by its number.
 PREFIX = "[A-Za-z]{1,10}"
 NUMBERED_REFERENCE = rf"\A({PREFIX})([0-9]{{1,18}})\z"
@@ -32,10 +35,11 @@ def process_payments(
     """
     run = RequestRun(spark, source, target, "fee_payment", strict)
     requests = run.open_requests("requested_at", *FEE_PAYMENT_ARGUMENTS)
-    requests = with_new_ids(requests, "request_id", run.bank.table("payments"))
+    last_payment, last_change = run.last_own_id("payments"), run.last_own_id("row_changes")
+    requests = with_new_ids(requests, "request_id", run.bank.table("payments"), after=last_payment)
     recorded = run.decide(screen_fee_payments(run.bank, requests, require_full), "recorded")
     run.append("payments", _new_fee_payments(run.bank, recorded))
-    run.append("row_changes", _first_history_rows(run.bank, recorded))
+    run.append("row_changes", _first_history_rows(recorded, last_change - last_payment))
     run.merge("fees", recorded.where("status_before != status_after"), "fee_id", status="status_after")
     return run.finish("outcome", "fee_id", "amount", "status_before", "status_after", "payment_id")
 
@@ -43,17 +47,17 @@ def process_payments(
 def _new_fee_payments(bank: Bank, recorded: DataFrame) -> DataFrame:
     """A request names only the fee, so the payer is the fee's customer and the account is its card's."""
     rows = recorded.join(bank.cards("account_id"), "card_id", "left")
+    rows = rows.fillna({"account_id": SUSPENSE_ACCOUNT})
     given = ["payment_id", "customer_id", "account_id", *FEE_PAYMENT_ARGUMENTS]
     return new_rows("payments", rows, *given, payment_type=F.lit("fee"), paid_at="requested_at")
 
 
-def _first_history_rows(bank: Bank, recorded: DataFrame) -> DataFrame:
-    turn = F.col("payment_id") - highest_id(bank.table("payments"))
+def _first_history_rows(recorded: DataFrame, id_shift: int) -> DataFrame:
     return new_rows(
         "row_changes",
         recorded,
         "payment_id",
-        change_id=highest_id(bank.table("row_changes")) + turn,
+        change_id=F.col("payment_id") + id_shift,
         entity=F.lit("payment"),
         changed_at="requested_at",
         old_status=F.lit("initial"),
@@ -74,7 +78,7 @@ def screen_fee_payments(bank: Bank, requests: DataFrame, require_full: bool) ->
     fees = (
         screened.groupBy("fee_id")
         .agg(F.min(F.when(settles, F.col("request_id"))).alias("settled_by"))
-        .join(bank.fees("card_id", "customer_id", "status"), "fee_id")
+        .join(bank.fees("card_id", "customer_id", "status", F.lit(True).alias("known_fee")), "fee_id")
     )
 
     def paid_once(condition: str) -> Column:
@@ -82,7 +86,7 @@ def screen_fee_payments(bank: Bank, requests: DataFrame, require_full: bool) ->
 
     outcome = first_match(
         missing_value=incomplete,
-        unknown_fee=F.isnull("status"),
+        unknown_fee=F.isnull("known_fee"),
         unknown_employee=unknown_employee,
         otherwise="recorded",
     )
@@ -107,7 +111,8 @@ def record_cash_payments(
     run = RequestRun(spark, source, target, "cash_payment", strict)
     payments = run.bank.table("payments")
     requests = run.open_requests("requested_at", "account_id", "amount", "description")
-    requests = with_new_ids(with_payment_codes(requests, payments), "request_id", payments)
+    requests = with_payment_codes(requests, payments)
+    requests = with_new_ids(requests, "request_id", payments, after=run.last_own_id("payments"))
     recorded = run.decide(screen_cash_payments(run.bank, requests), "recorded")
     in_cash = dict.fromkeys(["payment_type", "pay_method"], F.lit("cash"))
     run.append("payments", new_rows("payments", recorded, "account_id", *CASH_RECEIPT, **in_cash))
@@ -154,14 +159,32 @@ def next_payment_references(spark: SparkSession, source: Source) -> DataFrame:
     to 10 letters gets nulls.
     """
     bank = Bank.open(spark, source)
+    return _references_for(bank.requests("reference", "reference"), _last_numbers(bank)).drop("number")
+
+
+def hand_out_references(spark: SparkSession, source: str, target: str, *, strict: bool = False) -> None:
+    """``next_payment_references`` with receipts, so that no later batch gets a number that is already out."""
+    run = RequestRun(spark, source, target, "reference", strict)
+    last_numbers = _last_numbers(run.bank).drop("payment_id")
+    if run.receipts_table in run.bank.table_names:
+        handed_out = run.bank.table(run.receipts_table).selectExpr("prefix", "number AS last_number")
+        last_numbers = last_numbers.union(handed_out).groupBy("prefix").agg(F.max("last_number").alias("last_number"))
+    outcome = first_match(bad_prefix=F.isnull("prefix"), otherwise="handed_out")
+    references = _references_for(run.open_requests("reference"), last_numbers)
+    run.decide(references.withColumn("outcome", outcome), "handed_out")
+    run.commit()
+
+
+def _references_for(requests: DataFrame, last_numbers: DataFrame) -> DataFrame:
     prefix = F.when(F.col("reference").rlike(rf"\A{PREFIX}\z"), F.upper("reference"))
-    requests = bank.requests("reference", prefix.alias("prefix"))
+    requests = requests.select("request_id", prefix.alias("prefix"))
     numbered = OrderedGroups.of(requests, "prefix", "request_id").with_row_number("turn").rows
     last_number = F.when(F.isnotnull("prefix"), or_zero("last_number"))
-    return attach(numbered, _last_numbers(bank), "prefix").select(
+    return attach(numbered, last_numbers, "prefix").select(
         "request_id",
         "prefix",
         last_number.alias("last_number"),
+        (last_number + F.col("turn")).alias("number"),
         F.concat("prefix", zero_padded(last_number + F.col("turn"), 3)).alias("new_reference"),
     )
 

@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from bankspark.functions.columns import named
 from bankspark.model.constraints import CODE_COLUMNS
 from bankspark.model.schemas import COLUMNS, FEEDS, key_of
+from bankspark.operators.joins import union_all
 from bankspark.sources.files import Location
-from bankspark.sources.manifest import Manifest, TableFiles
+from bankspark.sources.manifest import FILE_BUCKETS, Manifest, TableFiles
 
 MAX_BROADCAST_BYTES = 4 * 2**20
 
+FILE_BUCKET = f"crc32(_metadata.file_name) % {FILE_BUCKETS}"
+
 
 class Bank:
     """One consistent state of all tables, as lazy DataFrames read with their declared schemas.
@@ -50,7 +53,7 @@ class Bank:
         def lookups_are_small() -> bool:
             return sum(Location(spark, path).size() for path in tables["lookups"].paths) <= MAX_BROADCAST_BYTES
 
-        readers = {name: partial(read_parquet, spark, files.schema, files.paths) for name, files in tables.items()}
+        readers = {name: partial(read_files, spark, files) for name, files in tables.items()}
         return cls(readers, [name for name, files in tables.items() if files.may_repeat], lookups_are_small)
 
     @classmethod
@@ -72,6 +75,12 @@ class Bank:
         rows = rows.select(key_of(name), *columns)
         return rows.distinct() if name in self._with_copies else rows
 
+    def rows_by_key(self, name: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
+        """``rows`` for a join on the table's own key, which can then reuse the shuffle that drops the copies."""
+        rows = self.table(name) if where is None else self.table(name).where(where)
+        rows = rows.select(key_of(name), *columns)
+        return rows.dropDuplicates([key_of(name)]) if name in self._with_copies else rows
+
     def whole_rows(self, name: str) -> DataFrame:
         """A table with all its columns, each row once."""
         return self.table(name).distinct() if name in self._with_copies else self.table(name)
@@ -129,6 +138,22 @@ class Bank:
 Source = str | Bank
 
 
+def read_files(spark: SparkSession, files: TableFiles, *metadata: str) -> DataFrame:
+    """A table's rows, and any expressions on their files' ``_metadata``. Retired files are not even opened."""
+    parts = [
+        read_parquet(spark, files.schema, [path]).where(~in_buckets(buckets)) for path, buckets in files.retired.items()
+    ]
+    whole = [path for path in files.paths if path not in files.retired]
+    if whole or not parts:
+        parts.append(read_parquet(spark, files.schema, whole))
+    return union_all(part.selectExpr("*", *metadata) if metadata else part for part in parts)
+
+
+def in_buckets(buckets: Collection[int]) -> Column:
+    """Whether a row's file is in one of the buckets."""
+    return F.expr(f"{FILE_BUCKET} IN ({', '.join(map(str, buckets))})")
+
+
 def read_parquet(spark: SparkSession, schema: str | StructType, paths: list[str]) -> DataFrame:
     """The rows at the paths, without inferring a schema; no paths give an empty table."""
     if not paths:

@@ -13,23 +13,34 @@ from pyspark.sql import SparkSession
 from bankspark.model.schemas import COLUMNS, FEEDS, schema_of
 from bankspark.sources.files import Location
 
+# The files under a path fall into this many buckets by name. That bounds what a manifest says about a path.
+FILE_BUCKETS = 65_536
+
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie. ``may_repeat`` says that a row can be there more than once."""
+    """Where a table's rows lie. ``may_repeat`` says that a row can be there more than once.
+
+    ``retired`` gives, for a path of which some files were rewritten, the buckets that no longer count.
+    """
 
     schema: str
     paths: list[str]
     may_repeat: bool = False
+    retired: dict[str, list[int]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The tables, the extract folders taken in so far, and the dated steps that are finished."""
+    """The tables, the deliveries taken in so far, and the dated steps that are finished.
+
+    In a feed that jobs add to, the ids above its entry in ``own_ids_above`` are theirs.
+    """
 
     tables: dict[str, TableFiles]
     extracts: list[str]
     finished: list[str] = field(default_factory=list)
+    own_ids_above: dict[str, int] = field(default_factory=dict)
     version: int = 0
 
     @classmethod

@@ -6,20 +6,23 @@ and nothing is ever overwritten or deleted.
 """
 
 import logging
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
-from bankspark.model.schemas import FEEDS, key_of
+from bankspark.model.schemas import FEEDS, key_of, schema_of
 from bankspark.operators.changes import merge_into
+from bankspark.operators.joins import union_all
 from bankspark.session import side_by_side
-from bankspark.sources.bank import Bank, read_parquet
+from bankspark.sources.bank import FILE_BUCKET, Bank, in_buckets, read_files, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles, extract_path
 from bankspark.sources.scratch import new_shared_folder
@@ -29,6 +32,9 @@ log = logging.getLogger(__name__)
 # The table and key of every row that a cascade has deleted.
 DELETED_ROWS = "deleted_rows"
 
+# Jobs number their rows in a feed from this far above its delivered ids, which leaves room for all later deliveries.
+OWN_ID_GAP = 10**15
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -42,39 +48,57 @@ class Run:
     ``bank`` is the last committed state; a run does not see its own writes until it commits.
     """
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, target: str | None = None, *, with_feeds: bool = True):
+        """Unless ``with_feeds``, the source's feeds are left out, for the caller to ``take_in`` others."""
         self.spark = spark
         self.target = Location(spark, target or new_shared_folder(spark, "trial")).uri
         published = Manifest.published(spark, target) if target else None
         self._start_from(published or Manifest.of(spark, source))
-        if published:
-            self._take_in(Location(spark, source).uri)
+        if published and with_feeds:
+            folder = Location(spark, source).uri
+            if folder not in published.extracts and (feeds := feeds_in(spark, folder)):
+                self.take_in(folder, feeds)
+        elif not published and not with_feeds:
+            tables = self._tables | {feed: TableFiles(schema_of(feed), []) for feed in FEEDS}
+            self._start_from(replace(self._manifest, tables=tables, extracts=[]))
 
     def _start_from(self, manifest: Manifest) -> None:
         self._manifest = manifest
         self._tables = dict(manifest.tables)
         self._finished = list(manifest.finished)
+        self._own_ids_above = dict(manifest.own_ids_above)
         self._writes: list[Callable[[], None]] = []
         self._claimed: set[str] = set()
         self.bank = Bank.of_files(self.spark, manifest.tables)
 
-    def _take_in(self, folder: str) -> None:
-        """Commit the feed rows of a new extract folder.
+    def take_in(self, delivery: str, feeds: Mapping[str, DataFrame]) -> int:
+        """Commit the new rows of a named delivery, and return its number among the warehouse's deliveries.
 
-        Rows are matched by id, because a job may have changed or deleted a row since its first delivery.
+        Rows are matched by id, because a job may have changed or deleted a row since its first
+        delivery. One whose id lies among the jobs' own is set aside in ``clashing_<feed>``.
         """
-        feeds = [feed for feed in FEEDS if Location(self.spark, extract_path(folder, feed)).exists()]
-        if folder in self._manifest.extracts or not feeds:
-            return
-        delivery = Bank.of_extracts(self.spark, folder)
+        delivered = Bank.of_frames(**feeds)
         for feed in feeds:
-            rows, key = delivery.whole_rows(feed), key_of(feed)
+            rows, key = delivered.whole_rows(feed), key_of(feed)
+            if feed in self._own_ids_above:
+                clashing = rows.where(self.is_own(feed)).withColumn("reason", F.lit("id_reserved_for_jobs"))
+                self.append_new(f"clashing_{feed}", clashing, key)
             if DELETED_ROWS in self.bank.table_names:
                 deleted = self.bank.table(DELETED_ROWS).where(F.col("table_name") == feed)
                 rows = rows.join(deleted, F.col(key) == F.col("row_id"), "anti")
-            self.append_new(feed, rows, key)
-        self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, folder])
+            self.append_new(feed, rows.where(~self.is_own(feed)), key)
+        self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, delivery])
         self.commit()
+        return len(self._manifest.extracts)
+
+    def last_own_id(self, feed: str) -> int:
+        """The id after which this job's new rows of a feed are numbered."""
+        highest = self.bank.table(feed).agg(F.max(key_of(feed))).first()[0] or 0
+        return max(highest, self._own_ids_above.setdefault(feed, highest + OWN_ID_GAP))
+
+    def is_own(self, feed: str) -> Column:
+        """Whether the id of a feed's row is one of those kept for jobs."""
+        return F.col(key_of(feed)) > self._own_ids_above[feed] if feed in self._own_ids_above else F.lit(False)
 
     def begin(self, step: str) -> bool:
         """Start a step that must happen only once, such as a month's interest; False if it is done already.
@@ -115,24 +139,26 @@ class Run:
         """Make these the only rows of a table at the next commit."""
         self._claim(table)
         path = self._write_later(table, rows)
-        self._tables[table] = replace(self._files(table, rows), paths=[path])
+        self._tables[table] = replace(self._files(table, rows), paths=[path], retired={})
 
     def rewrite(self, table: str, affected: Transform, change: Transform) -> None:
         """At the next commit, put the files that hold an ``affected`` row through ``change``.
 
         The table's other files are kept as they are, so the cost follows the size of the change.
         """
+        self._claim(table)
+        self._writes.append(partial(self._rewrite, table, affected, change))
 
-        def write() -> None:
-            files = self._tables[table]
-            touched, untouched = _files_with(self.bank.table(table), affected)
-            if touched:
-                path = self.new_path(table)
-                change(read_parquet(self.spark, files.schema, touched)).write.parquet(path)
-                self._tables[table] = replace(files, paths=[*untouched, path])
+    def withdraw(self, table: str, keys: DataFrame) -> None:
+        """At the next commit, remove the committed rows with these keys; rows that this run has added stay."""
+        if table in self._claimed:
+            raise ValueError(f"commit the pending change to {table} first")
+        self._claimed.add(table)
 
-        self._claim(table)
-        self._writes.append(write)
+        def joined(how: str) -> Transform:
+            return lambda rows: rows.join(keys, keys.columns, how).select(rows.columns)
+
+        self._writes.append(partial(self._rewrite, table, joined("semi"), joined("anti")))
 
     def merge(self, table: str, updates: DataFrame, on: str, **values: ColumnOrName) -> None:
         """Apply ``merge_into`` to a table at the next commit."""
@@ -153,12 +179,44 @@ class Run:
     def commit(self) -> None:
         """Carry out the waiting writes and publish all changes at once."""
         side_by_side(self.spark, self._writes)
-        version = self._manifest.version + 1
-        manifest = replace(self._manifest, tables=self._tables, finished=self._finished, version=version)
+        manifest = Manifest(
+            {table: self._without_empty_additions(table) for table in self._tables},
+            self._manifest.extracts,
+            self._finished,
+            self._own_ids_above,
+            self._manifest.version + 1,
+        )
         manifest.publish(self.spark, self.target)
-        log.info("published version %d of %s", version, self.target)
+        log.info("published version %d of %s", manifest.version, self.target)
         self._start_from(manifest)
 
+    def _rewrite(self, table: str, affected: Transform, change: Transform) -> None:
+        files = self._tables[table]
+        touched = _buckets_with(self.spark, self._manifest.tables[table], affected)
+        if not touched:
+            return
+        rows, retired, emptied = [], dict(files.retired), set()
+        for path, buckets in touched.items():
+            stored = read_parquet(self.spark, files.schema, [path])
+            rows.append(stored.where(in_buckets(buckets)))
+            retired[path] = sorted({*retired.get(path, ()), *buckets})
+            if Location(self.spark, path).is_file() or stored.where(~in_buckets(retired[path])).isEmpty():
+                emptied.add(path)
+                del retired[path]
+        rewritten = self.new_path(table)
+        change(union_all(rows)).write.parquet(rewritten)
+        paths = [path for path in [*files.paths, rewritten] if path not in emptied]
+        self._tables[table] = replace(files, paths=paths, retired=retired)
+
+    def _without_empty_additions(self, table: str) -> TableFiles:
+        """Keeps the manifest from growing with every run of a job that finds nothing to do."""
+        files, before = self._tables[table], self._manifest.tables.get(table)
+        if before is None or self._manifest.version == 0:
+            return files
+        added = set(files.paths) - set(before.paths)
+        empty = {path for path in added if read_parquet(self.spark, files.schema, [path]).isEmpty()}
+        return replace(files, paths=[path for path in files.paths if path not in empty])
+
     def _claim(self, table: str) -> None:
         """Rewrites start from the committed state, so a second change in one commit would be lost."""
         if table in self._claimed or self._tables.get(table) != self._manifest.tables.get(table):
@@ -184,19 +242,27 @@ class Run:
         return files
 
 
-def _files_with(table: DataFrame, affected: Transform) -> tuple[list[str], list[str]]:
-    """The table's files that hold an affected row, and its other files."""
-
-    def readable(uri: str) -> str:
-        scheme, host, path, *_ = urlsplit(uri)
-        return f"{scheme}://{host}{unquote(path)}"
-
-    files = set(map(readable, table.inputFiles()))
-    if len(files) <= 1:
-        touched = set() if affected(table).isEmpty() else files
-    else:
-        hits = affected(table.withColumn("_file", F.col("_metadata.file_path")))
-        touched = set(map(readable, hits.agg(F.collect_set("_file")).first()[0]))
-    if not touched <= files:
-        raise RuntimeError(f"read from files that the table doesn't list: {sorted(touched - files)}")
-    return sorted(touched), sorted(files - touched)
+def feeds_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The feeds that a folder of extracts has, copies and all."""
+    extracts = Bank.of_extracts(spark, folder)
+    return {feed: extracts.table(feed) for feed in FEEDS if Location(spark, extract_path(folder, feed)).exists()}
+
+
+def _buckets_with(spark: SparkSession, files: TableFiles, affected: Transform) -> dict[str, set[int]]:
+    """For each of a table's paths with an affected row, the buckets of the files that hold one."""
+    if not files.paths:
+        return {}
+    hits = affected(read_files(spark, files, "struct(_metadata.file_path, _metadata.file_name) AS _file"))
+    hits = hits.selectExpr("_file AS _metadata")
+    if len(files.paths) == 1 and Location(spark, files.paths[0]).is_file():
+        return {files.paths[0]: {bucket} for (bucket,) in hits.selectExpr(FILE_BUCKET).take(1)}
+
+    by_folder = hits.distinct().groupBy(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+    touched = defaultdict(set)
+    listed = {PurePosixPath(path): path for path in files.paths}
+    for uri, buckets in by_folder.agg(F.collect_set(F.expr(FILE_BUCKET))).collect():
+        folder = PurePosixPath(unquote(uri))
+        # A path is a folder at or above the file's, or the one file that a table of extracts consists of.
+        (path,) = [name for path, name in listed.items() if folder.is_relative_to(path) or folder == path.parent]
+        touched[path].update(buckets)
+    return touched

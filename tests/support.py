@@ -1,6 +1,7 @@
 """Building small banks by hand, and comparing results."""
 
 import re
+import zlib
 from collections import Counter
 from datetime import date, datetime
 from functools import cache
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from bankspark import Bank
 from bankspark.catalog import equivalent_sql
 from bankspark.model.schemas import COLUMNS, key_of
-from bankspark.sources.manifest import Manifest
+from bankspark.sources.manifest import FILE_BUCKETS, Manifest, TableFiles
 
 NOON = datetime(2025, 6, 15, 12)
 
@@ -136,11 +137,20 @@ def bag(table: pa.Table) -> Counter:
 def published_tables(spark, warehouse: Path | str) -> dict[str, Counter]:
     """Every table of a warehouse as a ``bag``, read without Spark."""
     return {
-        name: sum((bag(pq.read_table(path.removeprefix("file:"))) for path in files.paths), Counter())
+        name: sum((bag(pq.read_table(file)) for file in live_files(files)), Counter())
         for name, files in Manifest.published(spark, str(warehouse)).tables.items()
     }
 
 
+def live_files(files: TableFiles) -> list[Path]:
+    found = []
+    for uri in files.paths:
+        path, retired = Path(uri.removeprefix("file:")), files.retired.get(uri, ())
+        inside = [path] if path.is_file() else path.glob("*.parquet")
+        found += [file for file in inside if zlib.crc32(file.name.encode()) % FILE_BUCKETS not in retired]
+    return found
+
+
 def assert_equals_sql(result: pa.Table, entry_point, source: str) -> None:
     expected = duckdb_over(source).sql(equivalent_sql(entry_point)).to_arrow_table()
     assert result.column_names == expected.column_names

@@ -9,6 +9,7 @@ import pytest
 from bankspark.plans import requests
 from bankspark.plans.requests.intake import RequestRefused
 from bankspark.sources.manifest import Manifest
+from bankspark.sources.run import OWN_ID_GAP
 from tests.support import NOON, stored, values, write_extracts
 
 DUE = date(2025, 7, 1)
@@ -35,8 +36,8 @@ def test_cash_payments(spark, extracts):
     source = extracts(requests=batch, accounts=[{"customer_id": 4, "status": "closed"}], payments=[{"payment_id": 70}])
     receipts = requests.record_cash_payments(spark, source)
     assert values(receipts, "outcome", "customer_id", "amount", "paid_at", "payment_id") == [
-        ("recorded", 4, 5, NOON, 71),
-        ("recorded", 4, 5, NOON, 72),
+        ("recorded", 4, 5, NOON, OWN_ID_GAP + 71),
+        ("recorded", 4, 5, NOON, OWN_ID_GAP + 72),
         *[(reason, *[None] * 4) for reason in ("missing_value", "too_long", "bad_amount", "unknown_account")],
     ]
     first, second, *refused = values(receipts, "reference")

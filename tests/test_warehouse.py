@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from bankspark import Bank
 from bankspark.plans.reports import monthly_payment_income
+from bankspark.sources.manifest import Manifest
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize, new_shared_folder, short_lived_intermediates
-from tests.support import NOON, arrow_table, stored, values, write_extracts
+from tests.support import NOON, arrow_table, live_files, stored, values, write_extracts
 
 
 def test_changes_to_several_tables_appear_together(spark, extracts, target):
@@ -61,9 +62,26 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, tmp_path, target):
     run.commit()
 
     assert stored(spark, target, "accounts", "status") == [None, None, "closed", None, None, None]
-    kept = {Path(file).name for file in run.bank.table("accounts").inputFiles() if "warehouse" not in file}
-    assert kept == {"from-1.parquet", "from-5.parquet"}
+    files = Manifest.published(spark, target).tables["accounts"]
+    assert {file.name for file in live_files(files) if file.parent == folder} == {"from-1.parquet", "from-5.parquet"}
     assert len(list(folder.iterdir())) == 3
+    assert "from-" not in str(files)
+
+    # Spoiled for the test: a retired file is never opened again.
+    (folder / "from-3.parquet").write_text("not Parquet")
+    run.merge("accounts", run.bank.accounts(), "account_id", balance=F.lit(7))
+    run.commit()
+    assert stored(spark, target, "accounts", "balance") == [7] * 6
+    files = Manifest.published(spark, target).tables["accounts"]
+    assert (len(files.paths), files.retired) == (1, {})
+
+
+def test_runs_that_add_nothing_do_not_lengthen_the_manifest(spark, extracts, target):
+    run = Run(spark, extracts(cards=[{}]), target)
+    for _ in range(3):
+        run.append_new("seen_cards", run.bank.cards(), "card_id")
+        run.commit()
+    assert len(Manifest.published(spark, target).tables["seen_cards"].paths) == 1
 
 
 def test_a_table_is_not_rewritten_and_appended_to_in_one_commit(spark, extracts, target):
