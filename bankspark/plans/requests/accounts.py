@@ -11,6 +11,7 @@ from bankspark.operators.claims import first_claims
 from bankspark.operators.joins import attach, flag_matches
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.balances import empty_accounts
+from bankspark.plans.cascades import delete_with_dependents
 from bankspark.plans.relations import sums_per_customer, transfer_counts
 from bankspark.plans.requests.intake import RequestRun
 from bankspark.sources.bank import Bank, Source
@@ -95,7 +96,8 @@ def screen_card_requests(bank: Bank, requests: DataFrame) -> DataFrame:
 def close_accounts(spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Close every account that bears a requested number: empty it, close its cards, reprice its fees.
 
-    Numbers are compared without trailing spaces. Returns one row per account closed.
+    Numbers are compared without trailing spaces. Returns one row per account closed so far, as it
+    was when first closed.
     """
     run = RequestRun(spark, source, target, "close_account", strict)
     number = F.rtrim("account_number")
@@ -109,9 +111,9 @@ def close_accounts(spark: SparkSession, source: str, target: str | None = None,
     receipts = attach(requests, accounts.groupBy("account_number").count(), "account_number")
     accepted = run.decide(receipts.select(*requests.columns, outcome.alias("outcome")), "closed")
     to_close = attach(accounts, accepted.select("account_number").distinct(), "account_number", "semi")
-    empty_accounts(run, "account_closures", to_close, "closed")
+    run.append_new("closed_accounts", empty_accounts(run, "account_closures", to_close, "closed"), "account_id")
     run.commit()
-    return run.bank.table("account_closures").select(
+    return run.bank.table("closed_accounts").select(
         "account_id", "old_status", "old_balance", *named(cards_closed="cards_changed"), "fees_repriced"
     )
 
@@ -135,3 +137,12 @@ def restricted_account_deletes(spark: SparkSession, source: Source) -> DataFrame
         .join(transfer_counts(bank), "account_id", "left")
         .select(*requested.columns, *zero_counts("transfer_count"), outcome.alias("outcome"))
     )
+
+
+def delete_accounts(spark: SparkSession, source: str, target: str, *, strict: bool = False) -> None:
+    """Delete the requested accounts that ``restricted_account_deletes`` allows, with all that depends on them."""
+    run = RequestRun(spark, source, target, "delete_account", strict)
+    decisions = restricted_account_deletes(spark, run.bank).select("account_id", "outcome")
+    receipts = attach(run.open_requests("account_id"), decisions, "account_id").fillna({"outcome": "missing_value"})
+    delete_with_dependents(run, "accounts", run.decide(receipts, "deletable").select("account_id"))
+    run.commit()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import named
 from bankspark.functions.dates import BUSINESS_DAY, day_of
+from bankspark.functions.money import or_zero
+from bankspark.operators.joins import attach
 from bankspark.operators.posting import post_movements
 from bankspark.operators.ranking import last_per_group
 from bankspark.operators.velocity import WITHDRAWAL_LIMIT, trailing_day_counts
@@ -15,6 +17,7 @@ from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
 
 POSTINGS = "card_postings"
+REFUSALS = "refused_movements"
 STATEMENTS = "statement_lines"
 STATEMENT_COLUMNS = ("source_account_id", "ts", "amount", "reference", "description")
 
@@ -22,20 +25,38 @@ STATEMENT_COLUMNS = ("source_account_id", "ts", "amount", "reference", "descript
 def post_card_movements(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Post the movements not yet posted to their cards in id order, refusing debits without funds.
 
-    A refused debit leaves the balance alone, so a later, smaller one can still pass. Returns the
-    outcome of every movement so far and the balance after it.
+    A refused debit leaves the balance alone, so a later, smaller one can still pass. A movement
+    that is delivered late takes its place by id, and those after it on its card are posted anew.
+    Returns the outcome of every movement so far and the balance after it.
     """
     run = Run(spark, source, target)
-    movements = run.not_yet_in(POSTINGS, run.bank.movements("card_id", "kind", "amount"), "movement_id")
-    postings = run.record(POSTINGS, post_movements(movements, run.bank.cards("balance")))
+    delivered, balances = run.bank.movements("card_id", "kind", "amount"), run.bank.cards("balance")
+    movements = run.not_yet_in(POSTINGS, delivered, "movement_id")
+    if has_history := POSTINGS in run.bank.table_names:
+        movements = materialize(movements)
+        overtaken = materialize(_overtaken(run.bank, movements))
+        movements = movements.unionByName(delivered.join(overtaken, "movement_id", "semi"))
+        undone = overtaken.groupBy("card_id").agg(F.sum("change").alias("undone"))
+        balances = balances.join(undone, "card_id", "left").withColumn("balance", F.col("balance") - or_zero("undone"))
+    postings = run.record(POSTINGS, post_movements(movements, balances))
     closing = last_per_group(postings.select("card_id", "movement_id", "balance_after"), "card_id", "movement_id")
     run.merge("cards", materialize(closing), "card_id", balance="balance_after")
     refused = postings.where(F.col("outcome").isin("refused", "unknown_card"))
-    run.append("refused_movements", refused.select("movement_id", "card_id", *named(reason="outcome")))
+    run.append(REFUSALS, refused.select("movement_id", "card_id", *named(reason="outcome")))
+    if has_history:
+        run.withdraw(POSTINGS, overtaken.select("movement_id"))
+        run.withdraw(REFUSALS, overtaken.select("movement_id"))
     run.commit()
     return run.bank.table(POSTINGS).select("movement_id", "card_id", "outcome", "balance_after")
 
 
+def _overtaken(bank: Bank, arrivals: DataFrame) -> DataFrame:
+    """The postings of known cards that belong after the first of the card's newly arrived movements."""
+    firsts = arrivals.groupBy("card_id").agg(F.min("movement_id").alias("first_id")).join(bank.cards(), "card_id")
+    later = attach(bank.table(POSTINGS), firsts, "card_id", "inner").where("movement_id > first_id")
+    return later.select("movement_id", "card_id", "change")
+
+
 def withdrawal_velocity_blocks(
     spark: SparkSession,
     source: str,
@@ -84,7 +105,8 @@ def statement_lines(
     """
     run = Run(spark, source, target)
     bank = run.bank
-    run.append_new(STATEMENTS, lines_for(bank, bank.transfers(*STATEMENT_COLUMNS), as_of), "transfer_id")
+    lines = lines_for(bank.accounts("balance"), bank.transfers(*STATEMENT_COLUMNS), as_of)
+    run.append_new(STATEMENTS, lines, "transfer_id")
     unmatched = bank.table("transfers").join(bank.accounts().toDF("source_account_id"), "source_account_id", "anti")
     unmatched = unmatched.select("transfer_id", "source_account_id").dropDuplicates(["transfer_id"])
     run.append_new("unmatched_transfers", unmatched, "transfer_id")
@@ -92,13 +114,13 @@ def statement_lines(
     return run.bank.table(STATEMENTS)
 
 
-def lines_for(bank: Bank, transfers: DataFrame, as_of: date) -> DataFrame:
+def lines_for(accounts: DataFrame, transfers: DataFrame, as_of: date) -> DataFrame:
     """Lines on the source account of a batch or stream of transfers, showing its stored balance.
 
     An undated transfer is stated on ``as_of``.
     """
     sourced = transfers.withColumnRenamed("source_account_id", "account_id")
-    return sourced.join(bank.accounts("balance"), "account_id").select(
+    return sourced.join(accounts, "account_id").select(
         "transfer_id",
         "account_id",
         F.coalesce(day_of("ts"), F.lit(as_of)).alias("statement_on"),

@@ -1,5 +1,5 @@
 WITH latest AS (
-    SELECT fee_id, change_id, new_status FROM row_changes WHERE entity = 'fee'
+    SELECT fee_id, change_id, new_status FROM row_changes WHERE entity = 'fee' AND new_status IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY fee_id ORDER BY change_id DESC) = 1
 )
 SELECT card_id, c.status AS old_status, count(*) FILTER (f.status = 'overdue') AS overdue_before,

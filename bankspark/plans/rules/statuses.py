@@ -7,12 +7,14 @@ from bankspark.functions.columns import named, status_is
 from bankspark.functions.money import zero_counts
 from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import flag_matches
+from bankspark.operators.ranking import last_per_group
 from bankspark.plans.rules.changes import latest_changes
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
 
 AUDIT_LOG = "audit_log"
+REFUSED_CHANGES = "refused_changes"
 AUDITED_COLUMNS = ("entity", "card_id", "fee_id", "changed_at", "old_status", "new_status")
 
 # Reactivating an account does not reactivate its cards.
@@ -20,34 +22,48 @@ CASCADING_STATUSES = ("blocked", "closed", "inactive")
 
 
 def merge_account_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the account updates not yet merged; those for unknown accounts are set aside.
+    """Merge the account updates not yet merged, each in its place by ``change_id``.
 
-    Returns every account as merged, with the number of its updates.
+    Updates for unknown accounts are set aside, and so are those that would leave no balance.
+    Returns every account as merged, with the number of all its updates so far.
     """
-    run = Run(spark, source, target)
+    run, log = Run(spark, source, target), "merged_account_changes"
     images = [f"{side}_{attribute}" for attribute in ("status", "amount", "closed_at") for side in ("old", "new")]
-    changes = flag_matches(run.bank.changes("account", "account_id", *images), run.bank.accounts(), "known_account")
-    changes = run.record_new("merged_account_changes", changes, "change_id")
-    run.append("unmatched_account_changes", changes.where(~F.col("known_account")).drop("known_account"))
+    new = flag_matches(run.bank.changes("account", "account_id", *images), run.bank.accounts(), "known_account")
+    new = run.record_new(log, new, "change_id")
+    run.append("unmatched_account_changes", new.where(~F.col("known_account")).drop("known_account"))
+    run.append(REFUSED_CHANGES, _refusals(new.where(F.col("known_account") & _clears_balance()), "null_balance"))
+    changes = new.withColumn("is_new", F.lit(True))
+    if log in run.bank.table_names:
+        changes = changes.unionByName(run.bank.table(log).withColumn("is_new", F.lit(False)))
     merged = apply_account_changes(run.bank.table("accounts"), changes)
     run.rewrite(
         "accounts",
-        affected=lambda accounts: accounts.join(changes.select("account_id").distinct(), "account_id", "semi"),
+        affected=lambda accounts: accounts.join(new.select("account_id").distinct(), "account_id", "semi"),
         change=lambda accounts: apply_account_changes(accounts, changes).drop("change_count"),
     )
     run.commit()
     return merged.select("account_id", "status", "balance", "closed_at", "change_count")
 
 
+def _clears_balance() -> Column:
+    return F.isnotnull("old_amount") & F.isnull("new_amount")
+
+
+def _refusals(changes: DataFrame, reason: str) -> DataFrame:
+    return changes.select("change_id", F.lit(reason).alias("reason"))
+
+
 def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Accounts after distinct changes in ``change_id`` order, with their ``change_count``.
 
-    A change sets only the values that it shows as different, nulls included. Receiving a closing
-    time closes the account.
+    A change sets only the values that it shows as different, and nothing at all if it would set
+    the balance to null. Receiving a closing time closes the account. The last change to set a value
+    is applied only if it ``is_new``, so that it undoes nothing that jobs have done since.
     """
 
     def last_set(value: Column, sets: Column) -> Column:
-        return F.max_by(F.struct(value.alias("value")), F.when(sets, F.col("change_id")))
+        return F.max_by(F.struct(value.alias("value"), "is_new"), F.when(sets & ~_clears_balance(), F.col("change_id")))
 
     def altered(attribute: str) -> Column:
         return ~F.col(f"old_{attribute}").eqNullSafe(F.col(f"new_{attribute}"))
@@ -60,7 +76,7 @@ def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     }
     net = changes.groupBy("account_id").agg(*named(change_count=F.count("*"), last=F.struct(*named(**last_values))))
     merged = {
-        column: F.when(F.isnotnull(f"last.{column}"), F.col(f"last.{column}.value")).otherwise(F.col(column))
+        column: F.when(F.col(f"last.{column}.is_new"), F.col(f"last.{column}.value")).otherwise(F.col(column))
         for column in last_values
     }
     rows = accounts.join(net, "account_id", "left").withColumns(merged)
@@ -68,7 +84,10 @@ def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def cascade_account_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Give cards the status of their primary account when that is blocked, closed or deactivated."""
+    """Give cards the status of their primary account when that is blocked, closed or deactivated.
+
+    Returns the latest such change of each card that ever had one.
+    """
     run = Run(spark, source, target)
     cascades = F.col("new_status").isin(*CASCADING_STATUSES)
     latest = latest_changes(run.bank, "account", "account_id", "new_status", where=cascades)
@@ -78,16 +97,22 @@ def cascade_account_status(spark: SparkSession, source: str, target: str | None
     cascaded = run.record("card_status_cascades", reached)
     run.merge("cards", cascaded, "card_id", status="new_status")
     run.commit()
-    return cascaded
+    return last_per_group(run.bank.table("card_status_cascades"), "card_id", "change_id")
 
 
 def block_cards_on_fee_change(
     spark: SparkSession, source: str, target: str | None = None, *, max_overdue: int = 5
 ) -> DataFrame:
-    """Apply each fee's latest status update, then block every card with more than ``max_overdue`` overdue fees."""
+    """Apply each fee's latest status update, then block every card with more than ``max_overdue`` overdue fees.
+
+    An update without a new status is refused and set aside.
+    """
     run = Run(spark, source, target)
     bank = run.bank
-    updates = run.record_new("handled_fee_statuses", latest_changes(bank, "fee", "fee_id", "new_status"), "change_id")
+    latest = latest_changes(bank, "fee", "fee_id", "new_status", where=F.isnotnull("new_status"))
+    updates = run.record_new("handled_fee_statuses", latest, "change_id")
+    refused = _refusals(bank.changes("fee", where=F.isnull("new_status")), "null_status")
+    run.append_new(REFUSED_CHANGES, refused, "change_id")
     fees = bank.fees("card_id", "status", status_is("overdue").alias("was_overdue"))
     delinquent = (
         merge_into(fees, updates, "fee_id", status="new_status")

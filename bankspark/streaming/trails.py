@@ -9,6 +9,7 @@ from bankspark.model.schemas import MONEY
 from bankspark.plans.rules.movements import STATEMENT_COLUMNS, lines_for
 from bankspark.plans.rules.statuses import AUDITED_COLUMNS, audit_rows, is_audited
 from bankspark.sources.bank import Bank
+from bankspark.sources.pruning import near_ids
 from bankspark.streaming.feeds import FeedStream, Pace
 from bankspark.streaming.tables import BatchLog
 
@@ -29,7 +30,8 @@ def stream_statement_lines(
     lines = BatchLog(spark, f"{stream.folder}/lines", STATEMENT_SCHEMA)
 
     def handle(transfers: DataFrame, batch: int) -> None:
-        lines.append(lines_for(Bank.open(spark, source), transfers, as_of), batch)
+        nearby = near_ids("account_id", transfers.select("source_account_id"))
+        lines.append(lines_for(Bank.open(spark, source).accounts("balance", where=nearby), transfers, as_of), batch)
 
     stream.for_each_batch(stream.read("transfers", *STATEMENT_COLUMNS), handle)
     return lines.rows().drop("batch")
