@@ -10,10 +10,12 @@ from bankspark.functions.money import or_zero
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.model.schemas import MONEY
 from bankspark.operators.posting import post_movements
+from bankspark.operators.ranking import last_per_group
 from bankspark.sources.bank import Bank
+from bankspark.sources.pruning import near_ids
 from bankspark.sources.scratch import materialize
 from bankspark.streaming.feeds import FeedStream, Pace
-from bankspark.streaming.tables import BatchLog, KeyedTable
+from bankspark.streaming.tables import BatchIndex, BatchLog, KeyedTable
 
 
 def stream_card_balances(
@@ -43,9 +45,8 @@ class CardLedger:
         ids = "movement_id bigint, card_id bigint"
         totals = f"closing_balance {MONEY}, posted_count bigint, refused_count bigint, last_id bigint"
         self._movements = BatchLog(spark, f"{folder}/movements", f"{ids}, kind string, amount {MONEY}")
-        self._postings = KeyedTable(
-            spark, f"{folder}/postings", f"{ids}, outcome string, change {MONEY}", ["movement_id"], snapshot_every=None
-        )
+        self._postings = BatchLog(spark, f"{folder}/postings", f"{ids}, outcome string, change {MONEY}")
+        self._highest_ids = BatchIndex(spark, f"{folder}/highest_ids", "bigint")
         self._refusals = KeyedTable(spark, f"{folder}/refusals", f"{ids}, outcome string", ["movement_id"])
         self._balances = KeyedTable(spark, f"{folder}/balances", f"card_id bigint, {totals}", ["card_id"])
 
@@ -66,8 +67,9 @@ class CardLedger:
         state = _advanced(state, undone, -1)
 
         posted = post_movements(arrivals.unionByName(replayed), state.select("card_id", "balance"))
-        self._postings.upsert(posted.drop("balance_after"), batch)
+        self._postings.append(posted.drop("balance_after"), batch)
         postings = self._postings.written_by(batch)
+        self._highest_ids.record(postings.agg(F.max("movement_id")).dropna(), batch)
 
         is_refused = F.col("outcome") == "refused"
         lifted = postings.where(~is_refused).join(undone.where(is_refused), "movement_id", "semi")
@@ -77,8 +79,9 @@ class CardLedger:
     def _state_before(self, cards: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
         """Each known card of the batch with its balance and counts so far, and its ``first_id`` in the batch."""
         firsts = arrivals.groupBy("card_id").agg(F.min("movement_id").alias("first_id"))
-        stored = self._balances.current(batch, lambda rows: rows.join(firsts, "card_id", "semi"))
-        state = firsts.join(cards, "card_id").join(stored, "card_id", "left")
+        nearby = near_ids("card_id", arrivals.select("card_id"))
+        stored = self._balances.current(batch, lambda rows: rows.where(nearby).join(firsts, "card_id", "semi"))
+        state = firsts.join(cards.where(nearby), "card_id").join(stored, "card_id", "left")
         return materialize(state.withColumn("balance", F.coalesce("closing_balance", "balance")))
 
     def _overtaken(self, state: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
@@ -86,15 +89,15 @@ class CardLedger:
         late = state.where(F.col("last_id") > F.col("first_id")).select("card_id", "first_id")
         (lowest_id,) = late.agg(F.min("first_id")).first()
         if lowest_id is None:
-            return self._movements.rows(before=0).drop("batch"), self._postings.current(before=0)
+            return self._movements.rows_of([]).drop("batch"), self._postings.rows_of([]).drop("batch")
+        batches = self._highest_ids.batches(batch, lambda marks: marks.where(F.col("mark") > lowest_id))
 
-        def after_first(history: DataFrame) -> DataFrame:
-            # The plain bound lets the scan skip the batches that hold only lower ids.
-            recent = history.where(F.col("movement_id") > lowest_id).join(late, "card_id")
-            return recent.where(F.col("movement_id") > F.col("first_id")).select(history.columns)
+        def after_first(log: BatchLog) -> DataFrame:
+            recent = log.rows_of(batches).where(F.col("movement_id") > lowest_id)
+            return recent.join(late, "card_id").where("movement_id > first_id").select(recent.columns)
 
-        movements = after_first(self._movements.rows(before=batch)).drop("batch")
-        return movements, materialize(self._postings.current(batch, after_first))
+        postings = last_per_group(after_first(self._postings), "movement_id", "batch")
+        return after_first(self._movements).drop("batch"), materialize(postings.drop("batch"))
 
 
 def _advanced(state: DataFrame, postings: DataFrame, direction: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.money import total
 from bankspark.model.schemas import TOTAL
 from bankspark.sources.bank import Bank
+from bankspark.sources.pruning import near_ids
 from bankspark.streaming.feeds import FeedStream, Pace
 from bankspark.streaming.tables import KeyedTable
 
@@ -28,7 +29,8 @@ def stream_fee_settlement(
     status = F.when(F.col("paid_total") >= F.col("total_amount"), "paid").otherwise(F.col("status"))
 
     def handle(changed: DataFrame, batch: int) -> None:
-        fees = Bank.open(spark, source).fees("total_amount", "status")
+        nearby = near_ids("fee_id", changed.select("fee_id"))
+        fees = Bank.open(spark, source).fees("total_amount", "status", where=nearby)
         settlements.upsert(changed.join(fees, "fee_id").select(*changed.columns, status.alias("status")), batch)
 
     stream.for_each_batch(paid_so_far, handle)

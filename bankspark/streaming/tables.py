@@ -1,9 +1,10 @@
 """Parquet tables that streams write one batch at a time. Batches count from 0, and each writes once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankspark.operators.ranking import last_per_group
 from bankspark.sources.bank import read_parquet
@@ -30,7 +31,10 @@ class BatchLog:
 
     def rows(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of a range of batches, by default all, with their ``batch``."""
-        batches = range(since, self.next_batch() if before is None else before)
+        return self.rows_of(range(since, self.next_batch() if before is None else before))
+
+    def rows_of(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, with their ``batch``. No other batch's folder is touched."""
         schema = f"{self._schema}, batch bigint"
         if not batches:
             return read_parquet(self._spark, schema, [])
@@ -52,10 +56,10 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: list[str], snapshot_every: int | None = SNAPSHOT_EVERY
+        self, spark: SparkSession, path: str, schema: str, keys: list[str], snapshot_every: int | None = None
     ):
         self._log = BatchLog(spark, path, schema)
-        self._keys, self._snapshot_every = keys, snapshot_every
+        self._keys, self._snapshot_every = keys, snapshot_every or SNAPSHOT_EVERY
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         if batch > 0 and self._last_snapshot(batch) == batch:
@@ -78,4 +82,19 @@ class KeyedTable:
         return rows.drop("batch")
 
     def _last_snapshot(self, batch: int) -> int:
-        return batch // self._snapshot_every * self._snapshot_every if self._snapshot_every else 0
+        return batch // self._snapshot_every * self._snapshot_every
+
+
+class BatchIndex:
+    """A few marks per batch, such as the days it has rows of, by which later batches find the ones they need."""
+
+    def __init__(self, spark: SparkSession, path: str, mark_type: str):
+        self._marks = KeyedTable(spark, path, f"mark {mark_type}, marked_batch bigint", ["mark", "marked_batch"])
+
+    def record(self, marks: DataFrame, batch: int) -> None:
+        self._marks.upsert(marks.toDF("mark").withColumn("marked_batch", F.lit(batch).cast("bigint")), batch)
+
+    def batches(self, before: int, wanted: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """The earlier batches that have a ``mark`` among the rows that ``wanted`` keeps."""
+        marked = self._marks.current(before, wanted).select("marked_batch").distinct()
+        return sorted(batch for (batch,) in marked.collect())

@@ -1,7 +1,5 @@
 """Limits on the number of withdrawals, over a stream of movements."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from bankspark.model.schemas import TIME, TOTAL
 from bankspark.operators.joins import attach
 from bankspark.operators.velocity import WITHDRAWAL_LIMIT, trailing_day_counts
 from bankspark.streaming.feeds import FeedStream, Pace
-from bankspark.streaming.tables import BatchLog, KeyedTable
+from bankspark.streaming.tables import BatchIndex, BatchLog, KeyedTable
 
 WITHDRAWAL_SCHEMA = f"movement_id bigint, card_id bigint, ts {TIME}, day date"
 
@@ -26,13 +24,15 @@ def stream_velocity_blocks(
     """
     stream = FeedStream(spark, source, target, "velocity_blocks", pace)
     history = BatchLog(spark, f"{stream.folder}/withdrawals", WITHDRAWAL_SCHEMA)
+    days = BatchIndex(spark, f"{stream.folder}/days", "date")
     blocks = KeyedTable(spark, f"{stream.folder}/blocks", f"card_id bigint, blocked_at {TIME}", ["card_id"])
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        history.append(arrivals.withColumn("day", day_of("ts")), batch)
+        history.append(arrivals.withColumn("day", day_of("ts")).sortWithinPartitions("day"), batch)
         withdrawals = history.written_by(batch)
+        days.record(withdrawals.select("day").distinct(), batch)
         if batch > 0:
-            withdrawals = withdrawals.unionByName(_on_neighboring_days(history.rows(before=batch), withdrawals))
+            withdrawals = withdrawals.unionByName(_on_neighboring_days(history, days, withdrawals, batch))
         too_fast = trailing_day_counts(withdrawals).where(F.col("trailing_count") >= limit)
         found = too_fast.groupBy("card_id").agg(F.min("ts").alias("found_at"))
         compared = found.join(blocks.current(batch), "card_id", "left")
@@ -43,15 +43,14 @@ def stream_velocity_blocks(
     return blocks.current()
 
 
-def _on_neighboring_days(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored withdrawals that can share a 24-hour window with an arrival."""
-    first_day, last_day = arrivals.agg(F.min("day"), F.max("day")).first()
-    if first_day is None:
-        return arrivals
-    days = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
-    in_range = history.where(F.col("day").between(first_day - timedelta(1), last_day + timedelta(1)))
-    wanted = arrivals.select("card_id", days).distinct()
-    return attach(in_range, wanted, ["card_id", "day"], "semi").select(arrivals.columns)
+def _on_neighboring_days(history: BatchLog, days: BatchIndex, arrivals: DataFrame, batch: int) -> DataFrame:
+    """The stored withdrawals that can share a 24-hour window with an arrival, from the batches that have such days."""
+    neighbors = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
+    wanted = arrivals.select("card_id", neighbors).distinct()
+    (wanted_days,) = wanted.agg(F.collect_set("day")).first()
+    stored = history.rows_of(days.batches(batch, lambda marks: marks.where(F.col("mark").isin(wanted_days))))
+    on_those_days = stored.where(F.col("day").isin(wanted_days))
+    return attach(on_those_days, wanted, ["card_id", "day"], "semi").select(arrivals.columns)
 
 
 def stream_daily_withdrawal_limits(

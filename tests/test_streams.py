@@ -1,5 +1,6 @@
 """Streams that get their rows shuffled and in several batches, and are stopped on the way."""
 
+import os
 import random
 import shutil
 import time
@@ -11,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from bankspark import streaming
+from bankspark.sources.pruning import ID_RUN_BITS, near_ids
 from bankspark.streaming.balances import CardLedger
 from bankspark.streaming.feeds import Pace
-from bankspark.streaming.tables import KeyedTable
-from tests.support import NOON, arrow_table, assert_equals_sql, values
+from bankspark.streaming.tables import BatchLog, KeyedTable
+from tests.support import NOON, arrow_table, assert_equals_sql, frame, plan_of, values
 
 FEED_OF = {
     "stream_card_balances": "card_movements",
@@ -107,3 +109,37 @@ def test_a_keyed_table_carries_old_keys_into_each_snapshot(spark, target):
         assert values(table.current(), "value") == [*range(batch + 1), batch]
     assert table.written_by(2).count() == 4
     assert values(table.current(before=2), "value") == [0, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "expected"),
+    [
+        ("stream_velocity_blocks", {"limit": 2}, [(1, NOON + timedelta(20))]),
+        ("stream_card_balances", {}, [(1, 1, 5, 1)]),
+    ],
+)
+def test_a_batch_reads_no_more_as_the_stream_ages(spark, extracts, tmp_path, monkeypatch, name, options, expected):
+    inbox = with_empty_feed(extracts(cards=[{"balance": 50}]), "card_movements", tmp_path / "source")
+    on_time = [{"movement_id": 10 * number, "ts": NOON + timedelta(5 * number)} for number in range(5)]
+    late = {"movement_id": 35, "ts": NOON + timedelta(20, hours=-1), "amount": 9}
+    for number, row in enumerate([*on_time, late]):
+        pq.write_table(arrow_table("card_movements", [row]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (time.time() - 60 + number,) * 2)
+
+    batches_read, rows_of = [], BatchLog.rows_of
+    monkeypatch.setattr(BatchLog, "rows_of", lambda log, batches: batches_read.append(batches) or rows_of(log, batches))
+    monkeypatch.setattr("bankspark.streaming.tables.SNAPSHOT_EVERY", 2)
+    result = getattr(streaming, name)(spark, str(inbox.parent), pace=Pace(files_per_batch=1), **options)
+    assert result.collect() == expected
+    assert max(map(len, batches_read)) <= 2
+
+
+def test_a_batch_skips_the_runs_of_ids_that_it_does_not_name(spark, tmp_path, monkeypatch):
+    spark.range(0, 40 << ID_RUN_BITS, 1 << 10, numPartitions=40).write.parquet(str(tmp_path / "table"))
+    ids = [1 << 10, 3 << 10, 20 << ID_RUN_BITS, 39 << ID_RUN_BITS]
+    table, batch = spark.read.parquet(str(tmp_path / "table")), frame(spark, "id long", list(zip([*ids, None])))
+    nearby = table.where(near_ids("id", batch))
+    assert values(nearby, "id") == sorted([*ids, 2 << 10])
+    assert "PushedFilters: [Or(" in plan_of(nearby)
+    monkeypatch.setattr("bankspark.sources.pruning.MAX_RANGES", 2)
+    assert set(ids) < set(values(table.where(near_ids("id", batch)), "id")) < set(values(table, "id"))
