@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankspark.operators.joins import union_all
+from bankspark.operators.components import connected_components
+from bankspark.operators.joins import attach, union_all
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.sources.scratch import materialize
 
@@ -29,22 +30,19 @@ def grant_in_order(claims: DataFrame, order: str, keys: list[str], queue_rows: i
     """The claims that succeed when each needs all of its keys to be free.
 
     A refused claim reserves nothing, so one refusal can let a later claim through, which blocks
-    a third, and so on. Each pass grants, in parallel, every claim that is the earliest on all of
-    its keys, and drops those they block. That settles all but such chains. The first
-    ``queue_rows`` claims left depend on nothing else, so one task takes them in turn, and passes
-    repeat until no claim is open.
+    a third, and so on. A first pass grants, in parallel, every claim that is the earliest on all of
+    its keys, and drops those they block. That settles all but such chains. Chains that share no key
+    are then served side by side, each in turn and ``queue_rows`` claims at a time, until none is open.
     """
-    granted = []
     claims = claims.select(order, *keys)
-    while True:
-        granted.append(materialize(earliest_on_all_keys(claims, order, keys)))
-        claims = materialize(_not_blocked(claims, granted[-1], keys))
-        open_count = claims.count()
-        if open_count > 0:
-            granted.append(materialize(_serve_queue(claims, order, keys, queue_rows)))
-        if open_count <= queue_rows:
-            return union_all(granted)
+    granted = [materialize(earliest_on_all_keys(claims, order, keys))]
+    claims = materialize(_not_blocked(claims, granted[-1], keys))
+    while not claims.isEmpty():
+        if "chain" not in claims.columns:
+            claims = materialize(_with_chains(claims, order, keys))
+        granted.append(materialize(_serve_chains(claims, order, keys, queue_rows)))
         claims = materialize(_not_blocked(claims, granted[-1], keys))
+    return union_all(granted)
 
 
 def earliest_on_all_keys(claims: DataFrame, order: str, keys: list[str]) -> DataFrame:
@@ -61,17 +59,28 @@ def _not_blocked(claims: DataFrame, granted: DataFrame, keys: list[str]) -> Data
     return claims
 
 
-def _serve_queue(claims: DataFrame, order: str, keys: list[str], queue_rows: int) -> DataFrame:
-    numbered = OrderedGroups.of(claims, None, order).with_row_number("place").rows
-    queue = numbered.where(F.col("place") <= queue_rows).drop("place")
-    return queue.repartition(1).sortWithinPartitions(order).mapInArrow(partial(_serve, keys=keys), queue.schema)
+def _with_chains(claims: DataFrame, order: str, keys: list[str]) -> DataFrame:
+    """Add a ``chain`` that is the same for all claims connected through shared keys."""
+    links = union_all(
+        attach(claims, claims.groupBy(key).agg(F.min(order).alias("first")), key).select(order, "first") for key in keys
+    )
+    return claims.join(connected_components(links).toDF(order, "chain"), order)
+
+
+def _serve_chains(claims: DataFrame, order: str, keys: list[str], queue_rows: int) -> DataFrame:
+    numbered = OrderedGroups.of(claims, "chain", order).with_row_number("place")
+    queues = numbered.rows.where(F.col("place") <= queue_rows).drop("place")
+    in_turn = queues.repartition(numbered.partitions, "chain").sortWithinPartitions("chain", order)
+    return in_turn.mapInArrow(partial(_serve, keys=keys), queues.schema).drop("chain")
 
 
 def _serve(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    taken = set()
+    serving, taken = None, set()
     for batch in batches:
         wins = []
-        for claim in batch.select(keys).to_pylist():
+        for chain, claim in zip(batch["chain"].to_pylist(), batch.select(keys).to_pylist()):
+            if chain != serving:
+                serving, taken = chain, set()
             wins.append(taken.isdisjoint(claim.items()))
             if wins[-1]:
                 taken.update(claim.items())

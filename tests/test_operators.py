@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankspark.model.schemas import MONEY
+from bankspark.operators import claims as claims_module
 from bankspark.operators import ordered
 from bankspark.operators.changes import merge_into, new_rows, with_new_ids
 from bankspark.operators.claims import grant_in_order
@@ -189,6 +190,15 @@ def test_claims_are_granted_as_if_taken_one_by_one(spark, queue_rows):
     assert values(granted, "id", "a", "b") == expected
 
 
+def test_independent_chains_of_claims_are_served_side_by_side(spark, monkeypatch):
+    served, serve = [], claims_module._serve_chains
+    monkeypatch.setattr(claims_module, "_serve_chains", lambda *given: served.append(serve(*given)) or served[-1])
+    chains = [(100 * n + own, f"{own}-{n // 2}", f"{own}-{(n + 1) // 2}") for own in range(50) for n in range(8)]
+    granted = grant_in_order(frame(spark, "id long, a string, b string", chains), "id", ["a", "b"], queue_rows=8)
+    assert values(granted, "id") == [100 * n + chain for n in (0, 2, 4, 6) for chain in range(50)]
+    assert len(served) == 1 and largest_task_share(served[0]) < 0.5
+
+
 def test_merge_sets_nulls_and_leaves_other_rows(spark):
     table = frame(spark, "id int, status string", [(1, "a"), (2, "b"), (3, "c")])
     updates = frame(spark, "id int, new string", [(1, None), (2, "x"), (9, "y")])
