@@ -1,11 +1,13 @@
 """Grouping cards by how they are used."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from decimal import Decimal
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import look_up
+from bankspark.functions.columns import named
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
@@ -13,15 +15,26 @@ from bankspark.sources.scratch import materialize
 KINDS = DEBIT_KINDS + CREDIT_KINDS
 SHARES = [f"{kind}_share" for kind in KINDS]
 
-# k-means can settle in a poor optimum. It is restarted until all segments are in use and they
-# leave at most this share of the cards' spread unexplained; failing that, the best run is kept.
-UNEXPLAINED_TARGET = 0.5
-MAX_STARTS = 8
+# k-means can settle in a poor optimum, so it is started up to this many times.
+STARTS = 8
+
+# With fewer cards, how much the segments explain says little, and nothing is demanded of it.
+MIN_CARDS_TO_JUDGE = 500
+
+Centers = list[list[float]]
+
 
+class WeakSegments(Exception):
+    """No run of k-means found segments that explain as much as was asked for."""
 
-def card_usage_segments(spark: SparkSession, source: Source, *, segments: int = 4) -> DataFrame:
+
+def card_usage_segments(
+    spark: SparkSession, source: Source, *, segments: int = 4, max_unexplained: Decimal = Decimal("0.5")
+) -> DataFrame:
     """Each card's shares of purchases, withdrawals, refunds and repayments, and its k-means segment.
 
+    All segments are used if there are that many distinct points. They leave at most the share
+    ``max_unexplained`` of the cards' spread, or else the job fails with the best figure it reached.
     Segments are numbered from the one that purchases most, so that numbers compare between runs.
     """
     kind = F.col("kind")
@@ -30,26 +43,47 @@ def card_usage_segments(spark: SparkSession, source: Source, *, segments: int =
     cards = materialize(movements.groupBy("card_id").agg(F.count("*").alias("movement_count"), *shares))
 
     # Many cards have the same shares, so the model learns from distinct points weighted by their cards.
-    assemble = VectorAssembler(inputCols=SHARES, outputCol="features").transform
-    points = assemble(cards.groupBy(SHARES).agg(F.count("*").alias("cards")))
-    spread = F.count("*") * sum(F.var_pop(share) for share in SHARES)
-    distinct_points, total_spread = cards.agg(F.count_distinct(*SHARES), spread).first()
-    if distinct_points < 2:
+    points = cards.groupBy(SHARES).agg(F.count("*").alias("cards"))
+    card_count, distinct_points, spread = cards.agg(F.count("*"), F.count_distinct(*SHARES), _spread()).first()
+    if min(segments, distinct_points) < 2:
         return cards.withColumn("segment", F.lit(0))
 
-    model = _fit(points, min(segments, distinct_points), UNEXPLAINED_TARGET * total_spread)
-    centers = [center.tolist() for center in model.clusterCenters()]
-    ranked = sorted(range(len(centers)), key=lambda cluster: centers[cluster], reverse=True)
-    segment = look_up({cluster: number for number, cluster in enumerate(ranked)}, "prediction")
-    return model.transform(assemble(cards)).select(*cards.columns, segment.alias("segment"))
-
-
-def _fit(points: DataFrame, segments: int, target_cost: float) -> KMeansModel:
-    tried = []
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, tol=1e-3, weightCol="cards").fit(points)
-        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
-        if unused == 0 and model.summary.trainingCost <= target_cost:
-            return model
-        tried.append((unused, model.summary.trainingCost, seed, model))
-    return min(tried)[-1]
+    unexplained = []
+    for seed in range(STARTS):
+        centers = _fit(points, min(segments, distinct_points), seed)
+        segmented = cards.withColumn("segment", _nearest(centers)["segment"])
+        within = segmented.groupBy("segment").agg(_spread().alias("spread")).agg(F.sum("spread")).first()[0]
+        unexplained.append(within / spread)
+        if unexplained[-1] <= max_unexplained or card_count < MIN_CARDS_TO_JUDGE:
+            return segmented
+    raise WeakSegments(f"{segments} segments leave {min(unexplained):.3f} of the spread, more than {max_unexplained}")
+
+
+def _spread() -> Column:
+    """Aggregate: the sum of squared distances from the cards' points to their mean."""
+    return F.count("*") * sum(F.var_pop(share) for share in SHARES)
+
+
+def _fit(points: DataFrame, segments: int, seed: int) -> Centers:
+    features = VectorAssembler(inputCols=SHARES, outputCol="features").transform(points)
+    model = KMeans(k=segments, seed=seed, tol=1e-3, weightCol="cards").fit(features)
+    return with_all_in_use(points, [center.tolist() for center in model.clusterCenters()], segments)
+
+
+def with_all_in_use(points: DataFrame, centers: Centers, segments: int) -> Centers:
+    """Replace each missing or unused center by the point that is served worst, which it then keeps for good."""
+    while True:
+        centers = sorted(centers, reverse=True)
+        nearest = points.select(_nearest(centers).alias("nearest"), F.array(*SHARES).alias("point"))
+        farthest = F.max(F.struct("nearest.distance", "point"))
+        used, worst = nearest.agg(F.collect_set("nearest.segment"), farthest).first()
+        if len(used) == segments:
+            return centers
+        centers = [*(centers[segment] for segment in used), worst.point]
+
+
+def _nearest(centers: Centers) -> Column:
+    """The squared ``distance`` to the nearest center, and that center's number as ``segment``."""
+    distances = (sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, center)) for center in centers)
+    options = (F.struct(*named(distance=distance, segment=F.lit(number))) for number, distance in enumerate(distances))
+    return F.array_min(F.array(*options))

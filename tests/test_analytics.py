@@ -5,11 +5,13 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from bankspark.plans import analytics
-from bankspark.plans.analytics.segments import KINDS, SHARES
+from bankspark.plans.analytics import segments
+from bankspark.plans.analytics.segments import KINDS, SHARES, WeakSegments, with_all_in_use
 from tests.support import NOON, duckdb_over, values, write_extracts
 
 
@@ -109,6 +111,18 @@ def test_each_distinct_point_gets_a_segment_while_there_are_enough(spark, extrac
     assert max(sizes.values()) == 201
 
 
+def test_unused_and_missing_centers_are_moved_onto_points(spark):
+    corners = [[float(kind == other) for other in KINDS] for kind in KINDS]
+    centers = with_all_in_use(spark.createDataFrame(corners, SHARES), [[0.25] * 4, [9.0] * 4], 4)
+    assert len({tuple(min(centers, key=lambda center: math.dist(center, corner))) for corner in corners}) == 4
+
+
+def test_segments_that_explain_too_little_are_refused(spark, small, monkeypatch):
+    monkeypatch.setattr(segments, "STARTS", 2)
+    with pytest.raises(WeakSegments, match=r"4 segments leave 0\.\d+ of the spread, more than 0.01"):
+        analytics.card_usage_segments(spark, small, max_unexplained=Decimal("0.01"))
+
+
 def test_the_forecast_continues_a_trend_and_nets_out_scheduled_payments(spark, extracts):
     paid = [
         {"fee_id": fee, "amount": share * month, "paid_at": datetime(2025, month, 5)}
