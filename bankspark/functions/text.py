@@ -11,6 +11,9 @@ from bankspark.functions.columns import ColumnOrName
 # Latin, Greek and Cyrillic letters with accents all lie below this code point.
 _ACCENTED_LETTERS_END = 0x2000
 
+# Unicode's blocks of combining diacritics. Other marks, such as the vowel signs of Indic scripts, are no accents.
+_ACCENTS = r"[\u0300-\u036F\u1AB0-\u1AFF\u1DC0-\u1DFF\u20D0-\u20FF\uFE20-\uFE2F]"
+
 
 def folded(text: ColumnOrName) -> Column:
     """The text in lower case, without outer spaces. Accents stay."""
@@ -21,7 +24,7 @@ def collation_key(text: ColumnOrName) -> Column:
     """A key that is equal for texts that differ only in case, accents or trailing spaces."""
     lowered = F.lower(F.rtrim(text))
     accented, plain = _accent_table()
-    unaccented = F.regexp_replace(F.translate(lowered, accented, plain), r"\p{M}", "")
+    unaccented = F.regexp_replace(F.translate(lowered, accented, plain), _ACCENTS, "")
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, lowered).otherwise(unaccented)
 

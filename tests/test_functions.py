@@ -89,6 +89,10 @@ def test_collation_ignores_case_accents_and_trailing_spaces_only(evaluate):
     assert keys == ["pena", "pena", "pena", " pena", "nguyen", "αλφα", None]
 
 
+def test_collation_keeps_vowel_signs(evaluate):
+    assert evaluate(collation_key("text"), "text string", [("कमल",), ("कमला",)]) == ["कमल", "कमला"]
+
+
 def test_padding_never_cuts_a_number(evaluate):
     assert evaluate(zero_padded(F.col("n"), 3), "n bigint", [(1,), (10,), (1000,)]) == ["001", "010", "1000"]
 
