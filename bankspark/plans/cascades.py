@@ -13,6 +13,7 @@ from bankspark.operators.joins import union_all
 from bankspark.sources.run import DELETED_ROWS, Run
 
 REKEYED_ROWS = "rekeyed_rows"
+MERGED_ROWS = "merged_rows"
 
 
 def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
@@ -78,18 +79,34 @@ def rekey_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
 
     Every change is logged in ``REKEYED_ROWS`` under the row's key as it was.
     """
+    _change_ids(run, {table: [key_of(table)], **_references_to(table)}, mapping, REKEYED_ROWS)
+
+
+def merge_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
+    """Remove a table's rows with an ``old_id``, and point all that refers to them to the ``new_id``.
+
+    Every removed and moved row is logged in ``MERGED_ROWS``.
+    """
+    _change_ids(run, _references_to(table), mapping, MERGED_ROWS)
+    run.append(MERGED_ROWS, mapping.select(*named(table_name=F.lit(table), row_id="old_id"), "old_id", "new_id"))
+    run.withdraw(table, mapping.select(F.col("old_id").alias(key_of(table))))
+
+
+def _references_to(table: str) -> dict[str, list[str]]:
+    columns = {name: [key for key, parent in parents_of(name).items() if parent == table] for name in RECORD_TABLES}
+    return {name: keys for name, keys in columns.items() if keys}
+
+
+def _change_ids(run: Run, columns: dict[str, list[str]], mapping: DataFrame, log: str) -> None:
     holders = []
-    for name in RECORD_TABLES:
-        foreign_keys = [column for column, parent in parents_of(name).items() if parent == table]
-        columns = [key_of(name)] if name == table else foreign_keys
-        if columns:
-            new_ids = {column: mapping.withColumnRenamed("old_id", column) for column in columns}
-            run.rewrite(name, partial(_naming_any, new_ids), partial(_with_ids, new_ids))
-        for column in columns:
+    for name in columns:
+        new_ids = {column: mapping.withColumnRenamed("old_id", column) for column in columns[name]}
+        run.rewrite(name, partial(_naming_any, new_ids), partial(_with_ids, new_ids))
+        for column in columns[name]:
             holder = named(table_name=F.lit(name), row_id=key_of(name), old_id=column)
             holders.append(run.bank.table(name).select(holder))
     changes = union_all(holders).join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id")
-    run.append(REKEYED_ROWS, changes.dropDuplicates(["table_name", "row_id", "new_id"]))
+    run.append(log, changes.dropDuplicates(["table_name", "row_id", "new_id"]))
 
 
 def _with_ids(new_ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading extracts and checking tables against the declared constraints."""
+"""Loading extracts and deliveries, checking tables against the declared constraints, and merging duplicates."""
 
 from bankspark.plans.quality.checks import (
     check_violations,
@@ -7,13 +7,17 @@ from bankspark.plans.quality.checks import (
     null_violations,
     orphan_rows,
 )
+from bankspark.plans.quality.deliveries import ingest_delivery
 from bankspark.plans.quality.load import load_bank_tables
+from bankspark.plans.quality.merges import merge_duplicate_customers
 
 __all__ = [
     "check_violations",
     "domain_violations",
     "duplicate_keys",
+    "ingest_delivery",
     "load_bank_tables",
+    "merge_duplicate_customers",
     "null_violations",
     "orphan_rows",
 ]

@@ -27,6 +27,7 @@ from bankspark.plans.requests.payments import (
     process_payments,
     record_cash_payments,
 )
+from bankspark.plans.requests.queue import run_request_queue
 
 __all__ = [
     "apply_fixed_discounts",
@@ -42,6 +43,7 @@ __all__ = [
     "process_payments",
     "record_cash_payments",
     "restricted_account_deletes",
+    "run_request_queue",
     "screen_customer_deletions",
     "screen_new_accounts",
     "screen_new_cards",

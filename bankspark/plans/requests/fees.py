@@ -46,6 +46,13 @@ def fee_quotes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def record_quotes(spark: SparkSession, source: str, target: str, *, strict: bool = False) -> None:
+    """Keep the ``fee_quotes`` as receipts, so that a quote stands when the tariff changes."""
+    run = RequestRun(spark, source, target, "quote", strict)
+    run.decide(run.not_yet_in(run.receipts_table, fee_quotes(spark, run.bank), "request_id"), "quoted")
+    run.commit()
+
+
 def issue_fees_with_tier_discount(
     spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that draw the consequences of new payments, movements, transfers and row changes."""
 
+from bankspark.plans.rules.change_feed import apply_change_feed
 from bankspark.plans.rules.movements import post_card_movements, statement_lines, withdrawal_velocity_blocks
 from bankspark.plans.rules.payments import credit_fee_bills, log_settled_payments, settle_covered_fees
 from bankspark.plans.rules.repricing import (
@@ -16,6 +17,7 @@ from bankspark.plans.rules.statuses import (
 )
 
 __all__ = [
+    "apply_change_feed",
     "audit_status_changes",
     "block_cards_on_fee_change",
     "cascade_account_status",

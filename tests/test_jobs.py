@@ -72,8 +72,8 @@ EFFECTS = {
     + inserted(
         "payments",
         "recorded",
-        f"""{NEW_PAYMENT}, f.customer_id, c.account_id, r.fee_id, 'fee' AS payment_type, pay_method, reference,
-        employee_code""",
+        f"""{NEW_PAYMENT}, f.customer_id, coalesce(c.account_id, -1) AS account_id, r.fee_id, 'fee' AS payment_type,
+        pay_method, reference, employee_code""",
         "JOIN fees f ON f.fee_id = r.fee_id LEFT JOIN cards c ON c.card_id = f.card_id",
     )
     + "UPDATE fees SET status = 'paid' WHERE fee_id IN (SELECT fee_id FROM result WHERE status_before = 'pending')",
@@ -120,6 +120,16 @@ EFFECTS = {
         FROM result WHERE table_name = '{table}' AND row_id = {table[:-1]}_id;"""
         for table in ("customers", "accounts", "cards", "fees", "payments")
     ),
+    "merge_duplicate_customers": "DELETE FROM customers WHERE customer_id IN (SELECT old_customer_id FROM result);"
+    + "".join(
+        f"""UPDATE {table} SET customer_id = survivor_id
+        FROM result WHERE table_name = '{table}' AND row_id = {table[:-1]}_id;"""
+        for table in ("accounts", "cards", "fees", "payments")
+    ),
+    "apply_change_feed": """
+        UPDATE cards SET status = r.status FROM result r WHERE table_name = 'cards' AND row_id = card_id;
+        UPDATE fees SET status = r.status, base_amount = r.base_amount, total_amount = r.total_amount
+        FROM result r WHERE table_name = 'fees' AND row_id = fee_id""",
     "post_card_movements": """
         UPDATE cards SET balance = closing
         FROM (SELECT card_id, arg_max(balance_after, movement_id) AS closing FROM result GROUP BY 1) r
@@ -136,8 +146,8 @@ EFFECTS = {
     "cascade_account_status": copied("cards", "card_id", status="new_status"),
     "block_cards_on_fee_change": copied("cards", "card_id", status="'blocked'")
     + """UPDATE fees SET status = latest
-        FROM (SELECT fee_id, arg_max_null(new_status, change_id) AS latest FROM row_changes
-            WHERE entity = 'fee' GROUP BY 1) r
+        FROM (SELECT fee_id, arg_max(new_status, change_id) AS latest FROM row_changes
+            WHERE entity = 'fee' AND new_status IS NOT NULL GROUP BY 1) r
         WHERE r.fee_id = fees.fee_id""",
     "reprice_fees_on_balance_change": copied("fees", "fee_id", total_amount="new_total"),
     "reprice_fees_on_discount_change": copied("fees", "fee_id", total_amount="new_total"),
@@ -204,7 +214,14 @@ SIDE_TABLES = {
     "merge_account_changes": {
         "unmatched_account_changes": """
             SELECT DISTINCT change_id, account_id, COLUMNS('^(old|new)_(status|amount|closed_at)$')
-            FROM row_changes ANTI JOIN accounts USING (account_id) WHERE entity = 'account'"""
+            FROM row_changes ANTI JOIN accounts USING (account_id) WHERE entity = 'account'""",
+        "refused_changes": """
+            SELECT DISTINCT change_id, 'null_balance' FROM row_changes SEMI JOIN accounts USING (account_id)
+            WHERE entity = 'account' AND old_amount IS NOT NULL AND new_amount IS NULL""",
+    },
+    "block_cards_on_fee_change": {
+        "refused_changes": """
+            SELECT DISTINCT change_id, 'null_status' FROM row_changes WHERE entity = 'fee' AND new_status IS NULL"""
     },
     "monthly_report_snapshots": {
         "fee_total_report": "SELECT DISTINCT snapshot_on, bank_fee_total FROM result",
