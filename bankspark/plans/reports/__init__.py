@@ -51,6 +51,7 @@ from bankspark.plans.reports.fees import (
 )
 from bankspark.plans.reports.history import (
     card_status_periods,
+    current_status_names,
     payment_history_by_quarter,
     payment_status_timeline,
     reconcile_payment_history,
@@ -70,6 +71,7 @@ from bankspark.plans.reports.receivables import (
     bill_payment_allocation,
     double_billed_periods,
     fee_aging_report,
+    loan_roll_rates,
     loan_vintage_arrears,
 )
 
@@ -86,6 +88,7 @@ __all__ = [
     "cards_with_fees",
     "completed_payments_by_card_type",
     "current_month_billing_detail",
+    "current_status_names",
     "customer_base_by_type",
     "customer_card_holdings",
     "customer_credit_exposure",
@@ -115,6 +118,7 @@ __all__ = [
     "latest_fees",
     "latest_fees_with_discounts",
     "leaderboards",
+    "loan_roll_rates",
     "loan_vintage_arrears",
     "monthly_account_statements",
     "monthly_payment_income",

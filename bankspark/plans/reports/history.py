@@ -1,4 +1,4 @@
-"""Reports on the trail of updates to payments and cards."""
+"""Reports on statuses, and on the trail of updates to payments and cards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,22 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import labels_where, named
 from bankspark.functions.dates import day_of
 from bankspark.functions.money import zero_counts
+from bankspark.operators.joins import union_all
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.relations import sums
 from bankspark.sources.bank import Bank, Source
 
 
+def current_status_names(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored status of every fee and card with its display name, which is null if the status has none."""
+    bank = Bank.open(spark, source)
+    records = union_all(
+        bank.rows(name, "status", F.lit(name)).toDF("record_id", "status", "table_name") for name in ("fees", "cards")
+    )
+    titled = records.join(bank.codes("status", status_title="title"), "status", "left")
+    return titled.select("table_name", "record_id", "status", "status_title")
+
+
 def payment_status_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Every status change of every known payment, numbered in order of time."""
     bank = Bank.open(spark, source)
@@ -20,7 +31,7 @@ def payment_status_timeline(spark: SparkSession, source: Source) -> DataFrame:
     return (
         OrderedGroups.of(history, "payment_id", "changed_at", "change_id")
         .with_row_number("step_no")
-        .rows.join(bank.payments(*payment_columns), "payment_id")
+        .rows.join(bank.rows_by_key("payments", *payment_columns), "payment_id")
         .select("change_id", "payment_id", F.col("step_no").cast("int"), *change_columns, *payment_columns)
     )
 
@@ -33,7 +44,7 @@ def payment_history_by_quarter(spark: SparkSession, source: Source) -> DataFrame
         bank.changes("payment", "payment_id")
         .groupBy("payment_id")
         .agg(F.count("*").alias("history_count"))
-        .join(bank.payments("paid_at", where=F.isnotnull("paid_at")), "payment_id")
+        .join(bank.rows_by_key("payments", "paid_at", where=F.isnotnull("paid_at")), "payment_id")
         .groupBy(*named(paid_year=F.year(paid_on), paid_quarter=F.quarter(paid_on)))
         .agg(*sums("history_count"), F.count("*").alias("payment_count"))
     )
@@ -64,7 +75,7 @@ def reconcile_payment_history(spark: SparkSession, source: Source) -> DataFrame:
         status_mismatch=F.isnotnull("history_count") & ~F.col("last_status").eqNullSafe(F.col("status")),
     )
     return (
-        bank.payments("status")
+        bank.rows_by_key("payments", "status")
         .join(chains, "payment_id", "left")
         .select("payment_id", F.explode(problems).alias("problem"), *zero_counts("history_count"))
     )

@@ -1,13 +1,13 @@
 """Reports for the collections desk: what is owed, since when, and what was billed in error."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import first_match, status_is
-from bankspark.functions.dates import BUSINESS_DAY, day_of, month_of
-from bankspark.functions.money import or_zero, percent, total, total_or_zero
+from bankspark.functions.columns import first_match, named, status_is
+from bankspark.functions.dates import BUSINESS_DAY, add_months, day_of, month_of, months_from
+from bankspark.functions.money import list_total, or_zero, percent, total, total_or_zero
 from bankspark.model.schemas import MONEY
 from bankspark.operators.joins import attach
 from bankspark.operators.ordered import OrderedGroups
@@ -15,6 +15,7 @@ from bankspark.sources.bank import Bank, Source
 
 # The most days past due that each bucket holds; anything older is ``over_90``.
 AGE_BUCKETS = {"not_due": 0, "up_to_30": 30, "up_to_60": 60, "up_to_90": 90}
+ARREARS_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
 
 
 def fee_aging_report(spark: SparkSession, source: Source, *, as_of: date = BUSINESS_DAY) -> DataFrame:
@@ -97,6 +98,38 @@ def loan_vintage_arrears(
     )
 
 
+def loan_roll_rates(
+    spark: SparkSession, source: Source, *, first_month: date = date(2023, 7, 1), last_month: date = BUSINESS_DAY
+) -> DataFrame:
+    """How loans moved between arrears buckets from each month end to the next.
+
+    A loan is observed from its disbursement. Its bucket at a month end follows the oldest
+    installment that was not paid by then, and is ``repaid`` if there is none. ``unpaid_amount`` is
+    what was unpaid at the earlier month end, and ``roll_rate`` the share of its bucket's loans.
+    """
+
+    def standing(month_end: Column) -> Column:
+        unpaid = F.filter("installments", lambda entry: entry["paid_on"].isNull() | (entry["paid_on"] > month_end))
+        days = F.datediff(month_end, F.array_min(unpaid["due_on"]))
+        return F.struct(*named(month_end=month_end, days=days, unpaid=list_total(unpaid["amount"])))
+
+    def bucket(days: str) -> Column:
+        limits = {name: F.col(days) <= limit for name, limit in ARREARS_BUCKETS.items()}
+        return first_match(repaid=F.isnull(days), **limits, otherwise="over_90")
+
+    month_ends = F.lit([add_months(month, 1) - timedelta(1) for month in months_from(first_month, last_month)])
+    observed = F.filter(month_ends, lambda month_end: month_end >= day_of("disbursed_at"))
+    loans = Bank.open(spark, source).loans(F.transform(observed, standing).alias("before"))
+    steps = loans.select(F.inline(F.arrays_zip("before", F.slice("before", 2, F.size("before")).alias("after"))))
+    from_same_bucket = F.sum("loan_count").over(Window.partitionBy("month_end", "from_bucket"))
+    return (
+        steps.where("before.days IS NOT NULL AND after IS NOT NULL")
+        .groupBy("after.month_end", *named(from_bucket=bucket("before.days"), to_bucket=bucket("after.days")))
+        .agg(F.count("*").alias("loan_count"), total("before.unpaid").alias("unpaid_amount"))
+        .withColumn("roll_rate", F.col("loan_count") / from_same_bucket)
+    )
+
+
 def _completed_per_fee(bank: Bank) -> DataFrame:
     payments = bank.payments("fee_id", "amount", where=status_is("completed"))
     return payments.groupBy("fee_id").agg(total("amount").alias("paid"))
