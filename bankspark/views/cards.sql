@@ -29,7 +29,7 @@ CREATE OR REPLACE TEMPORARY VIEW cards_missing_pin AS
 SELECT card_id, customer_id FROM cards WHERE pin_set_on IS NULL;
 
 CREATE OR REPLACE TEMPORARY VIEW card_status_names AS
-SELECT card_id, status_name FROM cards LEFT JOIN statuses USING (status);
+SELECT record_id AS card_id, status_title AS status_name FROM current_status_names WHERE table_name = 'cards';
 
 CREATE OR REPLACE TEMPORARY VIEW overdue_fee_count AS
 SELECT card_id, overdue_fees FROM card_fee_summary;
@@ -45,8 +45,8 @@ CREATE OR REPLACE TEMPORARY VIEW fee_count_per_card AS
 SELECT card_id, count(*) AS fee_count FROM fees GROUP BY card_id ORDER BY fee_count DESC, card_id;
 
 CREATE OR REPLACE TEMPORARY VIEW top_cards_by_opening_amount AS
-SELECT place, entity_id AS card_id, score AS opening_amount
-FROM leaderboards WHERE board = 'opening_amount' ORDER BY place;
+SELECT row_number() OVER (ORDER BY opening_amount DESC, card_id) AS place, *
+FROM (SELECT card_id, opening_amount FROM cards ORDER BY opening_amount DESC, card_id LIMIT 5) ORDER BY place;
 
 CREATE OR REPLACE TEMPORARY VIEW avg_interest_by_card_type AS
 SELECT DISTINCT card_type, mean_charge FROM interest_by_card_type;

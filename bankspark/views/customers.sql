@@ -54,7 +54,8 @@ SELECT customer_id, full_name FROM customer_card_holdings WHERE blocked_cards >
 -- Once per account that is no card's primary account, and once for a customer without any account.
 CREATE OR REPLACE TEMPORARY VIEW customers_with_cardless_accounts AS
 SELECT customer_id, full_name, account_id
-FROM customers LEFT JOIN accounts USING (customer_id) ANTI JOIN cards USING (account_id);
+FROM customers LEFT JOIN accounts USING (customer_id)
+ANTI JOIN (SELECT DISTINCT account_id FROM cards) USING (account_id);
 
 CREATE OR REPLACE TEMPORARY VIEW customers_recently_overdue AS
 SELECT customer_id, full_name FROM customers_with_recent_debt WHERE overdue_fees > 0;
@@ -66,21 +67,43 @@ FROM (
 )
 JOIN customers USING (customer_id);
 
+-- Each board reads only its own table. The leaderboards report has them all, at any length.
 CREATE OR REPLACE TEMPORARY VIEW top_customers_by_fees AS
-SELECT place, entity_id AS customer_id, full_name, score AS fee_total
-FROM leaderboards WHERE board = 'fees' ORDER BY place;
+SELECT row_number() OVER (ORDER BY fee_total DESC, customer_id) AS place, *
+FROM (
+    SELECT customer_id, full_name, fee_total
+    FROM (SELECT customer_id, sum(total_amount) AS fee_total FROM fees GROUP BY ALL)
+    JOIN customers USING (customer_id) ORDER BY fee_total DESC, customer_id LIMIT 10
+) ORDER BY place;
 
 CREATE OR REPLACE TEMPORARY VIEW top_customers_by_payments AS
-SELECT place, entity_id AS customer_id, full_name, score AS paid_total
-FROM leaderboards WHERE board = 'payments' ORDER BY place;
+SELECT row_number() OVER (ORDER BY paid_total DESC, customer_id) AS place, *
+FROM (
+    SELECT customer_id, full_name, paid_total
+    FROM (SELECT customer_id, sum(amount) AS paid_total FROM payments GROUP BY ALL)
+    JOIN customers USING (customer_id) ORDER BY paid_total DESC, customer_id LIMIT 10
+) ORDER BY place;
 
 CREATE OR REPLACE TEMPORARY VIEW top_customers_by_rejections AS
-SELECT place, entity_id AS customer_id, full_name, bigint(score) AS rejections
-FROM leaderboards WHERE board = 'rejections' ORDER BY place;
+SELECT row_number() OVER (ORDER BY rejections DESC, customer_id) AS place, *
+FROM (
+    SELECT customer_id, full_name, rejections
+    FROM (SELECT customer_id, count(*) AS rejections FROM payments WHERE status = 'rejected' GROUP BY ALL)
+    JOIN customers USING (customer_id) ORDER BY rejections DESC, customer_id LIMIT 3
+) ORDER BY place;
 
 CREATE OR REPLACE TEMPORARY VIEW top_customers_by_active_cards AS
-SELECT place, entity_id AS customer_id, full_name, bigint(score) AS card_count
-FROM leaderboards WHERE board = 'active_cards' ORDER BY place;
+SELECT row_number() OVER (ORDER BY card_count DESC, customer_id) AS place, *
+FROM (
+    SELECT customer_id, full_name, card_count
+    FROM (SELECT customer_id, count(*) AS card_count FROM cards WHERE status = 'active' GROUP BY ALL)
+    JOIN customers USING (customer_id) ORDER BY card_count DESC, customer_id LIMIT 5
+) ORDER BY place;
 
 CREATE OR REPLACE TEMPORARY VIEW newest_customers AS
-SELECT place, entity_id AS customer_id, full_name, issued_at FROM leaderboards WHERE board = 'newest' ORDER BY place;
+SELECT row_number() OVER (ORDER BY issued_at DESC, customer_id) AS place, *
+FROM (
+    SELECT customer_id, full_name, issued_at
+    FROM (SELECT customer_id, max(issued_at) AS issued_at FROM cards WHERE issued_at IS NOT NULL GROUP BY ALL)
+    JOIN customers USING (customer_id) ORDER BY issued_at DESC, customer_id LIMIT 3
+) ORDER BY place;

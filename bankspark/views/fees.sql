@@ -4,7 +4,7 @@ CREATE OR REPLACE TEMPORARY VIEW paid_fees AS
 SELECT * FROM fees WHERE status = 'paid';
 
 CREATE OR REPLACE TEMPORARY VIEW fee_status_names AS
-SELECT fee_id, status_name FROM fees LEFT JOIN statuses USING (status);
+SELECT record_id AS fee_id, status_title AS status_name FROM current_status_names WHERE table_name = 'fees';
 
 CREATE OR REPLACE TEMPORARY VIEW past_due_pending_fees AS
 SELECT fee_id, card_id, customer_id, due_on, total_amount FROM fees WHERE status = 'pending' AND due_on < as_of();
@@ -32,7 +32,9 @@ CREATE OR REPLACE TEMPORARY VIEW fee_discount_amount AS
 SELECT fee_id, base_amount - total_amount AS discount_amount FROM fees;
 
 CREATE OR REPLACE TEMPORARY VIEW fees_by_card_type_in_period AS
-SELECT card_type, period_total FROM fee_revenue_by_card_type;
+SELECT card_type, sum(total_amount) AS period_total
+FROM fees JOIN cards USING (card_id)
+WHERE created_at >= period_start() AND created_at < period_end() + 1 GROUP BY card_type;
 
 CREATE OR REPLACE TEMPORARY VIEW max_fee_by_card_type AS
 SELECT card_type, max_base, max_total FROM fee_revenue_by_card_type;
@@ -49,8 +51,14 @@ SELECT category, sum(fee_count) AS fee_count FROM discounts_by_customer_and_cate
 CREATE OR REPLACE TEMPORARY VIEW discounts_by_card_category AS
 SELECT category, sum(discount_total) AS discount_total FROM discounts_by_customer_and_category GROUP BY category;
 
+-- By the card holder's home branch, whichever branches issued the cards.
 CREATE OR REPLACE TEMPORARY VIEW overdue_fees_by_customer_branch AS
-SELECT customer_id, branch_code, overdue_fees FROM overdue_fees_by_branch;
+SELECT customer_id, branch_code, overdue_fees
+FROM (
+    SELECT cards.customer_id, count(*) AS overdue_fees
+    FROM fees JOIN cards USING (card_id) WHERE fees.status = 'overdue' GROUP BY ALL
+)
+JOIN customers USING (customer_id) WHERE branch_code IS NOT NULL;
 
 CREATE OR REPLACE TEMPORARY VIEW fee_revenue_by_month AS
 SELECT month_start, created_total FROM fee_totals_by_month WHERE created_count > 0;

@@ -45,3 +45,40 @@ RETURN (
     SELECT max(concat(billed_installments, ' installments billed, totaling ', billed_total))
     FROM card_fee_summary WHERE card_id = card
 );
+
+-- Figures that take more than an id. Periods include both of their days.
+
+-- The fee on an opening amount; null for an unknown card type, or an amount in no interest band.
+CREATE OR REPLACE TEMPORARY FUNCTION fee_quote_for(product STRING, opening DECIMAL(18, 2))
+RETURNS DECIMAL(18, 2)
+RETURN round(opening * (
+    1 - (SELECT max(rate) FROM card_types WHERE card_type = product)
+    + (SELECT min_by(rate, band_code) FROM interest_bands WHERE opening BETWEEN min_amount AND max_amount)
+), 2);
+
+-- Completed payments of a card's fees. A null day leaves the period open on that side.
+CREATE OR REPLACE TEMPORARY FUNCTION card_payments_between(card BIGINT, first_day DATE, last_day DATE)
+RETURN (
+    SELECT coalesce(sum(amount), 0) FROM payments JOIN fees USING (fee_id)
+    WHERE card_id = card AND payments.status = 'completed'
+        AND (first_day IS NULL OR paid_at >= first_day) AND (last_day IS NULL OR paid_at < last_day + 1)
+);
+
+-- Simple interest from disbursement to a day, 0 before it. Halves of a cent go away from zero.
+CREATE OR REPLACE TEMPORARY FUNCTION loan_interest_on(loan BIGINT, on_day DATE)
+RETURNS DECIMAL(18, 2)
+RETURN (
+    SELECT max((yearly_cents * days + if(yearly_cents < 0, -182.5, 182.5)) DIV 365)
+    FROM (
+        SELECT CAST(principal * rate * 100 AS DECIMAL(26, 6)) AS yearly_cents,
+            greatest(datediff(on_day, date(disbursed_at)), 0) AS days
+        FROM loans WHERE loan_id = loan
+    )
+) * 0.01;
+
+-- Receipts on the credit installments of one card product.
+CREATE OR REPLACE TEMPORARY FUNCTION installment_receipts_between(product STRING, first_day DATE, last_day DATE)
+RETURN (
+    SELECT coalesce(sum(amount), 0) FROM installment_payments JOIN cards USING (card_id)
+    WHERE card_type = product AND paid_on BETWEEN first_day AND last_day
+);

@@ -13,10 +13,14 @@ CREATE OR REPLACE TEMPORARY VIEW completed_payments_by_method AS
 SELECT pay_method, paid_total FROM payments_by_method_and_status WHERE breakdown = 'pair' AND status = 'completed';
 
 CREATE OR REPLACE TEMPORARY VIEW completed_payments_by_month AS
-SELECT month_start, completed_total FROM monthly_payment_income ORDER BY month_start;
+SELECT trunc(date(paid_at), 'month') AS month_start, sum(amount) AS completed_total
+FROM payments WHERE status = 'completed' AND paid_at IS NOT NULL GROUP BY ALL ORDER BY month_start;
 
+-- Payments dated today or later, by the number of their month in whichever year.
 CREATE OR REPLACE TEMPORARY VIEW projected_vs_realized_income AS
-SELECT month_start, projected, realized FROM monthly_payment_income WHERE month_start >= trunc(as_of(), 'month');
+SELECT month(paid_at) AS month, sum(if(status = 'pending', amount, 0)) AS projected,
+    sum(if(status = 'completed', amount, 0)) AS realized
+FROM payments WHERE paid_at >= as_of() GROUP BY ALL;
 
 CREATE OR REPLACE TEMPORARY VIEW avg_payment_by_card_type AS
 SELECT card_type, type_title, mean_payment FROM completed_payments_by_card_type;

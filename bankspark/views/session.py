@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from datetime import date
 from functools import cache
 from importlib import resources
 
@@ -11,6 +12,13 @@ from bankspark.functions.dates import BUSINESS_DAY
 from bankspark.plans import reports
 from bankspark.sources.bank import Bank, Source
 
+# The functions by which views read a date: the parameter that sets each, and its default.
+_DATE_FUNCTIONS = {
+    "as_of": ("as_of", BUSINESS_DAY),
+    "period_start": ("first_day", date(2023, 6, 22)),
+    "period_end": ("last_day", date(2025, 12, 31)),
+}
+
 
 def run_sql(spark: SparkSession, source: Source, statement: str, **parameters: object) -> DataFrame:
     """Run Spark SQL that names any table of ``source``, any report, or any of the ``definitions``.
@@ -22,8 +30,10 @@ def run_sql(spark: SparkSession, source: Source, statement: str, **parameters: o
     accepted = {name: inspect.signature(getattr(reports, name)).parameters for name in reports.__all__}
     if unknown := set(parameters).difference(*accepted.values()):
         raise TypeError(f"no report takes {', '.join(sorted(unknown))}")
-    as_of = parameters.get("as_of", BUSINESS_DAY)
-    texts = {**definitions(), "as_of": f"CREATE OR REPLACE TEMPORARY FUNCTION as_of() RETURN DATE '{as_of:%Y-%m-%d}'"}
+    texts = dict(definitions())
+    for name, (parameter, default) in _DATE_FUNCTIONS.items():
+        day = parameters.get(parameter, default)
+        texts[name] = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURN DATE '{day:%Y-%m-%d}'"
     defined = set()
 
     def define_names_in(text: str) -> None:

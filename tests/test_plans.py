@@ -9,6 +9,7 @@ from bankspark import Bank
 from bankspark.model.schemas import FEEDS
 from bankspark.plans import reports
 from bankspark.session import session_settings
+from bankspark.views import run_sql
 from tests.support import plan_of
 
 # Reports that are delivered in order: the sort columns, and whether they descend.
@@ -61,3 +62,22 @@ def test_sorted_reports_arrive_in_order(spark, tiny, name):
     keys = [key for key in keys if None not in key]
     assert len(keys) > 1
     assert keys == sorted(keys, reverse=descending)
+
+
+def test_dropping_copies_and_joining_on_the_key_share_one_shuffle(spark, tiny):
+    plan = plan_without_small_tables(spark, tiny, "payment_status_timeline")
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 3
+
+
+@pytest.mark.parametrize(
+    ("view", "tables"),
+    [
+        ("top_cards_by_opening_amount", ["cards"]),
+        ("top_customers_by_fees", ["customers", "fees"]),
+        ("top_customers_by_rejections", ["customers", "payments"]),
+        ("card_status_names", ["cards", "lookups"]),
+    ],
+)
+def test_a_view_scans_only_the_tables_it_is_about(spark, tiny, view, tables):
+    plan = plan_of(run_sql(spark, tiny, f"SELECT * FROM {view}"))
+    assert sorted(re.findall(r"/(\w+)\.parquet", plan)) == tables

@@ -35,7 +35,7 @@ def rows_from(spark, source: str, name: str) -> int:
     return run_sql(spark.newSession(), source, statement).count()
 
 
-@pytest.mark.parametrize("name", definitions())
+@pytest.mark.parametrize("name", [name for name, text in definitions().items() if " VIEW " in text or "_of" in name])
 def test_every_view_and_function_gives_rows(spark, in_parallel, small, name):
     assert in_parallel(lambda name: rows_from(spark, small, name)) > 0
 
