@@ -21,5 +21,7 @@ def entry_points() -> dict[str, EntryPoint]:
 def equivalent_sql(entry_point: EntryPoint) -> str | None:
     """The result with default parameters as one DuckDB statement over the raw tables, if SQL can state it."""
     package = entry_point.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{entry_point.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
