@@ -32,13 +32,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{path}/rows"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from a ``scratch_folder``.
+def materialize(rows: DataFrame, compression: str | None = None, path: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back from a ``scratch_folder``: the one at ``path``, or a new one.
 
     This cuts the lineage of an iterative job, and gives the planner the true size of the rows.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    path = path or scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -62,5 +62,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bankspark-"))
+    own_folder = f"file:{tempfile.mkdtemp(prefix='bankspark-')}"
+    context.setCheckpointDir(own_folder)
+    Location(spark, own_folder).delete_on_exit()
     return context.getCheckpointDir()
