@@ -13,6 +13,7 @@ from bankspark.model import constraints
 from bankspark.model.schemas import key_of
 from bankspark.operators.joins import attach, union_all
 from bankspark.sources.bank import Bank, Source
+from bankspark.sources.scratch import materialize
 
 FINDING = ["table_name", "column_name", "row_id"]
 CHILD_TABLES = [table for table in constraints.RECORD_TABLES if constraints.parents_of(table)]
@@ -76,20 +77,28 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every id or code that names no row of its parent table, with the missing value as text."""
     bank = Bank.open(spark, source)
-    parents = dict.fromkeys(constraints.PARENT_TABLES.values())
-    missing = [*(_missing_ids(bank, parent) for parent in parents), _missing_codes(bank)]
     as_text = F.col("value").cast("string").alias("missing_value")
-    return union_all(rows.select(*FINDING, as_text) for rows in missing).dropDuplicates(FINDING)
-
-
-def _missing_ids(bank: Bank, parent: str) -> DataFrame:
-    """The foreign keys to one table, from all of its children, are checked in one join."""
-    ids = []
-    for table in CHILD_TABLES:
-        columns = {column: column for column, name in constraints.parents_of(table).items() if name == parent}
-        if columns:
-            ids.append(_values(bank, table, columns))
-    return union_all(ids).join(bank.rows(parent).toDF("value"), "value", "anti")
+    missing = (rows.select(*FINDING, as_text) for rows in (_missing_ids(bank), _missing_codes(bank)))
+    return union_all(missing).dropDuplicates(FINDING)
+
+
+def _missing_ids(bank: Bank) -> DataFrame:
+    """Only distinct references are shuffled to find the few missing ones, which then pick out their rows."""
+    numbers = {table: number for number, table in enumerate(dict.fromkeys(constraints.PARENT_TABLES.values()))}
+
+    def references_of(table: str) -> DataFrame:
+        entries = [
+            F.struct(*named(column_name=F.lit(column), parent=F.lit(numbers[parent]), value=column))
+            for column, parent in constraints.parents_of(table).items()
+        ]
+        row = named(table_name=F.lit(table), row_id=key_of(table))
+        return bank.table(table).select(*row, F.inline(F.array(*entries))).where(F.isnotnull("value"))
+
+    key, references = ["parent", "value"], union_all(map(references_of, CHILD_TABLES))
+    present = union_all(bank.rows(table, F.lit(number)).toDF("value", "parent") for table, number in numbers.items())
+    seen = union_all([references.select(key), present.withColumn("present", F.lit(True))])
+    missing = seen.groupBy(key).agg(F.count("present").alias("parents")).where("parents = 0")
+    return references.join(materialize(missing), key)
 
 
 def _missing_codes(bank: Bank) -> DataFrame:

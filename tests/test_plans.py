@@ -1,6 +1,7 @@
 """The shape of the reports' plans, which small tables would not otherwise expose."""
 
 import re
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from bankspark import Bank
 from bankspark.model.schemas import FEEDS
 from bankspark.plans import reports
+from bankspark.plans.quality import orphan_rows
 from bankspark.session import session_settings
 from bankspark.views import run_sql
 from tests.support import plan_of
@@ -81,3 +83,10 @@ def test_dropping_copies_and_joining_on_the_key_share_one_shuffle(spark, tiny):
 def test_a_view_scans_only_the_tables_it_is_about(spark, tiny, view, tables):
     plan = plan_of(run_sql(spark, tiny, f"SELECT * FROM {view}"))
     assert sorted(re.findall(r"/(\w+)\.parquet", plan)) == tables
+
+
+def test_references_are_not_shuffled_to_meet_the_missing_ids(spark, tiny):
+    plan = plan_of(orphan_rows(spark, tiny))
+    scans = Counter(re.findall(r"/(\w+)\.parquet", plan))
+    assert (scans["card_movements"], scans["accounts"], scans["cards"]) == (1, 1, 2)
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 1
