@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bankspark.session import session_settings, shuffle_partitions
-from bankspark.sources.scratch import materialize
+from bankspark.sources.scratch import materialize, scratch_folder, short_lived_intermediates
 
 # A task works on about this much text at a time, which bounds its memory.
 CHUNK_BYTES = 2 << 20
@@ -22,10 +22,7 @@ BROADCAST_ROWS = 200_000
 
 LOTS_PER_TASK = 16
 
-_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,15 +43,27 @@ def document_key() -> Column:
     return F.unhex(F.md5(F.concat(F.concat_ws("", id_of().cast("string")), F.lit(":"), text_of()))).alias("doc_key")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def once_per_row(value: Column) -> Column:
+    """The value as a column that Catalyst will not inline, and so compute anew, wherever it is used."""
+    return F.explode(F.array(value))
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Keep the rows in the shared checkpoint folder, and free the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _STORING):
-        return materialize(rows)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialize(rows, "zstd", path)
+
+
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The ``stored`` result of ``compute``, once whatever else that stored on the way is removed."""
+    path = scratch_folder(spark)
+    with short_lived_intermediates():
+        return stored(compute(), path)
 
 
-def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Mark fixed-width rows for broadcast if a measured bound on their number allows it."""
-    return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, count: int, limit: int | None = None) -> DataFrame:
+    """Mark fixed-width rows for broadcast if their measured ``count`` is within ``limit`` or ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if count <= (limit or BROADCAST_ROWS) else rows
 
 
 def by_lot(rows: DataFrame, lots: int, *keys: str) -> GroupedData:

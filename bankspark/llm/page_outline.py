@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 
@@ -13,6 +14,7 @@ _BLOCKS = _HEADINGS | set(
     " footer form header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead"
     " tr ul".split()
 )
+_BOXES = set("aside dialog div footer form header menu nav ol section table ul".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -112,7 +114,8 @@ class _Outliner(HTMLParser):
             digest = xxhash.xxh3_64_digest(element.tag.encode() + b"".join(element.children), element.in_article)
             self._open[-1].children.append(digest)
             value = int.from_bytes(digest, "big", signed=True)
-            self.subtrees.append((value, element.in_article, element.first_block, len(self.blocks) - 1))
+            is_box = element.tag in _BOXES and not element.in_article
+            self.subtrees.append((value, is_box, element.first_block, len(self.blocks) - 1))
 
 
 def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
@@ -126,10 +129,11 @@ def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
     return declared or named
 
 
-# What ``outline`` returns. ``furniture`` counts the menus, adverts and the like around a block.
+# What ``outline`` returns. ``furniture`` counts the menus, adverts and the like around a block. A subtree
+# ``is_box`` if it is a container outside any article and holds less than half of the page's text.
 OUTLINE = (
     "blocks array<struct<text: string, in_article: boolean, furniture: int>>,"
-    " subtrees array<struct<hash: bigint, in_article: boolean, first: int, last: int>>"
+    " subtrees array<struct<hash: bigint, is_box: boolean, first: int, last: int>>"
 )
 
 # The parser gives up on marked sections that it doesn't know, and on numbers of thousands of digits.
@@ -144,4 +148,9 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     outliner = _Outliner()
     outliner.feed(_UNREADABLE.sub(lambda match: "<!_" if match[0] == "<![" else "�", html))
     outliner.close()
-    return outliner.blocks, outliner.subtrees
+    ends = [0, *accumulate(len(text) for text, _, _ in outliner.blocks)]
+    subtrees = [
+        (value, is_box and 2 * (ends[last + 1] - ends[first]) < ends[-1], first, last)
+        for value, is_box, first, last in outliner.subtrees
+    ]
+    return outliner.blocks, subtrees

@@ -9,7 +9,7 @@ the few documents that are left.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.llm.frames import broadcast_if_small, document_key, id_of, stored, text_of
+from bankspark.llm.frames import broadcast_if_small, document_key, id_of, once_per_row, stored, text_of
 from bankspark.operators.joins import attach
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
@@ -38,7 +38,7 @@ def postings_of(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """
     # The leading null becomes the row's own entry, so that texts are split only once.
     words = F.concat(F.array(F.lit(None).cast("string")), words_of(text_of()))
-    rows = docs.select(id_of(), document_key(), F.explode(F.array(words)).alias("words"))
+    rows = docs.select(id_of(), document_key(), once_per_row(words).alias("words"))
     rows = rows.select("doc_id", "doc_key", (F.size("words") - 1).cast("bigint").alias("n_words"), "words")
     tokens = rows.select("doc_id", "doc_key", "n_words", F.posexplode("words").alias("place", "word"))
     postings = tokens.select(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankspark.llm.frames import broadcast_if_small, id_of, map_chunks, stored, text_of
+from bankspark.llm.frames import broadcast_if_small, id_of, map_chunks, once_per_row, stored, text_of
 from bankspark.llm.page_outline import OUTLINE, outline
 from bankspark.operators.joins import attach
 
@@ -18,13 +18,14 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 5, min_share: float = 0.5, min_article_share: float = 0.9
+    pages: DataFrame, min_pages: int = 5, min_box_share: float = 0.02, min_share: float = 0.9
 ) -> DataFrame:
     """Return ``page_id, url, text, template_blocks`` for each ``page_id, url, html`` row.
 
-    A subtree is template if it is on ``min_pages`` and on ``min_share`` of its host's pages. Inside
-    ``<article>`` or ``<main>``, where authors also repeat themselves, it takes ``min_article_share``.
-    Pages with the same content count once, so copies of an article don't make it a template.
+    A subtree is template if it is on ``min_pages`` and on ``min_share`` of its host's pages; that
+    share is high because authors repeat themselves too. For a box beside the content, which a site
+    may rotate with others, ``min_box_share`` is enough. Pages with the same content count once, so
+    copies of an article don't make it a template.
     ``template_blocks`` counts the blocks under such subtrees.
 
     Blocks are joined by an empty line, with references decoded and white space collapsed. Null,
@@ -35,13 +36,15 @@ def extract_main_text(
     outlines = stored(map_chunks(rows, _outline_pages, OUTLINE, keep=["page_id", "url"]))
     name = F.lower(F.regexp_extract("url", _HOST, 1))
     outlines = outlines.withColumn("host", F.when(name != "", F.xxhash64(name)))
-    outlines = outlines.withColumn("best_standing", F.array_min(F.transform("blocks", _standing)))
+    outlines = outlines.withColumn("best_standing", once_per_row(F.array_min(F.transform("blocks", _standing))))
 
-    templates = stored(_templates(outlines, min_pages, min_share, min_article_share))
+    templates = stored(_templates(outlines, min_pages, min_box_share, min_share))
     size = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    matched = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
+    marked = outlines.join(broadcast_if_small(templates, size), "host", "left")
+    marked = marked.withColumn("recurring", once_per_row(F.array_intersect("subtrees.hash", "template")))
+    matched = F.filter("subtrees", lambda subtree: F.array_contains("recurring", subtree["hash"]))
     covered = F.array_distinct(F.flatten(F.transform(matched, lambda tree: F.sequence(tree["first"], tree["last"]))))
-    marked = outlines.join(broadcast_if_small(templates, size), "host", "left").withColumn("covered", covered)
+    marked = marked.withColumn("covered", covered)
     kept = F.transform(F.array_except(_content(), "covered"), _block_text)
     return marked.select(
         "page_id", "url", F.array_join(kept, "\n\n").alias("text"), F.size("covered").alias("template_blocks")
@@ -69,14 +72,14 @@ def _block_text(number: Column) -> Column:
     return F.col("blocks")[number]["text"]
 
 
-def _templates(outlines: DataFrame, min_pages: int, min_share: float, min_article_share: float) -> DataFrame:
-    """``host, template``. Each hash is on a fixed share of the pages, so a list is about as long as a page."""
-    subtrees = F.array_distinct(F.transform("subtrees", lambda tree: F.struct(tree["hash"], tree["in_article"])))
+def _templates(outlines: DataFrame, min_pages: int, min_box_share: float, min_share: float) -> DataFrame:
+    """``host, template``. Each hash is on a fixed share of the pages, so a list does not grow with its host."""
+    subtrees = F.array_distinct(F.transform("subtrees", lambda tree: F.struct(tree["hash"], tree["is_box"])))
     content = F.xxhash64(F.transform(_content(), _block_text)).alias("content")
     pages = outlines.dropna(subset="host").groupBy("host", content).agg(F.min(subtrees).alias("subtrees"))
     hosts = pages.groupBy("host").agg(F.count("subtrees").alias("host_pages"))
-    counts = pages.select("host", F.inline("subtrees").alias("hash", "in_article"))
+    counts = pages.select("host", F.inline("subtrees").alias("hash", "is_box"))
     counts = counts.groupBy(counts.columns).count().where(F.col("count") >= min_pages)
-    share = F.when(F.col("in_article"), min_article_share).otherwise(min_share)
+    share = F.when(F.col("is_box"), min_box_share).otherwise(min_share)
     recurring = attach(counts, hosts, "host", "inner").where(F.col("count") / F.col("host_pages") >= share)
     return recurring.groupBy("host").agg(F.collect_list("hash").alias("template"))

@@ -48,7 +48,8 @@ def test_every_sample_page_gives_exactly_its_article(spark, data_dir):
 
 
 def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark):
-    rows = [(n, f"https://{'A.example:80' if n else 'u@a.example'}/{n}", unmarked_page(f"story {n}", n)) for n in range(6)]
+    hosts = ["user@a.example", "A.example:80"] * 3
+    rows = [(n, f"https://{host}/{n}", unmarked_page(f"story {n}", n)) for n, host in enumerate(hosts)]
     rows += [(6, "https://b.example/", unmarked_page("alone")), (7, None, unmarked_page("nowhere"))]
     expected = [(n, f"story {n}", 3) for n in range(6)]
     expected += [(n, f"Home\n\nNews\n\n{story}\n\nAll rights kept", 0) for n, story in [(6, "alone"), (7, "nowhere")]]
@@ -62,6 +63,13 @@ def test_a_line_inside_articles_must_be_on_nearly_all_pages(spark, pages_with_li
     assert main_texts(spark, rows).where("page_id = 0").first().text == "story 0" + "\n\nFollow us" * stays
 
 
+def test_rotating_boxes_go_but_repeated_lines_and_stories_stay(spark):
+    stories = [[prose(max(n, 10), 30), *["Thanks for reading"] * (n % 2)] for n in range(60)]
+    pages = [f"<div>Offer {n % 12}</div><div><p>{'<p>'.join(story)}</div>" for n, story in enumerate(stories)]
+    result = main_texts(spark, [(n, "http://a.example/", page) for n, page in enumerate(pages)])
+    assert found(result, "page_id", "text") == multiset(enumerate(map("\n\n".join, stories)))
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     rows = [(n, f"http://a.example/?{n}", f'<div class="ad">offer {n}</div><p>one story</p>') for n in range(20)]
     assert found(main_texts(spark, rows), "text") == {("one story",): 20}
