@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.llm.frames import broadcast_if_small, document_key, stored, text_of
+from bankspark.llm.frames import broadcast_if_small, document_key, stored, stored_alone, text_of
 from bankspark.llm.phrase_index import distinct_terms, find_phrases, indexed_documents, postings_of, term_of, words_of
 from bankspark.operators.joins import attach
 
@@ -34,8 +34,12 @@ def benchmark_overlap(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which ``benchmark_overlap`` finds no exact match."""
-    overlap = benchmark_overlap(docs, benchmark, window_words, slack=0)
-    contaminated = stored(overlap.where(F.size("hits") > 0).select("doc_key").distinct())
+
+    def contaminated_keys() -> DataFrame:
+        overlap = benchmark_overlap(docs, benchmark, window_words, slack=0)
+        return overlap.where(F.size("hits") > 0).select("doc_key").distinct()
+
+    contaminated = stored_alone(docs.sparkSession, contaminated_keys)
     rows = docs.select(F.struct("*").alias("row"), document_key())
     return rows.join(broadcast_if_small(contaminated, contaminated.count()), "doc_key", "anti").select("row.*")
 

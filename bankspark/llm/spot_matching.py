@@ -12,7 +12,7 @@ with its most central one alone. After that, only pairs that are not yet connect
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.llm.frames import stored
+from bankspark.llm.frames import stored, stored_alone
 from bankspark.llm.spot_signatures import length_partition, likeness
 from bankspark.operators.components import connected_components
 from bankspark.operators.joins import attach, tiled_join
@@ -31,6 +31,10 @@ def near_duplicate_classes(signed: DataFrame, threshold: float = THRESHOLD) -> D
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    return stored_alone(signed.sparkSession, lambda: _classes(signed, threshold))
+
+
+def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     set_id = F.monotonically_increasing_id().alias("set_id")
     digest = F.struct(F.xxhash64("signatures"), F.xxhash64(F.size("signatures"), "signatures")).alias("digest")
     rows = stored(signed.select("doc_id", "signatures", set_id, digest))

@@ -23,6 +23,9 @@ from bankspark.session import shuffle_partitions
 
 PART_DOCUMENTS = 100_000
 
+# The parts' starts, 12 bytes each, are broadcast up to this many parts, so that no token is shuffled to read it.
+BROADCAST_PARTS = 2_000_000
+
 _CODED = "start_in_part bigint, n_tokens bigint, block_starts array<int>, blocks binary"
 
 
@@ -54,7 +57,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     records = spark.read.schema(f"doc_id bigint, part int, {_CODED}").parquet(path)
     parts = stored(records.groupBy("part").agg(F.sum("n_tokens").alias("tokens")))
     starts = OrderedGroups.of(parts, None, "part").with_running_total("end", "tokens").rows
-    starts = broadcast_if_small(starts.selectExpr("part", "end - tokens AS part_start"), parts.count())
+    starts = broadcast_if_small(starts.selectExpr("part", "end - tokens AS part_start"), parts.count(), BROADCAST_PARTS)
     records = records.join(starts, "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
     return map_chunks(records, _decode, "ids binary", keep=["doc_id", "start", "n_tokens"])
 

@@ -15,7 +15,8 @@ from tests.llm.corpora import documents, found, multiset, odd_rows, prose, rows_
 from tests.support import plan_of
 
 # Benchmark items made up for the test.
-ODD_ITEMS = [(1, None), (2, "?!"), (3, "ONE"), (None, "école İstanbul"), (10, prose(8, 12)), (9, prose(8, 25)), (9, "one")]
+ODD_ITEMS = [(1, None), (2, "?!"), (3, "ONE"), (None, "école İstanbul")]
+ODD_ITEMS += [(10, prose(8, 12)), (9, prose(8, 25)), (9, "one")]
 
 
 def plain_words(text: str | None) -> tuple[str, ...]:
@@ -74,9 +75,10 @@ def test_texts_of_few_distinct_words(spark, monkeypatch, broadcast_rows):
 def test_a_full_index_answers_phrase_and_proximity_queries(spark):
     texts = ["a red fox runs", "red fox, quickly runs", "red fox very very quickly runs", "fox red runs", "red runs"]
     index = postings_of(documents(spark, list(enumerate(texts))))
-    phrases = spark.createDataFrame([(7, ["red", "fox", "runs"]), (8, ["red", "hen"])], "phrase_id int, terms array<string>")
+    phrases = spark.createDataFrame([(7, ["red", "fox", "runs"]), (8, ["red", "hen"])], ["phrase_id", "terms"])
     matches = find_phrases(index, phrases, slack=2).join(indexed_documents(index), "doc_key")
-    assert found(matches, "doc_id", "phrase_id", "start", "distance") == multiset([(0, 7, 1, 0), (1, 7, 0, 1), (3, 7, -1, 2)])
+    expected = [(0, 7, 1, 0), (1, 7, 0, 1), (3, 7, -1, 2)]
+    assert found(matches, "doc_id", "phrase_id", "start", "distance") == multiset(expected)
 
 
 def test_an_inserted_word_makes_a_near_match_only(spark):

@@ -19,6 +19,7 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+FRAGMENTS = [*"a_.@+- (é😀", "1", "25", "256", "007", "1.2.", "b.c", "4111111111111111"]
 BACKGROUND = [(100 + n, f"write to the quiet office or ask at number {n % 7} today") for n in range(60)]
 
 
@@ -41,7 +42,7 @@ def cleaned(spark, rows: list[tuple], **rule) -> dict:
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_.@+- (é😀", "1", "25", "256", "007", "1.2.", "b.c", "4111111111111111"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_identifiers_equal_those_of_the_plain_patterns(parts):
     assert find_identifiers("".join(parts)) == plain_spans("".join(parts))
 

@@ -20,7 +20,7 @@ def least_largest_shard(sizes: list[int], shards: int) -> int:
     ends = np.array([0, *accumulate(sizes)])
     best = ends
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: last + 1], ends[last] - ends[: last + 1]).min() for last in range(len(ends))])
+        best = np.array([np.maximum(best[: at + 1], end - ends[: at + 1]).min() for at, end in enumerate(ends)])
     return best[-1]
 
 

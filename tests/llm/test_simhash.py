@@ -52,7 +52,9 @@ def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize(("budget", "run_leaves", "subtrie_leaves"), [(4, 10_000, 512), (4, 40, 512), (2, 64, 1e-5), (0, 64, 512)])
+@pytest.mark.parametrize(
+    ("budget", "run_leaves", "subtrie_leaves"), [(4, 10_000, 512), (4, 40, 512), (2, 64, 1e-5), (0, 64, 512)]
+)
 def test_the_trie_join_connects_what_all_pairs_would(spark, monkeypatch, budget, run_leaves, subtrie_leaves):
     monkeypatch.setattr(hamming_trie, "SUBTRIE_LEAVES", subtrie_leaves)
     monkeypatch.setattr(hamming_trie, "STEP_PAIRS", 100)

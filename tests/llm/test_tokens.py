@@ -128,13 +128,17 @@ def test_a_block_has_the_documented_layout():
 @given(st.lists(st.tuples(st.integers(1, 128), st.integers(0, 32)), min_size=1, max_size=6), st.integers(0, 100))
 def test_blocks_of_any_width_survive_the_round_trip(shapes, percentile):
     dice = np.random.default_rng(percentile)
-    blocks = [dice.integers(2**32 - 2**bits + 1) + (dice.integers(2**bits, size=n) >> dice.choice([0, 9], n)) for n, bits in shapes]
+    blocks = [
+        dice.integers(2**32 - 2**bits + 1) + (dice.integers(2**bits, size=n) >> dice.choice([0, 9], n))
+        for n, bits in shapes
+    ]
     data, offsets = encode_blocks(np.concatenate(blocks), np.array([n for n, _ in shapes]), percentile)
     assert decode_blocks(data, offsets[:-1]).tolist() == np.concatenate(blocks).tolist()
 
 
 def test_the_sample_is_read_back_in_order_of_ids(spark, small):
-    ids = {key: plain_ids(TOKEN_FILE_TOKENIZER, text) for key, text in sorted(rows_in(small, "documents", "doc_id", "text"))}
+    rows = sorted(rows_in(small, "documents", "doc_id", "text"))
+    ids = {key: plain_ids(TOKEN_FILE_TOKENIZER, text) for key, text in rows}
     starts = accumulate(map(len, ids.values()), initial=0)
     expected = [(key, start, len(own), zlib.crc32(as_bytes(own))) for (key, own), start in zip(ids.items(), starts)]
     assert sorted(token_file_contents(spark, small).collect()) == expected

@@ -40,8 +40,8 @@ def test_document_labels_are_enough_to_locate_the_sentences(spark, bounds):
     model = fit_toxicity(documents(spark, rows + odd_rows()), labels_of(spark, labels), **bounds)
 
     unseen, offending = insulting_corpus(range(300, 400))
-    texts, scored = dict(unseen), score_toxicity(documents(spark, unseen), model).collect()
-    located = {row.doc_id: [texts[row.doc_id][start:end] for start, end, _ in row.sentences] for row in scored if row.toxic}
+    texts, scored = dict(unseen), score_toxicity(documents(spark, unseen), model).where("toxic").collect()
+    located = {row.doc_id: [texts[row.doc_id][start:end] for start, end, _ in row.sentences] for row in scored}
     assert located == {doc_id: [sentence] for doc_id, sentence in offending.items()}
 
 
@@ -89,7 +89,8 @@ def test_accuracy_on_held_out_labels(spark, data_dir):
 
 def test_held_out_labels_change_no_score(spark, tiny, tmp_path):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1 for (doc_id,) in rows_in(tiny, "documents", "doc_id")}
-    flipped = [{"doc_id": key, "toxic": toxic ^ held_out[key]} for key, toxic in rows_in(tiny, "labels", "doc_id", "toxic")]
+    labels = rows_in(tiny, "labels", "doc_id", "toxic")
+    flipped = [{"doc_id": key, "toxic": toxic ^ held_out[key]} for key, toxic in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     shutil.copy(f"{tiny}/documents.parquet", tmp_path)
     scored = toxicity_scores(spark, tiny).collect()
