@@ -5,17 +5,20 @@ tables, from which it may read ``labels`` or ``benchmark``. All but the last ret
 columns, whatever else those include. No stage drops a row for a null, and an empty table stays empty.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.llm.decontamination import drop_contaminated
-from bankspark.llm.frames import read_table
-from bankspark.llm.packing import cut_documents, place_pieces
+from bankspark.llm.frames import read_table, stored_alone
+from bankspark.llm.packing import assemble_sequences, cut_documents, place_pieces
 from bankspark.llm.queries import PACKING_TOKENIZER, toxicity_model
 from bankspark.llm.sanitisation import sanitise_documents
 from bankspark.llm.simhash import drop_near_duplicates
 from bankspark.llm.toxicity import drop_toxic
-from bankspark.sources.scratch import scratch_folder, short_lived_intermediates
+from bankspark.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        path = scratch_folder(spark)
-        with short_lived_intermediates():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as padded training sequences.")
+    parser.add_argument("source", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
