@@ -146,7 +146,7 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     A subtree's hash covers its tags and text but no attributes, which often differ from page to page.
     """
     outliner = _Outliner()
-    outliner.feed(_UNREADABLE.sub(lambda match: "<!_" if match[0] == "<![" else "�", html))
+    outliner.feed(_UNREADABLE.sub(lambda match: "<!_" if match[0] == "<![" else "\N{REPLACEMENT CHARACTER}", html))
     outliner.close()
     ends = [0, *accumulate(len(text) for text, _, _ in outliner.blocks)]
     subtrees = [

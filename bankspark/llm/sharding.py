@@ -24,7 +24,7 @@ from bankspark.operators.ordered import OrderedGroups
 # What a document takes beside its text.
 RECORD_OVERHEAD = 16
 
-# One look at the ends brings the driver about this many stretches, or 8 per shard if that is more.
+# One look at the ends collects about this many stretches, or 8 per shard if that is more.
 OUTLINE_STRETCHES = 8_192
 
 

@@ -10,7 +10,7 @@ import xxhash
 from bankspark.llm.arrays import binaries, bytes_of, offsets_of, owners_of, run_starts
 
 # The words that ``alphanumeric`` finds, as a regular expression.
-ALPHANUMERIC_WORD = "[0-9A-Za-zÀ-῿⁀-\U0010ffff]+"
+ALPHANUMERIC_WORD = r"[0-9A-Za-z\u00C0-\u1FFF\u2040-\U0010FFFF]+"
 
 _ALPHANUMERIC_BYTES = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
