@@ -5,7 +5,7 @@ blocks of consecutive rows. The window runs inside each block, after one extra r
 the earlier blocks leave behind. Every row takes part, and where the cuts fall changes no result.
 
 Blocks keep their size however large the table is. Their cuts and carries are tables like any other:
-they never reach the driver, and if a group has too many of them, they are cut into blocks in turn.
+they are never collected, and if a group has too many of them, they are cut into blocks in turn.
 """
 
 import math
