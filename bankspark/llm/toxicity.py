@@ -68,9 +68,10 @@ def fit_toxicity(
         if not cues:
             return ToxicityModel({}, LOWEST_BIAS)
         adds = "sentences bigint, uses array<struct<sentence: bigint, cue: bigint>>"
-        bags = stored(map_chunks(examples, partial(_reduce_to_bags, cues=cues), adds, keep=["doc_id", "toxic"]))
+        bags = map_chunks(examples, partial(_reduce_to_bags, cues=cues), adds, keep=["doc_id", "toxic"])
+        bags = stored(bags.distinct())
         thinning = math.ceil(bags.agg(F.sum(F.size("uses") + 1)).first()[0] / max_cue_uses)
-        bags = bags.where(F.pmod(F.hash("doc_id"), F.lit(thinning)) == 0).toArrow().sort_by("doc_id")
+        bags = bags.where(F.pmod(F.hash("*"), F.lit(thinning)) == 0).toArrow().sort_by("doc_id")
     weights, bias = _fit_noisy_or(bags, len(cues))
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, bias)
 
