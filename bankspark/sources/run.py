@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
+from itertools import compress
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 from uuid import uuid4
@@ -179,15 +180,10 @@ class Run:
     def commit(self) -> None:
         """Carry out the waiting writes and publish all changes at once."""
         side_by_side(self.spark, self._writes)
-        manifest = Manifest(
-            {table: self._without_empty_additions(table) for table in self._tables},
-            self._manifest.extracts,
-            self._finished,
-            self._own_ids_above,
-            self._manifest.version + 1,
-        )
+        tables, version = self._without_empty_additions(), self._manifest.version + 1
+        manifest = Manifest(tables, self._manifest.extracts, self._finished, self._own_ids_above, version)
         manifest.publish(self.spark, self.target)
-        log.info("published version %d of %s", manifest.version, self.target)
+        log.info("published version %d of %s", version, self.target)
         self._start_from(manifest)
 
     def _rewrite(self, table: str, affected: Transform, change: Transform) -> None:
@@ -208,14 +204,19 @@ class Run:
         paths = [path for path in [*files.paths, rewritten] if path not in emptied]
         self._tables[table] = replace(files, paths=paths, retired=retired)
 
-    def _without_empty_additions(self, table: str) -> TableFiles:
+    def _without_empty_additions(self) -> dict[str, TableFiles]:
         """Keeps the manifest from growing with every run of a job that finds nothing to do."""
-        files, before = self._tables[table], self._manifest.tables.get(table)
-        if before is None or self._manifest.version == 0:
-            return files
-        added = set(files.paths) - set(before.paths)
-        empty = {path for path in added if read_parquet(self.spark, files.schema, [path]).isEmpty()}
-        return replace(files, paths=[path for path in files.paths if path not in empty])
+        committed = self._manifest.tables if self._manifest.version > 0 else {}
+        added = {
+            path: read_parquet(self.spark, files.schema, [path])
+            for table, files in committed.items()
+            for path in set(self._tables[table].paths) - set(files.paths)
+        }
+        empty = set(compress(added, side_by_side(self.spark, [rows.isEmpty for rows in added.values()])))
+        return {
+            table: replace(files, paths=[path for path in files.paths if path not in empty])
+            for table, files in self._tables.items()
+        }
 
     def _claim(self, table: str) -> None:
         """Rewrites start from the committed state, so a second change in one commit would be lost."""
