@@ -1,5 +1,6 @@
 """Joins and unions that keep a hot key out of any single task."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.session import shuffle_partitions
+from bankspark.sources.scratch import materialize
 
 TILE_SIDE = 1_000
+PAIRS_PER_TASK = 20_000_000
 
 
 def attach(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -45,14 +48,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = TILE
     the other side, so the key's output is spread over tiles of bounded size.
     """
     sides = union_all([left.select(on, F.lit(True).alias("_left")), right.select(on)])
-    bands = sides.groupBy(on).agg(
-        F.ceil(F.count("_left") / tile_side).alias("_left_bands"),
-        F.ceil(F.count_if(F.isnull("_left")) / tile_side).alias("_right_bands"),
-    )
-    bands = bands.where("_left_bands > 0 AND _right_bands > 0")
+    sizes = sides.groupBy(on).agg(F.count("_left").alias("_left"), F.count_if(F.isnull("_left")).alias("_right"))
+    sizes = materialize(sizes.where("_left > 0 AND _right > 0"))
+    pairs = sizes.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0
+    bands = sizes.select(on, *(F.ceil(F.col(side) / tile_side).alias(f"{side}_bands") for side in ("_left", "_right")))
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return attach(rows, bands, on, "inner").select(
+        return rows.join(bands, on).select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_bands")).alias(f"_{own}_band"),
             F.explode(F.sequence(F.lit(0), F.col(f"_{other}_bands") - 1)).alias(f"_{other}_band"),
@@ -60,5 +62,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = TILE
 
     tile = [on, "_left_band", "_right_band"]
     # A stated number of partitions keeps Spark from merging tiles by their small input size.
-    tiles = spread(left, "left", "right").repartition(shuffle_partitions(left.sparkSession), *tile)
+    partitions = max(shuffle_partitions(left.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
+    tiles = spread(left, "left", "right").repartition(partitions, *tile)
     return tiles.join(spread(right, "right", "left").hint("merge"), tile).drop(*tile[1:])

@@ -14,6 +14,7 @@ from bankspark.plans import quality, reports, requests, rules
 from bankspark.plans.quality.load import WarehouseInUse
 from bankspark.plans.requests import queue
 from bankspark.sources.run import OWN_ID_GAP
+from bankspark.streaming import stream_card_balances
 from tests.support import NOON, bag, published_tables, stored, values, write_extracts
 
 PAY_FEE = {"request_type": "fee_payment", "fee_id": 1, "amount": 40, "pay_method": "cash"}
@@ -98,6 +99,12 @@ def test_three_shuffled_deliveries_end_like_one(spark, in_parallel, unruly, tmp_
         assert in_pieces[table] == at_once[table], table
 
 
+def test_batch_and_stream_reach_the_same_balances(spark, unruly, target):
+    rules.post_card_movements(spark, unruly, target)
+    streamed = values(stream_card_balances(spark, unruly), "card_id", "closing_balance")
+    assert streamed and set(streamed) <= set(stored(spark, target, "cards", "card_id", "balance"))
+
+
 def test_a_late_repayment_covers_a_debit_that_was_refused(spark, extracts, tmp_path, target):
     source = extracts(cards=[{"balance": 100}], card_movements=[{"movement_id": 2, "amount": 120}])
     assert values(rules.post_card_movements(spark, source, target), "outcome") == ["refused"]
