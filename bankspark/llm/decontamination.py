@@ -22,6 +22,8 @@ def benchmark_overlap(
     - ``hits``: the maximal ``start, end`` intervals of words inside exact matches, end exclusive;
     - ``items``: the ids of the items matched exactly, as distinct, sorted strings ('' for a null id);
     - ``near_items``: those matched only with words up to ``slack`` places out of position.
+
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     windows = stored(_windows(benchmark, window_words))
     phrases = windows.select("phrase_id", "terms").distinct()

@@ -31,6 +31,7 @@ def cut_documents(
 
     ``ids`` holds little-endian unsigned 32-bit ids. Every row ends with ``end_id``, so a null or
     empty text is a piece of one token. Repeated rows and rows without an id are cut like any other.
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     cut = partial(_cut, encoder=share_encoder(docs.sparkSession, tokenizer_file), capacity=capacity, end_id=end_id)
     adds = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"

@@ -55,6 +55,7 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
 
     Texts without an identifier are never changed, and a null text comes back empty. Ids play no
     part, and repeated rows are answered alike.
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     return _sanitise(docs.select(id_of().alias("row"), text_of()), rule).withColumnRenamed("row", "doc_id")
 

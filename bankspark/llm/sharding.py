@@ -51,6 +51,7 @@ def assign_shards(
     count from 0 without gaps in each shard; a group's rows, repeated ones too, get adjacent slots,
     in an order that their carried values fix. A group too large for an even share gets a shard to
     itself, and the others share the rest evenly. With too few groups, the last shards stay empty.
+    Columns of any name can be carried, nulls in them too, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -70,9 +71,12 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write the rows to the new folder ``path``, as Parquet files in slot order under ``_shard=N``."""
-    in_order = stored(assign_shards(docs, shards)).withColumnRenamed("shard", "_shard").sort("_shard", "slot")
-    in_order.select("_shard", "row.*").write.partitionBy("_shard").parquet(path)
+    """Write the rows to the new folder ``path``, as Parquet files in slot order under ``shard=N``.
+
+    That takes the place of any ``shard`` column that they had.
+    """
+    in_order = stored(assign_shards(docs.drop("shard"), shards)).sort("shard", "slot")
+    in_order.select("shard", "row.*").write.partitionBy("shard").parquet(path)
 
 
 def _minimax_cuts(ends: DataFrame, shards: int) -> list[int]:

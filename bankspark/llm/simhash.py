@@ -30,6 +30,7 @@ def simhash_components(
     the smallest id in its group as ``component_id``, and that document's key as ``first_key``.
     Null ids come last, so a group of nothing else has a null ``component_id``. A text shorter than
     a shingle is one shingle. Null and wordless texts have fingerprint 0, and so are one group.
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(id_of(), document_key(), text_of())
     work = partial(_fingerprints, shingle_words=shingle_words)

@@ -30,7 +30,8 @@ def extract_main_text(
 
     Blocks are joined by an empty line, with references decoded and white space collapsed. Null,
     empty and broken HTML give what text they have. A page whose URL is null or has no host belongs
-    to no site, and loses only what its markup sets apart. Ids play no part.
+    to no site, and loses only what its markup sets apart. Ids play no part, and repeated rows are
+    answered alike. Pages are read whole however long, other columns are ignored, and no rows give no rows.
     """
     rows = pages.select(id_of("page_id"), F.col("url").cast("string"), text_of("html"))
     outlines = stored(map_chunks(rows, _outline_pages, OUTLINE, keep=["page_id", "url"]))

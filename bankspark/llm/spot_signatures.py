@@ -66,7 +66,11 @@ class SpotRule:
 
 
 def spot_signatures(docs: DataFrame, rule: SpotRule = SpotRule()) -> DataFrame:
-    """``doc_id, signatures`` for each ``doc_id, text`` row, repeated or not; null and wordless texts have none."""
+    """``doc_id, signatures`` for each ``doc_id, text`` row, repeated or without an id.
+
+    Null and wordless texts have no signatures.
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
+    """
     return sign_columns(docs.select(id_of(), "text"), "text", rule=rule).toDF("doc_id", "signatures")
 
 

@@ -47,6 +47,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
     Rows with the same id take nothing from each other. A row with a null id is neither earlier nor
     later than any, and stays whole, as do null, empty and other texts shorter than a window.
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")

@@ -36,6 +36,7 @@ def write_token_files(
 
     Every row ends with ``end_id``, so a null or empty text has one token. Null ids come first. Rows
     with the same id are all written, in the order of their texts' hashes. No rows make an empty file.
+    Texts are read whole however long, and other columns are ignored.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("the percentile must lie between 0 and 100")

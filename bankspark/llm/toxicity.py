@@ -82,6 +82,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     ``sentences`` lists ``start, end, score`` in code points, end exclusive, for every sentence that is
     more likely toxic than not, and for the worst of a toxic document in any case. A sentence ends
     at a line break, or at ``.``, ``!`` or ``?`` before white space. Null and wordless texts score 0.
+    Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     adds = "score double, toxic boolean, sentences array<struct<start: bigint, end: bigint, score: double>>"
     work = partial(_score, model=model, threshold=threshold)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,7 +77,10 @@ def test_odd_rows(spark):
 def test_written_shards_hold_every_row(spark, tmp_path):
     write_shards(documents(spark, odd_rows()), 3, str(tmp_path / "shards"))
     assert found(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "text") == multiset(odd_rows())
-    assert sorted(path.name for path in tmp_path.glob("shards/*=*")) == ["_shard=0", "_shard=1", "_shard=2"]
+    assert sorted(path.name for path in tmp_path.glob("shards/*=*")) == ["shard=0", "shard=1", "shard=2"]
+    files = sorted(tmp_path.glob("shards/*/*.parquet"))
+    in_slots = assign_shards(documents(spark, odd_rows()), 3, "text").sort("shard", "slot").select("row.text").collect()
+    assert [(text,) for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()] == in_slots
 
 
 def test_no_documents(spark):
