@@ -6,11 +6,11 @@ if these end where its words do. Most pieces of a corpus are repeats, so each wo
 
 import os
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,8 +23,8 @@ END_ID = 1
 # How ids lie in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many pieces at most, of up to this many characters each.
-KNOWN_PIECES, KNOWN_PIECE_LENGTH = 650_000, 64
+# When a worker's remembered pieces and their ids outgrow this, it starts afresh from those of its last chunk.
+MEMORY_BYTES = 64 << 20
 
 _PIECES_PER_CALL = 512
 
@@ -35,7 +35,7 @@ _PROBE = "It's  a test,\tof\n\n words. \n End., café №5 1 2 x.y,z\r\n"
 class TokenEncoder:
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts in them."""
@@ -59,26 +59,29 @@ class TokenEncoder:
 
     def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pieces = binaries(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            numbers = missing[start : start + _PIECES_PER_CALL]
-            for number, ids in zip(numbers, self._learn(distinct[numbers].tolist())):
-                encoded[number] = ids
-        ids, ends = bytes_of(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        places = self._learn(pieces.dictionary)
+        encoded = self._ids.take(places)
+        if self._pieces.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._pieces, self._ids = pieces.dictionary, encoded
+        ids, ends = bytes_of(encoded.take(pieces.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _learn(self, pieces: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Tokenize the pieces that are new, and return the place of each among the remembered ones."""
+        wanted, places = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        calls = (new.slice(start, _PIECES_PER_CALL) for start in range(0, len(new), _PIECES_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        return places
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        words = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(pieces) + 1))
-        encoded = binaries(np.array(encoding.ids, ID_TYPE), ends * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-        if len(self._known) >= KNOWN_PIECES:
-            # Common pieces turn up early, so the ones that came last are the least likely to come again.
-            for piece in list(islice(reversed(self._known), KNOWN_PIECES // 8)):
-                del self._known[piece]
-        self._known.update(entry for entry in zip(pieces, encoded) if len(entry[0]) <= KNOWN_PIECE_LENGTH)
-        return encoded
+        return binaries(np.array(encoding.ids, ID_TYPE), ends * ID_TYPE.itemsize)
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:

@@ -64,10 +64,10 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name, texts):
 
 
 def test_a_full_memory_forgets_pieces_but_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "KNOWN_PIECES", 5_000)
-    text = " ".join(map(str, range(20_000)))
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 100_000)
     forgetful = TokenEncoder(tokenizer(PACKING_TOKENIZER).to_str())
-    for _ in range(2):
+    for first in (0, 1_000, 2_000, 9_000, 0):
+        text = " ".join(map(str, range(first, first + 2_000)))
         assert forgetful.encode(pa.array([text]), 1)[0].tolist() == plain_ids(PACKING_TOKENIZER, text)
 
 
