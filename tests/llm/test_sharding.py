@@ -79,7 +79,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert found(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "text") == multiset(odd_rows())
     assert sorted(path.name for path in tmp_path.glob("shards/*=*")) == ["shard=0", "shard=1", "shard=2"]
     files = sorted(tmp_path.glob("shards/*/*.parquet"))
-    in_slots = assign_shards(documents(spark, odd_rows()), 3, "text").sort("shard", "slot").select("row.text").collect()
+    placed = assign_shards(documents(spark, odd_rows()).drop("shard"), 3)
+    in_slots = placed.sort("shard", "slot").select("row.text").collect()
     assert [(text,) for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()] == in_slots
 
 
