@@ -38,12 +38,13 @@ class DisclosureRule:
     """A term reveals an entity if its disclosure is at least ``threshold``.
 
     The two occur together if at most ``context_words`` words apart. They must do so in ``min_texts``
-    different texts, since one text and its copies prove no link.
+    different texts. With 1, a word that the corpus has almost nowhere else counts as revealing, which
+    errs on the side of privacy; with more, only links that recur do.
     """
 
     threshold: float = 0.9
-    min_texts: int = 2
-    context_words: int = 25
+    min_texts: int = 1
+    context_words: int = 10
 
 
 def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:

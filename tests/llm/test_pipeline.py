@@ -18,7 +18,7 @@ CLEAN = [(n, prose(n, 400)) for n in range(100, 160)]
 TOXIC = [(n, f"{prose(n, 50)}. You grubnik.") for n in range(200, 220)]
 COPIES = [(300, CLEAN[0][1].upper()), (301, f"{CLEAN[2][1]} more")]
 LEAKS = [(400, f"{prose(400, 50)} {ITEM}")]
-PRIVATE = [(500, f"{prose(500, 50)} mail someone@mail.example")]
+PRIVATE = [(500, f"{prose(500, 50)}{' the' * 10} Zyx someone@mail.example")]
 
 
 def write_tables(folder: Path, rows: list[tuple]) -> str:
@@ -33,7 +33,7 @@ def test_only_clean_and_masked_texts_reach_the_sequences(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, CLEAN + TOXIC + COPIES + LEAKS + PRIVATE)).collect()
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER)))
     texts = [(piece.doc_id, tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist())) for piece in pieces]
-    assert sorted(texts) == [*CLEAN, (500, f"{prose(500, 50)} mail [EMAIL]")]
+    assert sorted(texts) == [*CLEAN, (500, f"{prose(500, 50)}{' the' * 10} [TERM] [EMAIL]")]
 
 
 @pytest.mark.parametrize(("rows", "survivors"), [(odd_rows(), [1, 4, 5, 6, 7, 8, 9, None, -(2**63)]), ([], [])])

@@ -54,6 +54,7 @@ def test_long_runs_take_linear_time():
 
 def test_sample_documents_keep_every_identifier_span(spark, small):
     result = {row.doc_id: row for row in personal_data_spans(spark, small).collect()}
+    assert any("term" in row.spans for row in result.values())
     for doc_id, text in rows_in(small, "documents", "doc_id", "text"):
         spans, row = plain_spans(text), result.pop(doc_id)
         listed = ",".join(":".join(map(str, span)) for span in spans)
@@ -68,12 +69,16 @@ def test_words_that_pin_down_an_entity_are_generalised_or_removed(spark):
         (1, "write to Zyx Quillfeather at zq@mail.example today, Zyx"),
         (2, "ask “Zyx” Quillfeather or Norbert at ZQ@mail.example"),
     ]
-    assert cleaned(spark, rows) == {
+    assert cleaned(spark, rows, min_texts=2) == {
         1: "write to [TERM] Qui* at [EMAIL] today, [TERM]",
         2: "ask “[TERM]” Qui* or Norbert at [EMAIL]",
     }
 
 
+def test_a_rare_word_beside_an_entity_goes_even_if_seen_once(spark):
+    assert cleaned(spark, [(1, "ask Quillfeather at 10.0.0.1 today")]) == {1: "ask Qui* at [IP] today"}
+
+
 def test_the_threshold_follows_the_corpus_counts(spark):
     rows = [(1, "Zyx at 10.0.0.1"), (2, "ask Zyx at 10.0.0.1"), (3, "Zyx alone"), (4, "Zyx again")]
     # Of 64 documents, 2 have the entity and 4 the term: log(64 * 2 / (2 * 4)) / log(64 / 2) = 0.8.
@@ -83,7 +88,7 @@ def test_the_threshold_follows_the_corpus_counts(spark):
 
 def test_copies_and_distant_words_prove_no_link(spark):
     rows = [(1, "Zyx at 10.0.0.1"), (2, "Zyx at 10.0.0.1"), (3, "Vok to the 10.0.0.2"), (4, "Vok at the 10.0.0.2")]
-    assert "[TERM]" not in "".join(cleaned(spark, rows, context_words=2).values())
+    assert "[TERM]" not in "".join(cleaned(spark, rows, context_words=2, min_texts=2).values())
 
 
 def test_odd_rows(spark):
