@@ -6,6 +6,7 @@ roots, and these links are the next, much smaller graph. Roots are picked in a s
 even a long chain shrinks by a constant share per pass.
 """
 
+import math
 import random
 import sys
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ from bankspark.sources.scratch import materialize
 # The task function travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Fewer, fuller partitions merge more per pass. Edges whose number is known are gathered into ones of this size.
+EDGES_PER_TASK = 500_000
+
 
 def summarize_components(vertices: DataFrame, key: str, edges: DataFrame, **measures: Column) -> DataFrame:
     """Give every vertex the aggregates ``measures`` over the vertices of its component.
@@ -36,18 +40,19 @@ def summarize_components(vertices: DataFrame, key: str, edges: DataFrame, **meas
     return attach(labelled, summaries, "component").select(key, *measures)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component`` for each end of an edge, where ``component`` is one of its members."""
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
+    """``vertex, component`` for each end of an edge, where ``component`` is one of its members.
+
+    Giving the ``edge_count``, if it is known, can save a pass.
+    """
     edges = edges.toDF("source", "target")
     shuffles = random.Random(0)
     passes = []
-    while True:
-        roots = materialize(_contract(edges, shuffles.getrandbits(63) | 1))
+    while not passes or edge_count:
+        roots = materialize(_contract(edges, edge_count, shuffles.getrandbits(63) | 1))
         passes.append(roots.select("vertex", "root"))
         links = roots.select(F.col("root").alias("source"), F.explode("other_roots").alias("target"))
-        if links.isEmpty():
-            break
-        edges = links.distinct()
+        edges, edge_count = links.distinct(), links.count()
 
     components = passes.pop()
     for roots in reversed(passes):
@@ -56,12 +61,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("vertex", "component")
 
 
-def _contract(edges: DataFrame, multiplier: int) -> DataFrame:
+def _contract(edges: DataFrame, edge_count: int | None, multiplier: int) -> DataFrame:
     """Each vertex with its ``root`` and its ``other_roots``, at most one per partition."""
     reverse = F.struct(*named(source="target", target="source"))
     both_ways = edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
     # Rebalancing keeps a vertex's edges together unless they are too many for one partition.
-    local = both_ways.hint("rebalance", "source").mapInArrow(
+    spread = both_ways.hint("rebalance", "source")
+    if edge_count is not None:
+        spread = spread.coalesce(max(1, math.ceil(edge_count / EDGES_PER_TASK)))
+    local = spread.mapInArrow(
         partial(_merge_partition, multiplier=multiplier), "vertex bigint, root bigint, is_source boolean"
     )
     roots = local.groupBy("vertex").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bankspark.model.schemas import MONEY
 from bankspark.operators import claims as claims_module
-from bankspark.operators import ordered
+from bankspark.operators import components, ordered
 from bankspark.operators.changes import merge_into, new_rows, with_new_ids
 from bankspark.operators.claims import grant_in_order
 from bankspark.operators.components import connected_components
@@ -166,7 +166,9 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("graph", GRAPHS)
-def test_components_across_partitions(spark, graph):
+@pytest.mark.parametrize("edges_per_task", [20, components.EDGES_PER_TASK])
+def test_components_across_partitions(spark, monkeypatch, graph, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     with session_settings(spark, KEEP_PARTITIONS):
         labelled = connected_components(frame(spark, "a long, b long", GRAPHS[graph])).collect()
     members = defaultdict(set)
@@ -196,7 +198,8 @@ def test_independent_chains_of_claims_are_served_side_by_side(spark, monkeypatch
     chains = [(100 * n + own, f"{own}-{n // 2}", f"{own}-{(n + 1) // 2}") for own in range(50) for n in range(8)]
     granted = grant_in_order(frame(spark, "id long, a string, b string", chains), "id", ["a", "b"], queue_rows=8)
     assert values(granted, "id") == [100 * n + chain for n in (0, 2, 4, 6) for chain in range(50)]
-    assert len(served) == 1 and largest_task_share(served[0]) < 0.5
+    with session_settings(spark, KEEP_PARTITIONS):
+        assert len(served) == 1 and largest_task_share(served[0]) < 0.5
 
 
 def test_merge_sets_nulls_and_leaves_other_rows(spark):
