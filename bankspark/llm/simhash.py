@@ -37,8 +37,8 @@ def simhash_components(
     prints = stored(map_chunks(rows, work, "fingerprint bigint", keep=["doc_id", "doc_key"]))
     links = stored(connecting_links(stored(prints.select("fingerprint").distinct()), max_distance))
 
-    labelled = prints.join(stored(connected_components(links).toDF("fingerprint", "label")), "fingerprint", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
+    labels = stored(connected_components(links, links.count()).toDF("fingerprint", "label"))
+    labelled = prints.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     firsts = labelled.groupBy("label").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "doc_key")).alias("first"))
     return attach(labelled, firsts, "label").selectExpr(
         "doc_id", "doc_key", "fingerprint", "first.doc_id AS component_id", "first.doc_key AS first_key"

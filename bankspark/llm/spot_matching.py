@@ -86,4 +86,4 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _labels(links: DataFrame) -> DataFrame:
-    return connected_components(links).toDF("set_id", "label")
+    return connected_components(links, links.count()).toDF("set_id", "label")
