@@ -3,10 +3,11 @@
 Equal sets are matched once. With each set's signatures ordered from the rarest in the corpus, two
 similar sets must share one of their first few, and must lie in adjacent partitions by length. So
 sets meet only in buckets of a leading signature and a partition. A pair is dropped unseen if what
-is left of the two sets after that signature cannot reach the threshold.
+is left of the two sets from that signature on is too short, or by a 64-bit sketch too different, to
+reach the threshold.
 
 A crowd of near copies would still make all pairs. Each bucket's members are therefore first compared
-with its most central one alone. After that, only pairs that are not yet connected need comparing.
+with two central ones alone. After that, only pairs that are not yet connected need comparing.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -42,8 +43,7 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     sets = rows.select("set_id", "signatures")
 
     entries = stored(_bucket_entries(sets.join(distinct, "set_id", "semi"), threshold))
-    centres = entries.groupBy("bucket").agg(F.max_by("entry", F.expr("(entry.left / entry.size, entry)")).alias("b"))
-    links = _verified(attach(entries.withColumnRenamed("entry", "a"), centres, "bucket"), sets, threshold)
+    links = _verified(_pairs_with_centres(entries), sets, threshold)
     rest = _verified(_unconnected_pairs(entries, _labels(links)), sets, threshold)
 
     labelled = distinct.join(_labels(links.unionByName(rest)), "set_id", "left")
@@ -53,15 +53,29 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
 
 
 def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
-    """``bucket, entry``, where ``entry.left`` counts the set's signatures from the bucket's one on."""
+    """``bucket, entry``. Of the set's signatures from the bucket's one on, ``entry.left`` is the number.
+
+    Each of those flips one bit of ``entry.sketch``, so two sketches differ in no more bits than the signatures do.
+    """
     postings = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = stored(postings.groupBy("signature").count().where("count > 1"))
     from_commonest = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
-    ranked = postings.join(shared, "signature").withColumn("left", F.row_number().over(from_commonest))
+    so_far = from_commonest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sketch = F.expr("bit_xor(shiftleft(1L, int(signature & 63)))").over(so_far)
+    ranked = postings.join(shared, "signature").withColumns({"left": F.row_number().over(so_far), "sketch": sketch})
     leading = ranked.where(F.col("left") / F.col("size") >= threshold - _LEEWAY)
     partition = length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
-    return leading.select(F.explode(buckets).alias("bucket"), F.struct("set_id", "size", "left").alias("entry"))
+    entry = F.struct("set_id", "size", "left", "sketch").alias("entry")
+    return leading.select(F.explode(buckets).alias("bucket"), entry)
+
+
+def _pairs_with_centres(entries: DataFrame) -> DataFrame:
+    """Each entry with the one of its bucket that has most left to share, and the one that has least else."""
+    fullest = F.expr("max_by(entry, (entry.left, -entry.size, entry.set_id))")
+    leanest = F.expr("max_by(entry, (entry.left - entry.size, entry.left, entry.set_id))")
+    centres = entries.groupBy("bucket").agg(F.array_distinct(F.array(fullest, leanest)).alias("centres"))
+    return attach(entries, centres, "bucket").select(F.col("entry").alias("a"), F.explode("centres").alias("b"))
 
 
 def _unconnected_pairs(entries: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def _unconnected_pairs(entries: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The ``low, high`` set ids of the pairs of entries ``a, b`` that are alike enough."""
-    most_shared = F.least("a.left", "b.left")
+    most_shared = F.expr("least(a.left, b.left, (a.left + b.left - bit_count(a.sketch ^ b.sketch)) / 2)")
     in_reach = most_shared / (F.col("a.size") + F.col("b.size") - most_shared) >= threshold - _LEEWAY
     ends = F.least("a.set_id", "b.set_id").alias("low"), F.greatest("a.set_id", "b.set_id").alias("high")
     candidates = pairs.where(in_reach).select(*ends).where("low < high").distinct()

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from bankspark.llm import spot_matching
 from bankspark.llm.queries import spot_signature_classes
 from bankspark.llm.spot_matching import near_duplicate_classes
 from bankspark.llm.spot_signatures import ANCHORS, SpotRule, likeness, sign_columns, spot_signatures
@@ -60,6 +61,14 @@ def test_pruning_loses_no_link_among_crowded_sets(spark, threshold):
     assert found(near_duplicate_classes(signed, threshold), "doc_id", "class_id") == multiset(expected)
 
 
+def test_a_crowd_of_near_copies_is_linked_through_its_centres(spark, monkeypatch):
+    counts, labels = [], spot_matching._labels
+    monkeypatch.setattr(spot_matching, "_labels", lambda links: counts.append(links.count()) or labels(links))
+    crowd = spark.range(2000).selectExpr("id AS doc_id", "array_remove(sequence(0, 49), id % 50) || array(100 + id)")
+    assert found(near_duplicate_classes(crowd.toDF("doc_id", "signatures")), "class_id") == {(0,): 2000}
+    assert max(counts) < 10 * 2000
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_odd_rows(spark, rows):
     ids, sets = [doc_id for doc_id, _ in rows], [plain_signatures(text) for _, text in rows]
