@@ -51,7 +51,12 @@ def overlap_by_spark(spark, docs: list[tuple], items: list[tuple], **options) ->
 
 def test_sample_documents_equal_a_plain_search_without_any_python_task(spark, small, monkeypatch):
     plans, materialize = [], frames.materialize
-    monkeypatch.setattr(frames, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+
+    def noting_the_plan(rows, *options):
+        plans.append(plan_of(rows))
+        return materialize(rows, *options)
+
+    monkeypatch.setattr(frames, "materialize", noting_the_plan)
     plain = plain_overlap(rows_in(small, "documents", "doc_id", "text"), rows_in(small, "benchmark", "item_id", "text"))
     expected = [
         (doc_id, n_words, len(hit), len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), bool(hit))
