@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankspark.operators.ordered import BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS, OrderedGroups
 from bankspark.session import session_settings, shuffle_partitions
 from bankspark.sources.scratch import materialize, scratch_folder, short_lived_intermediates
 
@@ -21,6 +22,7 @@ CHUNK_BYTES = 2 << 20
 BROADCAST_ROWS = 200_000
 
 LOTS_PER_TASK = 16
+SMALLEST_BLOCK_ROWS = 1_000
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -72,6 +74,14 @@ def by_lot(rows: DataFrame, lots: int, *keys: str) -> GroupedData:
     return rows.repartitionById(partitions, "lot").groupBy("lot", *keys)
 
 
+def in_one_line(rows: DataFrame, count: int, *order: str) -> OrderedGroups:
+    """``count`` rows in one order, in blocks that are small enough to give every partition work."""
+    spark = rows.sparkSession
+    largest = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    block_rows = min(largest, max(SMALLEST_BLOCK_ROWS, count // shuffle_partitions(spark)))
+    return OrderedGroups.of(rows, None, *order, block_rows=block_rows)
+
+
 def map_chunks(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Mapping], adds: str, keep: Iterable[str] = ()
 ) -> DataFrame:

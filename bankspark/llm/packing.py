@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.llm.arrays import binaries, offsets_of, owners_of
-from bankspark.llm.frames import by_lot, id_of, map_chunks, stored, text_of
+from bankspark.llm.frames import by_lot, id_of, in_one_line, map_chunks, stored, text_of
 from bankspark.llm.tokens import END_ID, ID_TYPE, share_encoder
-from bankspark.operators.ordered import OrderedGroups
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 50_000
@@ -46,9 +45,10 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces
     """
     columns = F.struct(*(f"`{name}`" for name in pieces.columns if name not in ("sequence_id", "offset")))
     pieces = stored(pieces.select(columns.alias("row"), F.monotonically_increasing_id().alias("piece")))
-    pools = max(1, math.ceil(pieces.count() / pool_pieces))
+    count = pieces.count()
+    pools = max(1, math.ceil(count / pool_pieces))
     lengths = pieces.select("piece", "row.length", F.xxhash64("row.doc_id", "row.start", "row.length").alias("draw"))
-    dealt = OrderedGroups.of(lengths, None, "draw", "piece").with_row_number("turn").rows
+    dealt = in_one_line(lengths, count, "draw", "piece").with_row_number("turn").rows
     dealt = dealt.select("piece", "length", "turn", (F.col("turn") % pools).cast("int").alias("lot"))
     places = by_lot(dealt, pools).applyInArrow(
         lambda pool: _pack_pool(pool, capacity, pools), "piece bigint, sequence_id bigint, offset bigint"
