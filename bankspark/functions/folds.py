@@ -5,23 +5,44 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import ColumnOrName, named
+from bankspark.functions.columns import ColumnOrName, column_of
 
-_RUN_LENGTH = 32
+Advance = Callable[[Column, Column], Column]
 
+_RUN_LENGTH = 16
 
-def running_fold(steps: ColumnOrName, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
-    """The array of ``start`` and of the state after each step.
 
-    Appending copies an array, so the states are gathered in short runs that are joined at the end.
+def running_fold(steps: ColumnOrName, start: Column, advance: Advance) -> Column:
+    """The array of ``start`` and of the state after each of one or more steps.
+
+    Spark copies a fold's state at every step, so gathering all states in it would take quadratic time.
+    One fold therefore finds the state before each short run of steps, and each run then gathers its own.
     """
 
-    def record(states: Column, step: Column) -> Column:
-        runs, run = states["runs"], states["run"]
-        state = advance(F.element_at(run, -1), step)
-        extended = F.struct(*named(runs=runs, run=F.array_append(run, state)))
-        renewed = F.struct(*named(runs=F.array_append(runs, run), run=F.array(state)))
-        return F.when(F.size(run) < _RUN_LENGTH, extended).otherwise(renewed)
+    def states_before(run: Column, opening: Column) -> Column:
+        return F.coalesce(F.slice(_gathering_fold(run, opening, advance), 1, F.array_size(run)), F.array(opening))
+
+    def states(runs: Column) -> Column:
+        openings = _gathering_fold(runs, start, lambda state, run: F.aggregate(run, state, advance))
+        return F.flatten(F.zip_with(runs, openings, states_before))
+
+    return _with_value(_with_value(column_of(steps), _in_runs), states)
+
+
+def _gathering_fold(steps: Column, start: Column, advance: Advance) -> Column:
+    def extend(states: Column, step: Column) -> Column:
+        return F.array_append(states, advance(F.element_at(states, -1), step))
+
+    return F.aggregate(steps, F.array(start), extend)
+
+
+def _in_runs(steps: Column) -> Column:
+    def run_from(first: Column) -> Column:
+        return F.transform(F.sequence(first, F.least(first + _RUN_LENGTH, F.size(steps)) - 1), lambda at: steps[at])
+
+    return F.transform(F.sequence(F.lit(0), F.size(steps) - 1, F.lit(_RUN_LENGTH)), run_from)
+
 
-    none_yet = F.struct(*named(runs=F.array_repeat(F.array(start), 0), run=F.array(start)))
-    return F.aggregate(steps, none_yet, record, lambda states: F.concat(F.flatten(states["runs"]), states["run"]))
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is named."""
+    return F.transform(F.array(value), use)[0]

@@ -3,11 +3,13 @@ import re
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from bankspark.functions.dates import add_months, days_from, months_from
+from bankspark.functions.folds import running_fold
 from bankspark.functions.money import as_whole_cents, from_whole_cents, percent, quotient
 from bankspark.functions.pricing import banded_price, risk_level, simple_interest, tier_discount_code
 from bankspark.functions.text import collation_key, payment_code, zero_padded
@@ -111,3 +113,10 @@ def test_calendar_steps():
     assert months_from(date(2024, 12, 31), date(2025, 1, 2)) == [date(2024, 12, 1), date(2025, 1, 1)]
     with pytest.raises(ValueError, match="before it starts"):
         days_from(date(2025, 1, 2), date(2025, 1, 1))
+
+
+def test_a_running_fold_gives_every_state_of_short_and_long_arrays(evaluate):
+    lengths = [1, 15, 16, 17, 32, 100_000]
+    sums = running_fold(F.sequence(F.lit(1), "n"), F.lit(7).cast("bigint"), lambda total, step: total + step)
+    expected = [list(accumulate(range(1, length + 1), initial=7)) for length in lengths]
+    assert evaluate(sums, "n bigint", list(zip(lengths))) == expected
