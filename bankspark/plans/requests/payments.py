@@ -1,5 +1,7 @@
 """Requests that record payments and hand out payment references."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from bankspark.operators.changes import new_rows, with_new_ids
 from bankspark.operators.joins import attach, flag_matches
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.requests.intake import RequestRun
+from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank, Source
 from bankspark.sources.scratch import materialize
 
 FEE_PAYMENT_ARGUMENTS = ("fee_id", "amount", "pay_method", "reference", "employee_code")
 CASH_RECEIPT = ("customer_id", "amount", "paid_at", "reference", "payment_id")
 MAX_DESCRIPTION_LENGTH = 120
+_FEEDS_ADDED_TO = ("payments", "row_changes")
 
 # A payment of a fee whose card is unknown is booked to this account id, where ``orphan_rows`` finds it.
 SUSPENSE_ACCOUNT = -1
@@ -35,7 +39,7 @@ def process_payments(
     """
     run = RequestRun(spark, source, target, "fee_payment", strict)
     requests = run.open_requests("requested_at", *FEE_PAYMENT_ARGUMENTS)
-    last_payment, last_change = run.last_own_id("payments"), run.last_own_id("row_changes")
+    last_payment, last_change = side_by_side(spark, [partial(run.last_own_id, feed) for feed in _FEEDS_ADDED_TO])
     requests = with_new_ids(requests, "request_id", run.bank.table("payments"), after=last_payment)
     recorded = run.decide(screen_fee_payments(run.bank, requests, require_full), "recorded")
     run.append("payments", _new_fee_payments(run.bank, recorded))
