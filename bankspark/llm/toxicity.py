@@ -6,7 +6,8 @@ sentence from its cues, which are words and word beginnings, and noisy-or combin
 at the sentences that offend, and one insult in a long text is not diluted by the rest.
 
 Spark picks the cues and reduces each training document to the few sentences that hold one. Only
-these reduced bags, of bounded size, are collected for the fit.
+these reduced bags, of bounded size, are collected for the fit. A bag that mostly repeats earlier
+ones is no new evidence: counting a crowd of copies of a toxic text would make all its words cues.
 """
 
 import math
@@ -19,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankspark.llm.arrays import run_starts, struct_lists
+from bankspark.llm.arrays import lists, run_starts, struct_lists
 from bankspark.llm.frames import broadcast_if_small, id_of, map_chunks, stored, text_of
-from bankspark.llm.words import Words, alphanumeric, not_blank
+from bankspark.llm.words import Words, alphanumeric, hashes_of, not_blank
 from bankspark.sources.scratch import short_lived_intermediates
 
 THRESHOLD = 0.7
@@ -57,19 +58,22 @@ def fit_toxicity(
 
     The sample is drawn by a hash of the id. It has at most ``max_documents`` whole documents, and is
     thinned further if they use the ``max_cues`` best cues more than ``max_cue_uses`` times in all.
+    Repeated rows and copies count once, as do near copies that leave most sentences as they were.
     Labels with a null are ignored, and a document that is labelled both ways is toxic. Without
     examples of both kinds, the model has no cues and gives every text a score near 0.
     """
     with short_lived_intermediates():
         sample = stored(_sample_labels(labels, docs, max_documents))
-        size, base_rate = sample.agg(F.count("*"), F.avg("toxic")).first()
-        examples = docs.select(id_of(), text_of()).join(broadcast_if_small(sample, size), "doc_id")
+        examples = docs.select(id_of(), text_of()).join(broadcast_if_small(sample, sample.count()), "doc_id")
+        examples = stored(examples.withColumn("example", F.monotonically_increasing_id()))
+        originals = stored(_originals(examples))
+        size, base_rate = originals.agg(F.count("*"), F.avg("toxic")).first()
+        examples = examples.join(broadcast_if_small(originals, size), "example", "semi")
         cues = _select_cues(examples, base_rate, max_cues) if base_rate not in (None, 0, 1) else []
         if not cues:
             return ToxicityModel({}, LOWEST_BIAS)
         adds = "sentences bigint, uses array<struct<sentence: bigint, cue: bigint>>"
-        bags = map_chunks(examples, partial(_reduce_to_bags, cues=cues), adds, keep=["doc_id", "toxic"])
-        bags = stored(bags.distinct())
+        bags = stored(map_chunks(examples, partial(_reduce_to_bags, cues=cues), adds, keep=["doc_id", "toxic"]))
         thinning = math.ceil(bags.agg(F.sum(F.size("uses") + 1)).first()[0] / max_cue_uses)
         bags = bags.where(F.pmod(F.hash("*"), F.lit(thinning)) == 0).toArrow().sort_by("doc_id")
     weights, bias = _fit_noisy_or(bags, len(cues))
@@ -103,6 +107,16 @@ def _sample_labels(labels: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     return present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
+def _originals(examples: DataFrame) -> DataFrame:
+    """``example, toxic`` of those that are the first with their label to hold half or more of their sentences."""
+    bags = map_chunks(examples, _hash_sentences, "sentences array<bigint>", keep=["example", "doc_id", "toxic"])
+    bag = F.struct("doc_id", F.hash("sentences"), "example", F.size("sentences").alias("size")).alias("bag")
+    instances = bags.select(bag, "toxic", "sentences").select("bag", "toxic", F.explode("sentences").alias("sentence"))
+    firsts = instances.groupBy("toxic", "sentence").agg(F.min("bag").alias("bag"))
+    fresh = firsts.groupBy("bag.example", "bag.size", "toxic").count()
+    return fresh.where(2 * F.col("count") >= F.col("size")).select("example", "toxic")
+
+
 def _select_cues(examples: DataFrame, base_rate: float, max_cues: int) -> list[str]:
     """The cues whose documents are most surely toxic."""
     counts = map_chunks(examples, _count_cues, "cue string, documents double, toxic double")
@@ -142,6 +156,17 @@ def _sentence_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(opens[:-1])
 
 
+def _hash_sentences(chunk: pa.RecordBatch) -> dict:
+    """Each text's distinct sentences. Like the model, the hash is blind to case and word order."""
+    words = Words.of(chunk["text"], alphanumeric)
+    first_words = _sentence_starts(words)
+    hashes = np.add.reduceat(hashes_of(pc.utf8_lower(words.vocabulary))[words.codes], first_words).view(np.int64)
+    text = words.texts[first_words]
+    hashes = hashes[np.lexsort((hashes, text))]
+    distinct = run_starts(text, hashes)
+    return {"sentences": lists(hashes[distinct], np.searchsorted(text[distinct], np.arange(len(chunk) + 1)))}
+
+
 def _cue_uses(words: Words, first_words: np.ndarray, cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The sentence and the cue of every use of a cue, in the order of the words."""
     known = pa.array(cues, pa.string())

@@ -45,6 +45,24 @@ def test_document_labels_are_enough_to_locate_the_sentences(spark, bounds):
     assert located == {doc_id: [sentence] for doc_id, sentence in offending.items()}
 
 
+def test_a_crowd_of_toxic_copies_counts_as_one_example(spark):
+    rows, offending = insulting_corpus(range(150))
+    original, text = max((row for row in rows if row[0] in offending), key=lambda row: len(row[1]))
+    crowd = [(original, text)] * 25 + [(1000 + n, text.upper()) for n in range(25)]
+    crowd += [(2000 + n, f"edit{n} {text} edit{n}") for n in range(25)]
+    labels = labels_of(spark, [(doc_id, int(doc_id in offending or doc_id >= 1000)) for doc_id, _ in rows + crowd])
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert model.weights and fit_toxicity(documents(spark, rows + crowd), labels) == model
+
+
+def test_a_copy_with_an_insult_added_is_a_new_example(spark):
+    clean = [(n, ". ".join(prose(100 * n + sentence, 8, 300) for sentence in range(9))) for n in range(40)]
+    spoilt = [(100 + n, f"{text}. Grubnik") for n, text in clean[:20]]
+    labels = labels_of(spark, [(doc_id, int(doc_id >= 100)) for doc_id, _ in clean + spoilt])
+    docs = documents(spark, clean + spoilt)
+    assert found(drop_toxic(docs, fit_toxicity(docs, labels)), "doc_id", "text") == multiset(clean)
+
+
 def test_sentences_combine_by_noisy_or(spark):
     rows = [(1, "Snarfing."), (2, "Snarfing! A snarfer\nsnarfed"), (3, "Snarfing.snarfer")]
     scores = dict(score_toxicity(documents(spark, rows), BY_HAND).select("doc_id", "score").collect())
