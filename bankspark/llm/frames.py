@@ -31,6 +31,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    escaped = name.replace("`", "``")
+    return F.col(f"`{escaped}`")
+
+
 def text_of(column: str = "text") -> Column:
     """A column as ``text``: empty where it is null, and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")

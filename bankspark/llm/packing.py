@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.llm.arrays import binaries, offsets_of, owners_of
-from bankspark.llm.frames import by_lot, id_of, in_one_line, map_chunks, stored, text_of
+from bankspark.llm.frames import by_lot, column_named, id_of, in_one_line, map_chunks, stored, text_of
 from bankspark.llm.tokens import END_ID, ID_TYPE, share_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -43,7 +43,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces
     Only lengths go to the pools; all other columns are kept, and join their places afterwards. A
     hash of ``doc_id`` and ``start`` deals the pieces and breaks ties, so a rerun packs alike.
     """
-    columns = F.struct(*(f"`{name}`" for name in pieces.columns if name not in ("sequence_id", "offset")))
+    columns = F.struct(*(column_named(name) for name in pieces.columns if name not in ("sequence_id", "offset")))
     pieces = stored(pieces.select(columns.alias("row"), F.monotonically_increasing_id().alias("piece")))
     count = pieces.count()
     pools = max(1, math.ceil(count / pool_pieces))

@@ -13,7 +13,7 @@ with two central ones alone. After that, only pairs that are not yet connected n
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.llm.frames import stored, stored_alone
+from bankspark.llm.frames import broadcast_if_small, stored, stored_alone
 from bankspark.llm.spot_signatures import length_partition, likeness
 from bankspark.operators.components import connected_components
 from bankspark.operators.joins import attach, tiled_join
@@ -35,6 +35,17 @@ def near_duplicate_classes(signed: DataFrame, threshold: float = THRESHOLD) -> D
     return stored_alone(signed.sparkSession, lambda: _classes(signed, threshold))
 
 
+def with_class_ids(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Set each row's ``class_id`` to the smallest that ``near_duplicate_classes`` gave its ``doc_id``.
+
+    A row whose id is null, or has no class, keeps that id as its class. Only the duplicates are
+    joined, so wide rows are not shuffled while those are few.
+    """
+    duplicates = stored(classes.where("class_id < doc_id").groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+    joined = rows.drop("class_id").join(broadcast_if_small(duplicates, duplicates.count()), "doc_id", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
 def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     set_id = F.monotonically_increasing_id().alias("set_id")
     digest = F.struct(F.xxhash64("signatures"), F.xxhash64(F.size("signatures"), "signatures")).alias("digest")

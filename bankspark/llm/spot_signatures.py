@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.llm.arrays import lists, run_starts
-from bankspark.llm.frames import id_of, map_chunks, text_of
+from bankspark.llm.frames import column_named, id_of, map_chunks, text_of
 from bankspark.llm.words import Words, alphanumeric, hashes_of
 
 # The articles and the commonest auxiliaries of English, German, French and Spanish.
@@ -75,11 +75,21 @@ def spot_signatures(docs: DataFrame, rule: SpotRule = SpotRule()) -> DataFrame:
 
 
 def sign_columns(rows: DataFrame, *texts: str, rule: SpotRule = SpotRule()) -> DataFrame:
-    """Replace each of the text columns by its signatures, to compare versions of a document within its row."""
+    """Replace each of the text columns by its signatures. The other columns, of any name, come first."""
     others = [name for name in rows.columns if name not in texts]
-    rows = rows.withColumns({name: text_of(name) for name in texts})
-    adds = ", ".join(f"`{name}` array<bigint>" for name in texts)
-    return map_chunks(rows, partial(_sign_columns, texts=texts, rule=rule), adds, keep=others)
+    carried, signed = [f"other{n}" for n in range(len(others))], tuple(f"text{n}" for n in range(len(texts)))
+    rows = rows.select(*map(column_named, others), *map(text_of, texts)).toDF(*carried, *signed)
+    adds = ", ".join(f"{name} array<bigint>" for name in signed)
+    return map_chunks(rows, partial(_sign_columns, texts=signed, rule=rule), adds, keep=carried).toDF(*others, *texts)
+
+
+def compare_versions(rows: DataFrame, text: str, *versions: str, rule: SpotRule = SpotRule()) -> DataFrame:
+    """Sign the versions of a document within its row, and add each one's likeness to ``text`` as ``near_<version>``.
+
+    That takes the place of any column of its name. A null version is the empty text.
+    """
+    signed = sign_columns(rows, text, *versions, rule=rule)
+    return signed.withColumns({f"near_{version}": likeness(text, version) for version in versions})
 
 
 def length_partition(size: Column, threshold: float) -> Column:

@@ -5,8 +5,8 @@ import pytest
 
 from bankspark.llm import spot_matching
 from bankspark.llm.queries import spot_signature_classes
-from bankspark.llm.spot_matching import near_duplicate_classes
-from bankspark.llm.spot_signatures import ANCHORS, SpotRule, likeness, sign_columns, spot_signatures
+from bankspark.llm.spot_matching import near_duplicate_classes, with_class_ids
+from bankspark.llm.spot_signatures import ANCHORS, SpotRule, compare_versions, likeness, sign_columns, spot_signatures
 from bankspark.llm.words import ALPHANUMERIC_WORD
 from tests.llm.corpora import documents, found, multiset, odd_rows, rows_in, smallest_reachable
 
@@ -44,6 +44,22 @@ def test_likeness_of_texts_worked_out_by_hand(spark):
     assert all(row[0] == row[1] for row in signed.select("expected", likeness("a", "b")).collect())
 
 
+def test_versions_are_compared_beside_columns_of_any_name(spark):
+    docs = documents(spark, odd_rows())
+    rows = docs.selectExpr("*", "text || '!' AS edited", "NULL AS lost", "1 AS `a``b`", "2 AS text0", "3 AS near_lost")
+    compared = compare_versions(rows, "text", "edited", "lost")
+    assert set(compared.columns) == {*rows.columns, "near_edited"}
+    expected = [(doc_id, 1.0, float(not plain_signatures(text)), 1, 2) for doc_id, text in odd_rows()]
+    assert found(compared, "doc_id", "near_edited", "near_lost", "`a``b`", "text0") == multiset(expected)
+
+
+def test_every_row_gets_one_class(spark):
+    rows = documents(spark, [(doc_id, "") for doc_id in (1, 3, 3, 4, None)]).selectExpr("*", "'old' AS class_id")
+    classes = spark.createDataFrame([(1, 1), (3, 2), (3, 1), (None, 1)], "doc_id long, class_id long")
+    expected = [(1, 1), (3, 1), (3, 1), (4, 4), (None, None)]
+    assert found(with_class_ids(rows, classes), "doc_id", "class_id") == multiset(expected)
+
+
 def test_classes_of_the_sample_equal_those_of_all_pairs(spark, small):
     ids, texts = zip(*rows_in(small, "documents", "doc_id", "text"))
     expected = all_pairs_classes(ids, list(map(plain_signatures, texts)), 0.8)
