@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankspark.llm.frames import broadcast_if_small, document_key, stored, stored_alone, text_of
-from bankspark.llm.phrase_index import distinct_terms, find_phrases, indexed_documents, postings_of, term_of, words_of
+from bankspark.llm.phrase_index import (
+    distinct_terms,
+    find_phrases,
+    indexed_documents,
+    postings_of,
+    read_index,
+    term_of,
+    words_of,
+)
 from bankspark.operators.joins import attach
 
 WINDOW_WORDS = 10
@@ -26,12 +34,13 @@ def benchmark_overlap(
     Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     windows = stored(_windows(benchmark, window_words))
-    phrases = windows.select("phrase_id", "terms").distinct()
-    index = stored(postings_of(docs, distinct_terms(phrases)))
-    matches = find_phrases(index, phrases, slack)
-    found = _items(matches, windows).join(_hits(matches.where(F.col("distance") == 0)), "doc_key", "left")
-    lists = [F.coalesce(name, F.array()).alias(name) for name in ("hits", "items", "near_items")]
-    return attach(indexed_documents(index), found, "doc_key").select("doc_id", "doc_key", "n_words", *lists)
+    return _overlap(stored(postings_of(docs, distinct_terms(windows))), windows, slack)
+
+
+def overlap_in_index(path: str, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slack: int = 1) -> DataFrame:
+    """``benchmark_overlap`` for the corpus that ``write_index`` put at ``path``, without reading its texts again."""
+    windows = stored(_windows(benchmark, window_words))
+    return _overlap(read_index(benchmark.sparkSession, path, windows), windows, slack)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -56,6 +65,13 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     return windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " ")))).distinct()
 
 
+def _overlap(index: DataFrame, windows: DataFrame, slack: int) -> DataFrame:
+    matches = find_phrases(index, windows.select("phrase_id", "terms").distinct(), slack)
+    found = _items(matches, windows).join(_hits(matches.where(F.col("distance") == 0)), "doc_key", "left")
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("hits", "items", "near_items")]
+    return attach(indexed_documents(index), found, "doc_key").select("doc_id", "doc_key", "n_words", *lists)
+
+
 def _items(matches: DataFrame, windows: DataFrame) -> DataFrame:
     closest = matches.groupBy("doc_key", "phrase_id").agg(F.min("distance").alias("distance"))
     exact = F.collect_set(F.when(F.col("distance") == 0, F.col("item")))

@@ -6,7 +6,7 @@ rarest strikes out nearly all that are wrong, so the long lists of common terms
 the few documents that are left.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankspark.llm.frames import broadcast_if_small, document_key, id_of, once_per_row, stored, text_of
@@ -15,8 +15,12 @@ from bankspark.operators.joins import attach
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# A written index has this many folders of terms, and one more for the documents' own entries.
+TERM_SHARDS = 256
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MATCH = ["doc_key", "phrase_id", "start", "length"]
+_WRITTEN_POSTING = "term string, doc_key binary, position int, document struct<doc_id: long, n_words: long>, shard int"
 
 
 def words_of(text: Column) -> Column:
@@ -53,6 +57,23 @@ def postings_of(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     return marked.where(F.col("wanted") | (F.col("position") < 0)).drop("wanted")
 
 
+def write_index(docs: DataFrame, path: str) -> None:
+    """Write all postings of ``doc_id, text`` rows to the new folder ``path``, for any number of later searches.
+
+    Each term's list lies in one folder, in files sorted by term. A common term's list is spread
+    over as many tasks and files as its size needs.
+    """
+    postings = postings_of(docs).withColumn("shard", _shard_of(F.col("term"))).hint("rebalance", "shard")
+    postings.sortWithinPartitions("shard", "term", "doc_key", "position").write.partitionBy("shard").parquet(path)
+
+
+def read_index(spark: SparkSession, path: str, phrases: DataFrame) -> DataFrame:
+    """The part of a written index that serves these phrases. Folders with none of their ``terms`` are not read."""
+    shards = phrases.select(F.explode("terms").alias("term")).select(_shard_of(F.col("term"))).distinct()
+    index = spark.read.schema(_WRITTEN_POSTING).parquet(path)
+    return index.where(F.col("shard").isin(TERM_SHARDS, *(shard for (shard,) in shards.collect()))).drop("shard")
+
+
 def indexed_documents(index: DataFrame) -> DataFrame:
     """``doc_key, doc_id, n_words`` for each row that was indexed."""
     return index.where(F.col("position") < 0).select("doc_key", "document.*")
@@ -88,6 +109,10 @@ def distinct_terms(phrases: DataFrame) -> DataFrame:
     return broadcast_if_small(terms, _size_in_rows(terms))
 
 
+def _shard_of(term: Column) -> Column:
+    return F.coalesce(F.crc32(term) % TERM_SHARDS, F.lit(TERM_SHARDS)).cast("int")
+
+
 def _size_in_rows(terms: DataFrame) -> int:
     """The number of rows, where a long term counts as several."""
     return terms.agg(F.sum(F.ceil(F.octet_length("term") / 32))).first()[0] or 0

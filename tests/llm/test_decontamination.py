@@ -7,8 +7,8 @@ from collections import defaultdict
 import pytest
 
 from bankspark.llm import frames
-from bankspark.llm.decontamination import benchmark_overlap, drop_contaminated
-from bankspark.llm.phrase_index import find_phrases, indexed_documents, postings_of
+from bankspark.llm.decontamination import benchmark_overlap, drop_contaminated, overlap_in_index
+from bankspark.llm.phrase_index import find_phrases, indexed_documents, postings_of, read_index, write_index
 from bankspark.llm.queries import benchmark_contamination
 from bankspark.session import session_settings
 from tests.llm.corpora import documents, found, multiset, odd_rows, prose, rows_in
@@ -44,7 +44,11 @@ def plain_overlap(docs: list[tuple], items: list[tuple], width: int = 10) -> lis
 
 
 def overlap_by_spark(spark, docs: list[tuple], items: list[tuple], **options) -> list[tuple]:
-    rows = benchmark_overlap(documents(spark, docs), documents(spark, items, "item_id"), **options).collect()
+    return as_plain(benchmark_overlap(documents(spark, docs), documents(spark, items, "item_id"), **options))
+
+
+def as_plain(overlap) -> list[tuple]:
+    rows = overlap.collect()
     assert all(before.end < after.start for row in rows for before, after in zip(row.hits, row.hits[1:]))
     return [(row.doc_id, row.n_words, [at for hit in row.hits for at in range(*hit)], row["items"]) for row in rows]
 
@@ -86,6 +90,22 @@ def test_a_full_index_answers_phrase_and_proximity_queries(spark):
     assert found(matches, "doc_id", "phrase_id", "start", "distance") == multiset(expected)
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []])
+def test_a_written_index_serves_a_benchmark_that_came_later(spark, tmp_path, rows):
+    path = str(tmp_path / "index")
+    write_index(documents(spark, rows), path)
+    overlap = overlap_in_index(path, documents(spark, ODD_ITEMS, "item_id"))
+    assert multiset(as_plain(overlap)) == multiset(plain_overlap(rows, ODD_ITEMS))
+
+
+def test_a_search_reads_only_the_folders_of_its_terms(spark, tmp_path):
+    path = str(tmp_path / "index")
+    write_index(documents(spark, [(1, "a red fox runs"), (2, "a Red hen")]), path)
+    index = read_index(spark, path, spark.createDataFrame([(7, ["red", "fox"])], ["phrase_id", "terms"]))
+    assert found(index, "term", "position") == {(None, -1): 2, ("red", 1): 2, ("fox", 2): 1}
+    assert re.search(r"PartitionFilters: \[shard#\d+ IN", plan_of(index))
+
+
 def test_an_inserted_word_makes_a_near_match_only(spark):
     docs = documents(spark, [(1, "a b c d e extra f g h i j")])
     (row,) = benchmark_overlap(docs, documents(spark, [(5, "a b c d e f g h i j")], "item_id")).collect()
