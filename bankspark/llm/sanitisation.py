@@ -1,8 +1,8 @@
-"""Removing personal data, and the words around it that would give it away.
+"""Removing personal data, and the words in its texts that would give it away.
 
 The protected entities are the identifiers in the corpus. Masking one is not enough if a name or
-street beside it occurs almost nowhere else. How much a term ``t`` tells about an entity ``e`` is
-estimated from the documents of the whole corpus::
+street in the same text occurs almost nowhere else. How much a term ``t`` tells about an entity ``e`` is
+estimated from the documents of the whole corpus that hold either or both, however far apart::
 
     disclosure = PMI(e, t) / IC(e) = log(P(e, t) / (P(e) P(t))) / -log P(e)
 
@@ -13,33 +13,42 @@ threshold is generalised to its first letters, or removed if even those are at o
 import re
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.llm.frames import id_of, map_chunks, stored, text_of
 from bankspark.llm.identifiers import Span, entity_of, find_identifiers, may_hold_identifier
 from bankspark.llm.words import ALPHANUMERIC_WORD, Words, alphanumeric
-from bankspark.operators.joins import attach
+from bankspark.operators.joins import attach, tiled_join, union_all
 
 # A generalised word keeps this many of its characters.
 STEM_LENGTH = 3
 
 _WORD = re.compile(ALPHANUMERIC_WORD)
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_CONTENTS = (
+    "digest binary, mentions array<struct<entity: string, near: array<string>>>,"
+    " terms array<string>, glued array<string>"
+)
+
+# Keeps rounding from pruning a term that is exactly at the threshold.
+_LEEWAY = 1e-9
 
 
 @dataclass(frozen=True)
 class DisclosureRule:
     """A term reveals an entity if its disclosure is at least ``threshold``.
 
-    The two occur together if at most ``context_words`` words apart. They must do so in ``min_texts``
-    different texts. With 1, a word that the corpus has almost nowhere else counts as revealing, which
-    errs on the side of privacy; with more, only links that recur do.
+    The two occur together wherever one text holds both, and must do so in ``min_texts`` different texts.
+    With 1, a single text is enough for a word at most ``context_words`` words from the entity, which errs
+    on the side of privacy. A word further off needs a second text, since by one text alone every rare
+    word in it would pin the entity down.
     """
 
     threshold: float = 0.9
@@ -51,7 +60,7 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     """Return ``doc_id, text, spans`` for each ``doc_id, text`` row, with the text made safe.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``; a revealing word becomes
-    ``Abc*`` or ``[TERM]`` throughout each text in which it stands near the entity. ``spans`` lists
+    ``Abc*`` or ``[TERM]`` throughout each text that holds the entity it reveals. ``spans`` lists
     ``kind, start, end`` in the original's code points: identifiers by kind and start, then the terms.
 
     Texts without an identifier are never changed, and a null text comes back empty. Ids play no
@@ -74,39 +83,71 @@ def _sanitise(docs: DataFrame, rule: DisclosureRule) -> DataFrame:
     """``row, text, spans`` for ``row, text``. Only texts that may hold an identifier are ever shuffled."""
     suspects = docs.where(may_hold_identifier("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     find = partial(_find_mentions, context_words=rule.context_words)
-    mentions = map_chunks(suspects.drop("row"), find, "digest binary, entity string, terms array<string>")
-    mentions = stored(mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies")))
+    contents = map_chunks(suspects.drop("row"), find, _CONTENTS)
+    contents = stored(contents.groupBy(contents.columns).agg(F.count("*").alias("copies")))
 
-    revealing = _disclosures(docs, mentions, rule.min_texts).where(F.col("disclosure") >= rule.threshold)
-    nearby = mentions.select("digest", "entity", F.explode("terms").alias("term"))
-    risks = attach(nearby, revealing, ["entity", "term"], "inner")
+    total = F.lit(docs.count())
+    pairs = stored(_pairs_in_reach(contents, _term_counts(docs, contents), total, rule))
+    risks = attach(pairs, _revealing(pairs, total, rule), ["entity", "term"], "inner")
     risks = stored(risks.groupBy("digest").agg(F.collect_set("term").alias("revealing")))
 
     cleaned = map_chunks(suspects.join(risks, "digest", "left"), _clean, f"text string, spans {_SPANS}", ["row"])
     return cleaned.unionByName(docs.where(~may_hold_identifier("text")).withColumn("spans", F.array().cast(_SPANS)))
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """``entity, term, disclosure`` for each pair that occurs together in at least ``min_texts`` texts."""
+def _term_counts(docs: DataFrame, contents: DataFrame) -> DataFrame:
+    """``term, with_term``: the number of documents that hold each term."""
+    counts = map_chunks(docs.select("text"), _count_terms, "term string, documents bigint")
+    glued = contents.select(F.explode("glued").alias("term"), F.col("copies").alias("documents"))
+    return counts.unionByName(glued).groupBy("term").agg(F.sum("documents").alias("with_term"))
+
+
+def _pairs_in_reach(contents: DataFrame, of_term: DataFrame, total: Column, rule: DisclosureRule) -> DataFrame:
+    """One row for each text, entity and term in it, but for pairs that cannot meet the rule.
+
+    A term in more documents than an entity's ``ceiling`` stays below the threshold even if it is in
+    all of the entity's. An entity of a single text can only be revealed by the words near it.
+    """
+    mentions = contents.select("digest", "copies", F.inline("mentions"))
     of_entity = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
-    recurring = attach(mentions, of_entity.where(F.col("texts") >= min_texts), "entity", "inner")
-    pairs = (
-        recurring.select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+    ceiling = F.pow("with_entity", rule.threshold) * F.pow(total, 1 - rule.threshold) * (1 + _LEEWAY)
+    of_entity = of_entity.where(F.col("texts") >= rule.min_texts).withColumn("ceiling", ceiling)
+    mentions = stored(attach(mentions, of_entity, "entity", "inner"))
+    recurring = mentions.where("texts > 1")
+
+    whole = contents.join(recurring.groupBy("digest").agg(F.max("ceiling").alias("ceiling")), "digest")
+    whole = whole.select("digest", "ceiling", F.explode("terms").alias("term"))
+    terms = union_all([mentions.withColumn("term", F.explode("near")).drop("near", "texts"), whole])
+    in_reach = F.col("with_term") <= F.col("ceiling")
+    terms = stored(attach(terms, of_term, "term", "inner").where(in_reach))
+
+    nearby = terms.where("entity IS NOT NULL").withColumn("is_near", F.lit(True))
+    distant = tiled_join(recurring, terms.where("entity IS NULL").select("digest", "term", "with_term"), "digest")
+    distant = distant.where(in_reach & ~F.array_contains("near", F.col("term"))).withColumn("is_near", F.lit(False))
+    columns = "digest", "copies", "entity", "with_entity", "term", "with_term", "is_near"
+    return nearby.select(*columns).unionByName(distant.select(*columns))
+
+
+def _revealing(pairs: DataFrame, total: Column, rule: DisclosureRule) -> DataFrame:
+    """``entity, term`` for each pair that meets the rule."""
+    counts = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("texts"), F.bool_or("is_near").alias("is_near")
     )
-    of_term = map_chunks(docs.select("text"), _count_terms, "term string, documents bigint")
-    of_term = of_term.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    supported = (F.col("texts") >= rule.min_texts) & (F.col("is_near") | (F.col("texts") > 1))
+    information = F.log(total / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
-    return attach(pairs, of_term, "term", "inner").select("entity", "term", disclosure.alias("disclosure"))
+    return counts.where(supported & (disclosure >= rule.threshold)).select("entity", "term")
 
 
 def _stem(word: str) -> str:
     return f"{word[:STEM_LENGTH]}*"
 
 
+def _terms_of(words: Iterable[str]) -> set[str]:
+    lower = set(map(str.lower, set(words)))
+    return {*lower, *map(_stem, lower)}
+
+
 def _count_terms(chunk: pa.RecordBatch) -> dict:
     words = Words.of(chunk["text"], alphanumeric)
     lower = [word.lower() for word in words.vocabulary.to_numpy(zero_copy_only=False)]
@@ -123,20 +164,28 @@ def _words_outside(text: str, identifiers: list[Span]) -> list[re.Match]:
 
 
 def _find_mentions(chunk: pa.RecordBatch, context_words: int) -> dict:
-    """One row for each entity of each text, with the words near it and their stems."""
-    mentions = {"digest": [], "entity": [], "terms": []}
+    """One row for each text with an identifier: its entities with the terms near them, and all its terms.
+
+    ``glued`` are those of the terms that only show once an identifier is cut out of a longer word.
+    """
+    contents = {"digest": [], "mentions": [], "terms": [], "glued": []}
     for digest, text in zip(chunk["digest"].to_pylist(), chunk["text"].to_pylist()):
         identifiers = find_identifiers(text)
-        words = _words_outside(text, identifiers) if identifiers else []
-        near = defaultdict(set)
+        if not identifiers:
+            continue
+        words, near = _words_outside(text, identifiers), defaultdict(set)
         for span in identifiers:
             place = bisect_left(words, span.start, key=re.Match.start)
             context = words[max(0, place - context_words) : place + context_words]
-            near[entity_of(text, span)].update(word[0].lower() for word in context)
-        mentions["digest"] += [digest] * len(near)
-        mentions["entity"] += near
-        mentions["terms"] += [sorted({*terms, *map(_stem, terms)}) for terms in near.values()]
-    return mentions
+            near[entity_of(text, span)].update(word[0] for word in context)
+        written = set(_WORD.findall(text))
+        terms = _terms_of(written)
+        glued = _terms_of({word[0] for word in words} - written) - terms
+        contents["digest"].append(digest)
+        contents["mentions"].append([(entity, sorted(_terms_of(context))) for entity, context in near.items()])
+        contents["terms"].append(sorted(terms | glued))
+        contents["glued"].append(sorted(glued))
+    return contents
 
 
 def _clean(chunk: pa.RecordBatch) -> dict:

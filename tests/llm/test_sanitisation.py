@@ -1,15 +1,19 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import re
+from collections import Counter, defaultdict
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bankspark.llm.identifiers import find_identifiers
+from bankspark.llm.identifiers import entity_of, find_identifiers
 from bankspark.llm.queries import personal_data_spans
 from bankspark.llm.sanitisation import DisclosureRule, sanitise, sanitise_documents
+from bankspark.llm.words import ALPHANUMERIC_WORD
 from tests.llm.corpora import documents, found, multiset, odd_rows, rows_in
 
 PLAIN_PATTERNS = {
@@ -21,6 +25,7 @@ PLAIN_PATTERNS = {
 
 FRAGMENTS = [*"a_.@+- (é😀", "1", "25", "256", "007", "1.2.", "b.c", "4111111111111111"]
 BACKGROUND = [(100 + n, f"write to the quiet office or ask at number {n % 7} today") for n in range(60)]
+FILLER = " ".join(["write to the office"] * 10)
 
 
 def passes(kind: str, value: str) -> bool:
@@ -36,6 +41,31 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
+def plain_term_spans(texts: list[str]) -> dict[str, list[tuple]]:
+    """The revealing words of each text by the default rule, from all pairs of an entity and a word."""
+    with_entity, with_term, together, near, outside = Counter(), Counter(), defaultdict(list), set(), {}
+    for text in texts:
+        spans, blanked = find_identifiers(text), text
+        for _, start, end in spans:
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        outside[text] = words = list(re.finditer(ALPHANUMERIC_WORD, blanked))
+        for span in spans:
+            before = sum(word.start() < span.start for word in words)
+            near.update((entity_of(text, span), word[0].lower()) for word in words[max(0, before - 10) : before + 10])
+        entities = {entity_of(text, span) for span in spans}
+        terms = {word[0].lower() for word in [*words, *re.finditer(ALPHANUMERIC_WORD, text)]}
+        with_entity.update(entities)
+        with_term.update(terms)
+        for pair in product(entities, terms):
+            together[pair].append(text)
+    revealing = set()
+    for (entity, term), both in together.items():
+        disclosure = 1 + math.log(len(both) / with_term[term]) / math.log(len(texts) / with_entity[entity])
+        if disclosure >= 0.9 and ((entity, term) in near or len(set(both)) > 1):
+            revealing.update((text, term) for text in both)
+    return {text: [word.span() for word in outside[text] if (text, word[0].lower()) in revealing] for text in texts}
+
+
 def cleaned(spark, rows: list[tuple], **rule) -> dict:
     result = sanitise(documents(spark, rows + BACKGROUND), DisclosureRule(**rule))
     return dict(result.where("doc_id < 100").select("doc_id", "text").collect())
@@ -86,9 +116,34 @@ def test_the_threshold_follows_the_corpus_counts(spark):
     assert cleaned(spark, rows, threshold=0.79) == {1: "[TERM] at [IP]", 2: "ask [TERM] at [IP]", **dict(rows[2:])}
 
 
-def test_copies_and_distant_words_prove_no_link(spark):
+def test_copies_prove_no_link_but_different_texts_do(spark):
     rows = [(1, "Zyx at 10.0.0.1"), (2, "Zyx at 10.0.0.1"), (3, "Vok to the 10.0.0.2"), (4, "Vok at the 10.0.0.2")]
-    assert "[TERM]" not in "".join(cleaned(spark, rows, context_words=2, min_texts=2).values())
+    assert cleaned(spark, rows, context_words=2, min_texts=2) == {
+        1: "Zyx at [IP]",
+        2: "Zyx at [IP]",
+        3: "[TERM] to the [IP]",
+        4: "[TERM] at the [IP]",
+    }
+
+
+def test_a_distant_word_goes_once_a_second_text_links_it(spark):
+    rows = [(n, f"Zyx Vok {FILLER} zq@mail.example") for n in (1, 2)] + [(3, f"zq@mail.example {FILLER} Zyx")]
+    expected = {1: f"[TERM] Vok {FILLER} [EMAIL]", 2: f"[TERM] Vok {FILLER} [EMAIL]", 3: f"[EMAIL] {FILLER} [TERM]"}
+    assert cleaned(spark, rows) == expected
+
+
+def test_near_distant_and_glued_uses_all_count_towards_disclosure(spark):
+    rows = [(1, "Zyx 10.0.0.1"), (2, f"Zyx {FILLER} 10.0.0.1"), (3, f"10.0.0.1 {FILLER} Zyx"), (4, "Zyx10.0.0.1")]
+    expected = {key: text.replace("Zyx", "[TERM]").replace("10.0.0.1", "[IP]") for key, text in rows}
+    assert cleaned(spark, rows, threshold=1.0) == expected
+
+
+def test_pruning_loses_no_term_of_the_sample(spark, small):
+    rows = rows_in(small, "documents", "doc_id", "text")
+    expected = plain_term_spans([text for _, text in rows])
+    result = sanitise(documents(spark, rows)).select("doc_id", F.inline("spans")).where("kind = 'term'")
+    spans = [(doc_id, *span) for doc_id, text in rows for span in expected[text]]
+    assert found(result, "doc_id", "start", "end") == multiset(spans)
 
 
 def test_odd_rows(spark):
