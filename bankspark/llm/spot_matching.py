@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from bankspark.llm.frames import broadcast_if_small, stored, stored_alone
 from bankspark.llm.spot_signatures import length_partition, likeness
 from bankspark.operators.components import connected_components
-from bankspark.operators.joins import attach, tiled_join
+from bankspark.operators.joins import attach, tiled_join, union_all
 
 THRESHOLD = 0.8
 
+# All signatures are counted, in this many passes, so that only one pass's shuffle files lie on disk at a time.
+COUNTING_PASSES = 4
+
 # Keeps rounding from pruning a pair that is exactly at the threshold.
 _LEEWAY = 1e-9
 
@@ -53,7 +56,8 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     distinct = stored(rows.groupBy("digest").agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("first_id")))
     sets = rows.select("set_id", "signatures")
 
-    entries = stored(_bucket_entries(sets.join(distinct, "set_id", "semi"), threshold))
+    shared = union_all(_shared_postings(sets, distinct, part) for part in range(COUNTING_PASSES))
+    entries = stored(_bucket_entries(shared, threshold))
     links = _verified(_pairs_with_centres(entries), sets, threshold)
     rest = _verified(_unconnected_pairs(entries, _labels(links)), sets, threshold)
 
@@ -63,17 +67,24 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     return rows.join(classes.select("digest", "class_id"), "digest").select("doc_id", "class_id")
 
 
-def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
+def _shared_postings(sets: DataFrame, distinct: DataFrame, part: int) -> DataFrame:
+    """``signature, set_id, size, count`` for the signatures of one pass that several ``distinct`` sets have."""
+    own = F.filter("signatures", lambda signature: F.pmod(signature, COUNTING_PASSES) == part)
+    sets = sets.select("set_id", F.size("signatures").alias("size"), own.alias("own")).join(distinct, "set_id", "semi")
+    postings = sets.select("set_id", "size", F.explode("own").alias("signature"))
+    shared = stored(postings.groupBy("signature").count().where("count > 1"))
+    return stored(postings.join(shared, "signature"))
+
+
+def _bucket_entries(shared: DataFrame, threshold: float) -> DataFrame:
     """``bucket, entry``. Of the set's signatures from the bucket's one on, ``entry.left`` is the number.
 
     Each of those flips one bit of ``entry.sketch``, so two sketches differ in no more bits than the signatures do.
     """
-    postings = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    shared = stored(postings.groupBy("signature").count().where("count > 1"))
     from_commonest = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
     so_far = from_commonest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sketch = F.expr("bit_xor(shiftleft(1L, int(signature & 63)))").over(so_far)
-    ranked = postings.join(shared, "signature").withColumns({"left": F.row_number().over(so_far), "sketch": sketch})
+    ranked = shared.withColumns({"left": F.row_number().over(so_far), "sketch": sketch})
     leading = ranked.where(F.col("left") / F.col("size") >= threshold - _LEEWAY)
     partition = length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))

@@ -3,6 +3,9 @@
 Common words such as articles and auxiliaries mark running text, and are rare in menus and lists.
 Each one anchors a signature: itself and a short chain of the content words after it. A text's
 fingerprint is its set of signatures, and two texts are as alike as the Jaccard index of their sets.
+
+Anchors alone would leave lists unsigned. So in a stretch without anchors that is longer than two chains
+reach, which running text seldom has, every word serves as one, whatever the rest of the text holds.
 """
 
 import math
@@ -19,12 +22,14 @@ from bankspark.llm.arrays import lists, run_starts
 from bankspark.llm.frames import column_named, id_of, map_chunks, text_of
 from bankspark.llm.words import Words, alphanumeric, hashes_of
 
-# The articles and the commonest auxiliaries of English, German, French and Spanish.
+# The articles and the commonest auxiliaries, prepositions, conjunctions and other function words
+# of English, German, French and Spanish.
 ANCHORS = tuple(
     "a an the is are was were be been can will have has had do does did"
-    " der die das den dem ein eine einen ist sind war wird hat"
-    " le la les un une des est sont ont"
-    " el los las una es son fue".split()
+    " of and to in that it for on with as at by"
+    " der die das den dem ein eine einen ist sind war wird hat und zu von mit nicht auf"
+    " le la les un une des est sont ont de du et à en que qui dans pour"
+    " el los las una es son fue del y por con para se".split()
 )
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -34,35 +39,62 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class SpotRule:
     """A chain takes every ``distance``-th content word after its anchor, ``chain`` of them or as many as are left.
 
-    In a text without any anchor every word serves as one, so that lists and fragments can be compared too.
+    An anchor that no chain follows is not a signature. A short or repetitive text, with fewer than
+    ``least_chains`` different chains, is also signed by every word: alone, with the next one, and with its chain.
     """
 
     anchors: tuple[str, ...] = ANCHORS
     distance: int = 2
     chain: int = 3
 
+    @property
+    def reach(self) -> int:
+        """The number of content words that a whole chain spans."""
+        return self.distance * self.chain
+
+    @property
+    def least_chains(self) -> int:
+        """Chains that skip words cannot tell texts apart by those, so it takes many to stand for a text."""
+        return 2 * self.reach if self.distance > 1 else 1
+
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct signatures of each text in ascending order, and the offsets of the texts in them."""
         words = Words.of(texts, alphanumeric)
         lower = pc.utf8_lower(words.vocabulary)
         values = hashes_of(lower)[words.codes]
         is_anchor = pc.is_in(lower, pa.array(self.anchors, pa.string())).to_numpy(zero_copy_only=False)[words.codes]
-        has_anchor = np.bincount(words.texts[is_anchor], minlength=len(texts)) > 0
-        spots, content = np.flatnonzero(is_anchor | ~has_anchor[words.texts]), np.flatnonzero(~is_anchor)
-
+        stretch = np.cumsum(run_starts(words.texts, is_anchor))
+        spots = np.flatnonzero(is_anchor | (np.bincount(stretch) > 2 * self.reach)[stretch])
+        text, signature = _distinct(*self._chains(words, values, is_anchor, spots))
+
+        is_sparse = np.bincount(text, minlength=len(texts)) < self.least_chains
+        singles = np.flatnonzero(is_sparse[words.texts])
+        seconds = singles[~run_starts(words.texts[singles])]
+        parts = [
+            (text, signature),
+            (words.texts[singles], values[singles].view(np.int64)),
+            (words.texts[seconds], (_mixed(values[seconds - 1]) + values[seconds]).view(np.int64)),
+            self._chains(words, values, is_anchor, singles),
+        ]
+        text, signature = map(np.concatenate, zip(*parts))
+        by_text = np.argsort(text, kind="stable")
+        text, signature = _distinct(text[by_text], signature[by_text])
+        return signature, np.searchsorted(text, np.arange(len(texts) + 1))
+
+    def _chains(
+        self, words: Words, values: np.ndarray, is_anchor: np.ndarray, spots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the signature of each chain that starts at one of the words ``spots``."""
+        content = np.flatnonzero(~is_anchor)
         text, passed = words.texts[spots], np.cumsum(~is_anchor)[spots]
         end = np.searchsorted(content, words.bounds[1:])[text]
         signature = values[spots]
         for link in range(1, self.chain + 1):
             place = passed + link * self.distance - 1
-            signature = (signature ^ signature >> np.uint64(32)) * _MIXER
+            signature = _mixed(signature)
             signature[place < end] += values[content[place[place < end]]]
-
-        signature, offsets = signature.view(np.int64), np.searchsorted(text, np.arange(len(texts) + 1))
-        for own in np.split(signature, offsets[1:-1]):
-            own.sort()
-        distinct = run_starts(text, signature)
-        return signature[distinct], np.searchsorted(text[distinct], np.arange(len(texts) + 1))
+        is_bare = is_anchor[spots] & (passed + self.distance > end)
+        return text[~is_bare], signature[~is_bare].view(np.int64)
 
 
 def spot_signatures(docs: DataFrame, rule: SpotRule = SpotRule()) -> DataFrame:
@@ -109,5 +141,17 @@ def likeness(first: str, second: str, at_least: float = 0.0) -> Column:
     return F.when(F.greatest(*sizes) == 0, 1.0).when(in_reach, jaccard).otherwise(0.0)
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(32)) * _MIXER
+
+
+def _distinct(text: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's signatures in place, and return each pair once; ``text`` ascends."""
+    for own in np.split(signature, np.flatnonzero(run_starts(text))):
+        own.sort()
+    distinct = run_starts(text, signature)
+    return text[distinct], signature[distinct]
+
+
 def _sign_columns(chunk: pa.RecordBatch, texts: tuple[str, ...], rule: SpotRule) -> dict:
     return {name: lists(*rule.signatures(chunk[name])) for name in texts}

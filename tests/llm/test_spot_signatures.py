@@ -1,6 +1,8 @@
 import random
 import re
+from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 
 from bankspark.llm import spot_matching
@@ -14,12 +16,27 @@ from tests.llm.corpora import documents, found, multiset, odd_rows, rows_in, sma
 def plain_signatures(text: str | None) -> set[tuple]:
     words = [word.lower() for word in re.findall(ALPHANUMERIC_WORD, text or "")]
     content = [word for word in words if word not in ANCHORS]
-    signatures, passed = set(), 0
-    for word in words:
-        passed += word not in ANCHORS
-        if word in ANCHORS or len(content) == len(words):
-            signatures.add((word, *content[passed + 1 : passed + 6 : 2]))
-    return signatures
+    signatures, all_chains, passed = set(), set(), 0
+    for is_anchor, stretch in groupby(words, ANCHORS.__contains__):
+        stretch = list(stretch)
+        for word in stretch:
+            passed += not is_anchor
+            chain = content[passed + 1 : passed + 6 : 2]
+            if chain or not is_anchor:
+                all_chains.add(("chain", word, *chain))
+                if is_anchor or len(stretch) > 12:
+                    signatures.add(("chain", word, *chain))
+    if len(signatures) >= 12:
+        return signatures
+    return all_chains | {("word", word) for word in words} | {("pair", *pair) for pair in pairwise(words)}
+
+
+def fingerprint(text: str) -> set[int]:
+    return set(SpotRule().signatures(pa.array([text]))[0])
+
+
+def overlap(first: str, second: str) -> float:
+    return len(fingerprint(first) & fingerprint(second)) / len(fingerprint(first) | fingerprint(second))
 
 
 def all_pairs_classes(ids: list, sets: list[set], threshold: float) -> list[tuple]:
@@ -44,6 +61,37 @@ def test_likeness_of_texts_worked_out_by_hand(spark):
     assert all(row[0] == row[1] for row in signed.select("expected", likeness("a", "b")).collect())
 
 
+@pytest.mark.parametrize("place", [0, 50, 100])
+def test_a_stray_anchor_hardly_changes_the_fingerprint_of_a_list(place):
+    items = [f"item{n}" for n in range(100)]
+    assert overlap(" ".join(items), " ".join([*items[:place], "the", *items[place:]])) > 0.95
+
+
+def test_no_added_anchor_makes_a_list_wholly_unlike_itself():
+    for length in range(1, 40):
+        items = [f"item{n}" for n in range(length)]
+        for place in range(length + 1):
+            assert overlap(" ".join(items), " ".join([*items[:place], "the", *items[place:]])) > 0.3
+
+
+@pytest.mark.parametrize("word", ["of", "and", "to", "in", "de", "que", "und", "et"])
+def test_the_commonest_words_anchor_signatures(word):
+    assert len(fingerprint("the " + " ".join(f"{word} left{n} right{n}" for n in range(30)))) == 31
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [("the cat", "the dog"), ("red green the", "blue black the"), ("the cat sat " * 50, "the dog sat " * 50)],
+    ids=["short", "bare anchor", "repetitive"],
+)
+def test_texts_with_few_chains_are_told_apart(first, second):
+    assert overlap(first, second) < spot_matching.THRESHOLD
+
+
+def test_a_short_text_stays_like_its_edited_version():
+    assert overlap("the quick brown fox jumps over fences", "the quick brown fox jumps over walls") > 0.5
+
+
 def test_versions_are_compared_beside_columns_of_any_name(spark):
     docs = documents(spark, odd_rows())
     rows = docs.selectExpr("*", "text || '!' AS edited", "NULL AS lost", "1 AS `a``b`", "2 AS text0", "3 AS near_lost")
