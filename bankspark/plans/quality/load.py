@@ -14,6 +14,7 @@ from bankspark.session import side_by_side
 from bankspark.sources.bank import Bank
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles, extract_path
+from bankspark.sources.partitions import partitions_in, partitions_needed, write_partitions
 from bankspark.sources.pruning import ID_RUN_BITS
 from bankspark.sources.run import Run
 
@@ -62,10 +63,10 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
         parents = Bank.of_files(spark, loaded)
         paths = {table: run.new_path(table) for table in level}
         screened = {table: screen(extracts.table(table), table, parents) for table in level}
-        side_by_side(spark, [partial(_write, screened[table], table, paths[table]) for table in level])
+        side_by_side(spark, [partial(_write, screened[table], source, table, paths[table]) for table in level])
         for table, path in paths.items():
-            loaded[table] = _partition(spark, path, "loaded", schema_of(table))
-            quarantined = _partition(spark, path, "quarantined", f"{schema_of(table)}, reasons array<string>")
+            loaded[table] = _files_of(spark, path, "loaded", schema_of(table))
+            quarantined = _files_of(spark, path, "quarantined", f"{schema_of(table)}, reasons array<string>")
             run.adopt(table, loaded[table])
             run.adopt(f"quarantined_{table}", quarantined)
             counts.append(_count_rows(spark, path, table))
@@ -107,20 +108,21 @@ def screen(extract: DataFrame, table: str, parents: Bank) -> DataFrame:
     return rows.withColumn("fate", F.when(F.size("reasons") > 0, "quarantined").otherwise("loaded"))
 
 
-def _write(rows: DataFrame, table: str, path: str) -> None:
+def _write(rows: DataFrame, source: str, table: str, path: str) -> None:
     """Write loaded and quarantined rows in one pass.
 
     Dropping copies and checking references scatters the rows. Ids follow time, so gathering runs of
     them again keeps a day's rows in few files, which are then all that jobs and streams have to touch.
     """
-    rows = rows.withColumn("id_run", F.shiftright(key_of(table), ID_RUN_BITS))
-    rows = rows.hint("rebalance", "id_run").drop("id_run")
-    rows.sortWithinPartitions("fate", key_of(table)).write.partitionBy("fate").parquet(path)
+    size = Location(rows.sparkSession, extract_path(source, table)).size()
+    if partitions_needed(rows.sparkSession, size) < 2:
+        rows = rows.withColumn("id_run", F.shiftright(key_of(table), ID_RUN_BITS))
+        rows = rows.hint("rebalance", "id_run").drop("id_run").sortWithinPartitions("fate", key_of(table))
+    write_partitions(rows, path, size, "fate")
 
 
-def _partition(spark: SparkSession, path: str, fate: str, schema: str) -> TableFiles:
-    folder = f"{path}/fate={fate}"
-    return TableFiles(schema, [folder] if Location(spark, folder).exists() else [])
+def _files_of(spark: SparkSession, path: str, fate: str, schema: str) -> TableFiles:
+    return TableFiles(schema, partitions_in(spark, f"{path}/fate={fate}"))
 
 
 def _count_rows(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -39,6 +39,11 @@ class Location:
     def delete_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths in this folder that match a glob, sorted."""
+        found = self._system.globStatus(self._hadoop.Path(self._path, pattern))
+        return [match.getPath().toString() for match in found or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The path in this folder that sorts last among those that match a glob."""
         matches = self._system.globStatus(self._hadoop.Path(self._path, pattern))

@@ -6,13 +6,10 @@ and nothing is ever overwritten or deleted.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 from itertools import compress
-from pathlib import PurePosixPath
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +18,11 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import ColumnOrName
 from bankspark.model.schemas import FEEDS, key_of, schema_of
 from bankspark.operators.changes import merge_into
-from bankspark.operators.joins import union_all
 from bankspark.session import side_by_side
-from bankspark.sources.bank import FILE_BUCKET, Bank, in_buckets, read_files, read_parquet
+from bankspark.sources.bank import Bank, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles, extract_path
+from bankspark.sources.partitions import ID_RANGE, partitions_in, partitions_with, write_partitions
 from bankspark.sources.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -140,12 +137,12 @@ class Run:
         """Make these the only rows of a table at the next commit."""
         self._claim(table)
         path = self._write_later(table, rows)
-        self._tables[table] = replace(self._files(table, rows), paths=[path], retired={})
+        self._tables[table] = replace(self._files(table, rows), paths=[path])
 
     def rewrite(self, table: str, affected: Transform, change: Transform) -> None:
-        """At the next commit, put the files that hold an ``affected`` row through ``change``.
+        """At the next commit, put the partitions that hold an ``affected`` row through ``change``.
 
-        The table's other files are kept as they are, so the cost follows the size of the change.
+        The table's other partitions are kept as they are, so the cost follows the size of the change.
         """
         self._claim(table)
         self._writes.append(partial(self._rewrite, table, affected, change))
@@ -187,22 +184,13 @@ class Run:
         self._start_from(manifest)
 
     def _rewrite(self, table: str, affected: Transform, change: Transform) -> None:
-        files = self._tables[table]
-        touched = _buckets_with(self.spark, self._manifest.tables[table], affected)
-        if not touched:
+        files, folder = self._tables[table], self.new_path(table)
+        if not (touched := partitions_with(self.spark, self._manifest.tables[table], affected)):
             return
-        rows, retired, emptied = [], dict(files.retired), set()
-        for path, buckets in touched.items():
-            stored = read_parquet(self.spark, files.schema, [path])
-            rows.append(stored.where(in_buckets(buckets)))
-            retired[path] = sorted({*retired.get(path, ()), *buckets})
-            if Location(self.spark, path).is_file() or stored.where(~in_buckets(retired[path])).isEmpty():
-                emptied.add(path)
-                del retired[path]
-        rewritten = self.new_path(table)
-        change(union_all(rows)).write.parquet(rewritten)
-        paths = [path for path in [*files.paths, rewritten] if path not in emptied]
-        self._tables[table] = replace(files, paths=paths, retired=retired)
+        size = sum(Location(self.spark, path).size() for path in touched)
+        write_partitions(change(read_parquet(self.spark, files.schema, touched)), folder, size)
+        kept = sorted(set(files.paths).difference(touched))
+        self._tables[table] = replace(files, paths=[*kept, *partitions_in(self.spark, folder)])
 
     def _without_empty_additions(self) -> dict[str, TableFiles]:
         """Keeps the manifest from growing with every run of a job that finds nothing to do."""
@@ -211,6 +199,7 @@ class Run:
             path: read_parquet(self.spark, files.schema, [path])
             for table, files in committed.items()
             for path in set(self._tables[table].paths) - set(files.paths)
+            if f"/{ID_RANGE}=" not in path
         }
         empty = set(compress(added, side_by_side(self.spark, [rows.isEmpty for rows in added.values()])))
         return {
@@ -247,23 +236,3 @@ def feeds_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The feeds that a folder of extracts has, copies and all."""
     extracts = Bank.of_extracts(spark, folder)
     return {feed: extracts.table(feed) for feed in FEEDS if Location(spark, extract_path(folder, feed)).exists()}
-
-
-def _buckets_with(spark: SparkSession, files: TableFiles, affected: Transform) -> dict[str, set[int]]:
-    """For each of a table's paths with an affected row, the buckets of the files that hold one."""
-    if not files.paths:
-        return {}
-    hits = affected(read_files(spark, files, "struct(_metadata.file_path, _metadata.file_name) AS _file"))
-    hits = hits.selectExpr("_file AS _metadata")
-    if len(files.paths) == 1 and Location(spark, files.paths[0]).is_file():
-        return {files.paths[0]: {bucket} for (bucket,) in hits.selectExpr(FILE_BUCKET).take(1)}
-
-    by_folder = hits.distinct().groupBy(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
-    touched = defaultdict(set)
-    listed = {PurePosixPath(path): path for path in files.paths}
-    for uri, buckets in by_folder.agg(F.collect_set(F.expr(FILE_BUCKET))).collect():
-        folder = PurePosixPath(unquote(uri))
-        # A path is a folder at or above the file's, or the one file that a table of extracts consists of.
-        (path,) = [name for path, name in listed.items() if folder.is_relative_to(path) or folder == path.parent]
-        touched[path].update(buckets)
-    return touched

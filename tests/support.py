@@ -1,7 +1,6 @@
 """Building small banks by hand, and comparing results."""
 
 import re
-import zlib
 from collections import Counter
 from datetime import date, datetime
 from functools import cache
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from bankspark import Bank
 from bankspark.catalog import equivalent_sql
 from bankspark.model.schemas import COLUMNS, key_of
-from bankspark.sources.manifest import FILE_BUCKETS, Manifest, TableFiles
+from bankspark.sources.manifest import Manifest, TableFiles
 
 NOON = datetime(2025, 6, 15, 12)
 
@@ -143,12 +142,8 @@ def published_tables(spark, warehouse: Path | str) -> dict[str, Counter]:
 
 
 def live_files(files: TableFiles) -> list[Path]:
-    found = []
-    for uri in files.paths:
-        path, retired = Path(uri.removeprefix("file:")), files.retired.get(uri, ())
-        inside = [path] if path.is_file() else path.glob("*.parquet")
-        found += [file for file in inside if zlib.crc32(file.name.encode()) % FILE_BUCKETS not in retired]
-    return found
+    paths = [Path(uri.removeprefix("file:")) for uri in files.paths]
+    return [file for path in paths for file in ([path] if path.is_file() else path.glob("*.parquet"))]
 
 
 def assert_equals_sql(result: pa.Table, entry_point, source: str) -> None:

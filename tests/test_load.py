@@ -8,6 +8,7 @@ from bankspark.plans.quality import load_bank_tables
 from bankspark.plans.quality.load import ID_RUN_BITS, SchemaMismatch
 from bankspark.session import session_settings
 from bankspark.sources.manifest import Manifest
+from bankspark.sources.partitions import PARTITION_BYTES_SETTING
 from tests.support import arrow_table, plan_of, stored
 
 
@@ -43,6 +44,16 @@ def test_a_feed_is_stored_in_runs_of_neighboring_ids(spark, extracts, target):
     assert len({file for _, file in placed}) > 1
 
 
+def test_a_large_table_is_loaded_in_ranges_of_ids(spark, extracts, target):
+    source = extracts(customers=[{}], accounts=[{"status": "frozen" if n % 10 else "active"} for n in range(2000)])
+    with session_settings(spark, {PARTITION_BYTES_SETTING: "6000"}):
+        counts = load_bank_tables(spark, source, target)
+    assert tuple(counts.where("table_name = 'accounts'").first()) == ("accounts", 2000, 0, 1800, 200)
+    assert stored(spark, target, "accounts", "account_id") == list(range(1, 2001, 10))
+    paths = Manifest.published(spark, target).tables["accounts"].paths
+    assert len(paths) > 1 and all("/fate=loaded/id_range=" in path for path in paths)
+
+
 @pytest.mark.parametrize(
     ("distort", "complaint"),
     [

@@ -1,17 +1,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from bankspark import Bank
 from bankspark.plans.reports import monthly_payment_income
+from bankspark.session import session_settings
 from bankspark.sources.manifest import Manifest
+from bankspark.sources.partitions import PARTITION_BYTES_SETTING
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize, new_shared_folder, short_lived_intermediates
-from tests.support import NOON, arrow_table, live_files, stored, values, write_extracts
+from tests.support import NOON, arrow_table, plan_of, stored, values, write_extracts
 
 
 def test_changes_to_several_tables_appear_together(spark, extracts, target):
@@ -50,30 +51,41 @@ def test_of_two_runs_from_the_same_state_only_one_commits(spark, extracts, targe
     assert stored(spark, target, "accounts", "status") == ["closed"]
 
 
-def test_a_merge_rewrites_only_the_files_it_touches(spark, tmp_path, target):
-    folder = tmp_path / "name with spaces" / "accounts.parquet"
-    folder.mkdir(parents=True)
-    for first_id in (1, 3, 5):
-        rows = [{"account_id": first_id}, {"account_id": first_id + 1}]
-        pq.write_table(arrow_table("accounts", rows), folder / f"from-{first_id}.parquet")
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    ids = [number**5 for number in range(1, 401)]
+    source = write_extracts(tmp_path / "name with spaces", accounts=[{"account_id": account} for account in ids])
+    extract, target = Path(source, "accounts.parquet"), str(tmp_path / "a warehouse")
+    run = Run(spark, source, target)
 
-    run = Run(spark, str(folder.parent), target)
-    run.merge("accounts", run.bank.accounts(where=F.col("account_id") == 3), "account_id", status=F.lit("closed"))
-    run.commit()
-
-    assert stored(spark, target, "accounts", "status") == [None, None, "closed", None, None, None]
-    files = Manifest.published(spark, target).tables["accounts"]
-    assert {file.name for file in live_files(files) if file.parent == folder} == {"from-1.parquet", "from-5.parquet"}
-    assert len(list(folder.iterdir())) == 3
-    assert "from-" not in str(files)
-
-    # Spoiled for the test: a retired file is never opened again.
-    (folder / "from-3.parquet").write_text("not Parquet")
-    run.merge("accounts", run.bank.accounts(), "account_id", balance=F.lit(7))
+    def close(account: int) -> set[str]:
+        closing = run.bank.accounts(where=F.col("account_id") == account)
+        run.merge("accounts", closing, "account_id", status=F.lit("closed"))
+        run.commit()
+        return set(Manifest.published(spark, target).tables["accounts"].paths)
+
+    with session_settings(spark, {PARTITION_BYTES_SETTING: str(extract.stat().st_size // 4 + 1)}):
+        partitions = close(ids[0])
+    ranges = sorted(sorted(spark.read.parquet(path).toArrow()["account_id"].to_pylist()) for path in partitions)
+    assert sum(ranges, []) == ids
+    assert len(ranges) == 4 and all(80 < len(each) < 120 for each in ranges)
+
+    # Spoiled for the test: a file that was rewritten is never opened again.
+    extract.write_text("not Parquet")
+    after = close(ids[-1])
+    assert (len(after), len(after & partitions)) == (4, 3)
+    assert close(-1) == after
+    assert stored(spark, target, "accounts", "status") == ["closed", *[None] * 398, "closed"]
+    assert plan_of(run.bank.table("accounts")).count("FileScan") == 1
+
+
+def test_a_change_merges_the_small_additions_that_it_touches(spark, extracts, tmp_path, target):
+    Run(spark, extracts(payments=[{}]), target).commit()
+    for payment in (2, 3, 4):
+        run = Run(spark, write_extracts(tmp_path / str(payment), payments=[{"payment_id": payment}]), target)
+    run.merge("payments", run.bank.payments(where=F.col("payment_id") != 3), "payment_id", amount=F.lit(7))
     run.commit()
-    assert stored(spark, target, "accounts", "balance") == [7] * 6
-    files = Manifest.published(spark, target).tables["accounts"]
-    assert (len(files.paths), files.retired) == (1, {})
+    assert stored(spark, target, "payments", "amount") == [7, 7, 10, 7]
+    assert len(Manifest.published(spark, target).tables["payments"].paths) == 2
 
 
 def test_runs_that_add_nothing_do_not_lengthen_the_manifest(spark, extracts, target):
