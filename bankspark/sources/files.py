@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -10,9 +12,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(str(path))
+        self._path = self._hadoop("Path")(str(path))
         self._system = self._path.getFileSystem(self._settings)
 
     @property
@@ -30,6 +31,10 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> tuple[int, int]:
+        """The size and the time of the last change, which together tell one state of a table from another."""
+        return self.size(), self._system.getFileStatus(self._path).getModificationTime()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -41,12 +46,12 @@ class Location:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths in this folder that match a glob, sorted."""
-        found = self._system.globStatus(self._hadoop.Path(self._path, pattern))
+        found = self._system.globStatus(self._hadoop("Path")(self._path, pattern))
         return [match.getPath().toString() for match in found or ()]
 
     def last_match(self, pattern: str) -> str | None:
         """The path in this folder that sorts last among those that match a glob."""
-        matches = self._system.globStatus(self._hadoop.Path(self._path, pattern))
+        matches = self._system.globStatus(self._hadoop("Path")(self._path, pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self) -> str:
@@ -68,6 +73,15 @@ class Location:
 
     def rename_to(self, destination: "Location") -> None:
         """Move this to a path that must not exist yet."""
-        no_overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        no_overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
+        context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path, destination._path, no_overwrite)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return _java_class(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    """Looking a class up searches the whole class path, which takes longer than most file operations."""
+    return getattr(jvm, name)

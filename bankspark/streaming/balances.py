@@ -1,7 +1,5 @@
 """Card balances over a stream of movements."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,17 @@ from bankspark.functions.money import or_zero
 from bankspark.model.constraints import CREDIT_KINDS, DEBIT_KINDS
 from bankspark.model.schemas import MONEY
 from bankspark.operators.posting import post_movements
-from bankspark.operators.ranking import last_per_group
-from bankspark.sources.bank import Bank
-from bankspark.sources.pruning import near_ids
+from bankspark.sources.bank import read_parquet
+from bankspark.sources.buckets import BucketedCopy
+from bankspark.sources.external import ExternalTables
 from bankspark.sources.scratch import materialize
 from bankspark.streaming.feeds import FeedStream, Pace
-from bankspark.streaming.tables import BatchIndex, BatchLog, KeyedTable
+from bankspark.streaming.history import History, with_id_ranges
+from bankspark.streaming.tables import KeyedTable
+
+_IDS = "movement_id bigint, card_id bigint"
+_POSTING = f"{_IDS}, kind string, amount {MONEY}, outcome string, change {MONEY}, ids_up_to bigint"
+_BALANCE = f"card_id bigint, closing_balance {MONEY}, posted_count bigint, refused_count bigint, last_id bigint"
 
 
 def stream_card_balances(
@@ -29,7 +32,8 @@ def stream_card_balances(
     ledger = CardLedger(spark, stream.folder)
     moves_money = F.col("kind").isin(*DEBIT_KINDS, *CREDIT_KINDS)
     movements = stream.read("card_movements", "card_id", "kind", "amount", where=moves_money)
-    stream.for_each_batch(movements, partial(ledger.post, Bank.open(spark, source).cards("balance")))
+    with ledger.catalog:
+        stream.for_each_batch(movements, lambda rows, batch: ledger.post(stream.paths_of("cards"), rows, batch))
     return ledger.balances()
 
 
@@ -39,16 +43,18 @@ class CardLedger:
     A movement that arrives after one with a higher id can change the outcome of all that follow
     it. So the history is kept in tables, not in stream state, and such a card is taken back to
     just before the late movement and posted again from there. Other cards simply go on.
+
+    The history is partitioned by range of ids, so going back reads only the ranges from the late id on.
+    Cards and their balances are joined through buckets, so a batch reads only those of its own cards.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        ids = "movement_id bigint, card_id bigint"
-        totals = f"closing_balance {MONEY}, posted_count bigint, refused_count bigint, last_id bigint"
-        self._movements = BatchLog(spark, f"{folder}/movements", f"{ids}, kind string, amount {MONEY}")
-        self._postings = BatchLog(spark, f"{folder}/postings", f"{ids}, outcome string, change {MONEY}")
-        self._highest_ids = BatchIndex(spark, f"{folder}/highest_ids", "bigint")
-        self._refusals = KeyedTable(spark, f"{folder}/refusals", f"{ids}, outcome string", ["movement_id"])
-        self._balances = KeyedTable(spark, f"{folder}/balances", f"card_id bigint, {totals}", ["card_id"])
+        self.catalog = ExternalTables(spark)
+        self._cards = BucketedCopy(self.catalog, f"{folder}/cards", f"card_id bigint, balance {MONEY}")
+        self._postings = History(self.catalog, f"{folder}/postings", _POSTING)
+        self._refusals = KeyedTable(spark, f"{folder}/refusals", f"{_IDS}, outcome string", ["movement_id"])
+        self._balances = KeyedTable(spark, f"{folder}/balances", _BALANCE, ["card_id"])
+        self._balance_buckets = BucketedCopy(self.catalog, f"{folder}/balance_buckets", _BALANCE)
 
     def balances(self) -> DataFrame:
         """The balance, and the numbers of posted and refused movements, of each card that has any."""
@@ -58,46 +64,39 @@ class CardLedger:
         """The movements that stand refused; one that a late repayment has since covered is not among them."""
         return self._refusals.current().where(F.col("outcome") == "refused").drop("outcome")
 
-    def post(self, cards: DataFrame, arrivals: DataFrame, batch: int) -> None:
+    def post(self, card_paths: list[str], arrivals: DataFrame, batch: int) -> None:
         """Post one batch. It reads only what earlier batches wrote, so a retry gives the same rows."""
-        self._movements.append(arrivals, batch)
-        arrivals = self._movements.written_by(batch)
-        state = self._state_before(cards, arrivals, batch)
-        replayed, undone = self._overtaken(state, batch)
-        state = _advanced(state, undone, -1)
-
-        posted = post_movements(arrivals.unionByName(replayed), state.select("card_id", "balance"))
-        self._postings.append(posted.drop("balance_after"), batch)
-        postings = self._postings.written_by(batch)
-        self._highest_ids.record(postings.agg(F.max("movement_id")).dropna(), batch)
-
-        is_refused = F.col("outcome") == "refused"
-        lifted = postings.where(~is_refused).join(undone.where(is_refused), "movement_id", "semi")
-        self._refusals.upsert(postings.where(is_refused).unionByName(lifted).drop("change"), batch)
+        state = self._state_before(card_paths, arrivals, batch)
+        undone = self._overtaken(state, batch)
+        state, movements = _advanced(state, undone, -1), arrivals.unionByName(undone.select(arrivals.columns))
+
+        posted = post_movements(movements, state.select("card_id", "balance"))
+        postings = materialize(movements.join(posted.select("movement_id", "outcome", "change"), "movement_id"))
+        self._postings.append(with_id_ranges(postings, "movement_id"), batch)
+
+        is_refused, outcomes = F.col("outcome") == "refused", postings.select("movement_id", "card_id", "outcome")
+        lifted = outcomes.where(~is_refused).join(undone.where(is_refused), "movement_id", "semi")
+        self._refusals.upsert(outcomes.where(is_refused).unionByName(lifted), batch)
         self._balances.upsert(_advanced(state, postings, 1).withColumnRenamed("balance", "closing_balance"), batch)
 
-    def _state_before(self, cards: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
+    def _state_before(self, card_paths: list[str], arrivals: DataFrame, batch: int) -> DataFrame:
         """Each known card of the batch with its balance and counts so far, and its ``first_id`` in the batch."""
-        firsts = arrivals.groupBy("card_id").agg(F.min("movement_id").alias("first_id"))
-        nearby = near_ids("card_id", arrivals.select("card_id"))
-        stored = self._balances.current(batch, lambda rows: rows.where(nearby).join(firsts, "card_id", "semi"))
-        state = firsts.join(cards.where(nearby), "card_id").join(stored, "card_id", "left")
+        firsts, keys = arrivals.groupBy("card_id").agg(F.min("movement_id").alias("first_id")), arrivals[["card_id"]]
+        stored = self._balances.rows_for(keys.distinct(), batch, self._balance_buckets)
+        state = firsts.join(self._cards.rows_for(card_paths, keys), "card_id").join(stored, "card_id", "left")
         return materialize(state.withColumn("balance", F.coalesce("closing_balance", "balance")))
 
-    def _overtaken(self, state: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The earlier movements that belong after a card's first new one, and their postings."""
+    def _overtaken(self, state: DataFrame, batch: int) -> DataFrame:
+        """The postings of the earlier movements that belong after a card's first new one."""
         late = state.where(F.col("last_id") > F.col("first_id")).select("card_id", "first_id")
         (lowest_id,) = late.agg(F.min("first_id")).first()
         if lowest_id is None:
-            return self._movements.rows_of([]).drop("batch"), self._postings.rows_of([]).drop("batch")
-        batches = self._highest_ids.batches(batch, lambda marks: marks.where(F.col("mark") > lowest_id))
+            return read_parquet(state.sparkSession, _POSTING, [])
 
-        def after_first(log: BatchLog) -> DataFrame:
-            recent = log.rows_of(batches).where(F.col("movement_id") > lowest_id)
-            return recent.join(late, "card_id").where("movement_id > first_id").select(recent.columns)
+        def after_first(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("movement_id") > lowest_id).join(late, "card_id").where("movement_id > first_id")
 
-        postings = last_per_group(after_first(self._postings), "movement_id", "batch")
-        return after_first(self._movements).drop("batch"), materialize(postings.drop("batch"))
+        return materialize(self._postings.rows(batch, F.col("ids_up_to") > lowest_id, after_first))
 
 
 def _advanced(state: DataFrame, postings: DataFrame, direction: int) -> DataFrame:

@@ -10,7 +10,7 @@ from bankspark.model.schemas import key_of, schema_of
 from bankspark.session import session_settings
 from bankspark.sources.bank import read_parquet
 from bankspark.sources.files import Location
-from bankspark.sources.manifest import extract_path
+from bankspark.sources.manifest import Manifest, extract_path
 from bankspark.sources.scratch import new_shared_folder, short_lived_intermediates
 
 # A copy can come any time after its original, so no watermark may expire the ids seen. RocksDB
@@ -59,6 +59,10 @@ class FeedStream:
             rows = rows.where(where)
         return rows.select(key_of(feed), *columns).dropDuplicates([key_of(feed)])
 
+    def paths_of(self, table: str) -> list[str]:
+        """Where one of the source's snapshots lies now."""
+        return Manifest.of(self._spark, self._source).tables[table].paths
+
     def append_to(self, table: str, rows: DataFrame) -> DataFrame:
         """Run the stream into Spark's exactly-once Parquet sink, and return the table."""
         path = f"{self.folder}/{table}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bankspark.operators.ranking import last_per_group
 from bankspark.sources.bank import read_parquet
+from bankspark.sources.buckets import BucketedCopy
 from bankspark.sources.files import Location
 
 SNAPSHOT_EVERY = 50
@@ -20,14 +21,14 @@ class BatchLog:
         self._spark, self._path, self._schema = spark, path, schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        partition = Location(self._spark, self._partition(batch))
+        partition = Location(self._spark, self.folder_of(batch))
         if not partition.exists():
             draft = f"{self._path}/_drafts/{uuid4().hex}"
             rows.write.parquet(draft)
             Location(self._spark, draft).rename_to(partition)
 
     def written_by(self, batch: int) -> DataFrame:
-        return read_parquet(self._spark, self._schema, [self._partition(batch)])
+        return read_parquet(self._spark, self._schema, [self.folder_of(batch)])
 
     def rows(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of a range of batches, by default all, with their ``batch``."""
@@ -38,13 +39,13 @@ class BatchLog:
         schema = f"{self._schema}, batch bigint"
         if not batches:
             return read_parquet(self._spark, schema, [])
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._partition, batches))
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self.folder_of, batches))
 
     def next_batch(self) -> int:
         last = Location(self._spark, self._path).last_match("batch=*")
         return 0 if last is None else int(last.rpartition("=")[2]) + 1
 
-    def _partition(self, batch: int) -> str:
+    def folder_of(self, batch: int) -> str:
         return f"{self._path}/batch={batch:010d}"
 
 
@@ -81,20 +82,14 @@ class KeyedTable:
             rows = last_per_group(rows, self._keys, "batch")
         return rows.drop("batch")
 
+    def rows_for(self, keys: DataFrame, before: int, snapshots: BucketedCopy) -> DataFrame:
+        """``current`` for some distinct keys, without scanning the last snapshot: it is joined through its buckets."""
+        if before == 0:
+            return self.current(0)
+        since = self._last_snapshot(before - 1)
+        carried = snapshots.rows_for([self._log.folder_of(since)], keys).withColumn("batch", F.lit(since))
+        upserted = self._log.rows(since=since + 1, before=before).join(keys, self._keys, "semi")
+        return last_per_group(carried.unionByName(upserted), self._keys, "batch").drop("batch")
+
     def _last_snapshot(self, batch: int) -> int:
         return batch // self._snapshot_every * self._snapshot_every
-
-
-class BatchIndex:
-    """A few marks per batch, such as the days it has rows of, by which later batches find the ones they need."""
-
-    def __init__(self, spark: SparkSession, path: str, mark_type: str):
-        self._marks = KeyedTable(spark, path, f"mark {mark_type}, marked_batch bigint", ["mark", "marked_batch"])
-
-    def record(self, marks: DataFrame, batch: int) -> None:
-        self._marks.upsert(marks.toDF("mark").withColumn("marked_batch", F.lit(batch).cast("bigint")), batch)
-
-    def batches(self, before: int, wanted: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """The earlier batches that have a ``mark`` among the rows that ``wanted`` keeps."""
-        marked = self._marks.current(before, wanted).select("marked_batch").distinct()
-        return sorted(batch for (batch,) in marked.collect())

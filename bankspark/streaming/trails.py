@@ -9,7 +9,8 @@ from bankspark.model.schemas import MONEY
 from bankspark.plans.rules.movements import STATEMENT_COLUMNS, lines_for
 from bankspark.plans.rules.statuses import AUDITED_COLUMNS, audit_rows, is_audited
 from bankspark.sources.bank import Bank
-from bankspark.sources.pruning import near_ids
+from bankspark.sources.buckets import BucketedCopy
+from bankspark.sources.external import ExternalTables
 from bankspark.streaming.feeds import FeedStream, Pace
 from bankspark.streaming.tables import BatchLog
 
@@ -24,16 +25,20 @@ def stream_statement_lines(
 ) -> DataFrame:
     """Append a statement line for each transfer as it arrives, and return all lines.
 
-    Accounts are joined per batch rather than inside the stream, where a busy account would not be split.
+    Each batch fetches its own accounts from a bucketed copy of the table, which is never shuffled. Only
+    those are joined with its transfers, and outside the stream's plan, where a busy account can be split.
     """
     stream = FeedStream(spark, source, target, "statements", pace)
     lines = BatchLog(spark, f"{stream.folder}/lines", STATEMENT_SCHEMA)
+    catalog = ExternalTables(spark)
+    accounts = BucketedCopy(catalog, f"{stream.folder}/accounts", f"account_id bigint, balance {MONEY}")
 
     def handle(transfers: DataFrame, batch: int) -> None:
-        nearby = near_ids("account_id", transfers.select("source_account_id"))
-        lines.append(lines_for(Bank.open(spark, source).accounts("balance", where=nearby), transfers, as_of), batch)
+        named = accounts.rows_for(stream.paths_of("accounts"), transfers.select("source_account_id"))
+        lines.append(lines_for(named.hint("rebalance"), transfers, as_of), batch)
 
-    stream.for_each_batch(stream.read("transfers", *STATEMENT_COLUMNS), handle)
+    with catalog:
+        stream.for_each_batch(stream.read("transfers", *STATEMENT_COLUMNS), handle)
     return lines.rows().drop("batch")
 
 

@@ -8,8 +8,11 @@ from bankspark.functions.money import total
 from bankspark.model.schemas import TIME, TOTAL
 from bankspark.operators.joins import attach
 from bankspark.operators.velocity import WITHDRAWAL_LIMIT, trailing_day_counts
+from bankspark.sources.external import ExternalTables
+from bankspark.sources.scratch import materialize
 from bankspark.streaming.feeds import FeedStream, Pace
-from bankspark.streaming.tables import BatchIndex, BatchLog, KeyedTable
+from bankspark.streaming.history import History
+from bankspark.streaming.tables import KeyedTable
 
 WITHDRAWAL_SCHEMA = f"movement_id bigint, card_id bigint, ts {TIME}, day date"
 
@@ -19,38 +22,39 @@ def stream_velocity_blocks(
 ) -> DataFrame:
     """Keep a table of the cards to block for ``limit`` withdrawals within 24 hours, and return it.
 
-    Each batch is counted together with the stored withdrawals of the same cards on neighboring
-    days. Counts only grow, so a late withdrawal can move ``blocked_at`` earlier but never lifts a block.
+    Withdrawals are kept in a table partitioned by day, and each batch is counted together with those of
+    the same cards on neighboring days. Counts only grow, so a late withdrawal can move ``blocked_at``
+    earlier but never lifts a block.
     """
     stream = FeedStream(spark, source, target, "velocity_blocks", pace)
-    history = BatchLog(spark, f"{stream.folder}/withdrawals", WITHDRAWAL_SCHEMA)
-    days = BatchIndex(spark, f"{stream.folder}/days", "date")
+    catalog = ExternalTables(spark)
+    history = History(catalog, f"{stream.folder}/withdrawals", WITHDRAWAL_SCHEMA)
     blocks = KeyedTable(spark, f"{stream.folder}/blocks", f"card_id bigint, blocked_at {TIME}", ["card_id"])
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        history.append(arrivals.withColumn("day", day_of("ts")).sortWithinPartitions("day"), batch)
-        withdrawals = history.written_by(batch)
-        days.record(withdrawals.select("day").distinct(), batch)
+        withdrawals = arrivals.withColumn("day", day_of("ts"))
+        history.append(withdrawals, batch)
         if batch > 0:
-            withdrawals = withdrawals.unionByName(_on_neighboring_days(history, days, withdrawals, batch))
+            withdrawals = withdrawals.unionByName(materialize(_on_neighboring_days(history, withdrawals, batch)))
         too_fast = trailing_day_counts(withdrawals).where(F.col("trailing_count") >= limit)
         found = too_fast.groupBy("card_id").agg(F.min("ts").alias("found_at"))
         compared = found.join(blocks.current(batch), "card_id", "left")
         earlier = compared.where("blocked_at IS NULL OR found_at < blocked_at")
         blocks.upsert(earlier.select("card_id", F.col("found_at").alias("blocked_at")), batch)
 
-    stream.for_each_batch(stream.read("card_movements", "card_id", "ts", where=F.col("kind") == "withdrawal"), handle)
+    feed = stream.read("card_movements", "card_id", "ts", where=F.col("kind") == "withdrawal")
+    with catalog:
+        stream.for_each_batch(feed, handle)
     return blocks.current()
 
 
-def _on_neighboring_days(history: BatchLog, days: BatchIndex, arrivals: DataFrame, batch: int) -> DataFrame:
-    """The stored withdrawals that can share a 24-hour window with an arrival, from the batches that have such days."""
+def _on_neighboring_days(history: History, arrivals: DataFrame, batch: int) -> DataFrame:
+    """The stored withdrawals that can share a 24-hour window with an arrival."""
     neighbors = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
     wanted = arrivals.select("card_id", neighbors).distinct()
     (wanted_days,) = wanted.agg(F.collect_set("day")).first()
-    stored = history.rows_of(days.batches(batch, lambda marks: marks.where(F.col("mark").isin(wanted_days))))
-    on_those_days = stored.where(F.col("day").isin(wanted_days))
-    return attach(on_those_days, wanted, ["card_id", "day"], "semi").select(arrivals.columns)
+    on_those_days = F.col("day").isin(wanted_days)
+    return history.rows(batch, on_those_days, lambda rows: attach(rows, wanted, ["card_id", "day"], "semi"))
 
 
 def stream_daily_withdrawal_limits(
