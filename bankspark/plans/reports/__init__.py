@@ -74,12 +74,14 @@ from bankspark.plans.reports.receivables import (
     loan_roll_rates,
     loan_vintage_arrears,
 )
+from bankspark.plans.reports.utilization import card_credit_utilization
 
 __all__ = [
     "account_activity",
     "accrued_loan_interest",
     "active_card_directory",
     "bill_payment_allocation",
+    "card_credit_utilization",
     "card_fee_summary",
     "card_fees_by_due_date",
     "card_pricing_profile",
