@@ -27,6 +27,9 @@ PARENT_TABLES = {
     "fee_id": "fees",
 }
 
+# The feeds whose rows go when what they refer to goes. A request that names a missing row is refused instead.
+REFERRING_FEEDS = ("payments", "card_movements", "transfers", "row_changes")
+
 # Deleting the parent empties these columns; through any other it deletes the child.
 CLEARED_ON_DELETE = ("second_account_id",)
 

@@ -12,6 +12,15 @@ TIME = "timestamp_ntz"
 
 FEEDS = ("payments", "card_movements", "transfers", "row_changes", "requests")
 
+# The column that dates each feed's rows.
+FEED_TIMES = {
+    "payments": "paid_at",
+    "card_movements": "ts",
+    "transfers": "ts",
+    "row_changes": "changed_at",
+    "requests": "requested_at",
+}
+
 COLUMNS: dict[str, dict[str, str]] = {
     "lookups": {
         "code": "string",

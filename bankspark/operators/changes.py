@@ -75,7 +75,10 @@ def highest_id(table: DataFrame) -> Column:
 
 
 def with_new_ids(rows: DataFrame, order: str, table: DataFrame, after: int | None = None) -> DataFrame:
-    """Number rows in ``order``, under the name of a table's key, ``after`` an id or else the table's highest."""
+    """Number rows in ``order``, under the name of a table's key, ``after`` an id or else the table's highest.
+
+    Jobs pass ``Bank.used_ids`` as the table, which also remembers the rows that are gone.
+    """
     key = table.columns[0]
     numbered = OrderedGroups.of(rows, None, order).with_row_number(key).rows
     return numbered.withColumn(key, F.col(key) + (highest_id(table) if after is None else after))

@@ -1,4 +1,8 @@
-"""Carrying deletions and changed keys along the declared foreign keys."""
+"""Carrying deletions and changed keys along the declared foreign keys.
+
+An id that leaves its table is retired for good. The logs kept here stop it from being used again,
+and let ``late_rows`` treat the rows that still name it in later deliveries.
+"""
 
 from functools import partial
 
@@ -10,12 +14,39 @@ from bankspark.model.constraints import CLEARED_ON_DELETE, LEVELS, RECORD_TABLES
 from bankspark.model.schemas import key_of
 from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import union_all
-from bankspark.sources.run import DELETED_ROWS, Run
+from bankspark.sources.bank import Bank
+from bankspark.sources.run import DELETED_ROWS, ID_SUCCESSORS, Run
 
 REKEYED_ROWS = "rekeyed_rows"
 MERGED_ROWS = "merged_rows"
 
 
+def deleted_rows(bank: Bank) -> DataFrame:
+    """``table_name, row_id`` of every row deleted so far."""
+    return bank.log(DELETED_ROWS, "table_name string, row_id bigint")
+
+
+def id_successors(bank: Bank) -> DataFrame:
+    """Every merged or rekeyed ``old_id``, the ``new_id`` at the end of its chain, and the ``steps`` that led there."""
+    ids = "old_id bigint, new_id bigint"
+    return bank.log(ID_SUCCESSORS, f"table_name string, {ids}, steps array<struct<log string, {ids}>>")
+
+
+def retired_ids(bank: Bank) -> DataFrame:
+    """``table_name, row_id`` of every id that was deleted, merged away or rekeyed, each once."""
+    return deleted_rows(bank).union(id_successors(bank).select("table_name", "old_id"))
+
+
+def foreign_keys(table: str, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Those of a table's rows that depend on others, and the parent table behind each such column.
+
+    Of the row changes, only a payment's history belongs to another row.
+    """
+    if table == "row_changes":
+        return rows.where(F.col("entity") == "payment"), {"payment_id": "payments"}
+    return rows, parents_of(table)
+
+
 def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
     """Delete rows of a record table and, level by level, all rows that refer to a deleted one.
 
@@ -37,6 +68,7 @@ def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
 
     for name in deleted:
         _remove(run, name, deleted)
+        run.retire(name, deleted[name])
 
 
 def _remove(run: Run, table: str, deleted: dict[str, DataFrame]) -> None:
@@ -63,9 +95,7 @@ def _naming_any(ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 
 def _dependents(run: Run, table: str, deleted: dict[str, DataFrame]) -> DataFrame | None:
     """The keys of a table's rows that refer to a deleted row; None if no foreign key of it can."""
-    rows, parents = run.bank.table(table), parents_of(table)
-    if table == "row_changes":
-        rows, parents = rows.where(F.col("entity") == "payment"), {"payment_id": "payments"}
+    rows, parents = foreign_keys(table, run.bank.table(table))
     gone = {
         column: deleted[parent].toDF(column)
         for column, parent in parents.items()
@@ -77,9 +107,10 @@ def _dependents(run: Run, table: str, deleted: dict[str, DataFrame]) -> DataFram
 def rekey_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
     """Change a table's keys from ``old_id`` to ``new_id``, there and wherever they are referred to.
 
-    Every change is logged in ``REKEYED_ROWS`` under the row's key as it was.
+    No new id may be in use or retired. Every change is logged in ``REKEYED_ROWS`` under the row's key as it was.
     """
     _change_ids(run, {table: [key_of(table)], **_references_to(table)}, mapping, REKEYED_ROWS)
+    _record_successors(run, table, mapping, REKEYED_ROWS)
 
 
 def merge_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
@@ -90,6 +121,19 @@ def merge_with_dependents(run: Run, table: str, mapping: DataFrame) -> None:
     _change_ids(run, _references_to(table), mapping, MERGED_ROWS)
     run.append(MERGED_ROWS, mapping.select(*named(table_name=F.lit(table), row_id="old_id"), "old_id", "new_id"))
     run.withdraw(table, mapping.select(F.col("old_id").alias(key_of(table))))
+    _record_successors(run, table, mapping, MERGED_ROWS)
+
+
+def _record_successors(run: Run, table: str, mapping: DataFrame, log: str) -> None:
+    """Add the new steps, and extend every chain that ended at one of their old ids."""
+    step = F.array(F.struct(F.lit(log).alias("log"), "old_id", "new_id"))
+    added = mapping.select(F.lit(table).alias("table_name"), "old_id", "new_id", step.alias("steps"))
+    onward = added.toDF("table_name", "new_id", "next_id", "next_step")
+    steps = F.concat("steps", F.coalesce("next_step", F.array()))
+    chains = id_successors(run.bank).join(onward, ["table_name", "new_id"], "left")
+    chains = chains.select("table_name", "old_id", *named(new_id=F.coalesce("next_id", "new_id"), steps=steps))
+    run.replace(ID_SUCCESSORS, added.unionByName(chains))
+    run.retire(table, mapping.select("old_id"))
 
 
 def _references_to(table: str) -> dict[str, list[str]]:

@@ -111,12 +111,11 @@ def renewed(cards: DataFrame, day: date) -> DataFrame:
 
 def new_bills(bank: Bank, day: date) -> DataFrame:
     """A bill over the base amount for each active fee that has none cut off in the month of ``day``."""
-    bills = bank.table("fee_bills")
-    billed = bills.where(in_month("cutoff_on", day)).select("fee_id").distinct()
+    billed = bank.table("fee_bills").where(in_month("cutoff_on", day)).select("fee_id").distinct()
     unbilled = materialize(bank.fees("base_amount", where=F.col("active")).join(billed, "fee_id", "anti"))
     return new_rows(
         "fee_bills",
-        with_new_ids(unbilled, "fee_id", bills),
+        with_new_ids(unbilled, "fee_id", bank.used_ids("fee_bills")),
         "bill_id",
         "fee_id",
         billed_amount="base_amount",

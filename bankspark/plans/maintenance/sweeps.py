@@ -38,4 +38,6 @@ def purge_history(run: Run, day: date) -> DataFrame:
     """Drop the stale entries of the payment history at the next commit, and return them."""
     is_stale = policies.is_stale_history(day)
     run.rewrite("row_changes", affected=lambda rows: rows.where(is_stale), change=lambda rows: rows.where(~is_stale))
-    return run.bank.table("row_changes").where(is_stale)
+    purged = run.bank.table("row_changes").where(is_stale)
+    run.retire("row_changes", purged.select("change_id"))
+    return purged

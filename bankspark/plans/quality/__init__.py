@@ -7,7 +7,7 @@ from bankspark.plans.quality.checks import (
     null_violations,
     orphan_rows,
 )
-from bankspark.plans.quality.deliveries import ingest_delivery
+from bankspark.plans.quality.deliveries import ingest_delivery, reconcile_late_rows
 from bankspark.plans.quality.load import load_bank_tables
 from bankspark.plans.quality.merges import merge_duplicate_customers
 
@@ -20,4 +20,5 @@ __all__ = [
     "merge_duplicate_customers",
     "null_violations",
     "orphan_rows",
+    "reconcile_late_rows",
 ]

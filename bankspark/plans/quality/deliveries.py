@@ -10,6 +10,7 @@ from bankspark.functions.columns import named
 from bankspark.functions.money import total
 from bankspark.model.schemas import TOTAL, key_of
 from bankspark.operators.joins import union_all
+from bankspark.plans.late_rows import RECONCILED_ROWS, RECONCILED_SCHEMA, catch_up
 from bankspark.plans.quality.load import check_schema
 from bankspark.session import side_by_side
 from bankspark.sources.files import Location
@@ -23,10 +24,30 @@ def ingest_delivery(spark: SparkSession, source: str, target: str | None = None)
     starts with the source's snapshots. Returns, per feed, the rows delivered, newly stored and late
     (with an id below one delivered before), and the rows and amount that the table then holds.
     """
+    feeds = checked_feeds(spark, source)
+    return ingest_feeds(Run(spark, source, target, with_feeds=False), Location(spark, source).uri, feeds)
+
+
+def reconcile_late_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Carry earlier customer merges, deletions and rekeys over to the rows that were delivered afterwards.
+
+    ``source`` is a further delivery, or the warehouse itself. The tables end as if no row had been late:
+    ids follow their chains of changes, and a row that depends on a deleted one goes to ``removed_<feed>``
+    with its reasons. A reference to a row that never existed changes nothing.
+
+    Returns each row ``moved`` or ``removed`` so far, and for a moved payment its delivered and final customer.
+    """
+    run = Run(spark, source, target)
+    catch_up(run)
+    return run.bank.log(RECONCILED_ROWS, RECONCILED_SCHEMA)
+
+
+def checked_feeds(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The feeds of a delivery; it must have at least one, and each with its declared columns."""
     if not (feeds := feeds_in(spark, source)):
         raise FileNotFoundError(f"{source} holds none of the feeds")
     side_by_side(spark, [partial(check_schema, spark, source, feed) for feed in feeds])
-    return ingest_feeds(Run(spark, source, target, with_feeds=False), Location(spark, source).uri, feeds)
+    return feeds
 
 
 def ingest_feeds(run: Run, delivery: str, feeds: Mapping[str, DataFrame]) -> DataFrame:

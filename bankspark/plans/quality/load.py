@@ -11,7 +11,7 @@ from bankspark.model.constraints import ALLOWED_VALUES, CHECKS, LEVELS, RECORD_T
 from bankspark.model.schemas import COLUMNS, FEEDS, key_of, schema_of
 from bankspark.operators.joins import flag_matches, union_all
 from bankspark.session import side_by_side
-from bankspark.sources.bank import Bank
+from bankspark.sources.bank import Bank, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles, extract_path
 from bankspark.sources.partitions import partitions_in, partitions_needed, write_partitions
@@ -43,7 +43,7 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
 
     Copies are dropped, so that reports on the warehouse needn't drop them again. A row that fails
     an enforced check, or refers to a row that was not loaded, goes to ``quarantined_<table>`` with
-    its reasons. All tables appear in one commit. Returns the row counts per table.
+    its reasons, and keeps its id. All tables appear in one commit. Returns the row counts per table.
 
     Loading the same source again changes nothing. Any other load into an existing warehouse is
     refused, because it would undo what jobs have done there; use ``ingest_delivery`` for new rows.
@@ -69,6 +69,7 @@ def load_bank_tables(spark: SparkSession, source: str, target: str | None = None
             quarantined = _files_of(spark, path, "quarantined", f"{schema_of(table)}, reasons array<string>")
             run.adopt(table, loaded[table])
             run.adopt(f"quarantined_{table}", quarantined)
+            run.retire(table, read_parquet(spark, quarantined.schema, quarantined.paths).select(key_of(table)))
             counts.append(_count_rows(spark, path, table))
     run.append(LOAD_COUNTS, union_all(counts))
     run.commit()

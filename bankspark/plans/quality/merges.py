@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankspark.functions.columns import named
 from bankspark.plans.analytics.networks import duplicate_customer_groups
 from bankspark.plans.cascades import MERGED_ROWS, merge_with_dependents
+from bankspark.plans.late_rows import catch_up
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
 
@@ -13,9 +14,10 @@ def merge_duplicate_customers(spark: SparkSession, source: str, target: str | No
     """Merge each of the ``duplicate_customer_groups`` into its lowest id, which keeps its own values.
 
     The other records are removed, and their accounts, cards, fees and payments pass to the survivor
-    in the same commit. Returns every row removed or moved so far.
+    in the same commit, as do payments delivered since an earlier merge. Returns every row removed or moved so far.
     """
     run = Run(spark, source, target)
+    catch_up(run)
     duplicates = duplicate_customer_groups(spark, run.bank).where("customer_id != survivor_id")
     mapping = materialize(duplicates.select(*named(old_id="customer_id", new_id="survivor_id")))
     merge_with_dependents(run, "customers", mapping)

@@ -12,6 +12,7 @@ from bankspark.operators.joins import attach, flag_matches
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.plans.balances import empty_accounts
 from bankspark.plans.cascades import delete_with_dependents
+from bankspark.plans.late_rows import catch_up
 from bankspark.plans.relations import sums_per_customer, transfer_counts
 from bankspark.plans.requests.intake import RequestRun
 from bankspark.sources.bank import Bank, Source
@@ -25,7 +26,7 @@ def screen_new_accounts(
     """Open the requested accounts. A customer gets one account of each type, counting closed ones."""
     run = RequestRun(spark, source, target, "open_account", strict)
     requests = run.open_requests("requested_at", "customer_id", "account_type", "amount", "status")
-    requests = with_new_ids(requests, "request_id", run.bank.table("accounts"))
+    requests = with_new_ids(requests, "request_id", run.bank.used_ids("accounts"))
     opened = run.decide(screen_account_requests(run.bank, requests), "opened")
     details = ["balance", "status", "opened_at", "account_id"]
     run.append("accounts", new_rows("accounts", opened, "customer_id", "account_type", *details))
@@ -62,7 +63,7 @@ def screen_new_cards(spark: SparkSession, source: str, target: str | None = None
         .withColumns(or_default("cards", *optional))
     )
     accepted = run.decide(screen_card_requests(run.bank, requests), "accepted")
-    cards = with_new_ids(accepted, "request_id", run.bank.table("cards"))
+    cards = with_new_ids(accepted, "request_id", run.bank.used_ids("cards"))
     given = ["card_id", "customer_id", "account_id", "issued_at", *optional]
     run.append("cards", new_rows("cards", cards, *given, balance="opening_amount"))
     return run.finish("customer_id", "active_before", "outcome")
@@ -140,9 +141,16 @@ def restricted_account_deletes(spark: SparkSession, source: Source) -> DataFrame
 
 
 def delete_accounts(spark: SparkSession, source: str, target: str, *, strict: bool = False) -> None:
-    """Delete the requested accounts that ``restricted_account_deletes`` allows, with all that depends on them."""
+    """Delete the requested accounts that ``restricted_account_deletes`` allows, with all that depends on them.
+
+    An account with a loan that is still owed is refused as ``has_debt``, since the loan would go with it.
+    """
     run = RequestRun(spark, source, target, "delete_account", strict)
-    decisions = restricted_account_deletes(spark, run.bank).select("account_id", "outcome")
+    catch_up(run)
+    debtors = run.bank.loans("account_id", where=F.col("remaining") > 0).select("account_id").distinct()
+    outcome = F.when(F.col("owes") & (F.col("outcome") == "deletable"), "has_debt").otherwise(F.col("outcome"))
+    screened = flag_matches(restricted_account_deletes(spark, run.bank), debtors, "owes")
+    decisions = screened.select("account_id", outcome.alias("outcome"))
     receipts = attach(run.open_requests("account_id"), decisions, "account_id").fillna({"outcome": "missing_value"})
     delete_with_dependents(run, "accounts", run.decide(receipts, "deletable").select("account_id"))
     run.commit()

@@ -11,7 +11,8 @@ from bankspark.model.constraints import IDENTITY_COLUMNS
 from bankspark.operators.changes import highest_id, new_rows, with_new_ids
 from bankspark.operators.claims import earliest_on_all_keys, grant_in_order
 from bankspark.operators.joins import attach, flag_matches
-from bankspark.plans.cascades import REKEYED_ROWS, delete_with_dependents, rekey_with_dependents
+from bankspark.plans.cascades import REKEYED_ROWS, delete_with_dependents, rekey_with_dependents, retired_ids
+from bankspark.plans.late_rows import catch_up
 from bankspark.plans.relations import sums_per_customer
 from bankspark.plans.requests.intake import RequestRun
 from bankspark.sources.bank import Bank, Source
@@ -37,14 +38,14 @@ def onboard_customers(
 
 
 def _first_cards(bank: Bank, onboarded: DataFrame) -> DataFrame:
-    turn = F.col("customer_id") - highest_id(bank.table("customers"))
+    turn = F.col("customer_id") - highest_id(bank.used_ids("customers"))
     return new_rows(
         "cards",
         onboarded,
         "customer_id",
         "account_id",
         "card_type",
-        card_id=highest_id(bank.table("cards")) + turn,
+        card_id=highest_id(bank.used_ids("cards")) + turn,
         card_number="card_token",
         category=F.lit("credit"),
         credit_limit="amount",
@@ -70,7 +71,7 @@ def screen_applicants(bank: Bank, requests: DataFrame) -> DataFrame:
         unknown_reference=~F.col("known_references"),
         otherwise="onboarded",
     )
-    new_ids = with_new_ids(winners.select("request_id"), "request_id", bank.table("customers"))
+    new_ids = with_new_ids(winners.select("request_id"), "request_id", bank.used_ids("customers"))
     token = F.sha2(F.concat(F.col("customer_id").cast("string"), day_of("requested_at").cast("string")), 256)
     last_four = F.right(F.trim("document_no"), F.lit(4))
     return (
@@ -101,9 +102,11 @@ def screen_customer_deletions(spark: SparkSession, source: Source) -> DataFrame:
 def delete_customers(spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Delete the requested customers who owe nothing on a loan, with every row that depends on them.
 
-    Returns the table and key of each deleted row.
+    Rows delivered since an earlier deletion go too if they depend on it. Returns the table and key of
+    each row deleted so far.
     """
     run = RequestRun(spark, source, target, "delete_customer", strict)
+    catch_up(run)
     accepted = run.decide(_screen_deletions(run.bank, run.open_requests("customer_id")), "deletable")
     delete_with_dependents(run, "customers", accepted.select("customer_id"))
     run.commit()
@@ -125,10 +128,12 @@ def _screen_deletions(bank: Bank, requests: DataFrame) -> DataFrame:
 def cascade_rekey(spark: SparkSession, source: str, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Give customers the new ids they were asked for, in every table that refers to them.
 
-    The new id must be free, and no earlier request of the batch, even a refused one, may name the
-    same old or new id. Returns each row that changed.
+    No customer may have or ever have had the new id, and no earlier request of the batch, even a refused
+    one, may name the same old or new id. Rows delivered under an id that has changed since follow it,
+    through any number of changes. Returns each change of a row so far.
     """
     run = RequestRun(spark, source, target, "rekey", strict)
+    catch_up(run)
     requests = run.open_requests("customer_id", "new_customer_id")
     accepted = run.decide(screen_rekeys(run.bank, requests), "rekeyed")
     rekey_with_dependents(run, "customers", accepted.select(*named(old_id="customer_id", new_id="new_customer_id")))
@@ -142,10 +147,13 @@ def screen_rekeys(bank: Bank, requests: DataFrame) -> DataFrame:
     screened = flag_matches(requests, firsts.select("request_id"), "is_first")
     screened = flag_matches(screened, bank.customers(), "known")
     screened = flag_matches(screened, bank.customers().toDF("new_customer_id"), "taken")
+    retired = retired_ids(bank).where(F.col("table_name") == "customers").select(*named(new_customer_id="row_id"))
+    screened = flag_matches(screened, retired, "retired")
     outcome = first_match(
         unknown_customer=~F.col("known"),
         missing_value=F.isnull("new_customer_id"),
         id_taken=F.col("taken"),
+        id_retired=F.col("retired"),
         conflict=~F.col("is_first"),
         otherwise="rekeyed",
     )

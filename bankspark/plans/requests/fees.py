@@ -62,7 +62,7 @@ def issue_fees_with_tier_discount(
     """
     run = RequestRun(spark, source, target, "tier_fee", strict)
     requests = run.open_requests("requested_at", "card_id", "amount", "due_on")
-    requests = with_new_ids(requests, "request_id", run.bank.table("fees"))
+    requests = with_new_ids(requests, "request_id", run.bank.used_ids("fees"))
     issued = run.decide(price_by_tier(run.bank, requests), "issued")
     logged = F.when(F.col("discount_amount") > 0, F.array(_discount_entry("discount_code"))).otherwise(F.array())
     run.append("fees", _new_fees(issued, total_amount="amount", applied_discounts=logged))
@@ -98,7 +98,7 @@ def issue_fees_with_dated_discount(
     """Issue the requested fees as pending, less the discount the card holds on the day of the request."""
     run = RequestRun(spark, source, target, "dated_fee", strict)
     requests = run.open_requests("requested_at", "card_id", "amount", "due_on")
-    requests = with_new_ids(requests, "request_id", run.bank.table("fees"))
+    requests = with_new_ids(requests, "request_id", run.bank.used_ids("fees"))
     issued = run.decide(price_by_date(run.bank, requests), "issued")
     run.append("fees", _new_fees(issued, total_amount="total_amount"))
     return run.finish("outcome", "fee_id", "discount_code", "valid_from", "total_amount")

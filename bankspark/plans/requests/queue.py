@@ -7,10 +7,13 @@ from bankspark.functions.columns import named
 from bankspark.operators.joins import flag_matches, union_all
 from bankspark.plans.requests import accounts, customers, fees, payments
 from bankspark.plans.requests.intake import REFUSED_REQUESTS, RequestRun, receipts_of
+from bankspark.sources.bank import Bank
+from bankspark.sources.run import Run
 from bankspark.sources.scratch import new_shared_folder, short_lived_intermediates
 
 # Each type's job, in the order they run: what creates a row comes before what uses it, what ends it
 # comes after, and customers get new ids last, because the other requests name them by their old ones.
+# Customers are screened for debts while all their accounts are still there.
 JOBS = {
     "open_account": accounts.screen_new_accounts,
     "onboard": customers.onboard_customers,
@@ -23,8 +26,8 @@ JOBS = {
     "cash_payment": payments.record_cash_payments,
     "reference": payments.hand_out_references,
     "close_account": accounts.close_accounts,
-    "delete_account": accounts.delete_accounts,
     "delete_customer": customers.delete_customers,
+    "delete_account": accounts.delete_accounts,
     "rekey": customers.cascade_rekey,
 }
 
@@ -36,17 +39,30 @@ def run_request_queue(spark: SparkSession, source: str, target: str | None = Non
     of no known type is refused under the type ``other``. Returns the one receipt of each request.
     """
     target = target or new_shared_folder(spark, "trial")
-    for job in JOBS.values():
+    for kind in _waiting_types(Run(spark, source, target).bank):
         with short_lived_intermediates():
-            job(spark, source, target)
+            JOBS[kind](spark, source, target)
 
     run = RequestRun(spark, source, target, "other", strict=False)
     others = run.bank.rows("requests", *named(outcome=F.lit("unknown_type")), where=~F.col("request_type").isin(*JOBS))
     run.decide(run.not_yet_in(run.receipts_table, others, "request_id"))
     run.commit()
+    receipts = union_all(_receipts(run.bank))
+    return flag_matches(receipts, run.bank.table(REFUSED_REQUESTS).select("request_id"), "refused")
+
 
-    receipts = union_all(
-        run.bank.table(receipts_of(kind)).select("request_id", F.lit(kind).alias("request_type"), "outcome")
+def _waiting_types(bank: Bank) -> list[str]:
+    """The known types that have a request without a receipt, in the order of their jobs."""
+    waiting = bank.table("requests").where(F.col("request_type").isin(*JOBS))
+    if receipts := _receipts(bank):
+        waiting = waiting.join(union_all(receipts), "request_id", "anti")
+    found = {kind for (kind,) in waiting.select("request_type").distinct().collect()}
+    return [kind for kind in JOBS if kind in found]
+
+
+def _receipts(bank: Bank) -> list[DataFrame]:
+    return [
+        bank.table(receipts_of(kind)).select("request_id", F.lit(kind).alias("request_type"), "outcome")
         for kind in [*JOBS, "other"]
-    )
-    return flag_matches(receipts, run.bank.table(REFUSED_REQUESTS).select("request_id"), "refused")
+        if receipts_of(kind) in bank.table_names
+    ]

@@ -15,6 +15,8 @@ from bankspark.sources.manifest import Manifest, TableFiles
 
 MAX_BROADCAST_BYTES = 4 * 2**20
 
+ID_MARKS = "id_marks"
+
 
 class Bank:
     """One consistent state of all tables, as lazy DataFrames read with their declared schemas.
@@ -28,7 +30,9 @@ class Bank:
         readers: Mapping[str, Callable[[], DataFrame]],
         with_copies: Collection[str],
         lookups_are_small: Callable[[], bool] = lambda: False,
+        spark: SparkSession | None = None,
     ):
+        self._spark = spark or SparkSession.active()
         self._readers = {name: cache(reader) for name, reader in readers.items()}
         self._with_copies = with_copies
         self._lookups_are_small = cache(lookups_are_small)
@@ -51,7 +55,7 @@ class Bank:
             return sum(Location(spark, path).size() for path in tables["lookups"].paths) <= MAX_BROADCAST_BYTES
 
         readers = {name: partial(read_parquet, spark, files.schema, files.paths) for name, files in tables.items()}
-        return cls(readers, [name for name, files in tables.items() if files.may_repeat], lookups_are_small)
+        return cls(readers, [name for name, files in tables.items() if files.may_repeat], lookups_are_small, spark)
 
     @classmethod
     def of_frames(cls, **tables: DataFrame) -> "Bank":
@@ -66,6 +70,21 @@ class Bank:
         """A whole table as it is stored, with any copies that a feed delivered."""
         return self._readers[name]()
 
+    def log(self, name: str, schema: str) -> DataFrame:
+        """A table that jobs write, which is empty until one has."""
+        return self.table(name) if name in self._readers else read_parquet(self._spark, schema, [])
+
+    def id_marks(self) -> DataFrame:
+        """The ``highest_id`` that each table has lost to a deletion, merge, rekey, purge or quarantine."""
+        return self.log(ID_MARKS, "table_name string, highest_id bigint")
+
+    def used_ids(self, name: str) -> DataFrame:
+        """A table's keys and its mark. A row that is numbered above them gets an id that no row ever had."""
+        keys = self.table(name).select(key_of(name))
+        if ID_MARKS not in self._readers:
+            return keys
+        return keys.union(self.id_marks().where(F.col("table_name") == name).select("highest_id"))
+
     def rows(self, name: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """The key and the given columns of the rows that meet ``where``, each row once."""
         rows = self.table(name) if where is None else self.table(name).where(where)

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import ColumnOrName
+from bankspark.model.constraints import REFERRING_FEEDS
 from bankspark.model.schemas import FEEDS, key_of, schema_of
 from bankspark.operators.changes import merge_into
+from bankspark.operators.joins import union_all
 from bankspark.session import side_by_side
-from bankspark.sources.bank import Bank, read_parquet
+from bankspark.sources.bank import ID_MARKS, Bank, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles, extract_path
 from bankspark.sources.partitions import ID_RANGE, partitions_in, partitions_with, write_partitions
@@ -30,6 +32,9 @@ log = logging.getLogger(__name__)
 # The table and key of every row that a cascade has deleted.
 DELETED_ROWS = "deleted_rows"
 
+# Every id that a merge or rekey has retired, and the id that stands for it now.
+ID_SUCCESSORS = "id_successors"
+
 # Jobs number their rows in a feed from this far above its delivered ids, which leaves room for all later deliveries.
 OWN_ID_GAP = 10**15
 
@@ -67,13 +72,25 @@ class Run:
         self._own_ids_above = dict(manifest.own_ids_above)
         self._writes: list[Callable[[], None]] = []
         self._claimed: set[str] = set()
+        self._retired: list[DataFrame] = []
         self.bank = Bank.of_files(self.spark, manifest.tables)
 
+    @property
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries taken in so far."""
+        return self._manifest.extracts
+
+    @property
+    def finished(self) -> list[str]:
+        """The steps that earlier commits have marked as finished."""
+        return self._manifest.finished
+
     def take_in(self, delivery: str, feeds: Mapping[str, DataFrame]) -> int:
         """Commit the new rows of a named delivery, and return its number among the warehouse's deliveries.
 
         Rows are matched by id, because a job may have changed or deleted a row since its first
         delivery. One whose id lies among the jobs' own is set aside in ``clashing_<feed>``.
+        Once ids have been retired, the new rows also wait in the ``unreconciled`` tables, without being copied.
         """
         delivered = Bank.of_frames(**feeds)
         for feed in feeds:
@@ -85,13 +102,15 @@ class Run:
                 deleted = self.bank.table(DELETED_ROWS).where(F.col("table_name") == feed)
                 rows = rows.join(deleted, F.col(key) == F.col("row_id"), "anti")
             self.append_new(feed, rows.where(~self.is_own(feed)), key)
+            if feed in REFERRING_FEEDS and {DELETED_ROWS, ID_SUCCESSORS}.intersection(self._tables):
+                self._extend(unreconciled(feed), rows, self._tables[feed].paths[-1])
         self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, delivery])
         self.commit()
         return len(self._manifest.extracts)
 
     def last_own_id(self, feed: str) -> int:
         """The id after which this job's new rows of a feed are numbered."""
-        highest = self.bank.table(feed).agg(F.max(key_of(feed))).first()[0] or 0
+        highest = self.bank.used_ids(feed).agg(F.max(key_of(feed))).first()[0] or 0
         return max(highest, self._own_ids_above.setdefault(feed, highest + OWN_ID_GAP))
 
     def is_own(self, feed: str) -> Column:
@@ -108,7 +127,15 @@ class Run:
         self._finished.append(step)
         return True
 
-    def not_yet_in(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+    def forget(self, *steps: str) -> None:
+        """At the next commit, drop the marks of steps that a larger, finished step has made needless."""
+        self._finished = [step for step in self._finished if step not in steps]
+
+    def retire(self, table: str, ids: DataFrame) -> None:
+        """At the next commit, raise the table's mark to cover ids that leave it, so that no new row gets one."""
+        self._retired.append(ids.toDF("highest_id").select(F.lit(table).alias("table_name"), "highest_id"))
+
+    def not_yet_in(self, table: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
         """The rows whose key no earlier run has put into ``table``."""
         if table not in self.bank.table_names:
             return rows
@@ -174,8 +201,15 @@ class Run:
         """Make files that the job wrote under a ``new_path`` the whole table at the next commit."""
         self._tables[table] = files
 
+    def drop(self, *tables: str) -> None:
+        """Leave tables out of the warehouse from the next commit on. Their files stay."""
+        self._tables = {table: files for table, files in self._tables.items() if table not in tables}
+
     def commit(self) -> None:
         """Carry out the waiting writes and publish all changes at once."""
+        if self._retired:
+            marks = union_all([*self._retired, self.bank.id_marks()]).groupBy("table_name")
+            self.replace(ID_MARKS, marks.agg(F.max("highest_id").alias("highest_id")))
         side_by_side(self.spark, self._writes)
         tables, version = self._without_empty_additions(), self._manifest.version + 1
         manifest = Manifest(tables, self._manifest.extracts, self._finished, self._own_ids_above, version)
@@ -197,8 +231,8 @@ class Run:
         committed = self._manifest.tables if self._manifest.version > 0 else {}
         added = {
             path: read_parquet(self.spark, files.schema, [path])
-            for table, files in committed.items()
-            for path in set(self._tables[table].paths) - set(files.paths)
+            for table, files in self._tables.items()
+            for path in set(files.paths) - set(committed.get(table, files).paths)
             if f"/{ID_RANGE}=" not in path
         }
         empty = set(compress(added, side_by_side(self.spark, [rows.isEmpty for rows in added.values()])))
@@ -232,6 +266,11 @@ class Run:
         return files
 
 
+def unreconciled(feed: str) -> str:
+    """The table of a feed's rows that came after ids were retired, and have not been held against those yet."""
+    return f"unreconciled_{feed}"
+
+
 def feeds_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The feeds that a folder of extracts has, copies and all."""
     extracts = Bank.of_extracts(spark, folder)

@@ -62,6 +62,19 @@ def test_overlapping_deliveries_are_counted_and_stored_once(spark, tmp_path, tar
     assert deliver("monday", 1, 4, 4) == (3, "payments", 3, 0, 0, 4, 40)
 
 
+def test_three_deliveries_around_a_job_that_adds_rows_of_its_own(spark, tmp_path, target):
+    def deliver(name: str, ids: list[int]) -> list[tuple]:
+        feeds = {"payments": [{"payment_id": n} for n in ids], "row_changes": [account_change(n) for n in ids]}
+        folder = write_extracts(tmp_path / name, **ONE_FEE, **feeds, requests=[PAY_FEE])
+        counts = quality.ingest_delivery(spark, folder, target).where("table_name IN ('payments', 'row_changes')")
+        return sorted(counts.collect())
+
+    assert deliver("may", [1, 3, 3]) == [(1, "payments", 3, 2, 0, 2, 20), (1, "row_changes", 3, 2, 0, 2, None)]
+    requests.process_payments(spark, target, target)
+    assert deliver("june", [3, 2, 4]) == [(2, "payments", 3, 2, 1, 5, 80), (2, "row_changes", 3, 2, 1, 5, None)]
+    assert deliver("may", [1, 3, 3]) == [(3, "payments", 3, 0, 0, 5, 80), (3, "row_changes", 3, 0, 0, 5, None)]
+
+
 def test_loading_again_undoes_no_job(spark, extracts, tmp_path, target):
     source = extracts(**ONE_FEE, requests=[PAY_FEE])
     counts = []
@@ -181,6 +194,13 @@ def test_the_queue_resumes_after_a_stop_and_leaves_one_receipt_per_request(spark
     assert stored(spark, target, "reference_receipts", "new_reference") == ["WEB008"]
 
 
+def test_the_queue_lets_no_request_erase_a_debt(spark, extracts, target):
+    calls = [{"request_type": "delete_customer", "customer_id": 1}, {"request_type": "delete_account", "account_id": 1}]
+    source = extracts(customers=[{}], accounts=[{}], loans=[{"remaining": 5000}], requests=calls)
+    assert values(requests.run_request_queue(spark, source, target), "outcome", "refused") == [("has_debt", True)] * 2
+    assert stored(spark, target, "customers", "customer_id") == stored(spark, target, "loans", "loan_id") == [1]
+
+
 def test_the_queue_keeps_a_loaded_warehouse_consistent(spark, tiny, target):
     quality.load_bank_tables(spark, tiny, target)
     receipts, tables = requests.run_request_queue(spark, tiny, target), published_tables(spark, target)
