@@ -1,4 +1,4 @@
-"""Recurring housekeeping jobs, and the daily and monthly schedules that combine them."""
+"""Recurring housekeeping jobs, the schedules that combine them, and the close of a business day."""
 
 from bankspark.plans.maintenance.accounts import (
     apply_investment_interest,
@@ -13,6 +13,7 @@ from bankspark.plans.maintenance.billing import (
     purge_initial_history,
     reset_past_due_fees,
 )
+from bankspark.plans.maintenance.business_days import close_business_days
 from bankspark.plans.maintenance.cards import (
     block_delinquent_cards,
     block_negative_cards,
@@ -31,6 +32,7 @@ __all__ = [
     "block_negative_accounts",
     "block_negative_cards",
     "card_expiry_notices",
+    "close_business_days",
     "close_repaid_loans",
     "daily_card_maintenance",
     "expire_cards",

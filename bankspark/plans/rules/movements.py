@@ -18,6 +18,7 @@ from bankspark.sources.scratch import materialize
 
 POSTINGS = "card_postings"
 REFUSALS = "refused_movements"
+HANDLED_BURSTS = "handled_withdrawal_bursts"
 STATEMENTS = "statement_lines"
 STATEMENT_COLUMNS = ("source_account_id", "ts", "amount", "reference", "description")
 
@@ -68,7 +69,8 @@ def withdrawal_velocity_blocks(
     """Block the cards that made ``limit`` or more withdrawals within 24 hours.
 
     Returns when each first did, its busiest 24 hours, and the first calendar day that alone held
-    as many. With ``calendar_day``, only cards that have such a day are blocked.
+    as many. With ``calendar_day``, only cards that have such a day are blocked. A card that was
+    blocked before is blocked again only for further withdrawals over the limit.
     """
     run = Run(spark, source, target)
     withdrawals = run.bank.movements("card_id", "ts", where=F.col("kind") == "withdrawal")
@@ -79,6 +81,7 @@ def withdrawal_velocity_blocks(
             F.min(F.when(F.col("trailing_count") >= limit, F.col("ts"))).alias("blocked_at"),
             F.max("trailing_count").alias("peak_count"),
             F.count("*").alias("day_count"),
+            F.count_if(F.col("trailing_count") >= limit).alias("over_limit"),
         )
         .where(F.isnotnull("blocked_at"))
         .groupBy("card_id")
@@ -86,14 +89,17 @@ def withdrawal_velocity_blocks(
             F.min("blocked_at").alias("blocked_at"),
             F.max("peak_count").alias("peak_count"),
             F.min(F.when(F.col("day_count") >= limit, F.col("day"))).alias("first_full_day"),
+            F.sum("over_limit").alias("over_limit"),
         )
     )
     if calendar_day:
         too_fast = too_fast.where(F.isnotnull("first_full_day"))
     blocked = materialize(run.bank.cards(*named(old_status="status")).join(too_fast, "card_id"))
-    run.merge("cards", blocked, "card_id", status=F.lit("blocked"))
+    bursts = run.not_yet_in(HANDLED_BURSTS, blocked.select("card_id", "over_limit"), ["card_id", "over_limit"])
+    run.append(HANDLED_BURSTS, bursts)
+    run.merge("cards", bursts, "card_id", status=F.lit("blocked"))
     run.commit()
-    return blocked
+    return blocked.drop("over_limit")
 
 
 def statement_lines(

@@ -9,6 +9,7 @@ from bankspark.model.schemas import TOTAL
 from bankspark.operators.joins import attach
 from bankspark.operators.ordered import OrderedGroups
 from bankspark.operators.ranking import top_per_group
+from bankspark.plans.requests.intake import REFUSED_REQUESTS
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
@@ -56,10 +57,11 @@ def credit_fee_bills(
     """Credit the requested fee payments not yet credited to the bills of their fees, and return those bills.
 
     Every bill of the fee receives the whole sum and becomes paid; with ``require_full``, only a
-    bill whose amount due is then covered does.
+    bill whose amount due is then covered does. A request that has been refused is not credited.
     """
     run = Run(spark, source, target)
     requested = run.bank.requests("fee_payment", "fee_id", "amount").where("fee_id IS NOT NULL AND amount > 0")
+    requested = run.not_yet_in(REFUSED_REQUESTS, requested, "request_id")
     payments = run.record_new("credited_payments", requested, "request_id")
     per_fee = payments.groupBy("fee_id").agg(total("amount").alias("credited"))
 
