@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import named
 from bankspark.llm.decontamination import benchmark_overlap
-from bankspark.llm.frames import id_of, read_table, text_of
+from bankspark.llm.divergence import source_divergence
+from bankspark.llm.embedding_dedup import embedding_components
+from bankspark.llm.frames import id_of, once_per_row, read_table, text_of
 from bankspark.llm.identifiers import KINDS
 from bankspark.llm.packing import cut_documents, place_pieces
 from bankspark.llm.sanitisation import sanitise
@@ -17,11 +19,16 @@ from bankspark.llm.spot_signatures import spot_signatures
 from bankspark.llm.substrings import remove_repeated_passages
 from bankspark.llm.token_files import read_token_files, write_token_files
 from bankspark.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from bankspark.llm.vectors import is_finite
+from bankspark.llm.whitening import Centre, whiten
 from bankspark.sources.scratch import scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_FILE_TOKENIZER = "word_bpe_49k.json"
 
+# Whitening is audited on whole numbers: entries count in steps of 1/64, from an offset that makes them positive.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
+
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near-duplicates."""
@@ -116,6 +123,45 @@ def spot_signature_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(spot_signatures(read_table(spark, folder, "documents")))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Each finite embedding's whitened value on each leading component, with the figures that vouch for it.
+
+    ``deviation`` is the vector's squared distance from the mean times ``n`` squared, which is a whole
+    number; it is null if that exceeds 64 bits. ``explained`` is the component's share of the variance,
+    and ``identity_error`` says how far the whitened covariance is from the identity.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    on_grid = F.transform(vector, lambda entry: F.floor(GRID_STEPS * entry) + float(GRID_OFFSET))
+    rows = read_table(spark, folder, "embeddings").where(is_finite(vector))
+    rows = rows.select(id_of("vec_id"), once_per_row(on_grid).alias("x"))
+    centre = Centre.of(rows, "x")
+    result = whiten(rows.withColumn("deviation", _scaled_deviation("x", centre)), components, "x", centre)
+    explained = F.lit(result.whitening.explained.tolist()).cast("array<double>")
+    return result.rows.select("vec_id", "deviation", F.posexplode("x")).select(
+        "vec_id",
+        *named(component=F.col("pos") + 1, n=F.lit(centre.count).cast("bigint"), deviation="deviation", whitened="col"),
+        *named(explained=F.get(explained, "pos"), identity_error=F.lit(result.identity_error())),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near-duplicates under its label, its group of them, and whether it stands for that."""
+    return embedding_components(read_table(spark, folder, "embeddings"))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's divergence from every other source of its language, and the terms that it most overuses."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def _scaled_deviation(vector: str, centre: Centre) -> Column:
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry.try_cast("bigint"), F.lit(centre.count)), total)
+
+    gaps = F.zip_with(vector, F.lit(centre.sums.tolist()).try_cast("array<bigint>"), gap)
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[name].cast("string") for name in fields)))
     return F.array_join(entries, ",")
