@@ -106,13 +106,22 @@ class OrderedGroups:
 
     def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
         """Add a struct of the previous row's columns, which is null only on a group's first row."""
-        rows, values = self.blocked, F.struct(*columns)
+        return self.with_latest_before(**{name: F.struct(*columns)})
+
+    def with_latest_before(self, **values: ColumnOrName) -> "OrderedGroups":
+        """Add under each keyword the last value that is not null among the group's earlier rows, in one pass."""
+        rows, values = self.blocked, {name: column_of(value) for name, value in values.items()}
         if self.last_block:
-            ends = self._summaries(rows, F.max_by(values, self._position()).alias("_last"))
-            before = ends.with_previous("_before", "_last").blocked
-            rows = self._after_carries(rows, before, {"_carry": F.col("_before._last")})
-            values = F.when(F.col("_is_carry"), F.col("_carry")).otherwise(values)
-        return self._keeping(self._dealt(rows).withColumn(name, F.lag(values).over(self._in_block())), name)
+            places = {name: F.when(value.isNotNull(), self._position()) for name, value in values.items()}
+            lasts = [F.max_by(value, places[name]).alias(f"_end_{name}") for name, value in values.items()]
+            ends = self._summaries(rows, *lasts)
+            before = ends.with_latest_before(**{f"_before_{name}": f"_end_{name}" for name in values}).blocked
+            rows = self._after_carries(rows, before, {f"_carry_{name}": F.col(f"_before_{name}") for name in values})
+            for name, value in values.items():
+                values[name] = F.when(F.col("_is_carry"), F.col(f"_carry_{name}")).otherwise(value)
+        earlier = self._in_block().rowsBetween(Window.unboundedPreceding, -1)
+        latest = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in values.items()}
+        return self._keeping(self._dealt(rows).withColumns(latest), *values)
 
     def _position(self) -> Column:
         return F.struct(*self.order) if len(self.order) > 1 else column_of(self.order[0])

@@ -51,6 +51,13 @@ def test_ordered_groups_equal_a_plain_loop(spark, tiny_blocks, key):
     assert "NestedLoop" not in plan_of(found)
 
 
+def test_a_rare_value_is_carried_across_blocks_that_have_none(spark, tiny_blocks):
+    rows = spark.range(400).selectExpr("id", "if(id % 150 = 5, id, NULL) AS rare")
+    found = OrderedGroups.of(rows, None, "id").with_latest_before(last_rare="rare", last_id="id").rows
+    expected = [(max(range(5, n, 150), default=None), n - 1 if n else None) for n in range(400)]
+    assert values(found, "last_rare", "last_id") == expected
+
+
 def test_only_a_hot_group_is_cut_and_its_blocks_are_even(spark):
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") < 30_000, -1).otherwise(F.floor(F.col("id") / 10)))
     with session_settings(spark, {BLOCK_ROWS_SETTING: "1000"}):
