@@ -31,20 +31,26 @@ def near_duplicate_classes(signed: DataFrame, threshold: float = THRESHOLD) -> D
     """``doc_id, class_id`` for each ``doc_id, signatures`` row, repeated or not.
 
     ``class_id`` is the smallest id that can be reached through pairs at least ``threshold`` alike,
-    and null only if all those ids are. Texts without signatures form one class.
+    and null only if all those ids are. Texts without signatures form one class. Other columns are
+    ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     return stored_alone(signed.sparkSession, lambda: _classes(signed, threshold))
 
 
+def duplicates_of(classes: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that ``near_duplicate_classes`` put under a smaller id, once, with the smallest ``class_id``."""
+    return stored(classes.where("class_id < doc_id").groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+
+
 def with_class_ids(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Set each row's ``class_id`` to the smallest that ``near_duplicate_classes`` gave its ``doc_id``.
 
     A row whose id is null, or has no class, keeps that id as its class. Only the duplicates are
     joined, so wide rows are not shuffled while those are few.
     """
-    duplicates = stored(classes.where("class_id < doc_id").groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+    duplicates = duplicates_of(classes)
     joined = rows.drop("class_id").join(broadcast_if_small(duplicates, duplicates.count()), "doc_id", "left")
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
@@ -54,10 +60,11 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     digest = F.struct(F.xxhash64("signatures"), F.xxhash64(F.size("signatures"), "signatures")).alias("digest")
     rows = stored(signed.select("doc_id", "signatures", set_id, digest))
     distinct = stored(rows.groupBy("digest").agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("first_id")))
-    sets = rows.select("set_id", "signatures")
-
-    shared = union_all(_shared_postings(sets, distinct, part) for part in range(COUNTING_PASSES))
-    entries = stored(_bucket_entries(shared, threshold))
+    entries = stored_alone(signed.sparkSession, lambda: _contested_entries(rows, distinct, threshold))
+    # Most sets meet no other. Their signatures stay where they are.
+    contenders = stored(entries.select("entry.set_id").distinct())
+    contenders = broadcast_if_small(contenders, contenders.count())
+    sets = stored(rows.select("set_id", "signatures").join(contenders, "set_id", "semi"))
     links = _verified(_pairs_with_centres(entries), sets, threshold)
     rest = _verified(_unconnected_pairs(entries, _labels(links)), sets, threshold)
 
@@ -67,10 +74,21 @@ def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     return rows.join(classes.select("digest", "class_id"), "digest").select("doc_id", "class_id")
 
 
-def _shared_postings(sets: DataFrame, distinct: DataFrame, part: int) -> DataFrame:
-    """``signature, set_id, size, count`` for the signatures of one pass that several ``distinct`` sets have."""
+def _contested_entries(rows: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The ``_bucket_entries`` of the ``distinct`` sets, for the buckets that have more than one."""
+    copies = stored(rows.select("set_id").join(distinct, "set_id", "anti"))
+    copies = broadcast_if_small(copies, copies.count())
+    shared = union_all(_shared_postings(rows, copies, part) for part in range(COUNTING_PASSES))
+    entries = stored(_bucket_entries(shared, threshold))
+    return attach(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket", "semi")
+
+
+def _shared_postings(rows: DataFrame, copies: DataFrame, part: int) -> DataFrame:
+    """``signature, set_id, size, count`` for the signatures of one pass that several different sets have."""
     own = F.filter("signatures", lambda signature: F.pmod(signature, COUNTING_PASSES) == part)
-    sets = sets.select("set_id", F.size("signatures").alias("size"), own.alias("own")).join(distinct, "set_id", "semi")
+    sets = rows.select("set_id", F.size("signatures").alias("size"), own.alias("own"))
+    # Catalyst would move an anti join below the choice of this pass's signatures, and so shuffle all of them.
+    sets = sets.join(copies.withColumn("is_copy", F.lit(True)), "set_id", "left").where(F.isnull("is_copy"))
     postings = sets.select("set_id", "size", F.explode("own").alias("signature"))
     shared = stored(postings.groupBy("signature").count().where("count > 1"))
     return stored(postings.join(shared, "signature"))
@@ -104,10 +122,11 @@ def _unconnected_pairs(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of a bucket's entries under different labels; those of its largest class never meet each other."""
     labelled = entries.join(labels, F.col("entry.set_id") == F.col("set_id"), "left")
     labelled = stored(labelled.select("bucket", "entry", F.coalesce("label", "entry.set_id").alias("label")))
-    sizes = labelled.groupBy("bucket", "label").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    strays = stored(attach(labelled, largest, "bucket").where("label <> largest").drop("largest"))
-    pairs = tiled_join(strays.toDF("bucket", "a", "a_label"), labelled.toDF("bucket", "b", "b_label"), "bucket")
+    labels = F.count("*").alias("labels"), F.max_by("label", F.struct("count", "label")).alias("largest")
+    mixed = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(*labels).where("labels > 1")
+    members = stored(attach(labelled, mixed, "bucket", "inner"))
+    strays = members.where("label <> largest").selectExpr("bucket", "entry AS a", "label AS a_label")
+    pairs = tiled_join(strays, members.selectExpr("bucket", "entry AS b", "label AS b_label"), "bucket")
     return pairs.where("a_label <> b_label")
 
 

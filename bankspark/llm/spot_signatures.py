@@ -4,8 +4,9 @@ Common words such as articles and auxiliaries mark running text, and are rare in
 Each one anchors a signature: itself and a short chain of the content words after it. A text's
 fingerprint is its set of signatures, and two texts are as alike as the Jaccard index of their sets.
 
-Anchors alone would leave lists unsigned. So in a stretch without anchors that is longer than two chains
-reach, which running text seldom has, every word serves as one, whatever the rest of the text holds.
+Anchors alone would leave lists and short texts unsigned. So other words serve as anchors where there
+are none for a while, and every fingerprint is filled up to a least size. Both set in gradually: at no
+length of a text or a stretch does one more word change more than a few signatures.
 """
 
 import math
@@ -39,8 +40,12 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class SpotRule:
     """A chain takes every ``distance``-th content word after its anchor, ``chain`` of them or as many as are left.
 
-    An anchor that no chain follows is not a signature. A short or repetitive text, with fewer than
-    ``least_chains`` different chains, is also signed by every word: alone, with the next one, and with its chain.
+    An anchor that no chain follows is not a signature. Any other word that a whole chain follows starts
+    one too, if the stretch without anchors that it lies in is longer than its patience, which its hash
+    puts between one and three times a chain's ``reach``.
+
+    If the chains are fewer than ``least_signatures``, spares make up the number: of the text's words,
+    word pairs and other whole chains, those with the lowest hashes. Each further chain displaces one spare.
     """
 
     anchors: tuple[str, ...] = ANCHORS
@@ -53,9 +58,9 @@ class SpotRule:
         return self.distance * self.chain
 
     @property
-    def least_chains(self) -> int:
+    def least_signatures(self) -> int:
         """Chains that skip words cannot tell texts apart by those, so it takes many to stand for a text."""
-        return 2 * self.reach if self.distance > 1 else 1
+        return 5 * self.reach if self.distance > 1 else 1
 
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct signatures of each text in ascending order, and the offsets of the texts in them."""
@@ -64,21 +69,19 @@ class SpotRule:
         values = hashes_of(lower)[words.codes]
         is_anchor = pc.is_in(lower, pa.array(self.anchors, pa.string())).to_numpy(zero_copy_only=False)[words.codes]
         stretch = np.cumsum(run_starts(words.texts, is_anchor))
-        spots = np.flatnonzero(is_anchor | (np.bincount(stretch) > 2 * self.reach)[stretch])
-        text, signature = _distinct(*self._chains(words, values, is_anchor, spots))
+        patience = self.reach + (values % np.uint64(2 * self.reach)).view(np.int64)
+        spots = np.flatnonzero(is_anchor | (np.bincount(stretch)[stretch] > patience))
+        chains = _distinct(*self._chains(words, values, is_anchor, spots))
 
-        is_sparse = np.bincount(text, minlength=len(texts)) < self.least_chains
-        singles = np.flatnonzero(is_sparse[words.texts])
+        lacking = self.least_signatures - np.bincount(chains[0], minlength=len(texts))
+        singles = np.flatnonzero((lacking > 0)[words.texts])
         seconds = singles[~run_starts(words.texts[singles])]
-        parts = [
-            (text, signature),
+        spares = [
             (words.texts[singles], values[singles].view(np.int64)),
             (words.texts[seconds], (_mixed(values[seconds - 1]) + values[seconds]).view(np.int64)),
             self._chains(words, values, is_anchor, singles),
         ]
-        text, signature = map(np.concatenate, zip(*parts))
-        by_text = np.argsort(text, kind="stable")
-        text, signature = _distinct(text[by_text], signature[by_text])
+        text, signature = _filled_up(chains, spares, lacking)
         return signature, np.searchsorted(text, np.arange(len(texts) + 1))
 
     def _chains(
@@ -93,8 +96,8 @@ class SpotRule:
             place = passed + link * self.distance - 1
             signature = _mixed(signature)
             signature[place < end] += values[content[place[place < end]]]
-        is_bare = is_anchor[spots] & (passed + self.distance > end)
-        return text[~is_bare], signature[~is_bare].view(np.int64)
+        counts = passed + np.where(is_anchor[spots], self.distance, self.reach) <= end
+        return text[counts], signature[counts].view(np.int64)
 
 
 def spot_signatures(docs: DataFrame, rule: SpotRule = SpotRule()) -> DataFrame:
@@ -153,5 +156,22 @@ def _distinct(text: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.n
     return text[distinct], signature[distinct]
 
 
+def _filled_up(chains: tuple, spares: list[tuple], lacking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add to each text's sorted chains as many of its lowest other spares as it is ``lacking``."""
+    is_short = lacking[chains[0]] > 0
+    text, signature = map(np.concatenate, zip([column[is_short] for column in chains], *spares))
+    order = np.lexsort((signature, text))
+    # The sort is stable, so a chain comes before any spare that equals it.
+    fresh = order[run_starts(text[order], signature[order]) & (order >= is_short.sum())]
+    rank = np.arange(len(fresh)) - np.searchsorted(text[fresh], text[fresh])
+    added = fresh[rank < lacking[text[fresh]]]
+    text, signature = map(np.concatenate, zip(chains, (text[added], signature[added])))
+    by_text = np.argsort(text, kind="stable")
+    return _distinct(text[by_text], signature[by_text])
+
+
 def _sign_columns(chunk: pa.RecordBatch, texts: tuple[str, ...], rule: SpotRule) -> dict:
-    return {name: lists(*rule.signatures(chunk[name])) for name in texts}
+    """A text that the chunk has several times, in any of the columns, is signed once."""
+    encoded = pa.concat_arrays([chunk[name] for name in texts]).dictionary_encode()
+    signed = lists(*rule.signatures(encoded.dictionary)).take(encoded.indices)
+    return {name: signed.slice(number * len(chunk), len(chunk)) for number, name in enumerate(texts)}

@@ -4,6 +4,7 @@ from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pytest
+import xxhash
 
 from bankspark.llm import spot_matching
 from bankspark.llm.queries import spot_signature_classes
@@ -13,22 +14,28 @@ from bankspark.llm.words import ALPHANUMERIC_WORD
 from tests.llm.corpora import documents, found, multiset, odd_rows, rows_in, smallest_reachable
 
 
-def plain_signatures(text: str | None) -> set[tuple]:
+def plain_hash(*words: str | None) -> int:
+    """The signature of some words; a missing link of a chain adds nothing."""
+    value = 0
+    for word in words:
+        value = (value ^ value >> 32) * 0x9E3779B97F4A7C15 + (xxhash.xxh3_64_intdigest(word.encode()) if word else 0)
+        value %= 2**64
+    return value - 2**64 * (value >= 2**63)
+
+
+def plain_signatures(text: str | None) -> set[int]:
     words = [word.lower() for word in re.findall(ALPHANUMERIC_WORD, text or "")]
     content = [word for word in words if word not in ANCHORS]
-    signatures, all_chains, passed = set(), set(), 0
+    signatures, spares, passed = set(), {*map(plain_hash, words), *(plain_hash(*pair) for pair in pairwise(words))}, 0
     for is_anchor, stretch in groupby(words, ANCHORS.__contains__):
         stretch = list(stretch)
         for word in stretch:
             passed += not is_anchor
             chain = content[passed + 1 : passed + 6 : 2]
-            if chain or not is_anchor:
-                all_chains.add(("chain", word, *chain))
-                if is_anchor or len(stretch) > 12:
-                    signatures.add(("chain", word, *chain))
-    if len(signatures) >= 12:
-        return signatures
-    return all_chains | {("word", word) for word in words} | {("pair", *pair) for pair in pairwise(words)}
+            if len(chain) >= (1 if is_anchor else 3):
+                is_spot = is_anchor or len(stretch) > 6 + plain_hash(word) % 2**64 % 12
+                (signatures if is_spot else spares).add(plain_hash(word, *[*chain, None, None, None][:3]))
+    return signatures.union(sorted(spares - signatures)[: max(0, 30 - len(signatures))])
 
 
 def fingerprint(text: str) -> set[int]:
@@ -74,6 +81,27 @@ def test_no_added_anchor_makes_a_list_wholly_unlike_itself():
             assert overlap(" ".join(items), " ".join([*items[:place], "the", *items[place:]])) > 0.3
 
 
+@pytest.mark.parametrize("anchor_share", [0, 0.05, 0.2, 0.5])
+def test_likeness_never_collapses_as_a_text_grows_word_by_word(anchor_share):
+    dice = random.Random(0)
+    for _ in range(5):
+        words = ["the" if dice.random() < anchor_share else f"w{dice.randrange(9999)}" for _ in range(200)]
+        for length in range(3, 200):
+            assert overlap(" ".join(words[:length]), " ".join(words[: length + 1])) > (0.6 if length > 10 else 0.3)
+
+
+def test_texts_with_about_a_dozen_chains_link_to_their_edits_of_one_word(data_dir):
+    texts = dict(rows_in(str(data_dir / "sf0.1"), "documents", "doc_id", "text"))
+    for text in (texts[99], texts[252]):
+        assert min(overlap(text, f"The {text}"), overlap(text, f"{text} more")) >= spot_matching.THRESHOLD
+
+
+def test_signatures_of_the_sample_equal_the_plain_ones(spark, small):
+    rows = rows_in(small, "documents", "doc_id", "text")
+    expected = [(doc_id, sorted(plain_signatures(text))) for doc_id, text in rows]
+    assert found(spot_signatures(documents(spark, rows)), "doc_id", "signatures") == multiset(expected)
+
+
 @pytest.mark.parametrize("word", ["of", "and", "to", "in", "de", "que", "und", "et"])
 def test_the_commonest_words_anchor_signatures(word):
     assert len(fingerprint("the " + " ".join(f"{word} left{n} right{n}" for n in range(30)))) == 31
