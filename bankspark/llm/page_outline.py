@@ -31,16 +31,16 @@ _ENDS = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 
-# Tags, ARIA roles, and words of a class or id, by which a page declares what is not its article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+# Tags, ARIA roles, and whole names of a class or id, by which a page declares what is not its article.
+_FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+_COMMENT_NAMES = set("comment comments comment-list comment-section comments-area comments-section".split())
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
-    " masthead menu nav navbar navigation newsletter notice popup promo related share sidebar sponsor sponsored"
-    " subscribe".split()
+    "ad ads ad-banner ad-slot advert advertisement banner breadcrumb breadcrumbs consent cookie cookies cookie-banner"
+    " cookie-consent cookie-notice footer main-menu main-nav masthead menu nav navbar navigation newsletter notice"
+    " page-footer popup promo related related-posts share share-buttons sidebar site-footer site-header site-nav"
+    " social-share sponsor sponsored subscribe".split()
 )
-# Classes such as has-sidebar or tag-menu describe an element; they don't say what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 
 
 @dataclass
@@ -50,6 +50,7 @@ class _Element:
     in_article: bool = False
     hidden: bool = False
     furniture: int = 0
+    is_suspect: bool = False
     children: list[bytes] = field(default_factory=list)
 
 
@@ -58,6 +59,8 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.blocks: list[tuple] = []
         self.subtrees: list[tuple] = []
+        self.suspects: list[tuple[int, int]] = []
+        self.has_marked_story = False
         self._open = [_Element("")]
         self._open_tags: Counter = Counter()
         self._text: list[str] = []
@@ -74,12 +77,15 @@ class _Outliner(HTMLParser):
         parent, attributes = self._open[-1], dict(attrs)
         hidden = tag in _NEVER_TEXT or "hidden" in attributes
         is_main = tag == "main" or attributes.get("role") == "main"
-        is_furniture = not is_main and _is_furniture(tag, attributes, parent.in_article)
+        names = _names_of(tag, attributes)
+        is_certain = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or names & _COMMENT_NAMES
+        is_furniture = not is_main and bool(is_certain or self._looks_like_furniture(tag, names))
         if tag in _BLOCKS or hidden or is_furniture or self._open_tags[tag]:
             in_article = parent.in_article or is_main or tag == "article"
             furniture = 0 if is_main else parent.furniture + is_furniture
             self._open.append(_Element(tag, len(self.blocks), in_article, parent.hidden or hidden, furniture))
             self._open_tags[tag] += 1
+            self._open[-1].is_suspect = is_furniture and not is_certain
             # Inline furniture is cut out of its block without ending it.
             self._open[-1].hidden |= is_furniture and tag not in _BLOCKS
 
@@ -100,11 +106,18 @@ class _Outliner(HTMLParser):
         while len(self._open) > 1:
             self._end_element()
 
+    def _looks_like_furniture(self, tag: str, names: set[str]) -> bool:
+        """An article within another is a reply to it. The header of an article holds its title."""
+        is_reply = tag == "article" and self._open_tags["article"] > 0
+        is_masthead = "header" in {tag, *names} and not self._open[-1].in_article
+        return tag == "form" or is_reply or is_masthead or bool(names & _FURNITURE_NAMES)
+
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             owner = next(element for element in reversed(self._open) if not element.hidden)
             owner.children.append(xxhash.xxh3_64_digest(text.encode()))
             self.blocks.append((text, owner.in_article, owner.furniture))
+            self.has_marked_story |= owner.in_article and not owner.furniture and owner.tag not in _HEADINGS
         self._text.clear()
 
     def _end_element(self) -> None:
@@ -116,17 +129,15 @@ class _Outliner(HTMLParser):
             value = int.from_bytes(digest, "big", signed=True)
             is_box = element.tag in _BOXES and not element.in_article
             self.subtrees.append((value, is_box, element.first_block, len(self.blocks) - 1))
+            if element.is_suspect:
+                self.suspects.append((element.first_block, len(self.blocks) - 1))
 
 
-def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
-    names = {tag}
-    if tag not in ("html", "body") and ("class" in attributes or "id" in attributes):
-        label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-        names.update(re.findall("[a-z0-9]+", _DESCRIPTIVE_CLASS.sub("", label)))
-    declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
-    # The header of an article holds its title, and the id of a heading merely repeats its words.
-    named = tag not in _HEADINGS and (not names.isdisjoint(_FURNITURE_NAMES) or "header" in names and not in_article)
-    return declared or named
+def _names_of(tag: str, attributes: dict) -> set[str]:
+    """Classes and id. Those of the whole page describe its layout, and the id of a heading merely repeats its words."""
+    if tag in ("html", "body", *_HEADINGS):
+        return set()
+    return set(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().replace("_", "-").split())
 
 
 # What ``outline`` returns. ``furniture`` counts the menus, adverts and the like around a block. A subtree
@@ -144,13 +155,21 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     """A page's blocks in order, and the first and last block under each element that has any.
 
     A subtree's hash covers its tags and text but no attributes, which often differ from page to page.
+    A form, a nested article or an element with a telling name only looks like furniture: if it holds
+    most of the text of a page that marks no other story, it is taken for the story's wrapper.
     """
     outliner = _Outliner()
     outliner.feed(_UNREADABLE.sub(lambda match: "<!_" if match[0] == "<![" else "\N{REPLACEMENT CHARACTER}", html))
     outliner.close()
     ends = [0, *accumulate(len(text) for text, _, _ in outliner.blocks)]
-    subtrees = [
-        (value, is_box and 2 * (ends[last + 1] - ends[first]) < ends[-1], first, last)
-        for value, is_box, first, last in outliner.subtrees
-    ]
-    return outliner.blocks, subtrees
+
+    def holds_most(first: int, last: int) -> bool:
+        return 2 * (ends[last + 1] - ends[first]) >= ends[-1]
+
+    wrappers = [0] * len(ends)
+    for first, last in outliner.suspects:
+        if holds_most(first, last) and not outliner.has_marked_story:
+            wrappers[first] += 1
+            wrappers[last + 1] -= 1
+    blocks = [(*block[:2], max(0, block[2] - around)) for block, around in zip(outliner.blocks, accumulate(wrappers))]
+    return blocks, [(value, is_box and not holds_most(*span), *span) for value, is_box, *span in outliner.subtrees]

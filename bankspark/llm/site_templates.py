@@ -16,6 +16,9 @@ from bankspark.operators.joins import attach
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
+# A block of this many characters is prose; shorter ones are also headings, dates and counters.
+PROSE_CHARS = 40
+
 
 def extract_main_text(
     pages: DataFrame, min_pages: int = 5, min_box_share: float = 0.02, min_share: float = 0.9
@@ -24,9 +27,9 @@ def extract_main_text(
 
     A subtree is template if it is on ``min_pages`` and on ``min_share`` of its host's pages; that
     share is high because authors repeat themselves too. For a box beside the content, which a site
-    may rotate with others, ``min_box_share`` is enough. Pages with the same content count once, so
-    copies of an article don't make it a template.
-    ``template_blocks`` counts the blocks under such subtrees.
+    may rotate with others, ``min_box_share`` is enough. Pages with the same story count once, also if
+    short lines around it differ, so copies of an article don't make it a template. Nor is the bulk of a
+    marked article's prose ever deleted. ``template_blocks`` counts the blocks under recurring subtrees.
 
     Blocks are joined by an empty line, with references decoded and white space collapsed. Null,
     empty and broken HTML give what text they have. A page whose URL is null or has no host belongs
@@ -38,6 +41,8 @@ def extract_main_text(
     name = F.lower(F.regexp_extract("url", _HOST, 1))
     outlines = outlines.withColumn("host", F.when(name != "", F.xxhash64(name)))
     outlines = outlines.withColumn("best_standing", once_per_row(F.array_min(F.transform("blocks", _standing))))
+    outlines = outlines.withColumn("content", once_per_row(_content()))
+    outlines = outlines.withColumn("prose", F.filter("content", lambda at: F.length(_block_text(at)) >= PROSE_CHARS))
 
     templates = stored(_templates(outlines, min_pages, min_box_share, min_share))
     size = templates.agg(F.sum(F.size("template"))).first()[0] or 0
@@ -45,8 +50,10 @@ def extract_main_text(
     marked = marked.withColumn("recurring", once_per_row(F.array_intersect("subtrees.hash", "template")))
     matched = F.filter("subtrees", lambda subtree: F.array_contains("recurring", subtree["hash"]))
     covered = F.array_distinct(F.flatten(F.transform(matched, lambda tree: F.sequence(tree["first"], tree["last"]))))
-    marked = marked.withColumn("covered", covered)
-    kept = F.transform(F.array_except(_content(), "covered"), _block_text)
+    marked = marked.withColumn("covered", once_per_row(covered))
+    marked = marked.withColumn("story", once_per_row(F.filter(F.array_intersect("covered", "prose"), _in_article)))
+    spared = F.when(2 * _chars("story") > _chars("content"), F.col("story")).otherwise(F.array())
+    kept = F.transform(F.array_except("content", F.array_except("covered", spared)), _block_text)
     return marked.select(
         "page_id", "url", F.array_join(kept, "\n\n").alias("text"), F.size("covered").alias("template_blocks")
     )
@@ -73,14 +80,23 @@ def _block_text(number: Column) -> Column:
     return F.col("blocks")[number]["text"]
 
 
+def _in_article(number: Column) -> Column:
+    return F.col("blocks")[number]["in_article"]
+
+
+def _chars(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + F.length(_block_text(number)))
+
+
 def _templates(outlines: DataFrame, min_pages: int, min_box_share: float, min_share: float) -> DataFrame:
     """``host, template``. Each hash is on a fixed share of the pages, so a list does not grow with its host."""
     subtrees = F.array_distinct(F.transform("subtrees", lambda tree: F.struct(tree["hash"], tree["is_box"])))
-    content = F.xxhash64(F.transform(_content(), _block_text)).alias("content")
-    pages = outlines.dropna(subset="host").groupBy("host", content).agg(F.min(subtrees).alias("subtrees"))
-    hosts = pages.groupBy("host").agg(F.count("subtrees").alias("host_pages"))
-    counts = pages.select("host", F.inline("subtrees").alias("hash", "is_box"))
-    counts = counts.groupBy(counts.columns).count().where(F.col("count") >= min_pages)
+    story = F.when(2 * _chars("prose") > _chars("content"), F.col("prose")).otherwise(F.col("content"))
+    story = F.xxhash64(F.transform(story, _block_text)).alias("story")
+    pages = stored(outlines.dropna(subset="host").select("host", story, subtrees.alias("subtrees")))
+    hosts = pages.groupBy("host").agg(F.count_distinct("story").alias("host_pages"))
+    uses = pages.select("host", "story", F.inline("subtrees").alias("hash", "is_box")).distinct()
+    counts = uses.groupBy("host", "hash", "is_box").count().where(F.col("count") >= min_pages)
     share = F.when(F.col("is_box"), min_box_share).otherwise(min_share)
     recurring = attach(counts, hosts, "host", "inner").where(F.col("count") / F.col("host_pages") >= share)
     return recurring.groupBy("host").agg(F.collect_list("hash").alias("template"))

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -20,6 +22,14 @@ SINGLE_PAGES = {
     '<p>before <span class="ad">buy <span>it</span> now</span> after <button>go</button></p>': "before after",
     '<body class="nav-open"><div class="has-sidebar loaded"><h2 id="cookies">Cookies</h2></div>': "Cookies",
     '<form><div role="navigation">menu</div><main>inside a form</main></form>': "inside a form",
+    '<div class="content sidebar-left"><p>The story.</p></div><div class="sidebar">Links</div>': "The story.",
+    '<article><p>It closed at <span class="share-price">41.20</span> today</p></article>': "It closed at 41.20 today",
+    '<article class="post comments-open"><p>Story</p></article><p>Copyright 2025</p>': "Story",
+    "<form><nav>Home</nav><div><p>The whole page is a form.</p></div></form>": "The whole page is a form.",
+    "<article><p>Story</p><article><p>A reader's much longer reply</p></article></article>": "Story",
+    "<article><h1>Title</h1><article><p>A wrapped story</p></article></article>": "Title\n\nA wrapped story",
+    '<div class="notice"><p>This is the story</p></div><p>Contact</p>': "This is the story\n\nContact",
+    '<p>Story</p><div class="comments"><p>Readers have much more to say</p></div>': "Story",
     "<nav>only a menu</nav><p hidden>unseen</p>": "",
     "<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></div></p>end": "one\n\ntwo\n\na\n\nb\n\nc\n\nend",
     "<![unknown[ x ]]><p>big &#" + "9" * 5000 + "; number &#xD800;": "big � number �",
@@ -75,6 +85,49 @@ def test_copies_of_an_article_are_not_a_template(spark):
     assert found(main_texts(spark, rows), "text") == {("one story",): 20}
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_near_copies_of_a_story_are_not_a_template(spark, wrapper):
+    blocks = [["A title", prose(1, 12), f"Viewed {n} times"] for n in range(5)]
+    rows = [(n, "http://a.example/", f"<{wrapper}><p>{'<p>'.join(own)}</{wrapper}>") for n, own in enumerate(blocks)]
+    assert found(main_texts(spark, rows), "page_id", "text") == multiset(enumerate(map("\n\n".join, blocks)))
+
+
+def test_versions_of_a_marked_article_keep_what_they_share(spark):
+    blocks = [[prose(1, 30), prose(2, 30), prose(10 + n, 12)] for n in range(9)]
+    rows = [(n, "//a.example", f"<article><p>{'<p>'.join(own)}<p>Follow us</article>") for n, own in enumerate(blocks)]
+    assert found(main_texts(spark, rows), "page_id", "text") == multiset(enumerate(map("\n\n".join, blocks)))
+
+
+def test_unmarked_sites_equal_a_plain_count_of_subtrees_per_host(spark):
+    """A tree is a tag with its children, or with its text."""
+    dice, hosts = random.Random(0), [*["big"] * 300, *["small"] * 12, *["tiny"] * 4]
+
+    def page(number: int, host: str) -> tuple:
+        menu = ("ul", *(("li", f"{host} {item}") for item in ("Home", "News", dice.choice(["Shop", "Help"]))))
+        lines = [("p", line) for line, share in (("Follow us", 0.95), ("Thanks", 0.5)) if dice.random() < share]
+        offer = ("div", ("p", f"Offer {int(dice.paretovariate(0.5))}"))
+        return ("body", menu, ("div", ("p", prose(number, 40)), *lines), offer, ("p", f"All of {host} " * 5 + "kept"))
+
+    def markup(tree: tuple | str) -> str:
+        return tree if isinstance(tree, str) else f"<{tree[0]}>{''.join(map(markup, tree[1:]))}</{tree[0]}>"
+
+    def subtrees(tree: tuple | str) -> set:
+        return set() if isinstance(tree, str) else {tree}.union(*map(subtrees, tree[1:]))
+
+    def kept(tree: tuple | str, host: str) -> list[str]:
+        if isinstance(tree, str):
+            return [tree]
+        needed = max(5, (0.02 if tree[0] in ("div", "ul") else 0.9) * hosts.count(host))
+        return [] if counts[host, tree] >= needed else [text for child in tree[1:] for text in kept(child, host)]
+
+    pages = [(host, page(number, host)) for number, host in enumerate(hosts)]
+    counts = Counter((host, subtree) for host, tree in pages for subtree in subtrees(tree))
+    expected = [kept(tree, host) for host, tree in pages]
+    assert {1, 2, 3, 7} <= set(map(len, expected))
+    result = main_texts(spark, [(n, f"//{host}.example/{n}", markup(tree)) for n, (host, tree) in enumerate(pages)])
+    assert found(result, "page_id", "text") == multiset(enumerate(map("\n\n".join, expected)))
+
+
 def test_odd_pages(spark):
     rows = [(n % 3 or None, f"no host {n}", page) for n, page in enumerate(SINGLE_PAGES)] * 2
     expected = [(page_id, url, SINGLE_PAGES[page]) for page_id, url, page in rows]
