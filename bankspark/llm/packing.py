@@ -40,8 +40,9 @@ def cut_documents(
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Give each piece of ``cut_documents`` a ``sequence_id``, and its ``offset`` there, gapless from 0.
 
-    Only lengths go to the pools; all other columns are kept, and join their places afterwards. A
-    hash of ``doc_id`` and ``start`` deals the pieces and breaks ties, so a rerun packs alike.
+    These two replace any columns of their names. All others are kept, and join their places afterwards,
+    since only lengths go to the pools. A hash of ``doc_id`` and ``start`` deals the pieces and breaks
+    ties, so a rerun packs alike. Repeated pieces each get a place, and no rows give no rows.
     """
     columns = F.struct(*(column_named(name) for name in pieces.columns if name not in ("sequence_id", "offset")))
     pieces = stored(pieces.select(columns.alias("row"), F.monotonically_increasing_id().alias("piece")))
@@ -56,11 +57,20 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces
     return pieces.join(places, "piece").select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths``, and its padded ``ids``."""
+def assemble_sequences(
+    placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0, pad_powers_of_two: bool = True
+) -> DataFrame:
+    """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths``, and its padded ``ids``.
+
+    Unless ``pad_powers_of_two``, a sequence of such a length stays as it is, for trainers that batch by
+    length. A null id stays null in the list, other columns are ignored, and no rows give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    if not pad_powers_of_two:
+        last = F.element_at("pieces", -1)
+        padded = F.when(F.bit_count(last["offset"] + last["length"]) == 1, ids).otherwise(padded)
     sequences = placed.groupBy("sequence_id").agg(in_order).withColumn("ids", padded)
     return sequences.selectExpr("sequence_id", "pieces.doc_id AS doc_ids", "pieces.length AS lengths", "ids")
 

@@ -118,6 +118,13 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, rows):
     assert multiset(read_back) == multiset(expected)
 
 
+def test_sequences_of_a_power_of_two_can_go_unpadded(spark):
+    pieces = [(0, 0, 1, 3, bytes(12)), (0, 3, None, 1, bytes(4)), (1, 0, 2, 5, bytes(20))]
+    placed = spark.createDataFrame(pieces, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    sequences = assemble_sequences(placed, 16, pad_powers_of_two=False).collect()
+    assert sorted((len(row.ids) // 4, row.doc_ids) for row in sequences) == [(4, [1, None]), (16, [2])]
+
+
 def test_a_block_has_the_documented_layout():
     data, offsets = encode_blocks(np.array([1000, 1003, 1001, 2026]), np.array([4]), percentile=75)
     header, packed, patch = [0xE8, 3, 0, 0, 4, 2, 1, 2], [0b10_01_11_00], [3, 0, 1]
