@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the one before it kept, and the folder of input
 tables, from which it may read ``labels`` or ``benchmark``. All but the last return their input's
 columns, whatever else those include. No stage drops a row for a null, and an empty table stays empty.
+Every stage reads texts whole, however long, and takes a null text for an empty one.
 """
 
 import argparse
@@ -22,17 +23,26 @@ from bankspark.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that score as toxic. Without labels, all stay."""
+    """Learn toxicity from the labelled documents, and drop those that score 0.7 or more, copies alike.
+
+    Without labels, all stay. One toxic sentence is enough, however long the text around it.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of SimHash near-duplicates. Repeated rows are a group, as are all wordless texts."""
+    """Keep one row of each group of SimHash near-duplicates: that with the smallest id, and only one if ids tie.
+
+    Repeated rows are a group, as are all wordless texts.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    One such passage is enough, however long the text around it. Repeated rows go or stay together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,7 +52,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, their checksum, and its sequence and offset there."""
+    """One row per piece of a document: its token ``ids``, their checksum, and its sequence and offset there.
+
+    A text longer than a sequence is cut into several pieces. A hash of the id orders pieces of equal length.
+    """
     return place_pieces(cut_documents(docs, PACKING_TOKENIZER).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -68,7 +81,7 @@ def main() -> None:
     parser.add_argument("source", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
     options = parser.parse_args()
-    assemble_sequences(run(build_session(), options.source)).write.parquet(options.output)
+    assemble_sequences(run(build_session(), options.source), pad_powers_of_two=False).write.parquet(options.output)
 
 
 if __name__ == "__main__":
