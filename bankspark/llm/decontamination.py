@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bankspark.llm.frames import broadcast_if_small, document_key, stored, stored_alone, text_of
 from bankspark.llm.phrase_index import (
-    distinct_terms,
     find_phrases,
     indexed_documents,
     postings_of,
     read_index,
     term_of,
+    terms_of,
     words_of,
 )
 from bankspark.operators.joins import attach
@@ -34,7 +34,7 @@ def benchmark_overlap(
     Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
     windows = stored(_windows(benchmark, window_words))
-    return _overlap(stored(postings_of(docs, distinct_terms(windows))), windows, slack)
+    return _overlap(stored(postings_of(docs, terms_of(windows))), windows, slack)
 
 
 def overlap_in_index(path: str, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slack: int = 1) -> DataFrame:

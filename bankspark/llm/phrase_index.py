@@ -4,6 +4,9 @@ A phrase's terms are taken from the rarest to the most common. The postings of t
 back by its offset in the phrase, are the places where the phrase may start. The list of the next
 rarest strikes out nearly all that are wrong, so the long lists of common terms are only read for
 the few documents that are left.
+
+Before postings meet any other table, a Bloom filter of fixed size picks those of the terms that matter.
+So however many phrases there are, the rest of the index is never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +21,10 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A written index has this many folders of terms, and one more for the documents' own entries.
 TERM_SHARDS = 256
 
+# The Bloom filter has at most this many rows of 64 bits, and so can always be broadcast. Fitted to a
+# million terms, it lets about one in thirty other terms through, which costs time but changes no result.
+FILTER_WORDS = 2**17
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MATCH = ["doc_key", "phrase_id", "start", "length"]
 _WRITTEN_POSTING = "term string, doc_key binary, position int, document struct<doc_id: long, n_words: long>, shard int"
@@ -38,7 +45,7 @@ def postings_of(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
 
     Positions count words from 0. Each input row also has one entry at position -1, without a term,
     whose ``document`` holds its ``doc_id`` and ``n_words``. An index that serves known phrases can
-    be held to their ``terms``, a table of distinct ``term`` values.
+    be held to their ``terms``, a table of ``term`` values; a few other terms may stay in it.
     """
     # The leading null becomes the row's own entry, so that texts are split only once.
     words = F.concat(F.array(F.lit(None).cast("string")), words_of(text_of()))
@@ -51,10 +58,7 @@ def postings_of(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
         (F.col("place") - 1).alias("position"),
         F.when(F.col("place") == 0, F.struct("doc_id", "n_words")).alias("document"),
     )
-    if terms is None:
-        return postings
-    marked = postings.join(terms.withColumn("wanted", F.lit(True)), "term", "left")
-    return marked.where(F.col("wanted") | (F.col("position") < 0)).drop("wanted")
+    return postings if terms is None else _sifted(postings, terms, always=F.col("position") < 0)
 
 
 def write_index(docs: DataFrame, path: str) -> None:
@@ -69,7 +73,7 @@ def write_index(docs: DataFrame, path: str) -> None:
 
 def read_index(spark: SparkSession, path: str, phrases: DataFrame) -> DataFrame:
     """The part of a written index that serves these phrases. Folders with none of their ``terms`` are not read."""
-    shards = phrases.select(F.explode("terms").alias("term")).select(_shard_of(F.col("term"))).distinct()
+    shards = terms_of(phrases).select(_shard_of(F.col("term"))).distinct()
     index = spark.read.schema(_WRITTEN_POSTING).parquet(path)
     return index.where(F.col("shard").isin(TERM_SHARDS, *(shard for (shard,) in shards.collect()))).drop("shard")
 
@@ -86,41 +90,46 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     phrase gives it, counted from its rarest term. ``distance`` is the most that any term is out of
     place, so 0 marks an exact match. Phrase ids must be distinct and of fixed width.
     """
-    wanted = stored(_rarest_first(index, phrases))
-    size = _size_in_rows(wanted)
-
-    def ranked(condition: Column) -> DataFrame:
-        return broadcast_if_small(wanted.where(condition).drop("rank"), size)
-
-    rank = F.col("rank")
-    anchors = index.join(ranked(rank == 1), "term").withColumn("start", F.col("position") - F.col("offset"))
+    wanted, rank = stored(_rarest_first(index, phrases)), F.col("rank")
+    rarest = wanted.where(rank == 1).drop("rank")
+    anchors = _sifted(index, rarest).join(_sized(rarest), "term").withColumn("start", F.expr("position - offset"))
     matches = stored(anchors.select(*_MATCH, F.lit(0).alias("distance")).distinct())
     for step in (rank == 2, rank > 2):
-        terms = broadcast_if_small(wanted.where(step).select("term").distinct(), size)
-        documents = stored(matches.select("doc_key").distinct())
-        lists = index.join(broadcast_if_small(documents, documents.count()), "doc_key", "semi")
-        matches = stored(_intersect(matches, ranked(step).drop("length"), lists.join(terms, "term", "semi"), slack))
+        terms, documents = wanted.where(step).drop("rank", "length"), stored(matches.select("doc_key").distinct())
+        # Catalyst would run a semi join before the filter.
+        lists = _sifted(index, terms).join(broadcast_if_small(documents, documents.count()), "doc_key")
+        matches = stored(_intersect(matches, _sized(terms), lists, slack))
     return matches
 
 
-def distinct_terms(phrases: DataFrame) -> DataFrame:
+def terms_of(phrases: DataFrame) -> DataFrame:
     """The ``terms`` for an index that serves these phrases."""
-    terms = stored(phrases.select(F.explode("terms").alias("term")).distinct())
-    return broadcast_if_small(terms, _size_in_rows(terms))
+    return phrases.select(F.explode("terms").alias("term"))
+
+
+def _sifted(postings: DataFrame, terms: DataFrame, always: Column | None = None) -> DataFrame:
+    """All postings of the ``terms`` and of a few others, without a shuffle. Each term sets three bits of one word."""
+    word = F.pmod(F.shiftright(F.xxhash64("term"), 18), F.lit(FILTER_WORDS)).alias("word")
+    # A shift uses only the six lowest bits of its distance.
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash(term), {6 * number}))" for number in range(3)))
+    bloom = terms.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    passes = F.bitwise_not("bits").bitwiseAND(bits) == 0
+    tested = postings.select("*", word).join(F.broadcast(bloom), "word", "left")
+    return tested.where(passes if always is None else always | passes).select(postings.columns)
 
 
 def _shard_of(term: Column) -> Column:
     return F.coalesce(F.crc32(term) % TERM_SHARDS, F.lit(TERM_SHARDS)).cast("int")
 
 
-def _size_in_rows(terms: DataFrame) -> int:
-    """The number of rows, where a long term counts as several."""
-    return terms.agg(F.sum(F.ceil(F.octet_length("term") / 32))).first()[0] or 0
+def _sized(terms: DataFrame) -> DataFrame:
+    """Marked for broadcast if the rows are few, where a long term counts as several."""
+    return broadcast_if_small(terms, terms.agg(F.sum(F.ceil(F.octet_length("term") / 32))).first()[0] or 0)
 
 
 def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrase_id, length, offset, term, rank`` for each term of each phrase; rank 1 has the fewest postings."""
-    counts = index.join(distinct_terms(phrases), "term", "semi").groupBy("term").count()
+    counts = _sifted(index, terms_of(phrases)).groupBy("term").count()
     terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return attach(terms, counts, "term").withColumn("rank", F.row_number().over(by_rarity)).drop("count")

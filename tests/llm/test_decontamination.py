@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from bankspark.llm import frames
+from bankspark.llm import frames, phrase_index
 from bankspark.llm.decontamination import benchmark_overlap, drop_contaminated, overlap_in_index
 from bankspark.llm.phrase_index import find_phrases, indexed_documents, postings_of, read_index, write_index
 from bankspark.llm.queries import benchmark_contamination
@@ -81,6 +81,30 @@ def test_texts_of_few_distinct_words(spark, monkeypatch, broadcast_rows):
         assert multiset(overlap_by_spark(spark, docs, items, window_words=4)) == multiset(plain_overlap(docs, items, 4))
 
 
+def test_half_a_million_phrases_shuffle_only_the_postings_of_their_rarest_terms(spark, tmp_path, monkeypatch):
+    texts = [(n, "the " * 2000 + f"of the rare{n * 100_000} end") for n in range(8)]
+    postings_of(documents(spark, texts)).write.parquet(str(tmp_path / "index"))
+    index, plans, materialize = spark.read.parquet(str(tmp_path / "index")), [], frames.materialize
+    phrases = spark.range(500_000).selectExpr("id AS phrase_id", "array('the', 'rare' || id, 'end') AS terms")
+    sifted, sift = [], phrase_index._sifted
+    monkeypatch.setattr(frames, "materialize", lambda *given: plans.append(plan_of(given[0])) or materialize(*given))
+    monkeypatch.setattr(phrase_index, "_sifted", lambda *tables: sifted.append(sift(*tables)) or sifted[-1])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = find_phrases(index, phrases)
+
+    assert found(matches, "phrase_id", "start") == multiset((n * 100_000, 2001) for n in range(5))
+    # In every join, the filter lies between the index and the first shuffle above it.
+    above_index = [re.split(r"FileScan parquet \[term#\d+,doc_key", plan)[0] for plan in plans[1::2]]
+    below_shuffle = [operators.split("Exchange hash")[-1] for operators in above_index]
+    assert len(below_shuffle) == 3 and all("BroadcastHashJoin [word" in part for part in below_shuffle)
+    assert "SortMergeJoin [term" in plans[1] and sifted[1].count() < 20
+
+
+def test_a_crowded_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "FILTER_WORDS", 1)
+    assert multiset(overlap_by_spark(spark, odd_rows(), ODD_ITEMS)) == multiset(plain_overlap(odd_rows(), ODD_ITEMS))
+
+
 def test_a_full_index_answers_phrase_and_proximity_queries(spark):
     texts = ["a red fox runs", "red fox, quickly runs", "red fox very very quickly runs", "fox red runs", "red runs"]
     index = postings_of(documents(spark, list(enumerate(texts))))
