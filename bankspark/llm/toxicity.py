@@ -11,6 +11,7 @@ ones is no new evidence: counting a crowd of copies of a toxic text would make a
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,16 +49,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 100_000,
-    max_cues: int = 20_000,
-    max_cue_uses: int = 2_000_000,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 100_000, max_cue_uses: int = 2_000_000
 ) -> ToxicityModel:
     """Learn from ``doc_id, text`` rows and ``doc_id, toxic`` labels of 0 or 1.
 
-    The sample is drawn by a hash of the id. It has at most ``max_documents`` whole documents, and is
-    thinned further if they use the ``max_cues`` best cues more than ``max_cue_uses`` times in all.
+    The sample is drawn by a hash of the id. It has at most ``max_documents`` whole documents, and every cue
+    that they support is kept. For the weights, it is thinned further if it uses cues over ``max_cue_uses`` times.
     Repeated rows and copies count once, as do near copies that leave most sentences as they were.
     Labels with a null are ignored, and a document that is labelled both ways is toxic. Without
     examples of both kinds, the model has no cues and gives every text a score near 0.
@@ -69,7 +66,7 @@ def fit_toxicity(
         originals = stored(_originals(examples))
         size, base_rate = originals.agg(F.count("*"), F.avg("toxic")).first()
         examples = examples.join(broadcast_if_small(originals, size), "example", "semi")
-        cues = _select_cues(examples, base_rate, max_cues) if base_rate not in (None, 0, 1) else []
+        cues = _select_cues(examples, base_rate) if base_rate not in (None, 0, 1) else []
         if not cues:
             return ToxicityModel({}, LOWEST_BIAS)
         adds = "sentences bigint, uses array<struct<sentence: bigint, cue: bigint>>"
@@ -117,12 +114,12 @@ def _originals(examples: DataFrame) -> DataFrame:
     return fresh.where(2 * F.col("count") >= F.col("size")).select("example", "toxic")
 
 
-def _select_cues(examples: DataFrame, base_rate: float, max_cues: int) -> list[str]:
-    """The cues whose documents are most surely toxic."""
+def _select_cues(examples: DataFrame, base_rate: float) -> list[str]:
+    """All cues whose documents are surely toxic more often than others."""
     counts = map_chunks(examples, _count_cues, "cue string, documents double, toxic double")
     counts = counts.groupBy("cue").agg(_lowest_likely_rate(F.sum("toxic"), F.sum("documents")).alias("rate"))
     telling = counts.where(F.col("rate") > base_rate + MIN_LIFT * (1 - base_rate))
-    return [row.cue for row in telling.orderBy(F.desc("rate"), "cue").take(max_cues)]
+    return sorted(cue for (cue,) in telling.select("cue").collect())
 
 
 def _lowest_likely_rate(hits: Column, trials: Column) -> Column:
@@ -186,8 +183,8 @@ def _reduce_to_bags(chunk: pa.RecordBatch, cues: list[str]) -> dict:
     return {"sentences": np.diff(bounds), "uses": uses}
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the bags' labels by Adam, with cue weights kept small and not below 0."""
+def _loss_gradient(bags: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient of the labels' negative log-likelihood plus the weights' penalty, by the weights and the bias."""
     toxic, uses = bags["toxic"].to_numpy(), bags["uses"].combine_chunks()
     sentence, cue = (field.to_numpy() for field in uses.flatten().flatten())
     bag = uses.value_parent_indices().to_numpy()
@@ -195,16 +192,24 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     sentence, bag = np.cumsum(opens) - 1, bag[opens]
     without_cues = bags["sentences"].to_numpy() - np.bincount(bag, minlength=len(bags))
 
-    floor = np.append(np.zeros(n_cues), LOWEST_BIAS)
-    fitted, mean, square = floor.copy(), 0.0, 0.0
-    for step in range(1, STEPS + 1):
+    def gradient(fitted: np.ndarray) -> np.ndarray:
         weights, bias = fitted[:-1], fitted[-1]
         hazards, plain_hazard = np.logaddexp(0, bias + np.bincount(sentence, weights[cue])), np.logaddexp(0, bias)
         scores = -np.expm1(-np.bincount(bag, hazards, len(bags)) - without_cues * plain_hazard)
         by_bag = 1 - toxic / np.maximum(scores, 1e-12)
         by_sentence = -np.expm1(-hazards) * by_bag[bag]
         by_bias = by_sentence.sum() - np.expm1(-plain_hazard) * (without_cues @ by_bag)
-        gradient = np.append(np.bincount(cue, by_sentence[sentence], n_cues) + PENALTY * weights, by_bias)
+        return np.append(np.bincount(cue, by_sentence[sentence], len(weights)) + PENALTY * weights, by_bias)
+
+    return gradient
+
+
+def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+    """Maximise the likelihood of the bags' labels by Adam, with cue weights kept small and not below 0."""
+    floor, gradient_at = np.append(np.zeros(n_cues), LOWEST_BIAS), _loss_gradient(bags)
+    fitted, mean, square = floor.copy(), 0.0, 0.0
+    for step in range(1, STEPS + 1):
+        gradient = gradient_at(fitted)
         # One step size for all cues lets the common ones explain a label before the rare ones can.
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * np.max(gradient**2)
         fitted = np.maximum(floor, fitted - LEARNING_RATE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-12))

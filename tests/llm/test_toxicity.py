@@ -1,13 +1,18 @@
+import math
 import random
+import re
 import shutil
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bankspark.llm.queries import toxicity_scores
+from bankspark.llm import toxicity
+from bankspark.llm.queries import toxicity_model, toxicity_scores
 from bankspark.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from bankspark.llm.words import ALPHANUMERIC_WORD
 from tests.llm.corpora import documents, found, multiset, odd_rows, prose, rows_in, with_clashing_columns
 
 # Insults made up for the test.
@@ -33,7 +38,7 @@ def insulting_corpus(ids: range) -> tuple[list[tuple], dict]:
     return rows, offending
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_documents": 250, "max_cues": 30, "max_cue_uses": 400}])
+@pytest.mark.parametrize("bounds", [{}, {"max_documents": 250, "max_cue_uses": 400}])
 def test_document_labels_are_enough_to_locate_the_sentences(spark, bounds):
     rows, offending = insulting_corpus(range(300))
     labels = [(doc_id, int(doc_id in offending)) for doc_id, _ in rows] + [(None, 1), (1, None), (0, 0), (999, 1)]
@@ -63,6 +68,53 @@ def test_a_copy_with_an_insult_added_is_a_new_example(spark):
     assert found(drop_toxic(docs, fit_toxicity(docs, labels)), "doc_id", "text") == multiset(clean)
 
 
+def noisy_or(logits: list[float]) -> float:
+    return 1 - math.prod(1 - 1 / (1 + math.exp(-logit)) for logit in logits)
+
+
+def plain_score(text: str | None, model: ToxicityModel) -> float:
+    logits = []
+    for sentence in re.split(r"\n|[.!?](?=[ \t-\r])", text or ""):
+        if words := [word.lower() for word in re.findall(ALPHANUMERIC_WORD, sentence)]:
+            cues = [cue for word in words for cue in (word, word[:4].ljust(5, "*"), word[:5].ljust(6, "*"))]
+            logits.append(model.bias + sum(model.weights.get(cue, 0) for cue in cues))
+    return noisy_or(logits)
+
+
+def test_scores_of_the_sample_equal_those_of_a_plain_scorer(spark, small):
+    model = toxicity_model(spark, spark.read.parquet(f"{small}/documents.parquet"), small)
+    expected = {doc_id: plain_score(text, model) for doc_id, text in rows_in(small, "documents", "doc_id", "text")}
+    assert max(expected.values()) > 0.9
+    assert dict(toxicity_scores(spark, small).select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
+def test_the_gradient_equals_differences_of_a_plain_loss():
+    dice = random.Random(0)
+    bags = [(n % 2, [dice.choices(range(5), k=dice.randrange(3)) for _ in range(1 + n % 5)]) for n in range(30)]
+
+    def loss(fitted: np.ndarray) -> float:
+        scores = [noisy_or([fitted[-1] + fitted[cues].sum() for cues in sentences]) for _, sentences in bags]
+        likelihoods = [score if toxic else 1 - score for (toxic, _), score in zip(bags, scores)]
+        return toxicity.PENALTY / 2 * np.sum(fitted[:-1] ** 2) - np.log(likelihoods).sum()
+
+    def reduced(toxic: int, sentences: list) -> dict:
+        uses = [{"sentence": number, "cue": cue} for number, cues in enumerate(sentences) for cue in cues]
+        return {"toxic": toxic, "sentences": len(sentences), "uses": uses}
+
+    use = pa.struct([("sentence", pa.int64()), ("cue", pa.int64())])
+    schema = pa.schema([("toxic", pa.int32()), ("sentences", pa.int64()), ("uses", pa.list_(use))])
+    gradient = toxicity._loss_gradient(pa.Table.from_pylist([reduced(*bag) for bag in bags], schema))
+    at = np.array([0.3, 1.2, 0.0, 2.0, 0.7, -2.5])
+    assert gradient(at) == pytest.approx([(loss(at + step) - loss(at - step)) / 2e-5 for step in 1e-5 * np.eye(6)])
+
+
+def test_no_cue_is_cut_off_however_many_there_are(spark):
+    words = [f"x{n}word" for n in range(25_000)]
+    rows = [(n, " ".join([*words, f"own{n}"])) for n in range(8)] + [(n, prose(n, 9)) for n in range(8, 80)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, int(n < 8)) for n in range(80)]))
+    assert model.weights.keys() >= set(words)
+
+
 def test_sentences_combine_by_noisy_or(spark):
     rows = [(1, "Snarfing."), (2, "Snarfing! A snarfer\nsnarfed"), (3, "Snarfing.snarfer")]
     scores = dict(score_toxicity(documents(spark, rows), BY_HAND).select("doc_id", "score").collect())
