@@ -37,7 +37,18 @@ def retired_ids(bank: Bank) -> DataFrame:
     return deleted_rows(bank).union(id_successors(bank).select("table_name", "old_id"))
 
 
-def foreign_keys(table: str, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+def references_in(table: str, rows: DataFrame) -> DataFrame:
+    """``table_name, row_id, column_name, parent, old_id`` for each foreign key that is set in these rows of a table."""
+    rows, parents = _foreign_keys(table, rows)
+    entries = [
+        F.struct(*named(column_name=F.lit(column), parent=F.lit(parent), old_id=column))
+        for column, parent in parents.items()
+    ]
+    row = named(table_name=F.lit(table), row_id=key_of(table))
+    return rows.select(*row, F.inline(F.array(*entries))).where(F.isnotnull("old_id"))
+
+
+def _foreign_keys(table: str, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Those of a table's rows that depend on others, and the parent table behind each such column.
 
     Of the row changes, only a payment's history belongs to another row.
@@ -95,7 +106,7 @@ def _naming_any(ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 
 def _dependents(run: Run, table: str, deleted: dict[str, DataFrame]) -> DataFrame | None:
     """The keys of a table's rows that refer to a deleted row; None if no foreign key of it can."""
-    rows, parents = foreign_keys(table, run.bank.table(table))
+    rows, parents = _foreign_keys(table, run.bank.table(table))
     gone = {
         column: deleted[parent].toDF(column)
         for column, parent in parents.items()

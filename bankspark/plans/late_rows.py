@@ -15,7 +15,7 @@ from bankspark.model.constraints import REFERRING_FEEDS
 from bankspark.model.schemas import key_of
 from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import flag_matches, union_all
-from bankspark.plans.cascades import MERGED_ROWS, REKEYED_ROWS, deleted_rows, foreign_keys, id_successors
+from bankspark.plans.cascades import MERGED_ROWS, REKEYED_ROWS, deleted_rows, id_successors, references_in
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import DELETED_ROWS, Run, unreconciled
 from bankspark.sources.scratch import materialize
@@ -51,7 +51,7 @@ def catch_up(run: Run) -> None:
 
 def _stale_references(bank: Bank, feeds: list[str]) -> DataFrame:
     """Each late reference to a retired ``old_id``: its ``new_id`` and ``steps`` if any, and whether it ``is_dead``."""
-    references = union_all(_references(feed, bank.table(unreconciled(feed))) for feed in feeds)
+    references = union_all(references_in(feed, bank.table(unreconciled(feed))) for feed in feeds)
     successors = id_successors(bank).withColumnRenamed("table_name", "parent")
     followed = references.join(successors, ["parent", "old_id"], "left")
     followed = followed.withColumn("last_id", F.coalesce("new_id", "old_id"))
@@ -59,23 +59,12 @@ def _stale_references(bank: Bank, feeds: list[str]) -> DataFrame:
     return judged.where(F.col("is_dead") | F.isnotnull("new_id"))
 
 
-def _references(feed: str, rows: DataFrame) -> DataFrame:
-    """``table_name, row_id, column_name, parent, old_id`` for each foreign key that is set."""
-    rows, parents = foreign_keys(feed, rows)
-    entries = [
-        F.struct(*named(column_name=F.lit(column), parent=F.lit(parent), old_id=column))
-        for column, parent in parents.items()
-    ]
-    row = named(table_name=F.lit(feed), row_id=key_of(feed))
-    return rows.select(*row, F.inline(F.array(*entries))).where(F.isnotnull("old_id"))
-
-
 def _removals(bank: Bank, stale: DataFrame) -> DataFrame:
     """Each row to remove, once, with its ``reasons``."""
     dead = stale.where("is_dead")
     payments = dead.where(F.col("table_name") == "payments").select(F.col("row_id").alias("old_id"))
     if not payments.isEmpty():
-        history = _references("row_changes", bank.table("row_changes")).join(payments, "old_id", "semi")
+        history = references_in("row_changes", bank.table("row_changes")).join(payments, "old_id", "semi")
         dead = union_all([dead, history])
     reasons = F.sort_array(F.collect_set(F.concat(F.lit("deleted_"), "column_name")))
     return dead.groupBy(_ROW).agg(reasons.alias("reasons"))

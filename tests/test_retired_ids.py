@@ -10,12 +10,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bankspark import Bank
 from bankspark.model.constraints import REFERRING_FEEDS
 from bankspark.model.schemas import COLUMNS
 from bankspark.plans import late_rows, maintenance, quality, requests
-from bankspark.plans.cascades import id_successors, rekey_with_dependents
+from bankspark.plans.cascades import rekey_with_dependents
+from bankspark.plans.quality.ids import fates_of_ids
 from bankspark.sources.manifest import Manifest
 from bankspark.sources.run import OWN_ID_GAP, Run, unreconciled
 from tests.support import NOON, frame, published_tables, stored, values, write_extracts
@@ -134,7 +136,8 @@ def test_late_rows_follow_a_merge_and_a_chain_of_rekeys(spark, extracts, tmp_pat
     calls = rekey(9, 12, request_id=2), rekey(3, 1, request_id=3), rekey(4, 2, request_id=4)
     requests.cascade_rekey(spark, deliver("second", {1: 2}, *calls), target)
     assert stored(spark, target, "refused_requests", "request_id", "reason") == [(3, "id_retired"), (4, "id_retired")]
-    assert sorted(values(id_successors(Bank.open(spark, target)), "old_id", "new_id")) == [(1, 12), (2, 12), (9, 12)]
+    fates = fates_of_ids(Bank.open(spark, target), "customers")
+    assert sorted(fates.collect()) == [(1, "rekeyed", 12, 2), (2, "merged", 12, 3), (9, "rekeyed", 12, 1)]
 
     changes = requests.cascade_rekey(spark, deliver("third", {1: 2, 2: 1, 3: 2, 4: 9, 5: 12, 6: 77}), target)
     assert stored(spark, target, "payments", "customer_id") == [12] * 5 + [77]
@@ -184,6 +187,15 @@ def test_late_children_of_deleted_rows_are_set_aside_all_at_once(spark, after_de
     assert quality.reconcile_late_rows(spark, target, target).count() == len(removed)
 
 
+def test_the_audit_finds_reused_ids_and_stale_or_early_references(spark, after_deletion, tmp_path):
+    target = branch_of(after_deletion, tmp_path)
+    run = Run(spark, write_extracts(tmp_path / "late", card_movements=[{"card_id": n} for n in (2, 2, 3)]), target)
+    run.append("accounts", run.bank.table("accounts").withColumn("account_id", F.col("account_id") + 1))
+    run.commit()
+    audit = {table: tuple(figures) for table, *figures in quality.id_usage_audit(spark, target).collect()}
+    assert (audit["cards"], audit["accounts"]) == ((2, 1, 1, 0, 2, 1), (2, 2, 1, 1, 0, 0))
+
+
 def test_late_rows_follow_the_rekeying_of_any_table(spark, extracts, tmp_path, target):
     run = Run(spark, extracts(accounts=[{}, {}]), target)
     rekey_with_dependents(run, "accounts", frame(spark, "old_id long, new_id long", [(1, 10), (2, 20)]))
