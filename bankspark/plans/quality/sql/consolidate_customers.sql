@@ -13,7 +13,7 @@ reached (customer_id, origin) AS (
 ),
 owners AS (SELECT customer_id, min(origin) AS owner FROM reached GROUP BY ALL),
 rekeys AS (
-    SELECT customer_id AS owner, new_customer_id FROM requests WHERE request_type = 'rekey'
+    SELECT DISTINCT customer_id AS owner, new_customer_id FROM requests WHERE request_type = 'rekey'
     QUALIFY request_id = min(request_id) OVER (PARTITION BY customer_id)
         AND request_id = min(request_id) OVER (PARTITION BY new_customer_id)
         AND new_customer_id NOT IN (SELECT customer_id FROM customers)

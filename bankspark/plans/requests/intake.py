@@ -33,7 +33,8 @@ class RequestRun(Run):
 
     def open_requests(self, *columns: str) -> DataFrame:
         """The requests without a receipt, each once."""
-        return self.not_yet_in(self.receipts_table, self.bank.requests(self._request_type, *columns), "request_id")
+        recent = self.bank.requests(self._request_type, *columns).where(self.backlog("requests", self._request_type))
+        return self.not_yet_in(self.receipts_table, recent, "request_id")
 
     def decide(self, receipts: DataFrame, *accepted_outcomes: str) -> DataFrame:
         """Record receipts with an ``outcome``, set the refused ones aside and return the others."""

@@ -20,6 +20,7 @@ POSTINGS = "card_postings"
 REFUSALS = "refused_movements"
 HANDLED_BURSTS = "handled_withdrawal_bursts"
 STATEMENTS = "statement_lines"
+UNMATCHED = "unmatched_transfers"
 STATEMENT_COLUMNS = ("source_account_id", "ts", "amount", "reference", "description")
 
 
@@ -32,11 +33,12 @@ def post_card_movements(spark: SparkSession, source: str, target: str | None = N
     """
     run = Run(spark, source, target)
     delivered, balances = run.bank.movements("card_id", "kind", "amount"), run.bank.cards("balance")
-    movements = run.not_yet_in(POSTINGS, delivered, "movement_id")
+    movements = run.not_yet_in(POSTINGS, delivered.where(run.backlog("card_movements", POSTINGS)), "movement_id")
     if has_history := POSTINGS in run.bank.table_names:
         movements = materialize(movements)
-        overtaken = materialize(_overtaken(run.bank, movements))
-        movements = movements.unionByName(delivered.join(overtaken, "movement_id", "semi"))
+        from_first = F.col("movement_id") > F.lit(movements.agg(F.min("movement_id")).first()[0])
+        overtaken = materialize(_overtaken(run.bank, movements).where(from_first))
+        movements = movements.unionByName(delivered.where(from_first).join(overtaken, "movement_id", "semi"))
         undone = overtaken.groupBy("card_id").agg(F.sum("change").alias("undone"))
         balances = balances.join(undone, "card_id", "left").withColumn("balance", F.col("balance") - or_zero("undone"))
     postings = run.record(POSTINGS, post_movements(movements, balances))
@@ -107,15 +109,15 @@ def statement_lines(
 ) -> DataFrame:
     """Add a statement line for each transfer that has none, and return all lines.
 
-    Transfers from an unknown account are set aside.
+    Transfers from an unknown account are set aside, and no account that gets that id later inherits them.
     """
     run = Run(spark, source, target)
-    bank = run.bank
-    lines = lines_for(bank.accounts("balance"), bank.transfers(*STATEMENT_COLUMNS), as_of)
-    run.append_new(STATEMENTS, lines, "transfer_id")
+    bank, is_recent = run.bank, run.backlog("transfers", STATEMENTS)
+    transfers = run.not_yet_in(UNMATCHED, bank.transfers(*STATEMENT_COLUMNS, where=is_recent), "transfer_id")
+    run.append_new(STATEMENTS, lines_for(bank.accounts("balance"), transfers, as_of), "transfer_id")
     unmatched = bank.table("transfers").join(bank.accounts().toDF("source_account_id"), "source_account_id", "anti")
-    unmatched = unmatched.select("transfer_id", "source_account_id").dropDuplicates(["transfer_id"])
-    run.append_new("unmatched_transfers", unmatched, "transfer_id")
+    unmatched = unmatched.where(is_recent).select("transfer_id", "source_account_id").dropDuplicates(["transfer_id"])
+    run.append_new(UNMATCHED, unmatched, "transfer_id")
     run.commit()
     return run.bank.table(STATEMENTS)
 

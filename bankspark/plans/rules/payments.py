@@ -85,7 +85,7 @@ def log_settled_payments(spark: SparkSession, source: str, target: str | None =
     """Log each payment that has newly turned completed; those that cannot be logged are set aside."""
     run = Run(spark, source, target)
     completes = (F.col("new_status") == "completed") & (F.col("old_status") != "completed")
-    changes = run.bank.changes("payment", "payment_id", where=completes)
+    changes = run.bank.changes("payment", "payment_id", where=completes & run.backlog("row_changes", "settlement_log"))
     for table in ("settlement_log", "unlogged_settlements"):
         changes = run.not_yet_in(table, changes, "change_id")
     settlements = materialize(settlement_rows(run.bank, changes))

@@ -130,7 +130,7 @@ def block_cards_on_fee_change(
 def audit_status_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append a row to the audit log for each card or fee update not yet in it, and return the log."""
     run = Run(spark, source, target)
-    changes = run.bank.rows("row_changes", *AUDITED_COLUMNS, where=is_audited())
+    changes = run.bank.rows("row_changes", *AUDITED_COLUMNS, where=is_audited() & run.backlog("row_changes", AUDIT_LOG))
     run.append_new(AUDIT_LOG, audit_rows(run.bank, changes), "change_id")
     run.commit()
     return run.bank.table(AUDIT_LOG)

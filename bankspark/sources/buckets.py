@@ -30,22 +30,29 @@ class BucketedCopy:
     def __init__(self, catalog: ExternalTables, folder: str, schema: str):
         self._catalog, self._spark, self._folder, self._schema = catalog, catalog.spark, folder, schema
         self._key = schema.split()[0]
+        self._last_copy: str | None = None
 
     def rows_for(self, paths: list[str], keys: DataFrame) -> DataFrame:
         """The rows of the table at ``paths`` whose key is among ``keys``, one column that may have repeats."""
+        table, buckets = self._open(paths)
+        keys = keys.toDF(self._key).dropna()
+        named_buckets = [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
+        # With another number of partitions than the table has buckets, Spark might move the table instead.
+        dealt = keys.distinct().repartition(buckets, self._key)
+        return table.where(F.col("bucket").isin(named_buckets)).drop("bucket").join(dealt, self._key, "semi")
+
+    def _open(self, paths: list[str]) -> tuple[DataFrame, int]:
+        """The copy of the table as it is now, and its number of buckets."""
         stamps = [(path, *Location(self._spark, path).stamp()) for path in paths]
         buckets = self._buckets_for(sum(size for _, size, _ in stamps))
         copy = f"{self._folder}/{hashlib.sha256(repr((self._schema, buckets, stamps)).encode()).hexdigest()[:32]}"
         if not Location(self._spark, copy).exists():
             self._write(paths, buckets, copy)
+        if copy != self._last_copy:
+            self._catalog.forget(self._last_copy)
+            self._last_copy = copy
         layout = f"PARTITIONED BY (bucket) CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {buckets} BUCKETS"
-        table = self._spark.table(self._catalog.name_of(copy, f"{self._schema}, bucket int", layout))
-
-        keys = keys.toDF(self._key).dropna()
-        named_buckets = [bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()]
-        # With another number of partitions than the table has buckets, Spark might move the table instead.
-        dealt = keys.distinct().repartition(buckets, self._key)
-        return table.where(F.col("bucket").isin(named_buckets)).drop("bucket").join(dealt, self._key, "semi")
+        return self._spark.table(self._catalog.name_of(copy, f"{self._schema}, bucket int", layout)), buckets
 
     def _buckets_for(self, size: int) -> int:
         bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))

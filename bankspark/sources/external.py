@@ -21,8 +21,8 @@ class ExternalTables:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        while self._names:
-            self._drop(self._names.popitem()[1])
+        for path in list(self._names):
+            self.forget(path)
 
     def name_of(self, path: str, schema: str, layout: str) -> str:
         """The table over a partitioned folder, which need not exist yet. ``layout`` has its SQL clauses."""
@@ -34,6 +34,11 @@ class ExternalTables:
             self.spark.catalog.recoverPartitions(name)
         return self._names[path]
 
+    def forget(self, path: str | None) -> None:
+        """Drop the entry for a folder, if it has one."""
+        if path in self._names:
+            self._drop(self._names.pop(path))
+
     def save(self, writer: DataFrameWriter, path: str) -> None:
         """Write to a new folder as a table, which bucketing requires, without keeping an entry for it."""
         name = _new_name()

@@ -9,14 +9,14 @@ ID_RUN_BITS = 16
 MAX_RANGES = 256
 
 
-def near_ids(key: str, ids: DataFrame) -> Column:
+def near_ids(key: str, ids: DataFrame, most: int | None = None) -> Column:
     """A condition on ``key`` that all ids in a one-column table meet, and that lets a scan skip other runs of ids.
 
-    It is a list of at most ``MAX_RANGES`` ranges, which are widened until that many are enough.
+    It is a list of ranges: one per run, or wider ones if the runs are more than ``most`` or ``MAX_RANGES``.
     """
-    ids = ids.toDF("id").dropna()
-    for bits in range(ID_RUN_BITS, 64, 4):
-        ranges = ids.groupBy(F.shiftright("id", bits)).agg(F.min("id"), F.max("id")).take(MAX_RANGES + 1)
-        if len(ranges) <= MAX_RANGES:
-            break
+    ids, most, ends = ids.toDF("id").dropna(), most or MAX_RANGES, (F.min("id"), F.max("id"))
+    ranges = ids.groupBy(F.shiftright("id", ID_RUN_BITS)).agg(*ends).take(most + 1)
+    if len(ranges) > most:
+        lowest, highest = ids.agg(*ends).first()
+        ranges = ids.groupBy(F.shiftright("id", ((highest - lowest) // most).bit_length())).agg(*ends).collect()
     return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in ranges) or "false")

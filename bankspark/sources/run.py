@@ -25,6 +25,7 @@ from bankspark.sources.bank import ID_MARKS, Bank, read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.manifest import Manifest, TableFiles, extract_path
 from bankspark.sources.partitions import ID_RANGE, partitions_in, partitions_with, write_partitions
+from bankspark.sources.pruning import near_ids
 from bankspark.sources.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,9 @@ ID_SUCCESSORS = "id_successors"
 # Jobs number their rows in a feed from this far above its delivered ids, which leaves room for all later deliveries.
 OWN_ID_GAP = 10**15
 
+# New rows lie in few ranges of ids: the latest, the late ones, and the jobs' own.
+RECENT_RANGES = 8
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -88,13 +92,16 @@ class Run:
     def take_in(self, delivery: str, feeds: Mapping[str, DataFrame]) -> int:
         """Commit the new rows of a named delivery, and return its number among the warehouse's deliveries.
 
-        Rows are matched by id, because a job may have changed or deleted a row since its first
-        delivery. One whose id lies among the jobs' own is set aside in ``clashing_<feed>``.
-        Once ids have been retired, the new rows also wait in the ``unreconciled`` tables, without being copied.
+        Rows are matched by id, because a job may have changed or deleted a row since its first delivery.
+        Only stored ids near the delivered ones are read. A row whose id lies among the jobs' own is set aside in
+        ``clashing_<feed>``. Once ids have been retired, the new rows also wait in the ``unreconciled`` tables,
+        without being copied.
         """
         delivered = Bank.of_frames(**feeds)
         for feed in feeds:
             rows, key = delivered.whole_rows(feed), key_of(feed)
+            if self._tables[feed].paths:
+                rows = rows.where(near_ids(key, delivered.table(feed).select(key), RECENT_RANGES))
             if feed in self._own_ids_above:
                 clashing = rows.where(self.is_own(feed)).withColumn("reason", F.lit("id_reserved_for_jobs"))
                 self.append_new(f"clashing_{feed}", clashing, key)
@@ -135,6 +142,18 @@ class Run:
         """At the next commit, raise the table's mark to cover ids that leave it, so that no new row gets one."""
         self._retired.append(ids.toDF("highest_id").select(F.lit(table).alias("table_name"), "highest_id"))
 
+    def backlog(self, feed: str, reader: str) -> Column:
+        """A condition on a feed's key that holds for every row added since the ``reader`` last committed.
+
+        It lets scans of the feed, and of any table joined on that key, skip all the rest of the past.
+        The added folders wait for the reader in the table ``unread_<feed>_by_<reader>``, without being copied.
+        """
+        unread, key = f"unread_{feed}_by_{reader}", key_of(feed)
+        self._tables[unread] = TableFiles(schema_of(feed), [])
+        if unread not in self.bank.table_names:
+            return F.lit(True)
+        return near_ids(key, self.bank.table(unread).select(key), RECENT_RANGES)
+
     def not_yet_in(self, table: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
         """The rows whose key no earlier run has put into ``table``."""
         if table not in self.bank.table_names:
@@ -255,8 +274,9 @@ class Run:
     def _extend(self, table: str, rows: DataFrame, path: str) -> None:
         if table in self._claimed:
             raise ValueError(f"commit the pending change to {table} first")
-        files = self._files(table, rows)
-        self._tables[table] = replace(files, paths=[*files.paths, path])
+        for name in [table, *(name for name in self._tables if name.startswith(f"unread_{table}_by_"))]:
+            files = self._files(name, rows)
+            self._tables[name] = replace(files, paths=[*files.paths, path])
 
     def _files(self, table: str, rows: DataFrame) -> TableFiles:
         schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)

@@ -1,21 +1,25 @@
 """A warehouse in daily use: later deliveries, repeated loads, and jobs that follow one another."""
 
 import random
+import re
 import shutil
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bankspark.model.constraints import RECORD_TABLES
-from bankspark.model.schemas import FEEDS
+from bankspark.model.schemas import FEEDS, key_of
 from bankspark.plans import quality, reports, requests, rules
 from bankspark.plans.quality.load import WarehouseInUse
 from bankspark.plans.requests import queue
+from bankspark.session import session_settings
+from bankspark.sources.manifest import Manifest
 from bankspark.sources.run import OWN_ID_GAP
 from bankspark.streaming import stream_card_balances
-from tests.support import NOON, bag, published_tables, stored, values, write_extracts
+from tests.support import NOON, bag, plan_of, published_tables, stored, values, write_extracts
 
 PAY_FEE = {"request_type": "fee_payment", "fee_id": 1, "amount": 40, "pay_method": "cash"}
 ONE_FEE = {"customers": [{}], "accounts": [{}], "cards": [{}], "fees": [{}]}
@@ -112,6 +116,31 @@ def test_three_shuffled_deliveries_end_like_one(spark, in_parallel, unruly, tmp_
         assert in_pieces[table] == at_once[table], table
 
 
+@pytest.mark.parametrize(
+    ("name", "feed", "row"),
+    [
+        ("post_card_movements", "card_movements", {}),
+        ("statement_lines", "transfers", {}),
+        ("audit_status_changes", "row_changes", {"entity": "card"}),
+    ],
+)
+def test_a_later_delivery_makes_no_job_scan_the_past(spark, extracts, tmp_path, target, monkeypatch, name, feed, row):
+    job, key, plans, write = getattr(rules, name), key_of(feed), [], DataFrameWriter.parquet
+    job(spark, extracts(**ONE_FEE, **{feed: [row] * 3}), target)
+
+    def noting_the_plan(writer: DataFrameWriter, path: str, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    past = [path for files in Manifest.published(spark, target).tables.values() for path in files.paths]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        result = job(spark, write_extracts(tmp_path / "later", **{feed: [{key: 900, **row}]}), target)
+    assert values(result, key) == [1, 2, 3, 900]
+    scans = [line for line in "".join(plans).splitlines() if f"[{key}#" in line and any(path in line for path in past)]
+    assert len(scans) > 2 and all(re.search(rf"GreaterThan\w*\({key},900\)", scan) for scan in scans)
+
+
 def test_batch_and_stream_reach_the_same_balances(spark, unruly, target):
     rules.post_card_movements(spark, unruly, target)
     streamed = values(stream_card_balances(spark, unruly), "card_id", "closing_balance")
