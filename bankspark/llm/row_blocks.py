@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
@@ -50,9 +51,9 @@ class Panel:
     def scatter(self) -> np.ndarray:
         """The transpose times the matrix."""
         tall = self._placed(F.col("number"), F.lit(0), (self.span, 1))
+        wide = tall.transpose()
         # The Python wrapper lacks the form of ``multiply`` that splits the inner dimension.
-        java_product = _java(tall.transpose()).multiply(_java(tall), self._tasks())
-        product = BlockMatrix(java_product, self.width, self.width)
+        product = BlockMatrix(_java(wide).multiply(_java(tall), self._tasks()), self.width, self.width)
         scatter = product.toLocalMatrix().toArray()
         product.blocks.cleanShuffleDependencies(blocking=True)
         return scatter
@@ -109,7 +110,8 @@ def centred_panels(vectors: DataFrame, mean: np.ndarray) -> list[Panel]:
     return panels
 
 
-def _java(matrix: BlockMatrix):
+def _java(matrix: BlockMatrix) -> JavaObject:
+    """The matrix in the JVM. The handle is released as soon as nothing refers to its Python wrapper."""
     return matrix._java_matrix_wrapper._java_model
 
 
