@@ -73,10 +73,10 @@ def range_join(points: DataFrame, threshold: float) -> DataFrame:
 
 
 def _placed(points: DataFrame, radius: float) -> DataFrame:
-    """Each point with its ``group``, home ``cell``, ``role`` there, and the cells that it ``visits``."""
+    """Each point with company in its ``group``: its ``cell``, its ``role`` there, and the cells it ``visits``."""
     points = points.select("point", "label", "vector", "weight", F.size("vector").alias("size"))
-    lots = F.ceil(F.count("*") * F.col("size") / CELL_VALUES).alias("lots")
-    groups = stored(points.groupBy("label", "size").agg(lots).withColumn("group", F.monotonically_increasing_id()))
+    numbers = {"lots": F.ceil(F.col("count") * F.col("size") / CELL_VALUES), "group": F.monotonically_increasing_id()}
+    groups = stored(points.groupBy("label", "size").count().where("count > 1").withColumns(numbers))
     points = points.join(groups, ["label", "size"])
 
     draw = F.xxhash64("vector")
