@@ -82,6 +82,7 @@ def close_business_days(
     ``source`` delivers the feeds for the whole range. Each day takes the rows that bear its date; the
     first also takes all earlier and undated ones, and the last all later ones. Weekly jobs run on
     Mondays and monthly ones on the first. A closed day is skipped, and a stopped one is resumed.
+    To close a day that has no delivery, give a source that was taken before.
 
     Returns each day's control totals per table: rows and amount stored, the highest id ever used, and
     how many ids were retired and how many late rows moved or removed until then.
