@@ -13,6 +13,7 @@ with two central ones alone. After that, only pairs that are not yet connected n
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankspark.functions.columns import named
 from bankspark.llm.frames import broadcast_if_small, stored, stored_alone
 from bankspark.llm.spot_signatures import length_partition, likeness
 from bankspark.operators.components import connected_components
@@ -22,6 +23,7 @@ THRESHOLD = 0.8
 
 # All signatures are counted, in this many passes, so that only one pass's shuffle files lie on disk at a time.
 COUNTING_PASSES = 4
+_PASSES = range(COUNTING_PASSES)
 
 # Keeps rounding from pruning a pair that is exactly at the threshold.
 _LEEWAY = 1e-9
@@ -58,13 +60,15 @@ def with_class_ids(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _classes(signed: DataFrame, threshold: float) -> DataFrame:
     set_id = F.monotonically_increasing_id().alias("set_id")
     digest = F.struct(F.xxhash64("signatures"), F.xxhash64(F.size("signatures"), "signatures")).alias("digest")
-    rows = stored(signed.select("doc_id", "signatures", set_id, digest))
+    # Each counting pass reads only its own column of the signatures.
+    parts = {f"part{part}": F.expr(f"filter(signatures, s -> pmod(s, {COUNTING_PASSES}) = {part})") for part in _PASSES}
+    rows = stored(signed.select("doc_id", set_id, digest, *named(size=F.size("signatures"), **parts)))
     distinct = stored(rows.groupBy("digest").agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("first_id")))
     entries = stored_alone(signed.sparkSession, lambda: _contested_entries(rows, distinct, threshold))
     # Most sets meet no other. Their signatures stay where they are.
     contenders = stored(entries.select("entry.set_id").distinct())
     contenders = broadcast_if_small(contenders, contenders.count())
-    sets = stored(rows.select("set_id", "signatures").join(contenders, "set_id", "semi"))
+    sets = stored(rows.join(contenders, "set_id", "semi").select("set_id", F.concat(*parts).alias("signatures")))
     links = _verified(_pairs_with_centres(entries), sets, threshold)
     rest = _verified(_unconnected_pairs(entries, _labels(links)), sets, threshold)
 
@@ -78,18 +82,14 @@ def _contested_entries(rows: DataFrame, distinct: DataFrame, threshold: float) -
     """The ``_bucket_entries`` of the ``distinct`` sets, for the buckets that have more than one."""
     copies = stored(rows.select("set_id").join(distinct, "set_id", "anti"))
     copies = broadcast_if_small(copies, copies.count())
-    shared = union_all(_shared_postings(rows, copies, part) for part in range(COUNTING_PASSES))
+    shared = union_all(_shared_postings(rows, copies, part) for part in _PASSES)
     entries = stored(_bucket_entries(shared, threshold))
     return attach(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket", "semi")
 
 
 def _shared_postings(rows: DataFrame, copies: DataFrame, part: int) -> DataFrame:
     """``signature, set_id, size, count`` for the signatures of one pass that several different sets have."""
-    own = F.filter("signatures", lambda signature: F.pmod(signature, COUNTING_PASSES) == part)
-    sets = rows.select("set_id", F.size("signatures").alias("size"), own.alias("own"))
-    # Catalyst would move an anti join below the choice of this pass's signatures, and so shuffle all of them.
-    sets = sets.join(copies.withColumn("is_copy", F.lit(True)), "set_id", "left").where(F.isnull("is_copy"))
-    postings = sets.select("set_id", "size", F.explode("own").alias("signature"))
+    postings = rows.join(copies, "set_id", "anti").select("set_id", "size", F.explode(f"part{part}").alias("signature"))
     shared = stored(postings.groupBy("signature").count().where("count > 1"))
     return stored(postings.join(shared, "signature"))
 

@@ -137,11 +137,10 @@ def likeness(first: str, second: str, at_least: float = 0.0) -> Column:
 
     Sets whose sizes alone rule out ``at_least`` are not compared, and give 0.
     """
-    sizes = F.size(first), F.size(second)
-    in_reach = F.least(*sizes) / F.greatest(*sizes) >= at_least
-    either = F.size(F.array_union(first, second))
-    jaccard = F.get(F.transform(F.array(either), lambda union: (sizes[0] + sizes[1] - union) / union), 0)
-    return F.when(F.greatest(*sizes) == 0, 1.0).when(in_reach, jaccard).otherwise(0.0)
+    sizes, either = (F.size(first), F.size(second)), F.size(F.array_union(first, second))
+    jaccard = F.coalesce(F.try_divide(sizes[0] + sizes[1] - either, either), F.lit(1.0))
+    too_unequal = F.try_divide(F.least(*sizes), F.greatest(*sizes)) < at_least
+    return F.when(too_unequal, 0.0).otherwise(jaccard) if at_least else jaccard
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
