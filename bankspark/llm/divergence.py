@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import named
 from bankspark.functions.money import or_zero
 from bankspark.llm.arrays import offsets_of, struct_lists
-from bankspark.llm.frames import map_chunks, stored, stored_alone, text_of
+from bankspark.llm.frames import map_chunks, stored, text_of
 from bankspark.llm.pattern_tree import PatternTree
 from bankspark.llm.words import Words
 from bankspark.operators.joins import attach, tiled_join, union_all
@@ -35,6 +35,9 @@ SCALE = 1_000_000_000
 # A task builds trees of about this many entries of term rows in all, one Arrow batch at a time.
 ENTRIES_PER_TASK = 4_000_000
 
+# Term rows are sorted by this many of their first entries. Few share a longer beginning with a distant row.
+SORTED_DEPTH = 4
+
 _GROUP = ["lang", "source"]
 _PAIR = ["group", "other"]
 
@@ -54,7 +57,7 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
     counts as empty, and a repeated row counts again. A source without terms still has its pairs, at 0 if
     the language keeps none. Texts are read whole however long, other columns are ignored, and no rows give no rows.
     """
-    counts = stored_alone(docs.sparkSession, lambda: _kept_counts(docs, min_documents))
+    counts = stored(_kept_counts(docs, min_documents))
     groups = stored(_groups(counts))
     shares = counts.dropna(subset="term").join(groups, _GROUP).withColumn("share", _share("count", "mass"))
     terms = _ranked(_overused_terms(shares), "term").where(F.col("rank") <= top_terms)
@@ -62,7 +65,10 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
 
 
 def _share(count: str, mass: str) -> Column:
-    return F.expr(f"1 + {SCALE} * CAST({count} + 1 AS decimal(19)) DIV greatest({mass}, 1)")
+    """Decimals are slow, so they serve only where the product would overflow."""
+    kinds = "bigint", "decimal(19)"
+    narrow, wide = (f"{SCALE} * CAST({count} + 1 AS {kind}) DIV greatest({mass}, 1)" for kind in kinds)
+    return F.expr(f"1 + if({count} < {2**63 // SCALE - 1}, {narrow}, {wide})")
 
 
 def _gap(p: str, q: str) -> Column:
@@ -70,7 +76,7 @@ def _gap(p: str, q: str) -> Column:
 
 
 def _ranked(rows: DataFrame, part: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(F.desc("value"), "item"))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("value"), "item"))
     return rows.select(*_GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
 
 
@@ -80,9 +86,9 @@ def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     use = "struct<term: string, count: bigint, documents: bigint>"
     chunks = map_chunks(texts, _count_terms, f"lang string, source string, terms array<{use}>")
     chunks = chunks.select(*_GROUP, F.inline(F.array_append("terms", F.lit(None).cast(use))))
-    counts = stored(chunks.groupBy(*_GROUP, "term").agg(*named(count=F.sum("count"), documents=F.sum("documents"))))
+    counts = chunks.groupBy(*_GROUP, "term").agg(*named(count=F.sum("count"), documents=F.sum("documents")))
     # A term has one row per source, however common it is.
-    of_term = Window.partitionBy("lang", "term")
+    of_term = Window.partitionBy("term", "lang")
     totals = {"lang_count": F.sum("count").over(of_term), "documents": F.sum("documents").over(of_term)}
     return counts.withColumns(totals).where(F.isnull("term") | (F.col("documents") >= min_documents)).drop("documents")
 
@@ -101,7 +107,7 @@ def _groups(counts: DataFrame) -> DataFrame:
 
 def _overused_terms(shares: DataFrame) -> DataFrame:
     overused = shares.withColumn("lang_share", _share("lang_count", "lang_mass")).where("share > lang_share")
-    return overused.select(*_GROUP, *named(item="term", value=_gap("share", "lang_share")))
+    return overused.select("group", *_GROUP, *named(item="term", value=_gap("share", "lang_share")))
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -130,7 +136,8 @@ def _corrections(shares: DataFrame, groups: DataFrame) -> DataFrame:
     paths = stored(shares.groupBy("lang", "term").agg(path).groupBy("path").agg(F.count("*").alias("terms")))
     entries = groups.agg(or_zero(F.sum("terms"))).first()[0]
     tasks = max(shuffle_partitions(groups.sparkSession), math.ceil(entries / ENTRIES_PER_TASK))
-    in_order = paths.repartitionByRange(tasks, "path").sortWithinPartitions("path")
+    order = {"beginning": F.slice("path", 1, SORTED_DEPTH), "tie": F.hash("path")}
+    in_order = paths.withColumns(order).repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop(*order)
     return in_order.mapInArrow(_correct_pairs, "group bigint, other bigint, value bigint")
 
 
