@@ -1,8 +1,9 @@
 """Carrying earlier merges, deletions and rekeys over to the rows that were delivered after them.
 
 Deliveries are stored unchanged, so a late row can name an id that is retired. Only the rows that came
-since the last reconciliation are looked up in the logs, and only the partitions that hold a stale one
-are rewritten. Chains of id changes need no search: ``ID_SUCCESSORS`` always names the id in use now.
+since the last reconciliation are looked up in the logs. The feeds are scanned only near the ids of the
+stale ones, and only the partitions that hold one are rewritten, so the cost follows the deliveries and not
+the past. Chains of id changes need no search: ``ID_SUCCESSORS`` always names the id in use now.
 """
 
 from functools import partial
@@ -17,13 +18,15 @@ from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import flag_matches, union_all
 from bankspark.plans.cascades import MERGED_ROWS, REKEYED_ROWS, deleted_rows, id_successors, references_in
 from bankspark.sources.bank import Bank
-from bankspark.sources.run import DELETED_ROWS, Run, unreconciled
+from bankspark.sources.pruning import near_ids
+from bankspark.sources.run import DELETED_ROWS, RECENT_RANGES, Run, Transform, unreconciled
 from bankspark.sources.scratch import materialize
 
 RECONCILED_ROWS = "reconciled_rows"
 RECONCILED_SCHEMA = "table_name string, row_id bigint, action string, old_customer_id bigint, new_customer_id bigint"
 
 _ROW = ["table_name", "row_id"]
+_NAMED_ID = ["parent", "old_id"]
 
 
 def set_aside(feed: str) -> str:
@@ -50,24 +53,25 @@ def catch_up(run: Run) -> None:
 
 
 def _stale_references(bank: Bank, feeds: list[str]) -> DataFrame:
-    """Each late reference to a retired ``old_id``: its ``new_id`` and ``steps`` if any, and whether it ``is_dead``."""
+    """Each late reference to a retired ``old_id``: its ``new_id`` and ``steps`` if any, and whether it ``is_dead``.
+
+    An id is looked up once, however many rows name it. The rows meet only the ids that turn out retired.
+    """
     references = union_all(references_in(feed, bank.table(unreconciled(feed))) for feed in feeds)
     successors = id_successors(bank).withColumnRenamed("table_name", "parent")
-    followed = references.join(successors, ["parent", "old_id"], "left")
+    followed = references.select(_NAMED_ID).distinct().join(successors, _NAMED_ID, "left")
     followed = followed.withColumn("last_id", F.coalesce("new_id", "old_id"))
     judged = flag_matches(followed, deleted_rows(bank).toDF("parent", "last_id"), "is_dead")
-    return judged.where(F.col("is_dead") | F.isnotnull("new_id"))
+    return references.join(materialize(judged.where(F.col("is_dead") | F.isnotnull("new_id"))), _NAMED_ID)
 
 
 def _removals(bank: Bank, stale: DataFrame) -> DataFrame:
     """Each row to remove, once, with its ``reasons``."""
     dead = stale.where("is_dead")
-    payments = dead.where(F.col("table_name") == "payments").select(F.col("row_id").alias("old_id"))
-    if not payments.isEmpty():
-        history = references_in("row_changes", bank.table("row_changes")).join(payments, "old_id", "semi")
-        dead = union_all([dead, history])
+    of_dead_payments = _among(_rows_of("payments", dead).select("payment_id"))
+    history = references_in("row_changes", of_dead_payments(bank.table("row_changes")))
     reasons = F.sort_array(F.collect_set(F.concat(F.lit("deleted_"), "column_name")))
-    return dead.groupBy(_ROW).agg(reasons.alias("reasons"))
+    return union_all([dead, history]).groupBy(_ROW).agg(reasons.alias("reasons"))
 
 
 def _correct(run: Run, removed: DataFrame, moved: DataFrame) -> None:
@@ -76,9 +80,9 @@ def _correct(run: Run, removed: DataFrame, moved: DataFrame) -> None:
     for feed, columns in kinds.groupBy("table_name").agg(F.collect_set("column_name")).collect():
         gone, moves = (_rows_of(feed, rows) for rows in (removed, moved))
         key = key_of(feed)
-        touched = gone.select(key).union(moves.select(key))
-        run.rewrite(feed, partial(_among, touched), partial(_corrected, gone.select(key), moves, columns))
-        run.append(set_aside(feed), run.bank.table(feed).join(gone, key).dropDuplicates([key]))
+        touched = _among(gone.select(key).union(moves.select(key)))
+        run.rewrite(feed, touched, partial(_corrected, gone.select(key), moves, columns))
+        run.append(set_aside(feed), touched(run.bank.table(feed)).join(gone, key).dropDuplicates([key]))
         run.retire(feed, gone.select(key))
 
     run.append(DELETED_ROWS, removed.select(_ROW))
@@ -92,8 +96,11 @@ def _rows_of(feed: str, rows: DataFrame) -> DataFrame:
     return rows.where(F.col("table_name") == feed).drop("table_name").withColumnRenamed("row_id", key_of(feed))
 
 
-def _among(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(keys, keys.columns, "semi")
+def _among(ids: DataFrame) -> Transform:
+    """Keeps the rows that have one of the ids in the column of that name, and lets their scan skip the rest."""
+    (column,) = ids.columns
+    nearby = near_ids(column, ids, RECENT_RANGES)
+    return lambda rows: rows.where(nearby).join(ids, column, "semi")
 
 
 def _corrected(gone: DataFrame, moves: DataFrame, columns: list[str], rows: DataFrame) -> DataFrame:

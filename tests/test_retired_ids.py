@@ -187,6 +187,25 @@ def test_late_children_of_deleted_rows_are_set_aside_all_at_once(spark, after_de
     assert quality.reconcile_late_rows(spark, target, target).count() == len(removed)
 
 
+def spoil_all_but_footer(file: Path) -> None:
+    """Made up for the test: ruins a Parquet file's rows, so that only a scan which skips them succeeds."""
+    content = file.read_bytes()
+    footer = len(content) - pq.read_metadata(file).serialized_size - 8
+    file.write_bytes(content[:4].ljust(footer, b"\0") + content[footer:])
+
+
+def test_correcting_late_rows_reads_none_of_the_older_ones(spark, extracts, tmp_path, target):
+    source = extracts(**TWO_OF_EACH, payments=[{}, {}], row_changes=[history(1, 1)], requests=[delete(2)])
+    requests.delete_customers(spark, source, target)
+    feeds = {"payments": [{"payment_id": 90, "customer_id": 2}, {"payment_id": 91}], "row_changes": [history(70, 90)]}
+    for feed in feeds:
+        spoil_all_but_footer(Path(source, f"{feed}.parquet"))
+
+    report = quality.reconcile_late_rows(spark, write_extracts(tmp_path / "late", **feeds), target)
+    assert values(report, "table_name", "row_id") == [("payments", 90), ("row_changes", 70)]
+    assert stored(spark, target, "removed_payments", "payment_id") == [90]
+
+
 def test_the_audit_finds_reused_ids_and_stale_or_early_references(spark, after_deletion, tmp_path):
     target = branch_of(after_deletion, tmp_path)
     run = Run(spark, write_extracts(tmp_path / "late", card_movements=[{"card_id": n} for n in (2, 2, 3)]), target)
