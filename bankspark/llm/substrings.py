@@ -8,6 +8,9 @@ Windows travel as packed arrays and without their positions, at about ten bytes
 settles the repeats within its own chunk first, so a passage that is in a third of the corpus
 reaches its lot only once per chunk. A second, independent hash picks the lot, and lots have a
 fixed size, so the chance that a window is taken for another stays near 1e-13 on any corpus.
+
+Parted among millions of lots, a chunk would leave about one window in each array. So a chunk is
+parted only among runs of neighbouring lots, and one lot of each run forwards the windows of many chunks.
 """
 
 import math
@@ -33,6 +36,11 @@ LOT_BYTES = 8 << 20
 # A lot's task folds what it has read into its table of first holders after this many windows.
 FOLD_WINDOWS = 2_000_000
 
+# A chunk's windows are parted among at most this many runs of lots.
+FAN_OUT = 4096
+
+_PACK = "lot int, hashes array<bigint>, holders array<bigint>"
+
 # Odd bases of the polynomial hashes, which are taken modulo 2**64.
 _WINDOW_BASE, _LOT_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -61,8 +69,12 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id, repeats``: the hashes of a document's windows that an earlier one holds too."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     lots = max(shuffle_partitions(docs.sparkSession), math.ceil(size / LOT_BYTES))
-    pack = partial(_pack_windows, width=width, lots=lots)
-    packs = map_chunks(docs, pack, "lot int, hashes array<bigint>, holders array<bigint>")
+    lots_per_run = math.ceil(lots / FAN_OUT)
+    pack = partial(_pack_windows, width=width, lots=lots, lots_per_run=lots_per_run)
+    if lots_per_run == 1:
+        packs = map_chunks(docs, pack, _PACK)
+    else:
+        packs = by_lot(map_chunks(docs, pack, f"{_PACK}, bound_for array<int>"), lots).applyInArrow(_forward, _PACK)
     repeats = by_lot(packs, lots).applyInArrow(_find_repeats, "doc_id bigint, hash bigint")
     return repeats.groupBy("doc_id").agg(F.collect_set("hash").alias("repeats"))
 
@@ -93,25 +105,39 @@ def _first_holders(hashes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     return firsts, np.flatnonzero(~is_first)
 
 
-def _pack_windows(chunk: pa.RecordBatch, width: int, lots: int) -> dict:
-    """One row of windows per lot. Those already known to repeat go to negative lots, by their holder."""
+def _pack_windows(chunk: pa.RecordBatch, width: int, lots: int, lots_per_run: int) -> dict:
+    """One row of windows per run of lots. Those already known to repeat go to negative lots, by their holder.
+
+    The chunk's content picks the lot of each run that gets the row, so all lots forward about as much.
+    """
     words = Words.of(chunk["text"], not_blank)
     starts, hashes, spread = _windows(words, width, _WINDOW_BASE, _LOT_BASE)
     holders = chunk["doc_id"].to_numpy()[words.texts[starts]]
     firsts, repeats = _first_holders(hashes, holders)
     scattered = (holders[repeats].view(np.uint64) * np.uint64(_LOT_BASE)).view(np.int64)
     lot = np.concatenate([(spread[firsts] >> 24) % lots, -1 - (scattered >> 24) % lots])
-    order = np.argsort(lot.astype(np.min_scalar_type(-lots)), kind="stable")
-    lot, sent = lot[order], np.concatenate([firsts, repeats])[order]
-    offsets = np.append(np.flatnonzero(run_starts(lot)), len(lot))
-    return {"lot": lot[offsets[:-1]], "hashes": lists(hashes[sent], offsets), "holders": lists(holders[sent], offsets)}
+    sent, turn = np.concatenate([firsts, repeats]), hash((int(hashes.sum()), int(holders.sum()))) % lots_per_run
+    return _packed(lot // lots_per_run * lots_per_run + turn, hashes=hashes[sent], holders=holders[sent], bound_for=lot)
+
+
+def _packed(lot: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row per lot, with the list of its values in each column."""
+    order = np.argsort(lot.astype(np.min_scalar_type(-1 - np.abs(lot).max(initial=0))), kind="stable")
+    offsets = np.append(np.flatnonzero(run_starts(lot[order])), len(lot))
+    listed = {name: lists(values[order], offsets) for name, values in columns.items()}
+    return {"lot": lot[order[offsets[:-1]]].astype(np.int32), **listed}
+
+
+def _forward(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for hashes, holders, bound_for in _piles(packs):
+        yield pa.record_batch(_packed(bound_for, hashes=hashes, holders=holders))
 
 
 def _piles(packs: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The hashes and holders of a lot as two rows, about ``FOLD_WINDOWS`` at a time."""
+    """The lists of a lot as one row per column, about ``FOLD_WINDOWS`` windows at a time."""
     pile, size = [], 0
     for pack in packs:
-        pile.append(np.stack([pack[name].flatten().to_numpy() for name in ("hashes", "holders")]))
+        pile.append(np.stack([column.flatten().to_numpy() for column in pack.drop_columns("lot").columns]))
         size += pile[-1].shape[1]
         if size >= FOLD_WINDOWS:
             yield np.hstack(pile)

@@ -2,6 +2,7 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,8 +58,10 @@ def test_intervals_are_maximal_and_the_rest_keeps_its_spacing(spark):
     assert found(result, "doc_id", "text", "n_words", "removed") == multiset(expected)
 
 
+@pytest.mark.parametrize("fan_out", [substrings.FAN_OUT, 11])
 @pytest.mark.parametrize("width", [1, 7])
-def test_small_chunks_lots_and_folds_change_nothing(spark, monkeypatch, width):
+def test_small_chunks_lots_and_folds_change_nothing(spark, monkeypatch, width, fan_out):
+    monkeypatch.setattr(substrings, "FAN_OUT", fan_out)
     monkeypatch.setattr(frames, "CHUNK_BYTES", 300)
     monkeypatch.setattr(substrings, "LOT_BYTES", 40)
     monkeypatch.setattr(substrings, "FOLD_WINDOWS", 3)
@@ -68,6 +71,16 @@ def test_small_chunks_lots_and_folds_change_nothing(spark, monkeypatch, width):
         assert multiset(removal_by_spark(spark, rows, width)) == multiset(plain_removal(rows, width))
 
 
+def test_rows_stay_long_among_millions_of_lots_and_copies_take_different_ways():
+    text, lots_per_run = " ".join(map(str, range(300_000))), 3000
+    chunks = [pa.record_batch({"doc_id": [doc_id], "text": [text]}) for doc_id in range(4)]
+    packs = [substrings._pack_windows(chunk, 13, lots_per_run * substrings.FAN_OUT, lots_per_run) for chunk in chunks]
+    assert {(len(pack["lot"]), len(pack["hashes"].flatten())) for pack in packs} == {(substrings.FAN_OUT, 299_988)}
+    assert len({pack["lot"][0] for pack in packs}) == len(chunks)
+
+
+@pytest.mark.parametrize("fan_out", [substrings.FAN_OUT, 2])
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, "")], []])
-def test_odd_rows(spark, rows):
+def test_odd_rows(spark, monkeypatch, rows, fan_out):
+    monkeypatch.setattr(substrings, "FAN_OUT", fan_out)
     assert multiset(removal_by_spark(spark, rows, 13)) == multiset(plain_removal(rows, 13))
