@@ -1,10 +1,10 @@
 """An exact self-join of vectors by cosine, as a range join in the metric space of their directions.
 
 Two unit vectors reach a cosine of ``t`` exactly if they lie within ``r = sqrt(2 - 2 t)``. Pivots drawn
-from each group divide it into cells, and every point is at home in that of its nearest pivot. By the
-triangle inequality, a point can have a partner in another cell only if that pivot is at most ``2 r``
-further from it than its own; of those cells, it visits the ones whose border is within ``r``. Between any
-two cells visits go one way only, so every pair meets once, and cells are joined independently.
+from each group divide it into cells, and every point is at home in that of its nearest pivot. Of two partners
+in different cells, one is within ``r / 2`` of the border between them, and by the triangle inequality the
+other's pivot is then at most ``r`` further from it than its own. A point visits just the cells of which both
+hold. Partners that visit each other count in the lower of their cells, so cells are joined independently.
 
 The same inequality links all points within ``r / 2`` of a pivot, its core, without comparing them. A crowd
 of near copies draws a pivot and so costs no pairs. A large cell is cut into tiles of bounded size.
@@ -26,8 +26,14 @@ from bankspark.operators.components import merge_roots
 from bankspark.operators.joins import union_all
 from bankspark.session import shuffle_partitions
 
-# A cell, and each side of a tile, is meant to hold about this many numbers.
-CELL_VALUES = 2**22
+# A cell is meant to be home to about this many points. Comparing a guest with them costs about as much as moving it.
+CELL_POINTS = 4096
+
+# The points that are placed together, and each side of a tile, hold about this many numbers.
+BAND_VALUES = 2**22
+
+# A task joins one full tile, or smaller ones with about this many bands of probes in all.
+BANDS_PER_TASK = 4
 
 # The pivots of one group. With more points than the most can serve, cells grow and are tiled.
 FEWEST_PIVOTS, MOST_PIVOTS = 4, 4096
@@ -58,13 +64,13 @@ def range_join(points: DataFrame, threshold: float) -> DataFrame:
     placed = stored(_placed(points, radius=math.sqrt(2 - 2 * threshold)))
     cells = stored(_cells(placed))
     copies = F.expr("sum(homes * probe_bands + probes * home_bands - rims) / sum(homes)")
-    full_tiles = F.expr("sum(homes / band_rows * probes / band_rows)")
-    count, copies, full_tiles = cells.agg(F.count("*"), or_zero(copies), or_zero(full_tiles)).first()
+    tasks = F.expr(f"sum(greatest(homes / band_rows, 1 / {BANDS_PER_TASK}) * probes / band_rows)")
+    count, copies, tasks = cells.agg(F.count("*"), or_zero(copies), or_zero(tasks)).first()
     cells = broadcast_if_small(cells, count)
 
     waves = max(1, math.ceil(copies / COPIES_PER_WAVE))
     # A stated number of partitions keeps Spark from merging tiles by their small input size.
-    partitions = max(shuffle_partitions(points.sparkSession), math.ceil(full_tiles / waves))
+    partitions = max(shuffle_partitions(points.sparkSession), math.ceil(tasks / waves))
     tiled, found = _tiled(placed, cells), [_within_cores(placed, cells)]
     for wave in range(waves):
         tiles = tiled.where(F.pmod(F.xxhash64(*_TILE), waves) == wave).repartition(partitions, *_TILE).groupBy(_TILE)
@@ -73,22 +79,28 @@ def range_join(points: DataFrame, threshold: float) -> DataFrame:
 
 
 def _placed(points: DataFrame, radius: float) -> DataFrame:
-    """Each point with company in its ``group``: its ``cell``, its ``role`` there, and the cells it ``visits``."""
+    """Each point with company in its ``group``: its ``home`` cell, its ``role`` there, and the cells it ``visits``."""
     points = points.select("point", "label", "vector", "weight", F.size("vector").alias("size"))
-    numbers = {"lots": F.ceil(F.col("count") * F.col("size") / CELL_VALUES), "group": F.monotonically_increasing_id()}
+    numbers = {"lots": F.ceil(F.col("count") * F.col("size") / BAND_VALUES), "group": F.monotonically_increasing_id()}
     groups = stored(points.groupBy("label", "size").count().where("count > 1").withColumns(numbers))
     points = points.join(groups, ["label", "size"])
 
-    draw = F.xxhash64("vector")
-    slot = F.pmod(draw, F.least(F.greatest("lots", F.lit(FEWEST_PIVOTS)), F.lit(MOST_PIVOTS))).alias("slot")
-    pivots = stored(points.groupBy("group", "lots", slot).agg(F.min_by("vector", draw).alias("vector")))
+    pivots = stored(_pivots(points, radius))
     pivots = pivots.select("group", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "slot", "vector")
     rows = points.select("group", F.pmod(F.xxhash64("point"), F.col("lots")).alias("lot"), "point", "weight", "vector")
-    schema = f"{rows.drop('lot').schema.toNullable().toDDL()}, cell long, role long, visits array<long>"
+    schema = f"{rows.drop('lot').schema.toNullable().toDDL()}, home long, role long, visits array<long>"
     together = rows.groupBy("group", "lot").cogroup(pivots.groupBy("group", "lot"))
     return together.applyInArrow(lambda lot, drawn: _place(lot, drawn, radius), schema)
 
 
+def _pivots(points: DataFrame, radius: float) -> DataFrame:
+    """At most ``MOST_PIVOTS`` of each group's vectors, drawn by their hashes."""
+    draw, wanted = F.xxhash64("vector"), F.ceil(F.col("count") / CELL_POINTS)
+    slot = F.pmod(draw, F.least(F.greatest(wanted, F.lit(FEWEST_PIVOTS)), F.lit(MOST_PIVOTS))).alias("slot")
+    drawn = points.groupBy("group", "lots", slot).agg(F.min_by("vector", draw).alias("vector"))
+    return drawn.groupBy("group").applyInArrow(lambda of_group: _apart(of_group, radius), drawn.schema.toNullable())
+
+
 def _cells(placed: DataFrame) -> DataFrame:
     """Each cell's core, and the bands of its two sides: the points at home, and all outside the core."""
     role = F.col("role")
@@ -96,7 +108,7 @@ def _cells(placed: DataFrame) -> DataFrame:
         homes=F.count_if(role != GUEST),
         rims=F.count_if(role == RIM),
         probes=F.count_if(role != CORE),
-        band_rows=F.ceil(CELL_VALUES / F.max(F.size("vector"))),
+        band_rows=F.ceil(BAND_VALUES / F.max(F.size("vector"))),
         core_weight=F.sum(F.when(role == CORE, F.col("weight"))),
         core_root=F.min(F.when(role == CORE, F.col("point"))),
     )
@@ -105,13 +117,15 @@ def _cells(placed: DataFrame) -> DataFrame:
 
 
 def _memberships(placed: DataFrame) -> DataFrame:
-    cells = F.posexplode(F.concat(F.array("cell"), "visits")).alias("visit", "cell")
-    members = placed.select("group", "point", "weight", "vector", "role", cells)
-    return members.withColumn("role", F.when(F.col("visit") > 0, GUEST).otherwise(F.col("role")))
+    """Each point in every ``cell`` that it enters. Only at home does it keep its list of ``visits``."""
+    members = placed.select("*", F.explode(F.concat(F.array("home"), "visits")).alias("cell"))
+    at_home = F.col("cell") == F.col("home")
+    role, visits = F.when(at_home, F.col("role")).otherwise(GUEST), F.when(at_home, F.col("visits"))
+    return members.withColumns({"role": role, "visits": visits})
 
 
 def _within_cores(placed: DataFrame, cells: DataFrame) -> DataFrame:
-    cores = placed.where(F.col("role") == CORE).join(cells, _CELL)
+    cores = placed.where(F.col("role") == CORE).withColumnRenamed("home", "cell").join(cells, _CELL)
     return cores.selectExpr("point", "core_weight - weight AS links", "core_root AS root").where("links > 0")
 
 
@@ -136,7 +150,7 @@ def _tiled(placed: DataFrame, cells: DataFrame) -> DataFrame:
         .join(cells, _CELL)
         .withColumns({"own_home": own_band("home", GUEST), "own_probe": own_band("probe", CORE)})
         .select("*", F.inline(F.array_union(as_home, as_probe)))
-        .select(*_TILE, "point", "weight", "vector", "role", *named(**sides))
+        .select(*_TILE, "point", "weight", "vector", "role", "home", "visits", *named(**sides))
     )
 
 
@@ -156,13 +170,14 @@ def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * first @ second.T))
 
 
-def _apart(pivots: np.ndarray, radius: float) -> np.ndarray:
+def _apart(drawn: pa.Table, radius: float) -> pa.Table:
     """Leaves out each pivot that is near an earlier one, since the two would split a crowd between them."""
-    kept = np.ones(len(pivots), bool)
+    drawn = drawn.sort_by("slot")
+    pivots, kept = _directions(drawn["vector"]), np.ones(len(drawn), bool)
     for number, pivot in enumerate(pivots):
         if kept[number]:
             kept[number + 1 :] &= np.linalg.norm(pivots[number + 1 :] - pivot, axis=1) > radius
-    return pivots[kept]
+    return drawn.filter(kept)
 
 
 def _strides(places: np.ndarray) -> list[np.ndarray]:
@@ -170,28 +185,27 @@ def _strides(places: np.ndarray) -> list[np.ndarray]:
 
 
 def _place(points: pa.Table, drawn: pa.Table, radius: float) -> pa.Table:
-    pivots = _apart(_directions(drawn.sort_by("slot")["vector"]), radius)
+    pivots = _directions(drawn.sort_by("slot")["vector"])
     gaps, cells, parts = _distances(pivots, pivots), np.arange(len(pivots)), []
     for directions in _strides(_directions(points["vector"])):
         distances = _distances(directions, pivots)
         home, own = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
-        in_reach = distances - own <= 2 * radius + _LEEWAY
-        near_border = distances**2 - own**2 <= 2 * radius * gaps[home] + _LEEWAY
-        # Alternating the direction gives every cell guests from half of the others.
-        step = cells - home[:, None]
-        visits = in_reach & near_border & np.where(step % 2 == 1, step > 0, step < 0)
+        in_reach = distances - own <= radius + _LEEWAY
+        near_border = distances**2 - own**2 <= radius * gaps[home] + _LEEWAY
+        visits = in_reach & near_border & (cells != home[:, None])
         role = np.where(own[:, 0] <= radius / 2 - _LEEWAY, CORE, RIM)
         parts.append((home, role, visits.sum(axis=1), visits.nonzero()[1]))
     home, role, counts, visited = map(np.concatenate, zip(*parts))
     points = points.drop_columns("lot")
     columns = [*points.columns, home, role, lists(visited, offsets_of(counts))]
-    return pa.table(columns, [*points.column_names, "cell", "role", "visits"])
+    return pa.table(columns, [*points.column_names, "home", "role", "visits"])
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare each home with the probes that follow it; single precision only rules out the hopeless pairs."""
     tile = tile.sort_by([("role", "ascending"), ("point", "ascending")])
-    ids, weights = tile["point"].to_numpy(), tile["weight"].to_numpy()
+    ids, weights, origins = (tile[column].to_numpy() for column in ("point", "weight", "home"))
+    cell, visits = tile["cell"][0].as_py(), tile["visits"].combine_chunks()
     homes, probes = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_home", "is_probe"))
     vectors, lengths = _scaled(tile["vector"])
     rough = (vectors / lengths[:, None]).astype(np.float32)
@@ -207,12 +221,20 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
                 left, right = earlier[near.any(axis=1)], later[near.any(axis=0)]
                 cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
                 linked = (cosines >= threshold) & (left[:, None] < right)
+                linked &= ~_meet_below(cell, visits.take(left), origins[right])
                 links[left] += linked @ weights[right]
                 links[right] += weights[left] @ linked
                 roots = _united(roots, left, right, linked)
     return pa.table({"point": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
 
+def _meet_below(cell: int, visits: pa.Array, origins: np.ndarray) -> np.ndarray:
+    """For each list of a home's visits and each probe's own cell: whether the two also meet in a lower cell."""
+    visited = np.zeros((len(visits), cell + 1), bool)
+    visited[visits.value_parent_indices().to_numpy(), np.minimum(visits.flatten().to_numpy(), cell)] = True
+    return visited[:, np.minimum(origins, cell)] & (origins < cell)
+
+
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """Each point joins one partner in another set at a time, so that a dense block's pairs are never listed."""
     while (apart := linked & (roots[left][:, None] != roots[right])).any():

@@ -35,7 +35,8 @@ def test_the_sample_equals_all_pairs(spark, small):
 
 @pytest.mark.parametrize(("size", "threshold", "most_pivots"), [(3, 0.995, 4096), (4, 0.98, 5), (16, 0.7, 4096)])
 def test_no_link_is_lost_or_doubled_at_borders_of_cells_and_tiles(spark, monkeypatch, size, threshold, most_pivots):
-    monkeypatch.setattr(metric_join, "CELL_VALUES", 25 * size)
+    monkeypatch.setattr(metric_join, "CELL_POINTS", 25)
+    monkeypatch.setattr(metric_join, "BAND_VALUES", 25 * size)
     monkeypatch.setattr(metric_join, "MOST_PIVOTS", most_pivots)
     monkeypatch.setattr(metric_join, "STRIDE", 7)
     dice = np.random.default_rng(size)
@@ -46,6 +47,25 @@ def test_no_link_is_lost_or_doubled_at_borders_of_cells_and_tiles(spark, monkeyp
     assert found(embedding_components(embeddings(spark, rows), threshold), *RESULT) == multiset(expected)
 
 
+def test_a_point_visits_only_within_half_the_radius_of_a_border():
+    def at_angles(*angles: float) -> list[list[float]]:
+        return [[math.cos(angle), math.sin(angle)] for angle in angles]
+
+    pivots = pa.table({"slot": [0, 1], "vector": at_angles(-1, 1)})
+    points = pa.table({"lot": [0] * 4, "vector": at_angles(-0.11, -0.09, 0.09, 0.11)})
+    placed = metric_join._place(points, pivots, radius=0.2)
+    assert placed.select(["home", "visits"]).to_pydict() == {"home": [0, 0, 1, 1], "visits": [[], [1], [0], []]}
+
+
+@pytest.mark.parametrize("reach", [1, 9])
+def test_a_ring_of_barely_linked_points_stays_whole_across_all_borders(spark, monkeypatch, reach):
+    monkeypatch.setattr(metric_join, "CELL_POINTS", 5)
+    step = math.tau / 200
+    rows = [(n, [math.cos(n * step), math.sin(n * step)], 0) for n in range(200)]
+    result = embedding_components(embeddings(spark, rows), math.cos(reach * step) - 1e-12)
+    assert found(result, "n_links", "component_id") == {(2 * reach, 0): 200}
+
+
 def test_crowds_of_copies_and_near_copies_are_linked_without_a_comparison(spark, monkeypatch):
     sent, tiled = [], metric_join._tiled
     monkeypatch.setattr(metric_join, "_tiled", lambda *tables: sent.append(tiled(*tables).count()) or tiled(*tables))
