@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankspark.functions.columns import named
+from bankspark.functions.dates import day_of
 from bankspark.operators.ordered import OrderedGroups
 
 # This many withdrawals within a day block a card.
 WITHDRAWAL_LIMIT = 7
 
+CARD_DAY = ["card_id", "day"]
+
 
 def trailing_day_counts(withdrawals: DataFrame) -> DataFrame:
     """Add ``trailing_count`` to distinct ``movement_id, card_id, ts`` rows.
@@ -24,3 +28,36 @@ def trailing_day_counts(withdrawals: DataFrame) -> DataFrame:
     groups = OrderedGroups.of(events, "card_id", "ts", "leaves", "movement_id")
     counted = groups.with_running_total("trailing_count", F.when(F.col("leaves"), -1).otherwise(1))
     return counted.rows.where(~F.col("leaves")).drop("leaves")
+
+
+def neighboring_days(withdrawals: DataFrame) -> DataFrame:
+    """Each ``card_id, day`` that can share a 24-hour window with one of the withdrawals, once."""
+    day = day_of("ts")
+    neighbors = F.explode(F.sequence(F.date_sub(day, 1), F.date_add(day, 1))).alias("day")
+    return withdrawals.select("card_id", neighbors).distinct()
+
+
+def burst_days(withdrawals: DataFrame, limit: int) -> DataFrame:
+    """Each ``card_id, day`` on which a trailing count reaches the limit.
+
+    ``blocked_at`` is when it first does, and ``over_limit`` how often. ``peak_count`` is the day's
+    highest trailing count, and ``day_count`` the number of its own withdrawals.
+    """
+    reaches = F.col("trailing_count") >= limit
+    figures = named(
+        blocked_at=F.min(F.when(reaches, F.col("ts"))),
+        peak_count=F.max("trailing_count"),
+        day_count=F.count("*"),
+        over_limit=F.count_if(reaches),
+    )
+    days = trailing_day_counts(withdrawals).groupBy("card_id", day_of("ts").alias("day")).agg(*figures)
+    return days.where(F.isnotnull("blocked_at"))
+
+
+def fullest_counts(days: DataFrame) -> DataFrame:
+    """One row per card and day of ``burst_days`` that were counted several times, each on some of the withdrawals.
+
+    A further withdrawal only ever raises the counts and makes the block earlier, so the most complete count wins.
+    """
+    highest = (F.max(count).alias(count) for count in ("peak_count", "day_count", "over_limit"))
+    return days.groupBy(CARD_DAY).agg(F.min("blocked_at").alias("blocked_at"), *highest)

@@ -11,7 +11,7 @@ from bankspark.functions.money import or_zero
 from bankspark.operators.joins import attach
 from bankspark.operators.posting import post_movements
 from bankspark.operators.ranking import last_per_group
-from bankspark.operators.velocity import WITHDRAWAL_LIMIT, trailing_day_counts
+from bankspark.operators.velocity import CARD_DAY, WITHDRAWAL_LIMIT, burst_days, fullest_counts, neighboring_days
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import Run
 from bankspark.sources.scratch import materialize
@@ -72,20 +72,12 @@ def withdrawal_velocity_blocks(
 
     Returns when each first did, its busiest 24 hours, and the first calendar day that alone held
     as many. With ``calendar_day``, only cards that have such a day are blocked. A card that was
-    blocked before is blocked again only for further withdrawals over the limit.
+    blocked before is blocked again only for further withdrawals over the limit. After the first run,
+    only the days around new withdrawals are counted, however late those come.
     """
     run = Run(spark, source, target)
-    withdrawals = run.bank.movements("card_id", "ts", where=F.col("kind") == "withdrawal")
     too_fast = (
-        trailing_day_counts(withdrawals)
-        .groupBy("card_id", day_of("ts").alias("day"))
-        .agg(
-            F.min(F.when(F.col("trailing_count") >= limit, F.col("ts"))).alias("blocked_at"),
-            F.max("trailing_count").alias("peak_count"),
-            F.count("*").alias("day_count"),
-            F.count_if(F.col("trailing_count") >= limit).alias("over_limit"),
-        )
-        .where(F.isnotnull("blocked_at"))
+        _burst_days_so_far(run, limit)
         .groupBy("card_id")
         .agg(
             F.min("blocked_at").alias("blocked_at"),
@@ -104,6 +96,20 @@ def withdrawal_velocity_blocks(
     return blocked.drop("over_limit")
 
 
+def _burst_days_so_far(run: Run, limit: int) -> DataFrame:
+    """Bring the warehouse's log of ``burst_days`` under this limit up to date, and return each of them once."""
+    log, is_withdrawal = f"bursts_of_{limit}_withdrawals", F.col("kind") == "withdrawal"
+    arrivals = run.unread("card_movements", log)
+    if arrivals is None:
+        return run.record(log, burst_days(run.bank.movements("card_id", "ts", where=is_withdrawal), limit))
+
+    wanted = materialize(neighboring_days(arrivals.where(is_withdrawal)))
+    (days,) = wanted.agg(F.collect_set("day")).first()
+    on_those_days = run.bank.movements("card_id", "ts", where=is_withdrawal & day_of("ts").isin(days))
+    recounted = burst_days(on_those_days.withColumn("day", day_of("ts")).join(wanted, CARD_DAY, "semi"), limit)
+    return fullest_counts(run.bank.table(log).union(run.record_new(log, recounted, recounted.columns)))
+
+
 def statement_lines(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: date = BUSINESS_DAY
 ) -> DataFrame:

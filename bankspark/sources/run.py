@@ -142,17 +142,22 @@ class Run:
         """At the next commit, raise the table's mark to cover ids that leave it, so that no new row gets one."""
         self._retired.append(ids.toDF("highest_id").select(F.lit(table).alias("table_name"), "highest_id"))
 
+    def unread(self, feed: str, reader: str) -> DataFrame | None:
+        """The rows added to a feed since the ``reader`` last committed, as they came; None if it never has.
+
+        The added folders wait for the reader in the table ``unread_<feed>_by_<reader>``, without being copied.
+        """
+        table = f"unread_{feed}_by_{reader}"
+        self._tables[table] = TableFiles(schema_of(feed), [])
+        return self.bank.table(table) if table in self.bank.table_names else None
+
     def backlog(self, feed: str, reader: str) -> Column:
-        """A condition on a feed's key that holds for every row added since the ``reader`` last committed.
+        """A condition on a feed's key that holds for every row that is ``unread``.
 
         It lets scans of the feed, and of any table joined on that key, skip all the rest of the past.
-        The added folders wait for the reader in the table ``unread_<feed>_by_<reader>``, without being copied.
         """
-        unread, key = f"unread_{feed}_by_{reader}", key_of(feed)
-        self._tables[unread] = TableFiles(schema_of(feed), [])
-        if unread not in self.bank.table_names:
-            return F.lit(True)
-        return near_ids(key, self.bank.table(unread).select(key), RECENT_RANGES)
+        rows, key = self.unread(feed, reader), key_of(feed)
+        return F.lit(True) if rows is None else near_ids(key, rows.select(key), RECENT_RANGES)
 
     def not_yet_in(self, table: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
         """The rows whose key no earlier run has put into ``table``."""
@@ -167,7 +172,7 @@ class Run:
         rows.write.parquet(path)
         return read_parquet(self.spark, rows.schema, [path])
 
-    def record_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+    def record_new(self, table: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
         """``record`` the rows that are ``not_yet_in`` the table."""
         return self.record(table, self.not_yet_in(table, rows, key))
 

@@ -7,7 +7,7 @@ from bankspark.functions.dates import day_of
 from bankspark.functions.money import total
 from bankspark.model.schemas import TIME, TOTAL
 from bankspark.operators.joins import attach
-from bankspark.operators.velocity import WITHDRAWAL_LIMIT, trailing_day_counts
+from bankspark.operators.velocity import CARD_DAY, WITHDRAWAL_LIMIT, neighboring_days, trailing_day_counts
 from bankspark.sources.external import ExternalTables
 from bankspark.sources.scratch import materialize
 from bankspark.streaming.feeds import FeedStream, Pace
@@ -50,11 +50,10 @@ def stream_velocity_blocks(
 
 def _on_neighboring_days(history: History, arrivals: DataFrame, batch: int) -> DataFrame:
     """The stored withdrawals that can share a 24-hour window with an arrival."""
-    neighbors = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
-    wanted = arrivals.select("card_id", neighbors).distinct()
+    wanted = neighboring_days(arrivals)
     (wanted_days,) = wanted.agg(F.collect_set("day")).first()
     on_those_days = F.col("day").isin(wanted_days)
-    return history.rows(batch, on_those_days, lambda rows: attach(rows, wanted, ["card_id", "day"], "semi"))
+    return history.rows(batch, on_those_days, lambda rows: attach(rows, wanted, CARD_DAY, "semi"))
 
 
 def stream_daily_withdrawal_limits(
