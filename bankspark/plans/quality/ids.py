@@ -1,5 +1,7 @@
 """Which ids have been used up, and what has become of the customers that once had them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,14 @@ from bankspark.plans.cascades import MERGED_ROWS, deleted_rows, id_successors, r
 from bankspark.plans.quality.checks import CHILD_TABLES
 from bankspark.plans.quality.merges import merge_duplicate_customers
 from bankspark.plans.requests import cascade_rekey, delete_customers
+from bankspark.session import shuffle_partitions
 from bankspark.sources.bank import Bank, Source
-from bankspark.sources.scratch import new_shared_folder, short_lived_intermediates
+from bankspark.sources.scratch import materialize, new_shared_folder, short_lived_intermediates
+
+# The audit uses enough partitions that a task holds about this many ids at most.
+IDS_PER_TASK = 500_000
+
+_ID = ["table_name", "row_id"]
 
 
 def id_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,18 +34,30 @@ def id_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = Bank.open(spark, source)
     stored = union_all(_labelled(table, bank.table(table)) for table in RECORD_TABLES)
+    held = union_all([stored.withColumn("stored", F.lit(True)), retired_ids(bank).withColumn("retired", F.lit(True))])
+    sizes = dict(held.groupBy("table_name").count().collect())
+    # A stated number of partitions keeps Spark from merging them by their size, which is small until they are hashed.
+    tasks = max(shuffle_partitions(spark), math.ceil(sum(sizes.values()) / IDS_PER_TASK))
     used = union_all(_labelled(table, bank.used_ids(table)) for table in RECORD_TABLES)
-    highest = used.groupBy("table_name").agg(F.max("row_id").alias("highest_id"))
+    highest = materialize(used.groupBy("table_name").agg(F.max("row_id").alias("highest_id")))
 
+    def with_highest(ids: DataFrame) -> DataFrame:
+        # One row per declared table.
+        return ids.join(F.broadcast(highest), "table_name", "left").fillna({"highest_id": 0})
+
+    is_stored, is_retired, is_ahead = F.col("stored") > 0, F.col("retired") > 0, F.col("row_id") > F.col("highest_id")
     references = union_all(references_in(table, bank.table(table)) for table in (*CHILD_TABLES, "row_changes"))
-    referred = references.distinct().select(*named(table_name="parent", row_id="old_id"))
-    sightings = {"stored": stored, "retired": retired_ids(bank), "referred": referred}
+    references = references.toDF("child", "child_id", "column_name", *_ID)
+    # Only these references can show in the result. Any that names a table without ids gets that table listed.
+    ahead = with_highest(references).where(is_ahead | ~F.col("table_name").isin(list(sizes))).drop("highest_id")
+    stale = references.join(retired_ids(bank), _ID, "semi")
+    referred = union_all([ahead, stale]).repartition(tasks, *references.columns).distinct()
     per_id = (
-        union_all(ids.withColumn(kind, F.lit(True)) for kind, ids in sightings.items())
-        .groupBy("table_name", "row_id")
-        .agg(*(F.count(kind).alias(kind) for kind in sightings))
+        union_all([held, referred.groupBy(_ID).count()])
+        .repartition(tasks, *_ID)
+        .groupBy(_ID)
+        .agg(*named(stored=F.count("stored"), retired=F.count("retired"), referred=F.sum("count")))
     )
-    is_stored, is_retired, is_ahead = F.col("stored") > 0, F.col("retired") > 0, F.col("row_id") > F.col("highest_id")
     measures = named(
         ids_stored=F.count_if(is_stored),
         ids_retired=F.count_if(is_retired),
@@ -45,9 +65,7 @@ def id_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
         stale_references=or_zero(F.sum(F.when(is_retired, F.col("referred")))),
         references_ahead=or_zero(F.sum(F.when(is_ahead, F.col("referred")))),
     )
-    # One row per declared table.
-    per_id = per_id.join(F.broadcast(highest), "table_name", "left").fillna({"highest_id": 0})
-    return per_id.groupBy("table_name", "highest_id").agg(*measures)
+    return with_highest(per_id).groupBy("table_name", "highest_id").agg(*measures)
 
 
 def consolidate_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

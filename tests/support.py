@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -169,6 +170,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    partitions: int
+
+
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """Run a query and say what each of its shuffles moved. Adaptive execution must be off."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            moved = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(list(node.schema().fieldNames()), moved, node.outputPartitioning().numPartitions()))
+    return found
+
+
 def groups_of(links: list[tuple]) -> dict[object, frozenset]:
     """Everything that each linked item is connected to, itself included."""
     groups: dict[object, frozenset] = {}
