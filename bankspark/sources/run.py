@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import ColumnOrName
 from bankspark.model.constraints import REFERRING_FEEDS
 from bankspark.model.schemas import FEEDS, key_of, schema_of
+from bankspark.operators.arrivals import first_arrivals
 from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import union_all
 from bankspark.session import side_by_side
@@ -98,17 +99,13 @@ class Run:
         without being copied.
         """
         delivered = Bank.of_frames(**feeds)
-        for feed in feeds:
-            rows, key = delivered.whole_rows(feed), key_of(feed)
-            if self._tables[feed].paths:
-                rows = rows.where(near_ids(key, delivered.table(feed).select(key), RECENT_RANGES))
+        arrivals = side_by_side(self.spark, [partial(self._arrivals, feed, delivered.table(feed)) for feed in feeds])
+        for feed, rows in zip(feeds, arrivals):
             if feed in self._own_ids_above:
-                clashing = rows.where(self.is_own(feed)).withColumn("reason", F.lit("id_reserved_for_jobs"))
-                self.append_new(f"clashing_{feed}", clashing, key)
-            if DELETED_ROWS in self.bank.table_names:
-                deleted = self.bank.table(DELETED_ROWS).where(F.col("table_name") == feed)
-                rows = rows.join(deleted, F.col(key) == F.col("row_id"), "anti")
-            self.append_new(feed, rows.where(~self.is_own(feed)), key)
+                clashing = delivered.whole_rows(feed).where(self.is_own(feed))
+                clashing = clashing.withColumn("reason", F.lit("id_reserved_for_jobs"))
+                self.append_new(f"clashing_{feed}", clashing, key_of(feed))
+            self.append(feed, rows)
             if feed in REFERRING_FEEDS and {DELETED_ROWS, ID_SUCCESSORS}.intersection(self._tables):
                 self._extend(unreconciled(feed), rows, self._tables[feed].paths[-1])
         self._manifest = replace(self._manifest, extracts=[*self._manifest.extracts, delivery])
@@ -241,6 +238,15 @@ class Run:
         log.info("published version %d of %s", version, self.target)
         self._start_from(manifest)
 
+    def _arrivals(self, feed: str, rows: DataFrame) -> DataFrame:
+        """Each distinct delivered row whose id is neither stored, nor deleted, nor kept for jobs."""
+        key = key_of(feed)
+        nearby = near_ids(key, rows.select(key), RECENT_RANGES) if self._tables[feed].paths else F.lit(True)
+        known = self.bank.table(feed).select(key)
+        if DELETED_ROWS in self.bank.table_names:
+            known = known.union(self.bank.table(DELETED_ROWS).where(F.col("table_name") == feed).select("row_id"))
+        return first_arrivals(rows.where(nearby & ~self.is_own(feed)), known.where(nearby))
+
     def _rewrite(self, table: str, affected: Transform, change: Transform) -> None:
         files, folder = self._tables[table], self.new_path(table)
         if not (touched := partitions_with(self.spark, self._manifest.tables[table], affected)):
