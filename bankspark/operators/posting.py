@@ -83,14 +83,18 @@ def _blocks(groups: OrderedGroups) -> DataFrame:
 
 
 def _with_needs(blocks: DataFrame) -> DataFrame:
-    """Add each block's ``net`` change without refusals, null if too large, and the balance ``needed`` for that."""
+    """Add each block's ``net`` change without refusals, null if too large, and the balance ``needed`` for that.
+
+    A card's first block gets neither: most cards have no other, and the relay can always look into it.
+    """
 
     def add(so_far: Column, step: Column) -> Column:
         net = F.try_add(so_far["net"], step["cents"])
         return F.struct(*named(net=net, needed=F.greatest(so_far["needed"], F.when(step["is_debit"], -net))))
 
     nothing = F.struct(*named(net=F.lit(0).cast("bigint"), needed=F.lit(-(2**63))))
-    return blocks.select("*", F.inline(F.array(F.aggregate(F.arrays_zip("is_debit", "cents"), nothing, add))))
+    needs = F.when(F.col(BLOCK) > 0, F.aggregate(F.arrays_zip("is_debit", "cents"), nothing, add))
+    return blocks.select("*", F.inline(F.array(needs)))
 
 
 def _relay(blocks: DataFrame, starts: DataFrame, last_block: int, leg_blocks: int) -> DataFrame:
