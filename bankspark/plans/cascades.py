@@ -16,6 +16,7 @@ from bankspark.operators.changes import merge_into
 from bankspark.operators.joins import union_all
 from bankspark.sources.bank import Bank
 from bankspark.sources.run import DELETED_ROWS, ID_SUCCESSORS, Run
+from bankspark.sources.scratch import materialize
 
 REKEYED_ROWS = "rekeyed_rows"
 MERGED_ROWS = "merged_rows"
@@ -65,10 +66,12 @@ def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
     table is rewritten once at the end. A payment takes its history with it.
     """
     deleted: dict[str, DataFrame] = {}
+    levels: list[DataFrame] = []
 
     def log_level(found: dict[str, DataFrame]) -> None:
         labelled = [ids.toDF("row_id").select(F.lit(name).alias("table_name"), "row_id") for name, ids in found.items()]
         logged = run.record(DELETED_ROWS, union_all(labelled).distinct())
+        levels.append(logged)
         deleted.update({name: logged.where(F.col("table_name") == name).select("row_id") for name in found})
 
     log_level({table: keys})
@@ -77,12 +80,14 @@ def delete_with_dependents(run: Run, table: str, keys: DataFrame) -> None:
         if found:
             log_level(found)
 
+    highest = materialize(union_all(levels).groupBy("table_name").agg(F.max("row_id").alias("row_id")))
     for name in deleted:
-        _remove(run, name, deleted)
-        run.retire(name, deleted[name])
+        last_deleted = highest.where(F.col("table_name") == name).select("row_id")
+        _remove(run, name, deleted, last_deleted)
+        run.retire(name, last_deleted)
 
 
-def _remove(run: Run, table: str, deleted: dict[str, DataFrame]) -> None:
+def _remove(run: Run, table: str, deleted: dict[str, DataFrame], last_deleted: DataFrame) -> None:
     """Rewrite a table without its deleted rows, emptying the optional links to deleted parents."""
     key = key_of(table)
     gone = {key: deleted[table].toDF(key)}
@@ -96,7 +101,11 @@ def _remove(run: Run, table: str, deleted: dict[str, DataFrame]) -> None:
             rows = merge_into(rows, gone[column], column, **{column: F.lit(None)})
         return rows
 
-    run.rewrite(table, partial(_naming_any, gone), without_deleted)
+    if len(gone) > 1:
+        # No search has looked at the optional links yet.
+        run.rewrite(table, partial(_naming_any, gone), without_deleted)
+    else:
+        run.rewrite_found(table, last_deleted, partial(_naming_any, gone), without_deleted)
 
 
 def _naming_any(ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
@@ -153,15 +162,18 @@ def _references_to(table: str) -> dict[str, list[str]]:
 
 
 def _change_ids(run: Run, columns: dict[str, list[str]], mapping: DataFrame, log: str) -> None:
-    holders = []
+    """The log is written first, because it also tells which tables change."""
+    holders = [
+        run.bank.table(name).select(named(table_name=F.lit(name), row_id=key_of(name), old_id=column))
+        for name in columns
+        for column in columns[name]
+    ]
+    changes = union_all(holders).join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id")
+    logged = run.record(log, changes.dropDuplicates(["table_name", "row_id", "new_id"]))
     for name in columns:
         new_ids = {column: mapping.withColumnRenamed("old_id", column) for column in columns[name]}
-        run.rewrite(name, partial(_naming_any, new_ids), partial(_with_ids, new_ids))
-        for column in columns[name]:
-            holder = named(table_name=F.lit(name), row_id=key_of(name), old_id=column)
-            holders.append(run.bank.table(name).select(holder))
-    changes = union_all(holders).join(mapping, "old_id").select("table_name", "row_id", "old_id", "new_id")
-    run.append(log, changes.dropDuplicates(["table_name", "row_id", "new_id"]))
+        found = logged.where(F.col("table_name") == name)
+        run.rewrite_found(name, found, partial(_naming_any, new_ids), partial(_with_ids, new_ids))
 
 
 def _with_ids(new_ids: dict[str, DataFrame], rows: DataFrame) -> DataFrame:

@@ -90,6 +90,10 @@ class Run:
         """The steps that earlier commits have marked as finished."""
         return self._manifest.finished
 
+    def paths_of(self, table: str) -> list[str]:
+        """Where a table's committed rows lie."""
+        return self._manifest.tables[table].paths
+
     def take_in(self, delivery: str, feeds: Mapping[str, DataFrame]) -> int:
         """Commit the new rows of a named delivery, and return its number among the warehouse's deliveries.
 
@@ -195,6 +199,13 @@ class Run:
         self._claim(table)
         self._writes.append(partial(self._rewrite, table, affected, change))
 
+    def rewrite_found(self, table: str, found: DataFrame, affected: Transform, change: Transform) -> None:
+        """``rewrite`` after a search of the caller's own: ``found`` has a row if the table has an ``affected`` one.
+
+        The table is searched again only if it has several partitions to choose from.
+        """
+        self.rewrite(table, affected if len(self.paths_of(table)) > 1 else lambda _: found, change)
+
     def withdraw(self, table: str, keys: DataFrame) -> None:
         """At the next commit, remove the committed rows with these keys; rows that this run has added stay."""
         if table in self._claimed:

@@ -3,11 +3,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bankspark import build_session
 from bankspark.operators.ordered import BLOCK_ROWS_SETTING
 from bankspark.session import session_settings
-from tests.support import write_extracts
+from tests.support import scans_in, write_extracts
 from tests.unruly_bank import unruly_tables
 
 
@@ -84,6 +85,27 @@ def target(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def files_scanned(spark, monkeypatch) -> list[str]:
+    """Gains a file for each scan of it in the plans of the actions that follow."""
+    files, frames = [], type(spark.range(0))
+
+    def note(owner: type, action: str) -> None:
+        act = getattr(owner, action)
+
+        def noting(self, *arguments, **options):
+            files.extend(scans_in(self._df if owner is DataFrameWriter else self))
+            return act(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noting)
+
+    for action in ("collect", "isEmpty"):
+        note(frames, action)
+    for action in ("parquet", "insertInto"):
+        note(DataFrameWriter, action)
+    return files
+
+
 @pytest.fixture
 def tiny_blocks(spark):
     """Makes groups of a few dozen rows count as too large for one task."""

@@ -170,6 +170,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_in(rows: DataFrame) -> list[str]:
+    """The files that a query reads, once for each scan of them in its optimized plan and its subqueries."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    subqueries = plan.subqueriesAll()
+    plans = [plan, *map(subqueries.apply, range(subqueries.size()))]
+    leaves = [each.apply(n) for each in (part.collectLeaves() for part in plans) for n in range(each.size())]
+    scans = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return [re.sub("^file:/+", "/", file) for scan in scans for file in scan.inputFiles()]
+
+
 class Shuffle(NamedTuple):
     columns: list[str]
     rows: int
