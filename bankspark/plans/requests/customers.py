@@ -134,7 +134,7 @@ def cascade_rekey(spark: SparkSession, source: str, target: str | None = None, *
     """
     run = RequestRun(spark, source, target, "rekey", strict)
     catch_up(run)
-    requests = run.open_requests("customer_id", "new_customer_id")
+    requests = materialize(run.open_requests("customer_id", "new_customer_id"))
     accepted = run.decide(screen_rekeys(run.bank, requests), "rekeyed")
     rekey_with_dependents(run, "customers", accepted.select(*named(old_id="customer_id", new_id="new_customer_id")))
     run.commit()
