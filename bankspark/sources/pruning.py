@@ -14,9 +14,11 @@ def near_ids(key: str, ids: DataFrame, most: int | None = None) -> Column:
 
     It is a list of ranges: one per run, or wider ones if the runs are more than ``most`` or ``MAX_RANGES``.
     """
-    ids, most, ends = ids.toDF("id").dropna(), most or MAX_RANGES, (F.min("id"), F.max("id"))
-    ranges = ids.groupBy(F.shiftright("id", ID_RUN_BITS)).agg(*ends).take(most + 1)
-    if len(ranges) > most:
-        lowest, highest = ids.agg(*ends).first()
-        ranges = ids.groupBy(F.shiftright("id", ((highest - lowest) // most).bit_length())).agg(*ends).collect()
+    ids, most = ids.toDF("id").dropna(), most or MAX_RANGES
+    runs = ids.groupBy(F.shiftright("id", ID_RUN_BITS)).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    width = F.expr(f"(CAST(max(high) AS decimal(20, 0)) - min(low)) DIV {most}")
+    bits = F.when(F.count("*") > most, F.length(F.bin(width))).otherwise(ID_RUN_BITS)
+    # Both uses of the runs share one shuffle, so the ids are read once.
+    widened = runs.withColumn("bits", runs.agg(bits).scalar()).groupBy(F.expr("shiftright(low, bits)"))
+    ranges = widened.agg(F.min("low"), F.max("high")).collect()
     return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in ranges) or "false")
