@@ -38,7 +38,7 @@ def process_payments(
     A fee in another status keeps it.
     """
     run = RequestRun(spark, source, target, "fee_payment", strict)
-    requests = run.open_requests("requested_at", *FEE_PAYMENT_ARGUMENTS)
+    requests = materialize(run.open_requests("requested_at", *FEE_PAYMENT_ARGUMENTS))
     last_payment, last_change = side_by_side(spark, [partial(run.last_own_id, feed) for feed in _FEEDS_ADDED_TO])
     requests = with_new_ids(requests, "request_id", run.bank.table("payments"), after=last_payment)
     recorded = run.decide(screen_fee_payments(run.bank, requests, require_full), "recorded")

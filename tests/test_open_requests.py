@@ -1,7 +1,15 @@
 """Jobs that compare their requests with one another pick them out of the queue only once."""
 
 from bankspark.plans import requests
-from tests.support import stored
+from tests.support import stored, values
+
+
+def test_fee_payments_read_the_queue_once_and_take_copies_once(spark, extracts, target, files_scanned):
+    pay = {"request_type": "fee_payment", "request_id": 1, "fee_id": 1, "amount": 40, "pay_method": "cash"}
+    source = extracts(fees=[{}], requests=[pay, pay, {**pay, "request_id": 2, "fee_id": None}])
+    receipts = requests.process_payments(spark, source, target)
+    assert files_scanned.count(f"{source}/requests.parquet") == 1
+    assert values(receipts, "outcome") == ["recorded", "missing_value"]
 
 
 def test_rekeys_read_the_queue_once_and_take_copies_once(spark, extracts, target, files_scanned):
