@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from bankspark.functions.columns import named
 from bankspark.functions.money import total
-from bankspark.model.schemas import TOTAL, key_of
+from bankspark.model.schemas import MONEY, TOTAL, key_of, schema_of
 from bankspark.operators.joins import union_all
 from bankspark.plans.late_rows import RECONCILED_ROWS, RECONCILED_SCHEMA, catch_up
 from bankspark.plans.quality.load import check_schema
 from bankspark.session import side_by_side
+from bankspark.sources.bank import read_parquet
 from bankspark.sources.files import Location
 from bankspark.sources.run import Run, feeds_in
 
@@ -52,26 +53,34 @@ def checked_feeds(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def ingest_feeds(run: Run, delivery: str, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """``ingest_delivery`` for rows from anywhere, under the name ``delivery``."""
-    before = run.bank
+    earlier_paths = {feed: set(run.paths_of(feed)) for feed in feeds}
     number = run.take_in(delivery, feeds)
-    counts = (_counts(run, feed, rows, before.table(feed)) for feed, rows in feeds.items())
+    counts = (_counts(run, feed, rows, earlier_paths[feed]) for feed, rows in feeds.items())
     return union_all(counts).select(F.lit(number).alias("delivery_no"), "*")
 
 
-def _counts(run: Run, feed: str, delivered: DataFrame, before: DataFrame) -> DataFrame:
-    """A delivery only adds, so what it added shows in the counts of the table before and after it."""
-    key, after = F.col(key_of(feed)), run.bank.table(feed)
-    highest = before.where(~run.is_own(feed)).agg(F.max(key)).scalar()
-    stages = {"delivered": delivered, "before": before, "after": after}
-    rows = union_all(table.withColumn("stage", F.lit(stage)) for stage, table in stages.items())
-    is_delivered, is_before, is_after = (F.col("stage") == stage for stage in stages)
-    is_low = F.col("is_low")
+def _counts(run: Run, feed: str, delivered: DataFrame, earlier_paths: set[str]) -> DataFrame:
+    """A delivery only adds files, so the table is read once: its earlier files, and then the added ones."""
+    stored = partial(read_parquet, run.spark, schema_of(feed))
+    before, added = stored(sorted(earlier_paths)), stored(sorted(set(run.paths_of(feed)) - earlier_paths))
+    key = F.col(key_of(feed))
+    amount = F.col("amount") if "amount" in added.columns else F.lit(None).cast(MONEY)
+
+    figures = named(rows=F.count("*"), amount=total(amount), highest=F.max(F.when(~run.is_own(feed), key)))
+    earlier = before.agg(F.struct(*figures)).scalar()
+    added = added.select(*named(is_added=F.lit(True), is_late=key < earlier["highest"], amount=amount))
+    rows = union_all([delivered.select(F.lit(False).alias("is_added")), added])
     counts = named(
-        table_name=F.lit(feed),
-        rows_delivered=F.count_if(is_delivered),
-        rows_added=F.count_if(is_after) - F.count_if(is_before),
-        rows_late=F.count_if(is_after & is_low) - F.count_if(is_before & is_low),
-        rows_stored=F.count_if(is_after),
-        amount_stored=total("amount", is_after) if "amount" in after.columns else F.lit(None).cast(TOTAL),
+        rows_delivered=F.count_if(~F.col("is_added")),
+        rows_added=F.count_if("is_added"),
+        rows_late=F.count_if("is_late"),
+    )
+    amounts = earlier["amount"], F.col("amount_added")
+    return rows.agg(*counts, total("amount").alias("amount_added")).select(
+        F.lit(feed).alias("table_name"),
+        "rows_delivered",
+        "rows_added",
+        "rows_late",
+        (earlier["rows"] + F.col("rows_added")).alias("rows_stored"),
+        F.coalesce(amounts[0] + amounts[1], *amounts).cast(TOTAL).alias("amount_stored"),
     )
-    return rows.withColumn("is_low", key < highest).agg(*counts)
