stream_card_balances: stop re-reading a batch and its postings

Symptom: Each batch was read 8 times from its cache, and its postings 6 times from storage.
Evidence: The batch was scanned three times for its cards, and joined back onto its postings only to regain kind and amount. The history took a pass each for the span of ids, the row count and the range bounds.
Fix: One summary per card gives the keys and the span of ids, posting hands back kind and amount, and the history is written through a rebalance, which needs no count and no sample.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1263 -> 1133 s, shuffle 2.75 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.54 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 5833 -> 5074 s, shuffle 20.84 -> 15.02 GB, spill 0.37 -> 0.00 GB, read 41.02 -> 25.22 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 1380 -> 1087 s, shuffle 2.68 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.52 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -28,19 +28,25 @@ from bankspark.sources.scratch import materialize, scratch_folder
 LEG_ROWS = 4_000_000
 LOOK_AHEAD = 500
 
+# A step's ``kind_no`` is its place in this list, from 1, and null for any other kind.
+_KINDS = [*DEBIT_KINDS, *CREDIT_KINDS]
 
-def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LEG_ROWS) -> DataFrame:
+
+def post_movements(
+    movements: DataFrame, balances: DataFrame, leg_rows: int = LEG_ROWS, *, with_amounts: bool = False
+) -> DataFrame:
     """Post distinct ``movement_id, card_id, kind, amount`` rows to ``card_id, balance`` rows.
 
     Returns each movement's ``outcome`` (posted, refused, ignored or unknown_card), the ``change``
-    that it made to the balance and the ``balance_after`` it.
+    that it made to the balance and the ``balance_after`` it. ``with_amounts`` also gives back its
+    ``kind`` and ``amount``, which are null if the kind is neither a debit nor a credit.
     """
     is_debit, is_credit = F.col("kind").isin(*DEBIT_KINDS), F.col("kind").isin(*CREDIT_KINDS)
     cents = as_whole_cents("amount")
     steps = movements.select(
         "card_id",
         "movement_id",
-        F.when(is_debit | is_credit, is_debit).alias("is_debit"),
+        F.when(is_debit | is_credit, F.array_position(F.lit(_KINDS), F.col("kind"))).cast("tinyint").alias("kind_no"),
         F.when(is_debit, -cents).when(is_credit, cents).otherwise(0).alias("cents"),
     )
     groups = OrderedGroups.of(steps, "card_id", "movement_id")
@@ -53,33 +59,40 @@ def post_movements(movements: DataFrame, balances: DataFrame, leg_rows: int = LE
         openings = openings.unionByName(_relay(blocks, starts, groups.last_block, leg_blocks))
 
     walked = blocks.join(openings, ["card_id", BLOCK], "left")
-    walked = walked.withColumn("before", running_fold(F.arrays_zip("is_debit", "cents"), F.col("opening"), _post))
-    walked = walked.select("card_id", F.inline(F.arrays_zip("movement_id", "is_debit", "cents", "before")))
-    before = F.col("before")
+    walked = walked.withColumn("before", running_fold(F.arrays_zip("kind_no", "cents"), F.col("opening"), _post))
+    walked = walked.select("card_id", F.inline(F.arrays_zip("movement_id", "kind_no", "cents", "before")))
+    before, was_debit = F.col("before"), _is_debit(F.col("kind_no"))
     outcome = first_match(
         unknown_card=before.isNull(),
-        ignored=F.isnull("is_debit"),
-        refused=F.col("is_debit") & (before + F.col("cents") < 0),
+        ignored=F.isnull("kind_no"),
+        refused=was_debit & (before + F.col("cents") < 0),
         otherwise="posted",
     )
     change = F.when(outcome == "posted", F.col("cents")).otherwise(0)
+    amount = from_whole_cents(F.when(was_debit, -F.col("cents")).when(~was_debit, F.col("cents")))
+    given = named(kind=F.element_at(F.lit(_KINDS), F.col("kind_no").cast("int")), amount=amount)
     return walked.where(F.isnotnull("movement_id")).select(
         "movement_id",
         "card_id",
+        *(given if with_amounts else []),
         *named(outcome=outcome, change=from_whole_cents(change), balance_after=from_whole_cents(before + change)),
     )
 
 
+def _is_debit(kind_no: Column) -> Column:
+    return kind_no <= len(DEBIT_KINDS)
+
+
 def _post(balance: Column, step: Column) -> Column:
     after = balance + step["cents"]
-    return F.when(step["is_debit"] & (after < 0), balance).otherwise(after)
+    return F.when(_is_debit(step["kind_no"]) & (after < 0), balance).otherwise(after)
 
 
 def _blocks(groups: OrderedGroups) -> DataFrame:
     """One row per block, with an array for each column of its steps, in order."""
-    steps = F.sort_array(F.collect_list(F.struct("movement_id", "is_debit", "cents"))).alias("steps")
+    steps = F.sort_array(F.collect_list(F.struct("movement_id", "kind_no", "cents"))).alias("steps")
     blocks = groups.blocked.repartition(groups.partitions, "card_id", BLOCK).groupBy("card_id", BLOCK).agg(steps)
-    return blocks.select("card_id", BLOCK, "steps.movement_id", "steps.is_debit", "steps.cents")
+    return blocks.select("card_id", BLOCK, "steps.movement_id", "steps.kind_no", "steps.cents")
 
 
 def _with_needs(blocks: DataFrame) -> DataFrame:
@@ -90,10 +103,11 @@ def _with_needs(blocks: DataFrame) -> DataFrame:
 
     def add(so_far: Column, step: Column) -> Column:
         net = F.try_add(so_far["net"], step["cents"])
-        return F.struct(*named(net=net, needed=F.greatest(so_far["needed"], F.when(step["is_debit"], -net))))
+        needed = F.greatest(so_far["needed"], F.when(_is_debit(step["kind_no"]), -net))
+        return F.struct(*named(net=net, needed=needed))
 
     nothing = F.struct(*named(net=F.lit(0).cast("bigint"), needed=F.lit(-(2**63))))
-    needs = F.when(F.col(BLOCK) > 0, F.aggregate(F.arrays_zip("is_debit", "cents"), nothing, add))
+    needs = F.when(F.col(BLOCK) > 0, F.aggregate(F.arrays_zip("kind_no", "cents"), nothing, add))
     return blocks.select("*", F.inline(F.array(needs)))
 
 
@@ -108,7 +122,7 @@ def _relay(blocks: DataFrame, starts: DataFrame, last_block: int, leg_blocks: in
             started = scanned.join(starts.withColumnRenamed(BLOCK, "start"), "card_id")
             return started.where((F.col(BLOCK) - F.col("start")).between(first, last))
 
-        far = within(leg_blocks, leg_blocks * LOOK_AHEAD).drop("is_debit", "cents")
+        far = within(leg_blocks, leg_blocks * LOOK_AHEAD).drop("kind_no", "cents")
         _walk_leg(union_all([within(0, leg_blocks - 1), far])).write.parquet(f"{folder}/{leg}")
         if behind + leg_blocks >= last_block:
             break
@@ -124,11 +138,11 @@ def _walk_leg(blocks: DataFrame) -> DataFrame:
     """The balance after each block, until one that must be looked into came without its steps."""
 
     def cross(balance: Column, block: Column) -> Column:
-        steps = F.arrays_zip(*named(is_debit=block["is_debit"], cents=block["cents"]))
+        steps = F.arrays_zip(*named(kind_no=block["kind_no"], cents=block["cents"]))
         covered = F.when(balance >= block["needed"], balance + block["net"])
         return F.coalesce(covered, F.aggregate(steps, balance, _post))
 
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "net", "needed", "is_debit", "cents")))
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "net", "needed", "kind_no", "cents")))
     legs = blocks.groupBy("card_id", "start", "opening").agg(in_order.alias("blocks"))
     balances = F.posexplode(running_fold("blocks", F.col("opening"), cross)).alias("crossed", "balance")
     reached = legs.select("card_id", "start", balances).where("crossed > 0 AND balance IS NOT NULL")

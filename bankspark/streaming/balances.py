@@ -66,23 +66,26 @@ class CardLedger:
 
     def post(self, card_paths: list[str], arrivals: DataFrame, batch: int) -> None:
         """Post one batch. It reads only what earlier batches wrote, so a retry gives the same rows."""
-        state = self._state_before(card_paths, arrivals, batch)
+        ids = named(first_id=F.min("movement_id"), final_id=F.max("movement_id"))
+        spans = materialize(arrivals.groupBy("card_id").agg(*ids))
+        state = self._state_before(card_paths, spans.drop("final_id"), batch)
         undone = self._overtaken(state, batch)
         state, movements = _advanced(state, undone, -1), arrivals.unionByName(undone.select(arrivals.columns))
 
-        posted = post_movements(movements, state.select("card_id", "balance"))
-        postings = materialize(movements.join(posted.select("movement_id", "outcome", "change"), "movement_id"))
-        self._postings.append(with_id_ranges(postings, "movement_id"), batch)
+        posted = post_movements(movements, state.select("card_id", "balance"), with_amounts=True)
+        postings = materialize(posted.drop("balance_after"))
+        ends = spans.select(F.explode(F.array("first_id", "final_id")).alias("movement_id"))
+        self._postings.append(with_id_ranges(postings, "movement_id", ends.union(undone[["movement_id"]])), batch)
 
         is_refused, outcomes = F.col("outcome") == "refused", postings.select("movement_id", "card_id", "outcome")
         lifted = outcomes.where(~is_refused).join(undone.where(is_refused), "movement_id", "semi")
         self._refusals.upsert(outcomes.where(is_refused).unionByName(lifted), batch)
         self._balances.upsert(_advanced(state, postings, 1).withColumnRenamed("balance", "closing_balance"), batch)
 
-    def _state_before(self, card_paths: list[str], arrivals: DataFrame, batch: int) -> DataFrame:
+    def _state_before(self, card_paths: list[str], firsts: DataFrame, batch: int) -> DataFrame:
         """Each known card of the batch with its balance and counts so far, and its ``first_id`` in the batch."""
-        firsts, keys = arrivals.groupBy("card_id").agg(F.min("movement_id").alias("first_id")), arrivals[["card_id"]]
-        stored = self._balances.rows_for(keys.distinct(), batch, self._balance_buckets)
+        keys = firsts.select("card_id")
+        stored = self._balances.rows_for(keys, batch, self._balance_buckets)
         state = firsts.join(self._cards.rows_for(card_paths, keys), "card_id").join(stored, "card_id", "left")
         return materialize(state.withColumn("balance", F.coalesce("closing_balance", "balance")))
 

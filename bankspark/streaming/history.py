@@ -1,17 +1,12 @@
 """What a stream has seen, kept in a partitioned table for the late rows that need to look back."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.operators.ranking import last_per_group
-from bankspark.session import shuffle_partitions
 from bankspark.sources.external import ExternalTables
 from bankspark.sources.run import Transform
 
-ROWS_PER_FILE = 4_000_000
-
 # Ids that differ only in this many low bits share a partition.
 ID_RANGE_BITS = 24
 
@@ -32,11 +27,7 @@ class History:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows. Few tasks write to each partition, and a large one is split among several."""
-        count, partitions = rows.agg(F.count("*"), F.approx_count_distinct(self._partition)).first()
-        if not count:
-            return
-        tasks = max(math.ceil(count / ROWS_PER_FILE), min(partitions, shuffle_partitions(rows.sparkSession)))
-        dealt = rows.repartitionByRange(tasks, self._partition, self._key).withColumn("batch", F.lit(batch))
+        dealt = rows.hint("rebalance", self._partition).withColumn("batch", F.lit(batch))
         dealt.select(self._catalog.spark.table(self._name()).columns).write.insertInto(self._name())
 
     def rows(self, before: int, partitions: Column, narrow: Transform) -> DataFrame:
@@ -51,9 +42,12 @@ class History:
         return self._catalog.name_of(self._path, f"batch bigint, {self._schema}", f"PARTITIONED BY ({self._partition})")
 
 
-def with_id_ranges(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``ids_up_to``, the end of each row's range of ids. Whatever its width, a range holds no id above that."""
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+def with_id_ranges(rows: DataFrame, key: str, ends: DataFrame | None = None) -> DataFrame:
+    """Add ``ids_up_to``, the end of each row's range of ids. Whatever its width, a range holds no id above that.
+
+    ``ends``, a smaller table with the same lowest and highest ``key``, saves a pass over the rows.
+    """
+    lowest, highest = (rows if ends is None else ends).agg(F.min(key), F.max(key)).first()
     span = 0 if lowest is None else highest - lowest
     bits = max(ID_RANGE_BITS, (span // RANGES_PER_BATCH).bit_length())
     return rows.withColumn("ids_up_to", F.col(key).bitwiseOR(2**bits - 1))
